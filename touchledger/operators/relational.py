@@ -1,0 +1,47 @@
+"""Small relational building blocks."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import date
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def stack(*parts: DataFrame) -> DataFrame:
+    """All rows of all parts, matched by column name; columns that a part lacks are null."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+
+
+def first_per_key(
+    rows: DataFrame, key: Sequence[str], preference: Sequence[Column] = ()
+) -> DataFrame:
+    """One whole row per key, the same one whatever the order of the input.
+
+    The survivor comes first by `preference` and then by the other columns from left to right,
+    nulls last. Null key parts match. Spark drops the losers of each input partition before the
+    shuffle, so a key with a flood of copies sends one row per partition.
+    """
+    rest = [F.asc_nulls_last(column) for column in rows.columns if column not in key]
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(*preference, *rest))
+    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
+
+
+def join_on(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """A left, inner, semi or anti equi-join in which null key parts match."""
+    other = {column: f"_other_{column}" for column in key}
+    same = " AND ".join(f"{column} <=> {renamed}" for column, renamed in other.items())
+    return left.join(right.withColumnsRenamed(other), F.expr(same), how).drop(*other.values())
+
+
+def distinct_days(rows: DataFrame, day: str | Column) -> list[date]:
+    """The days that occur in `rows`. The calendar bounds the length of the list."""
+    return sorted(value for (value,) in rows.select(day).distinct().collect() if value)
+
+
+def among_days(day: str, days: Sequence[date]) -> Column:
+    """A filter on literal days, which Spark can apply to folder names and file statistics."""
+    listed = ", ".join(f"DATE '{value}'" for value in days)
+    return F.expr(f"{day} IN ({listed})" if days else "false")
