@@ -2,6 +2,7 @@
 
 import math
 from datetime import datetime
+from operator import itemgetter
 from pathlib import Path
 
 import duckdb
@@ -58,3 +59,16 @@ def assert_same_rows(actual, expected) -> None:
     for got, wanted in zip(_in_order(actual), _in_order(expected)):
         assert all(_agree(got[name], wanted[name]) for name in got), f"{got} != {wanted}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} != {expected.num_rows} rows"
+
+
+def by_key(rows, *key: str) -> dict:
+    """The rows by their key, which must be unique; a key of one column is its bare value."""
+    listed = records(rows)
+    keyed = {itemgetter(*key)(row): row for row in listed}
+    assert len(keyed) == len(listed), f"{key} is not unique"
+    return keyed
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The text that `explain` prints."""
+    return rows._jdf.queryExecution().executedPlan().toString()

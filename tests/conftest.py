@@ -5,16 +5,24 @@ from pathlib import Path
 
 import pytest
 
+from tests import shop
 from touchledger.operators.skew import GIANT_ROWS_SETTING
 from touchledger.session import create_session
 
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    # A zone far from UTC, with a half-hour offset, exposes any result that depends on it.
+    "spark.sql.session.timeZone": "Asia/Kolkata",
+    "spark.driver.memory": "4g",
+    # Thousands of tiny jobs end before the optimizing compiler pays off.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    # A zone far from UTC, with a half-hour offset, exposes any result that depends on it.
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "Asia/Kolkata"}
-    session = create_session("local[*]", {**settings, "spark.driver.memory": "6g"})
-    session.sparkContext.setLogLevel("ERROR")
+    session = create_session("local[*]", SETTINGS)
+    session.sparkContext.setLogLevel("OFF")
     return session
 
 
@@ -23,12 +31,31 @@ def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
-@pytest.fixture
-def tiny_giants(spark):
-    """Treat groups of more than three rows as giants, and cut them into several slices."""
-    settings = {GIANT_ROWS_SETTING: "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+@pytest.fixture(scope="session")
+def sample_dir(data_root):
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def small_dir(spark, tmp_path_factory):
+    return shop.write_shop(tmp_path_factory.mktemp("small"), **shop.small_shop())
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    return shop.write_shop(tmp_path_factory.mktemp("odd"), **shop.odd_shop())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    return shop.write_shop(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def splitting_spark(spark):
+    """A session in which a group of over four rows is a giant and is cut into several slices."""
+    session = spark.newSession()
+    session.conf.set(GIANT_ROWS_SETTING, "4")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "5")
+    return session

@@ -21,7 +21,7 @@ def sum_or_zero(value: Column | str) -> Column:
 
 def sums(columns: Iterable[str]) -> list[Column]:
     """The sum of each column under its own name."""
-    return [F.sum(column).alias(column) for column in columns]
+    return [F.expr(f"sum({column}) AS {column}") for column in columns]
 
 
 def session_outcomes() -> list[Column]:

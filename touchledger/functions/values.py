@@ -13,13 +13,13 @@ def event_param(key: str, slot: str) -> Column:
 
     Searching by position needs no lambda, so the lookup stays inside generated code.
     """
-    position = F.array_position("event_params.key", key).cast("int")
-    return F.get(f"event_params.value.{slot}", position - 1)
+    position = f"int(array_position(event_params.key, {key!r}))"
+    return F.expr(f"get(event_params, {position} - 1).value.{slot}")
 
 
 def is_purchase() -> Column:
     """Whether the event is a purchase. The name must match exactly."""
-    return F.col("event_name") == "purchase"
+    return F.expr("event_name = 'purchase'")
 
 
 def blank_to_null(column: str) -> Column:

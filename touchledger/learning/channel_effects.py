@@ -66,7 +66,8 @@ def shapley_attribution(sessions: DataFrame) -> DataFrame:
         gain = worth[before | (1 << bit)] - worth[before]
         return gain @ chance_of_size[MEMBERSHIP[before].sum(axis=1)]
 
-    rows = zip(PLAYERS, counts.users @ MEMBERSHIP, counts.converting @ MEMBERSHIP, map(value, range(n)))
+    users, converting = np.array(counts) @ MEMBERSHIP
+    rows = zip(PLAYERS, users, converting, map(value, range(n)))
     schema = "channel STRING, users BIGINT, converting_users BIGINT, shapley_value DOUBLE"
     return small_table(sessions.sparkSession, rows, schema)
 

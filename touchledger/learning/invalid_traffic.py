@@ -49,7 +49,8 @@ def detect_invalid_traffic(sessions: DataFrame, threshold: float = 3.5) -> DataF
     `threshold`, an id that buys at a human pace is a 'shared_device' and any other a 'robot'.
     """
     users = materialize(user_signals(sessions), "user-signals")
-    norms = users.agg(*[F.percentile_approx(F.log1p(name), [0.5, 0.95]) for name in SIGNALS]).first()
+    quantiles = [F.percentile_approx(F.log1p(name), [0.5, 0.95]) for name in SIGNALS]
+    norms = users.agg(*quantiles).first()
 
     def excess(signal: str, norm: list[float] | None) -> Column:
         median, high = norm or (0.0, 0.0)

@@ -91,8 +91,8 @@ def _solve_by_squaring(steps: DataFrame, exits: DataFrame) -> DataFrame:
     """The same from sparse matrices in Spark. Each pass doubles the length of the paths covered."""
 
     def times(left: DataFrame, right: DataFrame) -> DataFrame:
-        joined = left.toDF("source", "via", "first").join(right.toDF("via", "target", "then"), "via")
-        return joined.select("source", "target", (F.col("first") * F.col("then")).alias("weight"))
+        joined = left.toDF("source", "via", "a").join(right.toDF("via", "target", "b"), "via")
+        return joined.selectExpr("source", "target", "a * b AS weight")
 
     def added(terms: DataFrame) -> DataFrame:
         return materialize(terms.groupBy("source", "target").agg(*sums(["weight"])), "matrix")

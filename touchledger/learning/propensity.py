@@ -71,7 +71,9 @@ def session_features(sessions: DataFrame) -> DataFrame:
 
 def fit_propensity(features: DataFrame) -> PipelineModel:
     """Fit a logistic regression. Hashing needs no vocabulary and copes with unseen values."""
-    hasher = FeatureHasher(inputCols=[*CATEGORIES, *NUMBERS], outputCol="features", numFeatures=2**13)
+    hasher = FeatureHasher(
+        inputCols=[*CATEGORIES, *NUMBERS], outputCol="features", numFeatures=2**13
+    )
     regression = LogisticRegression(regParam=0.001, standardization=False, maxIter=50, tol=1e-4)
     labelled = features.withColumn("label", F.col("has_purchase").cast("double"))
     return Pipeline(stages=[hasher, regression]).fit(labelled)
@@ -84,7 +86,8 @@ def conversion_propensity(sessions: DataFrame, scored_days: int = 14) -> DataFra
     """
     last_day = sessions.agg(F.max("session_date")).scalar()
     is_scored = F.datediff(last_day, "session_date") < scored_days
-    features = materialize(session_features(sessions).withColumn("is_scored", is_scored), "features")
+    features = session_features(sessions).withColumn("is_scored", is_scored)
+    features = materialize(features, "features")
     training, scored = features.where("NOT is_scored"), features.where("is_scored")
 
     rate = training.agg(F.avg(F.col("has_purchase").cast("double"))).first()[0] or 0.0

@@ -26,7 +26,8 @@ def visitor_segments(sessions: DataFrame, segments: int = 5, seed: int = 1) -> D
     )
     users = materialize(users, "users")
     logs = [F.log1p(F.greatest(trait, F.lit(0))) for trait in TRAITS]
-    means, deviations = users.agg(F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))).first()
+    moments = [F.array(*map(moment, logs)) for moment in (F.avg, F.stddev_pop)]
+    means, deviations = users.agg(*moments).first()
     if not any(deviations):
         return users.withColumn("segment", F.lit(0).cast("bigint"))
 

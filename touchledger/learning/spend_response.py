@@ -85,7 +85,7 @@ def response_curves(
         .agg(
             F.count("*").alias("observed_days"),
             (F.sum(revenue) / F.sum(F.pow("spend", "elasticity"))).alias("scale"),
-            F.expr("coalesce(avg(spend) FILTER (WHERE is_recent), avg(spend))").alias("daily_spend"),
+            F.expr("coalesce(avg(spend) FILTER (WHERE is_recent), avg(spend)) AS daily_spend"),
         )
     )
 

@@ -44,7 +44,7 @@ def repeated_event_keys(raw_events: DataFrame) -> DataFrame:
     events = flatten_events(raw_events)
     variants = events.groupBy(*events.columns).agg(F.count("*").alias("copies"))
     return (
-        variants.groupBy(*SESSION_ID, "event_name", "event_timestamp")
+        variants.groupBy("user_pseudo_id", "ga_session_id", "event_name", "event_timestamp")
         .agg(*sums(["copies"]), F.count("*").alias("variants"))
         .where("copies > 1")
     )
@@ -105,8 +105,8 @@ def source_defect_report(raw_events: DataFrame, raw_spend: DataFrame) -> DataFra
         "negative_spend": F.col("spend") < 0,
         "channel_case": F.initcap("channel") != F.col("channel"),
     }
-    events = flatten_events(raw_events, *[flag.alias(name) for name, flag in event_defects.items()])
-    spend = repair_spend(raw_spend, *[flag.alias(name) for name, flag in spend_defects.items()])
+    events = flatten_events(raw_events, **event_defects)
+    spend = repair_spend(raw_spend, **spend_defects)
     return stack(
         _defect_rates("raw_web_events", events, [*event_defects], EVENT_KEY, "repeated_event"),
         _defect_rates("raw_ad_spend", spend, [*spend_defects], SPEND_KEY, "repeated_spend"),
@@ -145,11 +145,11 @@ def revenue_bridge(raw_events: DataFrame) -> DataFrame:
         """CASE WHEN user_pseudo_id IS NULL THEN 2 WHEN ga_session_id IS NULL THEN 3
                 WHEN count(channel) = 0 THEN 4 ELSE 5 END"""
     )
-    spans = stack(
-        flatten_events(raw_events).agg(*aggregates, F.lit(1).alias("first"), F.lit(1).alias("last")),
+    raw = flatten_events(raw_events).agg(*aggregates).selectExpr("*", "1 AS first", "1 AS last")
+    sessions = (
         clean_events(raw_events, needed_up_to="channel")
         .groupBy(*SESSION_ID)
-        .agg(*aggregates, F.lit(2).alias("first"), last_stage.alias("last")),
+        .agg(*aggregates, F.lit(2).alias("first"), last_stage.alias("last"))
     )
 
     def reached(number: int, measure: str) -> Column:
@@ -166,7 +166,7 @@ def revenue_bridge(raw_events: DataFrame) -> DataFrame:
         )
         for number, stage in enumerate(BRIDGE_STAGES, start=1)
     ]
-    return spans.agg(F.array(*stages).alias("stages")).select(F.inline("stages"))
+    return stack(raw, sessions).agg(F.array(*stages).alias("stages")).select(F.inline("stages"))
 
 
 def event_param_profile(raw_events: DataFrame) -> DataFrame:

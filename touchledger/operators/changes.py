@@ -50,8 +50,8 @@ def winning_arrivals(
     """
     rest = [F.asc_nulls_last(column) for column in arrived.columns if column not in key]
     contest = Window.partitionBy(*key).orderBy(*preference, *rest, "is_new")
-    both = stack(stored.withColumn("is_new", F.lit(False)), arrived.withColumn("is_new", F.lit(True)))
-    ranked = both.withColumns(
+    old, new = stored.withColumn("is_new", F.lit(False)), arrived.withColumn("is_new", F.lit(True))
+    ranked = stack(old, new).withColumns(
         {
             "place": F.row_number().over(contest),
             "previous": F.lead(F.struct(*arrived.columns)).over(contest),

@@ -15,41 +15,43 @@ from touchledger.functions.values import (
 )
 from touchledger.operators.relational import first_per_key
 
-# The timestamp leads because it is nearly unique, which lets sorts decide on their prefix.
-EVENT_KEY = ("event_timestamp", "user_pseudo_id", "ga_session_id", "event_name")
+# Deduplication sorts by this key, and the session rollup reuses that order. A number leads, which
+# lets the sort decide most comparisons on their prefix.
+EVENT_KEY = ("ga_session_id", "user_pseudo_id", "event_timestamp", "event_name")
 SPEND_KEY = ("spend_date", "channel", "campaign")
 
 
-def flatten_events(raw_events: DataFrame, *also_keep: str | Column) -> DataFrame:
-    """One flat, repaired row per raw event, copies included.
+def flatten_events(raw_events: DataFrame, **extra: Column | str) -> DataFrame:
+    """One flat, repaired row per raw event, copies included, with any `extra` columns last.
 
     The order of the columns matters: it decides which of several differing copies survives.
     """
-    return raw_events.select(
-        F.col("event_date").cast("string"),
-        "event_timestamp",
-        "event_name",
-        blank_to_null("user_pseudo_id").alias("user_pseudo_id"),
-        "user_first_touch_timestamp",
-        F.col("device.category").alias("device_category"),
-        F.col("device.operating_system").alias("device_operating_system"),
-        "device.web_info.browser",
-        F.initcap("geo.country").alias("country"),
-        "geo.city",
-        F.col("traffic_source.medium").alias("channel"),
-        F.col("traffic_source.source").alias("traffic_source"),
-        event_param("ga_session_id", "int_value").alias("ga_session_id"),
-        event_param("ga_session_number", "int_value").alias("ga_session_number"),
-        event_param("page_location", "string_value").alias("page_location"),
-        event_param("page_title", "string_value").alias("page_title"),
-        event_param("engagement_time_msec", "int_value").alias("engagement_time_msec"),
-        event_param("discount_code", "string_value").alias("discount_code"),
-        "ecommerce.transaction_id",
-        "ecommerce.purchase_revenue",
-        event_param("value", "double_value").alias("event_value_usd"),
-        label_currency(event_param("currency", "string_value")).alias("currency"),
-        *also_keep,
-    )
+    columns = {
+        "event_date": F.expr("string(event_date)"),
+        "event_timestamp": "event_timestamp",
+        "event_name": "event_name",
+        "user_pseudo_id": blank_to_null("user_pseudo_id"),
+        "user_first_touch_timestamp": "user_first_touch_timestamp",
+        "device_category": "device.category",
+        "device_operating_system": "device.operating_system",
+        "browser": "device.web_info.browser",
+        "country": F.initcap("geo.country"),
+        "city": "geo.city",
+        "channel": "traffic_source.medium",
+        "traffic_source": "traffic_source.source",
+        "ga_session_id": event_param("ga_session_id", "int_value"),
+        "ga_session_number": event_param("ga_session_number", "int_value"),
+        "page_location": event_param("page_location", "string_value"),
+        "page_title": event_param("page_title", "string_value"),
+        "engagement_time_msec": event_param("engagement_time_msec", "int_value"),
+        "discount_code": event_param("discount_code", "string_value"),
+        "transaction_id": "ecommerce.transaction_id",
+        "purchase_revenue": "ecommerce.purchase_revenue",
+        "event_value_usd": event_param("value", "double_value"),
+        "currency": label_currency(event_param("currency", "string_value")),
+        **extra,
+    }
+    return raw_events.select(*columns.values()).toDF(*columns)
 
 
 def clean_events(raw_events: DataFrame, needed_up_to: str | None = None) -> DataFrame:
@@ -64,12 +66,12 @@ def clean_events(raw_events: DataFrame, needed_up_to: str | None = None) -> Data
         unread = events.columns[events.columns.index(needed_up_to) + 1 :]
         bought = is_purchase()
         events = events.withColumns(
-            {name: F.when(bought, F.col(name)) for name in unread if name not in EVENT_KEY}
+            {name: F.when(bought, events[name]) for name in unread if name not in EVENT_KEY}
         )
     return first_per_key(events, EVENT_KEY)
 
 
-def repair_spend(raw_spend: DataFrame, *also_keep: str | Column) -> DataFrame:
+def repair_spend(raw_spend: DataFrame, **extra: Column) -> DataFrame:
     """One row per vendor row with a real date, a title-cased channel and no negative cost."""
     return raw_spend.select(
         compact_date(F.col("event_date")).alias("spend_date"),
@@ -78,7 +80,7 @@ def repair_spend(raw_spend: DataFrame, *also_keep: str | Column) -> DataFrame:
         "impressions",
         "clicks",
         negative_to_null("spend").alias("spend"),
-        *also_keep,
+        *[column.alias(name) for name, column in extra.items()],
     )
 
 
@@ -98,6 +100,8 @@ def latest_spend(reports: DataFrame) -> DataFrame:
     A revision has a `revision_id` and a `revised_at`. For original reports both come out null.
     """
     types = {"revision_id": "bigint", "revised_at": "timestamp"}
-    missing = {name: F.lit(None).cast(types[name]) for name in types if name not in reports.columns}
-    rows = repair_spend(reports.withColumns(missing), *types)
-    return first_per_key(rows, SPEND_KEY, newest_revision_first())
+    revision = {
+        name: (F.col(name) if name in reports.columns else F.lit(None)).cast(kind)
+        for name, kind in types.items()
+    }
+    return first_per_key(repair_spend(reports, **revision), SPEND_KEY, newest_revision_first())

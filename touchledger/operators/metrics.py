@@ -83,8 +83,9 @@ def query_metrics(
 
 def metrics_by_dimension(report: DataFrame) -> DataFrame:
     """All metrics by each dimension in turn, in one pass."""
-    values = report.unpivot(list(SUMS.values()), list(DIMENSIONS), "dimension_name", "dimension_value")
-    return values.groupBy("dimension_name", "dimension_value").agg(*map(metric, METRICS))
+    pair = ("dimension_name", "dimension_value")
+    values = report.unpivot(list(SUMS.values()), list(DIMENSIONS), *pair)
+    return values.groupBy(*pair).agg(*map(metric, METRICS))
 
 
 def metrics_by_time(report: DataFrame) -> DataFrame:

@@ -19,8 +19,8 @@ ITEM_COLUMNS = ("item_id", "item_name", "item_category", "price")
 
 
 def purchased_units(raw_events: DataFrame) -> DataFrame:
-    """One row per unit bought in a session. Where copies of a purchase differ, the smallest wins."""
-    purchases = identified(flatten_events(raw_events, "items")).where(is_purchase())
+    """One row per unit bought in a session. Where copies differ, the smallest entry wins."""
+    purchases = identified(flatten_events(raw_events, items="items")).where(is_purchase())
     entries = purchases.select(
         session_key().alias("session_key"),
         "event_timestamp",

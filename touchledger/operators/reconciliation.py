@@ -127,4 +127,5 @@ def report_totals(
     sides = {"report_value": report, "fact_value": facts}
     listed = [rows.agg(*totals).unpivot([], None, "measure", side) for side, rows in sides.items()]
     compared = stack(*listed).groupBy("measure").agg(*[F.max(side).alias(side) for side in sides])
-    return compared.withColumn("passed", ~exceeds_tolerance(*map(F.col, sides), MONEY_TOLERANCE_USD))
+    differs = exceeds_tolerance(*map(F.col, sides), MONEY_TOLERANCE_USD)
+    return compared.withColumn("passed", ~differs)

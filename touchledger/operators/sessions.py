@@ -10,7 +10,7 @@ from touchledger.functions.dates import compact_date
 from touchledger.functions.keys import session_key
 from touchledger.functions.values import is_purchase
 
-SESSION_ID = ("user_pseudo_id", "ga_session_id")
+SESSION_ID = ("ga_session_id", "user_pseudo_id")
 
 
 def identified(events: DataFrame) -> DataFrame:
@@ -27,22 +27,21 @@ def session_rollup(events: DataFrame, **extra: Column) -> DataFrame:
     """
     bought = is_purchase()
     described_by = ("channel", "traffic_source", "device_category", "country")
-    sessions = (
-        identified(events)
-        .groupBy(*SESSION_ID)
-        .agg(
-            F.min("ga_session_number").alias("ga_session_number"),
-            compact_date(F.min("event_date")).alias("session_date"),
-            F.timestamp_micros(F.min("event_timestamp")).alias("session_start_ts"),
-            F.timestamp_micros(F.max("event_timestamp")).alias("session_end_ts"),
-            *[earliest_value(F.col(name)).alias(name) for name in described_by],
-            F.count("*").alias("event_count"),
-            F.count_if(F.col("event_name") == "page_view").alias("page_view_count"),
-            sum_or_zero("engagement_time_msec").alias("engagement_time_msec"),
-            (F.count_if(bought) > 0).alias("has_purchase"),
-            F.count_distinct(F.when(bought, F.col("transaction_id"))).alias("transaction_count"),
-            sum_or_zero(F.when(bought, F.col("purchase_revenue"))).alias("purchase_revenue_usd"),
-            *[aggregate.alias(name) for name, aggregate in extra.items()],
-        )
+    aggregates = {
+        "ga_session_number": F.min("ga_session_number"),
+        "session_date": compact_date(F.min("event_date")),
+        "session_start_ts": F.timestamp_micros(F.min("event_timestamp")),
+        "session_end_ts": F.timestamp_micros(F.max("event_timestamp")),
+        **{name: earliest_value(events[name]) for name in described_by},
+        "event_count": F.count("*"),
+        "page_view_count": F.count_if(events.event_name == "page_view"),
+        "engagement_time_msec": sum_or_zero("engagement_time_msec"),
+        "has_purchase": F.count_if(bought) > 0,
+        "transaction_count": F.count_distinct(F.when(bought, events.transaction_id)),
+        "purchase_revenue_usd": sum_or_zero(F.when(bought, events.purchase_revenue)),
+        **extra,
+    }
+    sessions = identified(events).groupBy(*SESSION_ID).agg(*aggregates.values())
+    return sessions.toDF(*SESSION_ID, *aggregates).select(
+        session_key().alias("session_key"), "user_pseudo_id", "ga_session_id", *aggregates
     )
-    return sessions.select(session_key().alias("session_key"), "*")

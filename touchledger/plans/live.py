@@ -45,19 +45,19 @@ class LiveWarehouse:
         warehouse = Warehouse(spark, root)
         self.spark, self.root = spark, warehouse.root
 
-        def keyed(name: str, key: Sequence[str], day: str | None = None) -> KeyedTable:
-            return KeyedTable(spark, f"{self.root}/{name}", key, day)
+        def keyed(name: str, key: Sequence[str], day: str = "date_day", **layout) -> KeyedTable:
+            return KeyedTable(spark, f"{self.root}/{name}", key, day, **layout)
 
         # Copies of an event may disagree on `event_date`, but never on the timestamp's day.
-        self.events = keyed("clean_events", EVENT_KEY, day="utc_day")
-        self.spend = keyed("clean_ad_spend", SPEND_KEY)
-        self.sessions = keyed("session_rollup", SESSION_ID)
-        self.credit = keyed("attribution_credit", ["credit_key"])
+        self.events = keyed("clean_events", EVENT_KEY, "utc_day", day_folders=True)
+        self.spend = keyed("clean_ad_spend", SPEND_KEY, "spend_date")
+        self.sessions = keyed("session_rollup", SESSION_ID, "session_date")
+        self.credit = keyed("attribution_credit", ["credit_key"], "touch_date")
         self.user_credit = keyed("user_credit", ["user_pseudo_id", *CHANNEL_DAY])
         self.daily_credit = keyed("daily_credit", CHANNEL_DAY)
         self.daily_sessions = keyed("daily_sessions", CHANNEL_DAY)
         self.daily_spend = keyed("daily_spend", CHANNEL_DAY)
-        self.report = warehouse.table("marketing_performance_by_day")
+        self.report = warehouse.table("marketing_performance")
 
     def merge_events(self, raw_events: DataFrame) -> None:
         """Clean a delivery of events and merge it. Of differing copies, the smallest survives."""
@@ -123,16 +123,19 @@ class LiveWarehouse:
             if isinstance(table, KeyedTable):
                 table.compact()
 
-    def _merge(self, table: KeyedTable, arrived: DataFrame, preference: Sequence[Column] = ()) -> None:
+    def _merge(
+        self, table: KeyedTable, arrived: DataFrame, preference: Sequence[Column] = ()
+    ) -> None:
         version = table.version
         if version is None:
             table.write_snapshot(arrived, 0)
             return
         with scratch_scope(self.spark):
             arrived = materialize(arrived, "arrived")
-            on_their_days = table.day and among_days(table.day, distinct_days(arrived, table.day))
+            on_their_days = among_days(table.day, distinct_days(arrived, table.day))
             stored = table.read(where=on_their_days, matching=arrived.select(*table.key))
-            table.write_changes(winning_arrivals(stored, arrived, table.key, preference), version + 1)
+            changes = winning_arrivals(stored, arrived, table.key, preference)
+            table.write_changes(changes, version + 1)
 
     def _follow(
         self,

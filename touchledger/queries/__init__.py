@@ -33,7 +33,8 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
 
 def sql_files(*more_folders: Path) -> dict[str, Path]:
     """The SQL files of this package and of `more_folders`, by name."""
-    return {path.stem: path for folder in (_FOLDER, *more_folders) for path in folder.rglob("*.sql")}
+    folders = (_FOLDER, *more_folders)
+    return {path.stem: path for folder in folders for path in folder.rglob("*.sql")}
 
 
 def plain_sql(name: str, *more_folders: Path) -> str:

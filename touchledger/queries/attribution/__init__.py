@@ -77,8 +77,9 @@ def stitch_identities(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def cross_device_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
     """The four models over journeys that take in all devices of a household."""
+    raw = RawTables(spark, source_dir)
     visits, households = run_together(
-        spark, RawTables(spark, source_dir).stored_visits, lambda: stitch_identities(spark, source_dir)
+        spark, raw.stored_visits, lambda: stitch_identities(spark, source_dir)
     )
     return identity.cross_device_attribution(visits, households)
 

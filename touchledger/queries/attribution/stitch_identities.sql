@@ -1,5 +1,7 @@
 WITH RECURSIVE
-    links AS (SELECT DISTINCT customer_id, user_pseudo_id FROM crm_device_links WHERE user_pseudo_id <> ''),
+    links AS (
+        SELECT DISTINCT customer_id, user_pseudo_id FROM crm_device_links WHERE user_pseudo_id <> ''
+    ),
     reach (user_pseudo_id, customer_id) AS (
         SELECT user_pseudo_id, customer_id FROM links
         UNION

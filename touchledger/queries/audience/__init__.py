@@ -37,7 +37,9 @@ def local_hour_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     return audience.local_hour_performance(events, raw.table("geo_timezones"))
 
 
-def approx_users_rollup(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+def approx_users_rollup(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None
+) -> DataFrame:
     """Store a user sketch per channel and day, and estimate longer periods from those alone."""
     daily = sketches.daily_user_sketches(RawTables(spark, source_dir).visits())
     stored = Warehouse(spark, target_dir).store("daily_user_sketches", daily)

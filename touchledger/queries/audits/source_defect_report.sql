@@ -1,4 +1,6 @@
-SELECT source_table, defect, affected_rows, total_rows, affected_rows / nullif(total_rows, 0) AS defect_rate
+SELECT
+    source_table, defect, affected_rows, total_rows,
+    affected_rows / nullif(total_rows, 0) AS defect_rate
 FROM (
     UNPIVOT (
         SELECT

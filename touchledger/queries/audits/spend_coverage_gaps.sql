@@ -8,6 +8,7 @@ FROM (
         date_day - (row_number() OVER (PARTITION BY r.channel_key ORDER BY date_day))::INT AS run
     FROM marketing_performance r
     LEFT JOIN fact_ad_spend f ON f.channel_key = r.channel_key AND spend_date = date_day
-    WHERE r.spend IS NULL AND r.channel_key IN (SELECT channel_key FROM dim_channel WHERE has_ad_spend)
+    WHERE r.spend IS NULL
+        AND r.channel_key IN (SELECT channel_key FROM dim_channel WHERE has_ad_spend)
 )
 GROUP BY channel_name, run

@@ -33,7 +33,7 @@ def markov_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def conversion_propensity(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The chance of a purchase for each session of the last two weeks, learned from earlier ones."""
+    """The chance of a purchase for each session of the last two weeks, learned from the rest."""
     sessions = session_rollup(RawTables(spark, source_dir).events(needed_up_to="ga_session_number"))
     stored = materialize(sessions.select(*propensity.SESSION_COLUMNS), "sessions")
     return propensity.conversion_propensity(stored)

@@ -22,7 +22,10 @@ FROM (
                 ['day_of_week_name', day_of_week_name]
             ]
         ] || flatten([
-            [{name: g, label: t, period: date_trunc(g, date_day)::DATE} FOR t IN [channel_type, 'All']]
+            [
+                {name: g, label: t, period: date_trunc(g, date_day)::DATE}
+                FOR t IN [channel_type, 'All']
+            ]
             FOR g IN ['day', 'week', 'month', 'quarter', 'year']
         ])
     ) AS slice

@@ -35,25 +35,32 @@ def check_marts(spark: SparkSession, source_dir: str) -> DataFrame:
     return _check_layer(spark, source_dir, "marts")
 
 
+def check_findings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The values behind the failures of all 72 declared checks, each with its number of rows."""
+    return checks.findings(_built(spark, source_dir, *MODELS), suite.CHECKS)
+
+
 def check_accepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
     """The event names, channels and currencies in staging that are not on their lists."""
     tables = _built(spark, source_dir, "clean_events", "clean_ad_spend")
-    lists = [check for check in suite.checks_of(*tables) if isinstance(check, checks.AcceptedValues)]
+    lists = [each for each in suite.checks_of(*tables) if isinstance(each, checks.AcceptedValues)]
     found = checks.findings(tables, lists)
     return found.selectExpr("model", "column_names AS column_name", "bad_value", "row_count")
 
 
-def quarantine_events(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+def quarantine_events(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None
+) -> DataFrame:
     """Store valid and rule-breaking events apart, and list every rule that each event breaks."""
     events = RawTables(spark, source_dir).events()
     _, quarantine = suite.screen("clean_events", events, Warehouse(spark, target_dir))
-    key = (*sessions.SESSION_ID, "event_name", "event_timestamp")
+    key = ("user_pseudo_id", "ga_session_id", "event_name", "event_timestamp")
     reasons = quarantine.select(*key, F.inline("reasons"))
     return reasons.selectExpr(*key, "column_names AS column_name", "check_type", "bad_value")
 
 
 def check_credit_sums_to_one(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The conversions whose credit is not one, in the credit table or in what reaches the report."""
+    """The conversions whose credit is not one, in all or in the part that is reported."""
     return _reconcile(spark, source_dir, "check_credit_sums_to_one")
 
 
@@ -78,10 +85,11 @@ def check_last_touch(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_spend_fact(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Whether the spend fact matches its source, and whether vendors' revisions have outdated it."""
+    """Whether the spend fact matches its source, and whether revisions have outdated it."""
     raw, tables = RawTables(spark, source_dir), _built(spark, source_dir, "fact_ad_spend")
-    revised = cleaning.latest_spend(stack(raw.table("raw_ad_spend"), raw.table("ad_spend_revisions")))
-    sources = {"current": tables["channel_daily_spend"], "revised": star.channel_daily_spend(revised)}
+    reports = stack(raw.table("raw_ad_spend"), raw.table("ad_spend_revisions"))
+    revised = star.channel_daily_spend(cleaning.latest_spend(reports))
+    sources = {"current": tables["channel_daily_spend"], "revised": revised}
     return _against_each(reconciliation.spend_fact_agreement, tables["fact_ad_spend"], sources)
 
 

@@ -143,8 +143,9 @@ FROM (SELECT model, unnest(map_entries(results)) AS result FROM (
         'relationships touch_date':
             count(touch_date) FILTER (touch_date NOT IN (SELECT date_day FROM dim_date))
     }
-    FROM (SELECT *, row_number() OVER (PARTITION BY credit_key) AS nth FROM fact_attribution_credit),
-        accepted_lists
+    FROM (
+        SELECT *, row_number() OVER (PARTITION BY credit_key) AS nth FROM fact_attribution_credit
+    ), accepted_lists
 
     UNION ALL SELECT 'marketing_performance', MAP {
         'not_null channel_key': count() - count(channel_key),

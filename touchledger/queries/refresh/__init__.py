@@ -16,7 +16,9 @@ from touchledger.session import run_together
 from touchledger.sources.tables import read_source
 
 
-def merge_late_events(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+def merge_late_events(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None
+) -> DataFrame:
     """The stored clean events after each late delivery has been merged in, in order."""
     live = LiveWarehouse(spark, target_dir)
     live.merge_events(read_source(spark, source_dir, "raw_web_events"))
@@ -26,7 +28,9 @@ def merge_late_events(spark: SparkSession, source_dir: str, target_dir: str | No
     return live.events.read().drop("utc_day")
 
 
-def refresh_sessions(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+def refresh_sessions(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None
+) -> DataFrame:
     """The stored sessions after late events, each marked as inserted, refreshed or kept."""
     live = LiveWarehouse(spark, target_dir)
     live.merge_events(read_source(spark, source_dir, "raw_web_events"))
@@ -45,7 +49,9 @@ def refresh_sessions(spark: SparkSession, source_dir: str, target_dir: str | Non
     )
 
 
-def restate_attribution(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+def restate_attribution(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None
+) -> DataFrame:
     """Restate the stored credit after late events, and list the rows that changed."""
     live = LiveWarehouse(spark, target_dir)
     live.merge_events(read_source(spark, source_dir, "raw_web_events"))
@@ -62,7 +68,9 @@ def restate_attribution(spark: SparkSession, source_dir: str, target_dir: str |
     return live.credit.changes(since=initial).selectExpr("credit_key", "change_type", *sides)
 
 
-def upsert_spend_revisions(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+def upsert_spend_revisions(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None
+) -> DataFrame:
     """The stored clean spend after vendors' restatements, of which the latest wins."""
     live = LiveWarehouse(spark, target_dir)
     for delivery in ("raw_ad_spend", "ad_spend_revisions"):
@@ -70,7 +78,9 @@ def upsert_spend_revisions(spark: SparkSession, source_dir: str, target_dir: str
     return live.spend.read()
 
 
-def refresh_report(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+def refresh_report(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None
+) -> DataFrame:
     """The stored report after the days that late events and revisions affect have been replaced."""
     live = LiveWarehouse(spark, target_dir)
 

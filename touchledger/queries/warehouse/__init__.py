@@ -26,26 +26,34 @@ def clean_ad_spend(spark: SparkSession, source_dir: str) -> DataFrame:
     return publish_view("clean_ad_spend", RawTables(spark, source_dir).spend())
 
 
-def session_rollup(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+def session_rollup(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None
+) -> DataFrame:
     """Store one row per session, with its channel, engagement and purchases."""
     rows = RawTables(spark, source_dir).sessions()
     return Warehouse(spark, target_dir).store("session_rollup", rows)
 
 
-def channel_daily_spend(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+def channel_daily_spend(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None
+) -> DataFrame:
     """Store spend per channel and day, the grain at which it can meet sessions."""
     rows = star.channel_daily_spend(RawTables(spark, source_dir).spend())
     return Warehouse(spark, target_dir).store("channel_daily_spend", rows)
 
 
-def channel_daily_sessions(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+def channel_daily_sessions(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None
+) -> DataFrame:
     """Store sessions, users, first visits and purchases per channel and day."""
     events = RawTables(spark, source_dir).events(needed_up_to="ga_session_number")
     rows = star.channel_daily_sessions(sessions.session_rollup(events))
     return Warehouse(spark, target_dir).store("channel_daily_sessions", rows)
 
 
-def attribution_credit(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+def attribution_credit(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None
+) -> DataFrame:
     """Store each touch's share of each conversion under the four attribution rules."""
     rows = attribution.attribution_credit(RawTables(spark, source_dir).stored_visits())
     return Warehouse(spark, target_dir).store("attribution_credit", rows)
@@ -76,14 +84,18 @@ def fact_ad_spend(spark: SparkSession, source_dir: str, target_dir: str | None =
     return Warehouse(spark, target_dir).store("fact_ad_spend", rows)
 
 
-def fact_attribution_credit(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+def fact_attribution_credit(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None
+) -> DataFrame:
     """Store the credit fact: one row per conversion, model and credited touch."""
     credit = attribution.attribution_credit(RawTables(spark, source_dir).stored_visits())
     rows = star.fact_attribution_credit(credit)
     return Warehouse(spark, target_dir).store("fact_attribution_credit", rows)
 
 
-def fact_purchase_items(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+def fact_purchase_items(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None
+) -> DataFrame:
     """Store the item fact: one row per unit sold, with its session's date and channel."""
     raw = RawTables(spark, source_dir)
     units = materialize(products.purchased_units(raw.table("raw_web_events")), "units")
@@ -91,13 +103,17 @@ def fact_purchase_items(spark: SparkSession, source_dir: str, target_dir: str |
     return Warehouse(spark, target_dir).store("fact_purchase_items", rows)
 
 
-def marketing_performance(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+def marketing_performance(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None
+) -> DataFrame:
     """Store the report: spend, sessions and attributed revenue for every channel on every day."""
     rows = RawTables(spark, source_dir).report()
     return Warehouse(spark, target_dir).store("marketing_performance", rows)
 
 
-def build_warehouse(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+def build_warehouse(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None
+) -> DataFrame:
     """Publish all twelve models and report the rows and the money that each holds."""
     summary = build.build_warehouse(spark, source_dir, target_dir).summary()
     return summary.select("model", "layer", "stored_as", "row_count", "amount_usd")
@@ -110,6 +126,7 @@ def gated_build(spark: SparkSession, source_dir: str, target_dir: str | None = N
     """
     root, summaries = Warehouse(spark, target_dir).root, []
     for run, screened in (("raw", False), ("screened", True)):
-        done = build.build_warehouse(spark, source_dir, f"{root}/{run}", gated=True, screened=screened)
+        target = f"{root}/{run}"
+        done = build.build_warehouse(spark, source_dir, target, gated=True, screened=screened)
         summaries.append(done.summary().withColumn("run_name", F.lit(run)))
     return stack(*summaries).select("run_name", "model", "status", "row_count", "failed_checks")

@@ -6,6 +6,7 @@ SELECT
     credit * purchase_revenue_usd AS attributed_revenue_usd
 FROM journey_pairs
 JOIN (
-    FROM credit_scale UNPIVOT (credit FOR model IN (first_touch, last_touch, linear, position_based))
+    FROM credit_scale
+    UNPIVOT (credit FOR model IN (first_touch, last_touch, linear, position_based))
 ) USING (n, p)
 WHERE credit <> 0

@@ -7,8 +7,9 @@ SELECT
     list_min([(e.event_timestamp, e.channel) FOR e IN visit IF e.channel NOTNULL])[2] AS channel,
     list_min([(e.event_timestamp, e.traffic_source) FOR e IN visit IF e.traffic_source NOTNULL])[2]
         AS traffic_source,
-    list_min([(e.event_timestamp, e.device_category) FOR e IN visit IF e.device_category NOTNULL])[2]
-        AS device_category,
+    list_min(
+        [(e.event_timestamp, e.device_category) FOR e IN visit IF e.device_category NOTNULL]
+    )[2] AS device_category,
     list_min([(e.event_timestamp, e.country) FOR e IN visit IF e.country NOTNULL])[2] AS country,
     len(visit) AS event_count,
     len([1 FOR e IN visit IF e.event_name = 'page_view']) AS page_view_count,

@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 MAX_PARALLEL_JOBS = 12
 
 SETTINGS = {
+    "spark.app.name": "touchledger",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -30,7 +31,7 @@ def create_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session, or return the running one. Without `master`, spark-submit decides."""
-    builder = SparkSession.builder.appName("touchledger").config(map={**SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -24,12 +24,15 @@ CHANGE_COLUMNS = ("change_type", "previous")
 class KeyedTable:
     """A table at `path` with one row per `key`, in which null key parts match.
 
-    Snapshots are stored in one folder per `day`, if that is given. It must follow from the key.
-    One job at a time may write to the table.
+    Files are sorted by the column `day`, so that a filter on it skips most of each. With
+    `day_folders`, snapshots also have one folder per day. One job at a time may write.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], day: str | None = None):
-        self.spark, self.path, self.key, self.day = spark, path, tuple(key), day
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str], day: str, day_folders=False
+    ):
+        self.spark, self.path, self.key = spark, path, tuple(key)
+        self.day, self.day_folders = day, day_folders
         self._complete: set[str] = set()
         self._snapshots: dict[int, DataFrame] = {}
 
@@ -70,14 +73,16 @@ class KeyedTable:
 
     def write_snapshot(self, rows: DataFrame, version: int) -> None:
         """Store `rows` as the whole contents of the table at `version`."""
-        self._snapshots[version] = self._folder("snapshot", version).replace(rows, self.day)
+        folder = self._folder("snapshot", version)
+        if self.day_folders:
+            self._snapshots[version] = folder.replace(rows, self.day)
+        else:
+            self._snapshots[version] = folder.replace(rows.sortWithinPartitions(self.day))
 
     def write_changes(self, changes: DataFrame, version: int) -> None:
         """Store `changes`, which are rows with `CHANGE_COLUMNS`, as `version`."""
         changes = changes.withColumn("version", F.lit(version).cast("bigint"))
-        # Sorted by day, so that a filter on the day skips most of each file.
-        ordered = changes.sortWithinPartitions(self.day) if self.day else changes
-        self._folder("changes", version).replace(ordered)
+        self._folder("changes", version).replace(changes.sortWithinPartitions(self.day))
 
     def compact(self) -> None:
         """Fold the changes into a new snapshot, after which reading is a plain scan again."""

@@ -59,7 +59,8 @@ def parse_event_lines(lines: DataFrame) -> DataFrame:
             "allowNonNumericNumbers": "false",
         },
     )
-    parsed = lines.withColumn("envelope", envelope).withColumn("record", F.get("envelope.events", 0))
+    parsed = lines.withColumn("envelope", envelope)
+    parsed = parsed.withColumn("record", F.get("envelope.events", 0))
     is_readable = F.expr(
         """envelope.unreadable IS NULL AND envelope.closed AND size(envelope.events) = 1
            AND record.event_name IS NOT NULL AND record.event_timestamp IS NOT NULL"""

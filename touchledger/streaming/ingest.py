@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from touchledger.functions.dates import utc_day
 from touchledger.operators.cleaning import EVENT_KEY, clean_events
-from touchledger.operators.relational import among_days, distinct_days, join_on
+from touchledger.operators.relational import among_days, distinct_days, join_on, stack
 from touchledger.sources.scratch import materialize
 from touchledger.sources.tables import Warehouse, read_source, table_path
 from touchledger.sources.uploads import Load, parse_event_lines, split_load
@@ -37,6 +37,21 @@ def read_ingested(spark: SparkSession, target_dir: str) -> Load:
     return Load(*[read_source(spark, target_dir, name) for name in INGESTED_TABLES])
 
 
+def ingested_files(spark: SparkSession, target_dir: str) -> DataFrame:
+    """Per file, the rows in the raw table and in the quarantine, and the time its events span."""
+    loaded, rejected = read_ingested(spark, target_dir)
+    return (
+        stack(loaded.select("file_name", "event_timestamp"), rejected.select("file_name"))
+        .groupBy("file_name")
+        .agg(
+            F.count("event_timestamp").alias("loaded_rows"),
+            F.count_if(F.isnull("event_timestamp")).alias("rejected_rows"),
+            F.min("event_timestamp").alias("first_event_timestamp"),
+            F.max("event_timestamp").alias("last_event_timestamp"),
+        )
+    )
+
+
 def append_clean_events(
     raw_events: DataFrame, target_dir: str, interval: str | None = None
 ) -> StreamingQuery:

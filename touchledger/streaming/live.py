@@ -38,7 +38,7 @@ def read_sessions(spark: SparkSession, target_dir: str) -> DataFrame:
 def maintain_attribution(
     raw_events: DataFrame, target_dir: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep attributed revenue per channel and touch day, withdrawing credit that turns out wrong."""
+    """Keep attributed revenue per channel and touch day, withdrawing outdated credit."""
 
     def refresh(batch: DataFrame, _: int) -> None:
         live = LiveWarehouse(batch.sparkSession, target_dir)
@@ -62,7 +62,8 @@ def maintain_spend_vs_revenue(
     Both feeds run as one query, so they share their saved progress and never race to write.
     """
     feeds = stack(
-        raw_events.select(F.struct("*").alias("event")), raw_spend.select(F.struct("*").alias("cost"))
+        raw_events.select(F.struct("*").alias("event")),
+        raw_spend.select(F.struct("*").alias("cost")),
     )
 
     def refresh(batch: DataFrame, _: int) -> None:
