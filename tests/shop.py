@@ -164,7 +164,8 @@ def odd_shop(seed: int = 0) -> dict:
         day = f"{start + timedelta(days=chance.randrange(-2, 12)):%Y%m%d}"
         channel = pick("Paid Search", "PAID SEARCH", "social", "Social ", "Email", None)
         cost = pick(None, -1.0, -0.0, 0.0, 7.25, 40.0)
-        return spend(day, channel, pick("k", "K", None), cost, pick(0, 90, None), pick(0, 3), **fields)
+        campaign, impressions = pick("k", "K", None), pick(0, 90, None)
+        return spend(day, channel, campaign, cost, impressions, pick(0, 3), **fields)
 
     events = [odd_event() for _ in range(700)]
     late = [odd_event() for _ in range(80)] + events[:20]

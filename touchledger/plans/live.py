@@ -28,9 +28,10 @@ from touchledger.operators.journeys import JOURNEY_COLUMNS
 from touchledger.operators.relational import among_days, distinct_days, stack
 from touchledger.operators.sessions import SESSION_ID, identified, session_rollup
 from touchledger.session import run_together
+from touchledger.sources import schemas
 from touchledger.sources.keyed import KeyedTable
 from touchledger.sources.scratch import materialize, scratch_scope
-from touchledger.sources.tables import Warehouse
+from touchledger.sources.tables import Warehouse, small_table
 
 CHANNEL_DAY = ("channel", "date_day")
 
@@ -98,7 +99,12 @@ class LiveWarehouse:
 
         The daily totals are small, so the days are found by comparing with what is stored. That
         covers new and vanished channels and days, and whatever a failed attempt left behind.
+        A feed that has delivered nothing yet counts as empty.
         """
+        if self.events.version is None:
+            self.merge_events(small_table(self.spark, [], schemas.WEB_EVENTS))
+        if self.spend.version is None:
+            self.merge_spend(small_table(self.spark, [], schemas.AD_SPEND))
         self.refresh_sessions()
         steps = (self.refresh_daily_credit, self.refresh_daily_sessions, self.refresh_daily_spend)
         run_together(self.spark, *steps)
