@@ -82,7 +82,8 @@ def test_a_lookback_includes_its_boundary_to_the_microsecond(spark):
         visit("u", 3, "07-03 10:00", "Direct", 6.0),
     ]
     windows = attribution.lookback_attribution(frame(spark, sessions, SESSIONS), [0, 1])
-    assert sorted(windows.select("lookback_days", "channel", "first_touch_revenue_usd").collect()) == [
+    first_touches = windows.select("lookback_days", "channel", "first_touch_revenue_usd")
+    assert sorted(first_touches.collect()) == [
         (0, "Direct", 6.0),
         (1, "Direct", 0.0),
         (1, "Email", 6.0),
@@ -93,8 +94,8 @@ def test_a_lookback_includes_its_boundary_to_the_microsecond(spark):
 def test_time_decay_holds_across_eras_and_wrong_clocks(splitting_spark, half_life_days):
     epoch = datetime(1970, 1, 1, tzinfo=UTC)
     days = [-3, 0, 1785, 1791, 1792, 1795, 20_000, 20_001.01, 60_000]
-    buys = {0, 1795, 20_001.01, 60_000}
-    history = [visit("u", d, epoch + timedelta(d), str(d), 4.0 if d in buys else None) for d in days]
+    buys = dict.fromkeys([0, 1795, 20_001.01, 60_000], 4.0)
+    history = [visit("u", day, epoch + timedelta(day), str(day), buys.get(day)) for day in days]
     expected = dict.fromkeys(map(str, days), 0.0)
     for bought in buys:
         weights = {str(d): 0.5 ** ((bought - d) / half_life_days) for d in days if d <= bought}
@@ -103,7 +104,8 @@ def test_time_decay_holds_across_eras_and_wrong_clocks(splitting_spark, half_lif
 
     sessions = frame(splitting_spark, history, SESSIONS)
     decayed = attribution.time_decay_attribution(sessions, half_life_days)
-    assert dict(decayed.select("channel", "attributed_revenue_usd").collect()) == pytest.approx(expected)
+    revenue = dict(decayed.select("channel", "attributed_revenue_usd").collect())
+    assert revenue == pytest.approx(expected)
 
 
 def test_households_follow_long_chains_and_crowded_devices(spark):

@@ -1,14 +1,15 @@
 """Rebuilding, gating and resuming the full refresh."""
 
+from collections import Counter
 from pathlib import Path
 
 import pytest
 
 from tests import shop
-from tests.comparing import assert_same_rows, by_key, run_sql
+from tests.comparing import assert_same_rows, by_key, records, run_sql
 from touchledger.plans.build import build_warehouse, open_warehouse
 from touchledger.plans.models import MODELS, with_upstream
-from touchledger.queries import plain_sql
+from touchledger.queries import plain_sql, sql_files
 from touchledger.queries.warehouse import gated_build
 from touchledger.sources import scratch
 from touchledger.sources.tables import Table, Warehouse
@@ -20,7 +21,7 @@ def data_files(folder) -> set[Path]:
 
 def having(build, **wanted) -> set[str]:
     ((attribute, value),) = wanted.items()
-    return {name for name, outcome in build.outcomes.items() if getattr(outcome, attribute) == value}
+    return {name for name, each in build.outcomes.items() if getattr(each, attribute) == value}
 
 
 def test_a_build_replaces_everything_that_was_there(spark, odd_dir, small_dir, tmp_path):
@@ -63,6 +64,29 @@ def test_a_failed_check_stops_only_what_rests_on_it(spark, tmp_path):
     assert [(row.channel, len(row.reasons)) for row in quarantine.collect()] == [("Podcast", 2)]
 
 
+def test_a_gated_build_of_the_sample_agrees_with_the_checks_in_sql(spark, sample_dir, tmp_path):
+    screens = {
+        "clean_events": "event_name IN event_names AND channel IN channels "
+        "AND ga_session_id NOTNULL AND country NOTNULL",
+        "clean_ad_spend": "channel IN spend_channels",
+    }
+    for name, kept in screens.items():
+        rows = sql_files()[name].read_text()
+        screened = f"SELECT m.* FROM ({rows}) m JOIN accepted_lists ON true WHERE {kept}"
+        (tmp_path / f"{name}.sql").write_text(screened)
+
+    expected = {}
+    for run, overrides in (("raw", []), ("screened", [tmp_path])):
+        sizes = by_key(run_sql(plain_sql("build_warehouse", *overrides), sample_dir), "model")
+        checks = records(run_sql(plain_sql("check_suite", *overrides), sample_dir))
+        failed = Counter(check["model"] for check in checks if not check["passed"])
+        for name, model in MODELS.items():
+            built = ("failed" if failed[name] else "passed", sizes[name]["row_count"], failed[name])
+            is_ready = all(expected[run, each][0] == "passed" for each in model.upstream)
+            expected[run, name] = built if is_ready else ("skipped", None, None)
+    assert {row[:2]: row[2:] for row in gated_build(spark, sample_dir).collect()} == expected
+
+
 def test_a_failed_reconciliation_fails_the_build(spark, tmp_path):
     together = [
         shop.event("u", 10, "07-03 10:00", "purchase", "Email", 8.0),
@@ -113,6 +137,13 @@ def test_resuming_trusts_neither_outdated_nor_damaged_tables(spark, tmp_path):
     assert [resumed.tables[name].count() for name in wanted] == [7, 1]
 
 
+def test_days_are_not_replaced_in_a_table_that_has_no_day_folders(spark):
+    table, rows = Warehouse(spark).table("flat"), spark.sql("SELECT 1 AS n, current_date() AS day")
+    table.replace(rows)
+    with pytest.raises(ValueError, match="not stored by day"):
+        table.replace_days(rows, "day")
+
+
 def test_scratch_data_lies_in_the_shared_folder_and_ends_with_its_scope(spark):
     kept = scratch.materialize(spark.range(3), "kept")
     with scratch.scratch_scope(spark):

@@ -30,7 +30,7 @@ def test_a_failed_check_is_a_failed_command(spark, odd_dir, tmp_path):
 def test_refresh_keeps_a_report_that_metrics_can_read(spark, small_dir, tmp_path, capsys):
     assert main(["refresh", str(tmp_path), "--events", f"{small_dir}/raw_web_events.parquet"]) == 0
     assert "Wrote 4 days" in capsys.readouterr().out
-    main(["metrics", str(tmp_path), "--metrics", "linear_revenue", "--where", "channel_type='Paid'"])
+    main(["metrics", str(tmp_path), "--metrics=linear_revenue", "--where=channel_type = 'Paid'"])
     assert "130.0" in capsys.readouterr().out
 
 

@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_same_rows, by_key, records, run_sql
+from tests.comparing import assert_same_rows, records, run_sql
 from tests.shop import SESSIONS, frame, visit
 from touchledger.learning import invalid_traffic, markov, propensity, segments, spend_response
 from touchledger.learning.channel_effects import PLAYERS
@@ -19,6 +19,7 @@ from touchledger.plans.direct import RawTables
 from touchledger.queries import learned, plain_sql
 from touchledger.sources.scratch import materialize
 
+KIOSKS = "v_0000000000_0000"
 REPORT = """channel_name STRING, date_day DATE, spend DOUBLE, sessions BIGINT,
             position_based_revenue_usd DOUBLE"""
 
@@ -43,7 +44,8 @@ def examples(folder) -> list[tuple[frozenset, bool]]:
     found = []
     for history in histories(folder):
         last = next((row for row in history if row["has_purchase"]), history[-1])
-        met = [row["channel"] for row in history if row["session_start_ts"] <= last["session_start_ts"]]
+        cutoff = last["session_start_ts"]
+        met = [row["channel"] for row in history if row["session_start_ts"] <= cutoff]
         found.append((frozenset(c if c in PLAYERS else "Other" for c in met), last["has_purchase"]))
     return found
 
@@ -58,7 +60,8 @@ def test_shapley_values_are_mean_gains_over_all_orders(spark, folder):
     gains = defaultdict(list)
     for order in permutations(PLAYERS):
         for place, player in enumerate(order):
-            gains[player].append(worth(frozenset(order[: place + 1])) - worth(frozenset(order[:place])))
+            before = frozenset(order[:place])
+            gains[player].append(worth(before | {player}) - worth(before))
     result = learned.shapley_attribution(spark, folder).collect()
     assert {row.channel for row in result} == set(PLAYERS)
     for player, *figures in result:
@@ -152,7 +155,8 @@ def test_propensity_beats_the_base_rate_on_held_out_days(spark, data_root):
     buyers = scored.has_purchase.sum()
     mean_rank = scored.purchase_probability.rank()[scored.has_purchase].mean()
     assert (mean_rank - (buyers + 1) / 2) / (len(scored) - buyers) > 0.68
-    assert log_loss(scored.purchase_probability) < log_loss(sessions.has_purchase[~is_scored].mean())
+    base_rate = sessions.has_purchase[~is_scored].mean()
+    assert log_loss(scored.purchase_probability) < log_loss(base_rate)
 
 
 def test_features_know_nothing_of_their_own_instant_or_later(splitting_spark, odd_dir):
@@ -218,10 +222,20 @@ def test_planted_robots_and_the_kiosks_are_found_and_a_loyal_buyer_is_not(spark,
     assert dict(flagged.select("user_pseudo_id", "verdict").collect()) == {
         "scraper": "robot",
         "monitor": "robot",
-        "v_0000000000_0000": "shared_device",
+        KIOSKS: "shared_device",
     }
 
 
+def test_the_impact_of_invalid_traffic_is_the_credit_of_the_kiosks(spark, sample_dir):
+    impact = f"""
+        SELECT channel, attribution_model, fsum(attributed_revenue_usd) AS attributed_revenue_usd,
+               fsum(IF(user_pseudo_id = '{KIOSKS}', attributed_revenue_usd, 0))
+                   AS invalid_revenue_usd
+        FROM ({plain_sql("attribution_credit")}) GROUP BY ALL"""
+    result = learned.invalid_traffic_impact(spark, sample_dir).where("invalid_share IS NOT NULL")
+    assert_same_rows(result.drop("invalid_share"), run_sql(impact, sample_dir))
+
+
 def test_the_budget_split_is_close_to_the_best_one_on_the_true_curves(spark):
     curves, chance, days = {"Paid Search": (30, 0.5), "Social": (9, 0.7)}, random.Random(3), []
     for channel, (scale, elasticity) in curves.items():
@@ -230,7 +244,8 @@ def test_the_budget_split_is_close_to_the_best_one_on_the_true_curves(spark):
             earned = scale * cost**elasticity * chance.uniform(0.9, 1.1)
             reported = chance.choice([cost] * 20 + [None, 0.0])
             days.append((channel, day, reported, int(earned * 2), earned))
-    split = spend_response.recommend_budget_split(spark.createDataFrame(days, REPORT), budget=15_000)
+    report = spark.createDataFrame(days, REPORT)
+    split = spend_response.recommend_budget_split(report, budget=15_000)
     search, social = split.orderBy("channel").collect()
 
     def true_revenue(on_search):
@@ -241,7 +256,8 @@ def test_the_budget_split_is_close_to_the_best_one_on_the_true_curves(spark):
     assert search.marginal_roas == pytest.approx(social.marginal_roas)
     achieved = true_revenue(search.recommended_spend_usd)
     assert achieved > 0.999 * true_revenue(np.linspace(0, 15_000, 1000)).max()
-    assert search.expected_revenue_usd + social.expected_revenue_usd == pytest.approx(achieved, 0.02)
+    promised = search.expected_revenue_usd + social.expected_revenue_usd
+    assert promised == pytest.approx(achieved, rel=0.02)
 
 
 @pytest.mark.parametrize(

@@ -9,7 +9,7 @@ from tests.comparing import assert_same_rows, run_sql
 from tests.shop import event, frame, moment, odd_shop, small_shop, spend, write_shop
 from touchledger.plans.live import LiveWarehouse
 from touchledger.queries import plain_sql
-from touchledger.sources import files
+from touchledger.sources import files, keyed
 
 
 def loaded(spark, root, tables) -> LiveWarehouse:
@@ -36,6 +36,18 @@ def test_deliveries_may_come_in_any_order_twice_and_between_compactions(spark, o
     assert_same_rows(live.credit.read(), run_sql(plain_sql("rebuilt_attribution_credit"), odd_dir))
 
 
+def test_compaction_waits_for_enough_versions_and_leaves_a_plain_table(spark, monkeypatch):
+    monkeypatch.setattr(keyed, "VERSIONS_BEFORE_COMPACTION", 2)
+    live, due = LiveWarehouse(spark), []
+    for cost in (3.0, 2.0, 1.0):
+        live.merge_spend(frame(spark, [spend("20260703", "Social", "k", cost)], "raw_ad_spend"))
+        due.append(live.spend.is_due_for_compaction())
+        live.compact(only_if_due=True)
+    assert due == [False, False, True] and not live.spend.is_due_for_compaction()
+    plain = spark.read.parquet(f"{live.spend.path}/snapshot-00000002")
+    assert plain.select("spend").collect() == [(1.0,)]
+
+
 def test_an_older_revision_never_overwrites_a_newer_one(spark, odd_dir):
     tables, live = odd_shop(), LiveWarehouse(spark)
     revisions = sorted(tables["ad_spend_revisions"], key=lambda row: row["revised_at"])
@@ -51,7 +63,8 @@ def test_a_refresh_writes_only_what_changed(spark, tmp_path):
     before = set(tmp_path.rglob("part-*"))
 
     live.merge_events(frame(spark, [event("b", 2, "07-04 11:05", "purchase", revenue=2.0)]))
-    revision = spend("20260707", "Referral", "k6", 3.0, revision_id=1, revised_at=moment("07-09 00"))
+    stamp = {"revision_id": 1, "revised_at": moment("07-09 08:00")}
+    revision = spend("20260707", "Referral", "k6", 3.0, **stamp)
     live.merge_spend(frame(spark, [revision], "ad_spend_revisions"))
     days = live.refresh_report()
 

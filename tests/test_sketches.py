@@ -50,7 +50,8 @@ def test_audience_overlap_is_close_to_that_of_sets(sessions):
 def test_quantiles_are_real_values_near_their_rank(spark, request, data):
     folder, values = request.getfixturevalue(data), defaultdict(list)
     for row in records(run_sql(plain_sql("session_rollup"), folder)):
-        row["duration_seconds"] = (row["session_end_ts"] - row["session_start_ts"]).total_seconds() // 1
+        length = row["session_end_ts"] - row["session_start_ts"]
+        row["duration_seconds"] = length.total_seconds() // 1
         bought = ["purchase_revenue_usd"] * row["has_purchase"]
         for measure in ("duration_seconds", "engagement_time_msec", *bought):
             values[row["channel"], measure].append(row[measure])

@@ -41,12 +41,15 @@ def test_running_aggregates_equal_a_loop(splitting_spark, rows, backward, own):
 
 
 @pytest.mark.parametrize("minutes_apart", [0, 1])
-def test_a_giant_is_cut_evenly_even_if_all_its_sessions_start_at_once(splitting_spark, minutes_apart):
+def test_a_giant_is_cut_evenly_even_if_all_its_sessions_start_at_once(
+    splitting_spark, minutes_apart
+):
     starts = [moment("07-03 10:00") + timedelta(minutes=minutes_apart * n) for n in range(1000)]
     sessions = [visit("kiosk", number, at, "Direct", 1.0) for number, at in enumerate(starts)]
     timeline = journey_timeline(frame(splitting_spark, sessions, SESSIONS))
     sizes = [size for _, size in timeline.sliced.groupBy("_slice").count().collect()]
     assert timeline.plain.isEmpty()
+    assert physical_plan(timeline.sliced).count("- Exchange") == 1
     assert sum(sizes) == 2000 and max(sizes) < 600
 
 
@@ -55,7 +58,8 @@ def test_giants_beyond_the_limit_take_the_plain_route(splitting_spark, monkeypat
     rows = numbered(splitting_spark, [("first", 1, 1)] * 9 + [("second", 1, 1)] * 7)
     timeline = Timeline.of(rows, ["owner"], ["place"]).running(so_far=total(F.col("value")))
     assert {row["owner"] for row in records(timeline.plain)} == {"second"}
-    assert dict(timeline.rows().groupBy("owner").max("so_far").collect()) == {"first": 9, "second": 7}
+    totals = timeline.rows().groupBy("owner").max("so_far")
+    assert dict(totals.collect()) == {"first": 9, "second": 7}
 
 
 def test_lookup_broadcasts_only_the_details_of_giants(spark, splitting_spark):

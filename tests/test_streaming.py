@@ -26,7 +26,8 @@ def play(spark, job, tmp_path) -> str:
     random.Random(1).shuffle(events)
 
     def run():
-        job(feeds.event_stream(spark, str(inbox), files_per_batch=1), str(target)).awaitTermination()
+        stream = feeds.event_stream(spark, str(inbox), files_per_batch=1)
+        job(stream, str(target)).awaitTermination()
 
     for part in (0, 1):
         write_file(inbox / f"{part}.parquet", events[part::3])
@@ -58,8 +59,8 @@ def test_a_live_table_ends_as_its_batch_version(spark, odd_dir, tmp_path, job, r
 
 
 def test_tracking_health_counts_every_row_once(spark, tmp_path):
-    hours = health.read_tracking_health(spark, play(spark, health.maintain_tracking_health, tmp_path))
-    events = odd_shop()["raw_web_events"]
+    target = play(spark, health.maintain_tracking_health, tmp_path)
+    hours, events = health.read_tracking_health(spark, target), odd_shop()["raw_web_events"]
     assert_same_rows(hours, health.hourly_tracking_health(frame(spark, events)))
     anonymous = sum(not row["user_pseudo_id"] for row in events)
     assert hours.groupBy().sum("received", "without_user").first() == (len(events), anonymous)

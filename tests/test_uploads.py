@@ -63,7 +63,7 @@ def test_unreadable_event_lines_are_set_aside_with_their_text(spark, tmp_path):
 
 def test_spend_lines_keep_their_dirt_or_are_set_aside(spark, tmp_path):
     readable = {
-        '20260703,social ,"The ""big"", 冬",1,2,-0.5,USD': ("social ", 'The "big", 冬', 1, 2, -0.5, "USD"),
+        '20260703,web ,"""Big"", 冬",1,2,-0.5,usd': ("web ", '"Big", 冬', 1, 2, -0.5, "usd"),
         '"20260703","","a\\",,"",1e2,': (None, "a\\", None, None, 100.0, None),
     }
     unreadable = [

@@ -1,16 +1,18 @@
 """A full build of a shop small enough to check by hand: its models, metrics and data checks."""
 
+from collections import Counter
 from datetime import date
 
 import pytest
-from pyspark.sql import functions as F
 
-from tests.comparing import assert_same_rows, by_key, records
-from touchledger.operators import checks, metrics
+from tests.comparing import assert_same_rows, by_key, records, run_sql
+from touchledger.operators import checks, metrics, reconciliation
 from touchledger.plans import suite
 from touchledger.plans.build import build_warehouse
 from touchledger.plans.direct import RawTables
 from touchledger.plans.models import MODELS
+from touchledger.queries import plain_sql
+from touchledger.queries.quality import check_findings
 
 
 @pytest.fixture(scope="module")
@@ -117,3 +119,20 @@ def test_a_check_lists_its_rows_and_counts_its_failures(damaged, check, rows, fa
     assert check.violations(damaged).count() == rows
     assert sum(found["row_count"] for found in records(checks.findings(damaged, [check]))) == rows
     assert checks.failure_counts(damaged, [check]).first().failures == failures
+
+
+def test_findings_account_for_every_failure(spark, odd_dir):
+    found = Counter()
+    for row in check_findings(spark, odd_dir).collect():
+        found[row[:3]] += 1 if row.check_type == "accepted_values" else row.row_count
+    declared = by_key(run_sql(plain_sql("declared_checks"), odd_dir), *checks.CHECK_ID)
+    assert found == {check: row["failures"] for check, row in declared.items() if row["failures"]}
+
+
+def test_totals_of_a_hundred_billion_reconcile_in_any_order(spark):
+    amounts = "IF(id = 0, 1e11, 19.99D) AS spend"
+    forward, backward = spark.range(0, 10**6, 1, 1), spark.range(10**6 - 1, -1, -1, 1)
+    sides = [rows.selectExpr(amounts) for rows in (forward, backward)]
+    plain_sums = [rows.groupBy().sum().first()[0] for rows in sides]
+    assert abs(plain_sums[0] - plain_sums[1]) > 1
+    assert reconciliation.spend_fact_agreement(*sides).first().passed

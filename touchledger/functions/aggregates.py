@@ -19,6 +19,15 @@ def sum_or_zero(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def precise_sum(value: Column | str) -> Column:
+    """A sum of money that does not drift with the order of addition, even in the billions.
+
+    Whole dollars add up exactly in a double. Added apart, the fractions stay small and precise.
+    """
+    amount = F.col(value) if isinstance(value, str) else value
+    return F.sum(F.rint(amount)) + F.sum(amount - F.rint(amount))
+
+
 def sums(columns: Iterable[str]) -> list[Column]:
     """The sum of each column under its own name."""
     return [F.expr(f"sum({column}) AS {column}") for column in columns]

@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from touchledger.functions.aggregates import precise_sum
+
 
 @dataclass(frozen=True)
 class CreditRule:
@@ -81,6 +83,6 @@ def revenue_by_model() -> list[Column]:
     """Aggregates that turn credit rows into one revenue column per model, 0 for an absent one."""
     model, revenue = F.col("attribution_model"), F.col("attributed_revenue_usd")
     return [
-        F.sum(F.when(model == rule.name, revenue).otherwise(0.0)).alias(rule.revenue_column)
+        precise_sum(F.when(model == rule.name, revenue).otherwise(0.0)).alias(rule.revenue_column)
         for rule in RULES
     ]

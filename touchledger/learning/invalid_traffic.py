@@ -8,7 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.functions.aggregates import session_outcomes, sums
+from touchledger.functions.credit import MODEL_NAMES, REVENUE_COLUMNS
 from touchledger.functions.dates import duration_seconds
+from touchledger.operators.attribution import revenue_postings
+from touchledger.operators.journeys import journey_timeline
 from touchledger.sources.scratch import materialize
 
 # Ways in which an id can do too much. Many sessions alone is not among them: loyal buyers do that.
@@ -69,3 +72,23 @@ def detect_invalid_traffic(sessions: DataFrame, threshold: float = 3.5) -> DataF
             "reasons": F.concat_ws(",", *reasons),
         }
     )
+
+
+def invalid_traffic_impact(sessions: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Per channel and model, the part of attributed revenue that comes from invalid ids.
+
+    `verdicts` is what `detect_invalid_traffic` says about the users of the stored `sessions`.
+    """
+    postings = revenue_postings(journey_timeline(sessions), keep=["user_pseudo_id"])
+    per_user = postings.groupBy("user_pseudo_id", "channel").agg(*sums(REVENUE_COLUMNS))
+    return (
+        per_user.withColumnsRenamed(dict(zip(REVENUE_COLUMNS, MODEL_NAMES)))
+        .join(verdicts.select("user_pseudo_id", "is_invalid"), "user_pseudo_id")
+        .unpivot(["channel", "is_invalid"], list(MODEL_NAMES), "attribution_model", "revenue")
+        .groupBy("channel", "attribution_model")
+        .agg(
+            F.sum("revenue").alias("attributed_revenue_usd"),
+            F.expr("sum(IF(is_invalid, revenue, 0))").alias("invalid_revenue_usd"),
+        )
+        .withColumn("invalid_share", F.try_divide("invalid_revenue_usd", "attributed_revenue_usd"))
+    )

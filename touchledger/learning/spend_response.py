@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchledger.functions.aggregates import sum_or_zero
+from touchledger.operators.relational import stack
 from touchledger.sources.tables import small_table
 from touchledger.vocabulary import COSTED_CHANNELS, PAID_CHANNELS
 
@@ -26,20 +27,23 @@ def media_mix_model(
 ) -> DataFrame:
     """Revenue per dollar of each channel: a ridge regression of daily revenue on carried spend.
 
-    A day's carried spend is its own plus `carry_over` times that of the day before. The window
-    holds one row per calendar day.
+    A day's carried spend is its own plus `carry_over` times that of the day before. So each
+    channel-day adds its spend, fading by that factor, to all days from then on.
     """
-    spend = [sum_or_zero(F.when(F.col("channel_name") == c, F.col("spend"))) for c in channels]
-    days = report.groupBy("date_day").agg(
-        F.array(*spend).alias("spend"), F.sum("purchase_revenue_usd").alias("revenue")
+    until_the_end = F.sequence("date_day", report.agg(F.max("date_day")).scalar())
+    echoes = (
+        report.where(F.col("channel_name").isin(*channels) & (F.col("spend") > 0))
+        .select("channel_name", "spend", F.posexplode(until_the_end).alias("age", "date_day"))
+        .withColumn("spend", F.col("spend") * F.pow(carry_over, "age"))
     )
-    carried = F.aggregate(
-        F.collect_list("spend").over(Window.orderBy("date_day")),
-        F.array_repeat(F.lit(0.0), len(channels)),
-        lambda before, today: F.zip_with(before, today, lambda old, new: carry_over * old + new),
+    carried = [sum_or_zero(F.when(F.col("channel_name") == c, F.col("spend"))) for c in channels]
+    days = (
+        stack(echoes, report.select("date_day", "purchase_revenue_usd"))
+        .groupBy("date_day")
+        .agg(F.array(*carried).alias("carried"), F.sum("purchase_revenue_usd").alias("revenue"))
     )
     series = [F.col("carried")[place] for place in range(len(channels))]
-    moments = days.withColumn("carried", carried).agg(
+    moments = days.agg(
         F.count("*").alias("days"),
         F.sum("revenue").alias("revenue"),
         F.array(*map(F.sum, series)).alias("totals"),

@@ -170,22 +170,35 @@ def revenue_bridge(raw_events: DataFrame) -> DataFrame:
 
 
 def event_param_profile(raw_events: DataFrame) -> DataFrame:
-    """Which parameter keys occur with which value slot, how often and in which span of days."""
-    shapes = raw_events.selectExpr(
-        "int(event_date) AS event_date",
-        """transform(array_compact(event_params), entry -> struct(
-               entry.key AS param_key,
+    """Which parameter keys occur with which value slot, how often and in which span of days.
+
+    A tracker sends few different lists of keys and slots, so events are counted per such layout,
+    and only the layouts are taken apart.
+    """
+    slots = F.expr(
+        """transform(event_params, entry ->
                CASE WHEN entry.value.string_value IS NOT NULL THEN 'string_value'
                     WHEN entry.value.int_value IS NOT NULL THEN 'int_value'
                     WHEN entry.value.double_value IS NOT NULL THEN 'double_value'
-                    ELSE 'none' END AS value_slot)) AS shapes""",
+                    WHEN entry IS NOT NULL THEN 'none' END)"""
+    )
+    day = compact_date(F.col("event_date"))
+    layouts = (
+        raw_events.groupBy(F.col("event_params.key").alias("param_key"), slots.alias("value_slot"))
+        .agg(F.count("*").alias("events"), F.min(day).alias("since"), F.max(day).alias("until"))
+        .selectExpr("events", "since", "until", "arrays_zip(param_key, value_slot) AS layout")
     )
-    entries = shapes.select("*", F.posexplode("shapes").alias("index", "shape"))
-    profile = entries.groupBy("shape.param_key", "shape.value_slot").agg(
-        F.count("*").alias("entry_count"),
-        F.expr("count_if(array_position(shapes, shape) = index + 1)").alias("event_count"),
-        compact_date(F.format_string("%08d", F.min("event_date"))).alias("first_date"),
-        compact_date(F.format_string("%08d", F.max("event_date"))).alias("last_date"),
+    is_first = F.expr("array_position(layout, entry) = index + 1")
+    profile = (
+        layouts.select("*", F.posexplode("layout").alias("index", "entry"))
+        .where("entry.value_slot IS NOT NULL")
+        .groupBy("entry.param_key", "entry.value_slot")
+        .agg(
+            F.sum("events").alias("entry_count"),
+            F.sum(F.when(is_first, F.col("events"))).alias("event_count"),
+            F.min("since").alias("first_date"),
+            F.max("until").alias("last_date"),
+        )
     )
     all_events = raw_events.agg(F.count("*")).scalar()
     return profile.withColumn("event_share", F.col("event_count") / all_events)

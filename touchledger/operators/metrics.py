@@ -67,6 +67,16 @@ def _grouping(name: str) -> Column:
     return (period_start("date_day", meaning) if meaning in GRAINS else F.col(meaning)).alias(name)
 
 
+def resolve_request(
+    metrics: Sequence[str], group_by: Sequence[str]
+) -> tuple[list[Column], list[Column]]:
+    """The aggregates and grouping columns of a request. Unknown names raise `ValueError`."""
+    if not metrics:
+        raise ValueError("Name at least one metric.")
+    groupings = dict.fromkeys(name.removeprefix(REPORT_PREFIX) for name in group_by)
+    return [*map(metric, dict.fromkeys(metrics))], [*map(_grouping, groupings)]
+
+
 def query_metrics(
     report: DataFrame, metrics: Sequence[str] = METRICS, group_by: Sequence[str] = ()
 ) -> DataFrame:
@@ -75,10 +85,8 @@ def query_metrics(
     A grouping may carry the prefix `marketing_performance__`, which the output drops. To restrict
     the answer to some days or channels, filter `report` first.
     """
-    if not metrics:
-        raise ValueError("Name at least one metric.")
-    groupings = dict.fromkeys(name.removeprefix(REPORT_PREFIX) for name in group_by)
-    return report.groupBy(*map(_grouping, groupings)).agg(*map(metric, dict.fromkeys(metrics)))
+    aggregates, groupings = resolve_request(metrics, group_by)
+    return report.groupBy(*groupings).agg(*aggregates)
 
 
 def metrics_by_dimension(report: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchledger.functions.aggregates import sum_or_zero
+from touchledger.functions.aggregates import precise_sum
 from touchledger.functions.credit import REVENUE_COLUMNS, RULES, revenue_by_model
 from touchledger.functions.values import exceeds_tolerance
 from touchledger.operators.relational import stack
@@ -19,6 +19,10 @@ FACT_TOLERANCE_USD = 0.001
 MONEY_TOLERANCE_USD = 0.01
 
 
+def _total_or_zero(column: str) -> Column:
+    return F.coalesce(precise_sum(column), F.lit(0.0))
+
+
 def _scopes(is_reported: Column) -> Column:
     """A generator of a row's scopes: 'all', and 'reported' if the row reaches the report."""
     both, only_all = F.lit(["all", "reported"]), F.lit(["all"])
@@ -41,10 +45,10 @@ def revenue_conservation(credit_fact: DataFrame, session_fact: DataFrame) -> Dat
     """Per scope, whether each model hands out what was earned, and whether all models exist."""
     has_channel = F.isnotnull("channel_key").alias("is_reported")
     handed_out = credit_fact.groupBy("attribution_model", has_channel).agg(
-        F.sum("attributed_revenue_usd").alias("amount")
+        precise_sum("attributed_revenue_usd").alias("amount")
     )
     earned = session_fact.where("has_purchase").agg(
-        F.sum("purchase_revenue_usd").alias("amount"), F.lit(True).alias("is_reported")
+        precise_sum("purchase_revenue_usd").alias("amount"), F.lit(True).alias("is_reported")
     )
     sides = stack(
         handed_out.withColumn("is_model", F.lit(True)), earned.withColumn("is_model", F.lit(False))
@@ -82,12 +86,13 @@ def _fact_against_source(fact: DataFrame, source: DataFrame, total: Column, name
 
 def spend_fact_agreement(spend_fact: DataFrame, daily_spend: DataFrame) -> DataFrame:
     """One row: whether the spend fact and a channel-day source agree in rows and spend."""
-    return _fact_against_source(spend_fact, daily_spend, sum_or_zero("spend"), "spend")
+    return _fact_against_source(spend_fact, daily_spend, _total_or_zero("spend"), "spend")
 
 
 def session_fact_agreement(session_fact: DataFrame, sessions: DataFrame) -> DataFrame:
     """One row: whether the session fact and a session source agree in rows and revenue."""
-    return _fact_against_source(session_fact, sessions, F.sum("purchase_revenue_usd"), "revenue")
+    revenue = precise_sum("purchase_revenue_usd")
+    return _fact_against_source(session_fact, sessions, revenue, "revenue")
 
 
 def last_touch_departures(report: DataFrame) -> DataFrame:
@@ -123,7 +128,7 @@ def report_totals(
         session_fact.selectExpr("1L AS sessions", "purchase_revenue_usd"),
         credit_fact.agg(*revenue_by_model()),
     )
-    totals = [sum_or_zero(name).cast("double").alias(name) for name in measures]
+    totals = [_total_or_zero(name).alias(name) for name in measures]
     sides = {"report_value": report, "fact_value": facts}
     listed = [rows.agg(*totals).unpivot([], None, "measure", side) for side, rows in sides.items()]
     compared = stack(*listed).groupBy("measure").agg(*[F.max(side).alias(side) for side in sides])

@@ -5,12 +5,13 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.functions.aggregates import sums
 from touchledger.functions.dates import duration_seconds
 from touchledger.operators.audience import REACH_GROUP, in_reach_groups, week_and_month
+from touchledger.sources.scratch import materialize
 
 # 2^14 buckets: about 8 KB per summary and a standard error of 0.8%.
 HLL_LOG_BUCKETS = 14
@@ -41,23 +42,20 @@ def approx_audience_overlap(sessions: DataFrame) -> DataFrame:
     Users are never shuffled or paired. One pass leaves a Theta sketch per channel, and each
     output row combines two of those.
     """
-    audiences = (
-        sessions.where(F.isnotnull("channel"))
-        .groupBy("channel")
-        .agg(F.theta_sketch_agg("user_pseudo_id", THETA_LOG_ENTRIES).alias("audience"))
-        .withColumn("place", F.row_number().over(Window.orderBy("channel")))
-    )
-    earlier = audiences.toDF("channel_a", "audience_a", "place")
-    later = audiences.where("place > 1").selectExpr(
-        "channel AS channel_b", "audience AS audience_b", "explode(sequence(1, place - 1)) AS place"
-    )
-    either = F.theta_sketch_estimate(F.theta_union("audience_a", "audience_b", THETA_LOG_ENTRIES))
-    both = F.theta_sketch_estimate(F.theta_intersection("audience_a", "audience_b"))
-    return earlier.join(later, "place").select(
-        "channel_a",
-        "channel_b",
-        either.alias("approx_either"),
-        F.least(both, either).alias("approx_both"),
+    sketch = F.theta_sketch_agg("user_pseudo_id", THETA_LOG_ENTRIES).alias("audience")
+    audiences = sessions.where(F.isnotnull("channel")).groupBy("channel").agg(sketch)
+    audiences = materialize(audiences, "audiences")
+    channels = audiences.agg(F.collect_list("channel")).scalar()
+    either = F.theta_sketch_estimate(F.theta_union_agg("audience", THETA_LOG_ENTRIES))
+    both = F.theta_sketch_estimate(F.theta_intersection_agg("audience"))
+    return (
+        audiences.withColumn("other", F.explode(channels))
+        .where("other != channel")
+        .groupBy(
+            F.least("channel", "other").alias("channel_a"),
+            F.greatest("channel", "other").alias("channel_b"),
+        )
+        .agg(either.alias("approx_either"), F.least(both, either).alias("approx_both"))
     )
 
 

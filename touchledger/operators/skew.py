@@ -124,7 +124,8 @@ class Timeline:
         ranges = rows.where(is_giant).repartitionByRange(*key, *order)
         # Slice numbers are written down, because another run would choose other boundaries.
         sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()), "slices")
-        return cls(tuple(key), tuple(order), rows.where(~is_giant), sliced)
+        one_task_each = sliced.repartitionById(len(sliced.inputFiles()), "_slice")
+        return cls(tuple(key), tuple(order), rows.where(~is_giant), one_task_each)
 
     def with_columns(self, **columns: Column) -> Timeline:
         """Add or replace columns other than those of `key` and `order`."""

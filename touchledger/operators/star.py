@@ -101,6 +101,17 @@ def fact_ad_spend(daily_spend: DataFrame) -> DataFrame:
     )
 
 
+def fact_channel_credit(credit: DataFrame) -> DataFrame:
+    """One row per conversion, model and credited channel key, however long the journey is."""
+    return credit.select(
+        F.col("session_key").alias("conversion_session_key"),
+        channel_key("channel").alias("channel_key"),
+        "attribution_model",
+        "credit",
+        F.expr("credit * purchase_revenue_usd").alias("attributed_revenue_usd"),
+    )
+
+
 def fact_attribution_credit(credit: DataFrame) -> DataFrame:
     """One row per conversion, model and credited touch, with the touch's channel key and day."""
     return credit.select(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable
-from concurrent.futures import Future
+from concurrent.futures import Future, wait
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from touchledger import __version__
 from touchledger.operators.relational import stack
 from touchledger.plans import suite
-from touchledger.plans.models import MODELS, SOURCES, Model, with_upstream
+from touchledger.plans.models import MODELS, Model, sources_of, with_upstream
 from touchledger.session import in_parallel, run_together
 from touchledger.sources import uploads
 from touchledger.sources.tables import (
@@ -108,41 +108,41 @@ def build_warehouse(
     """
     warehouse = Warehouse(spark, target_dir)
     models = with_upstream(select)
-    sources = [name for name in SOURCES if any(name in model.inputs for model in models)]
-    tables = {name: read_source(spark, source_dir, name) for name in sources}
-    origins = {name: _fingerprint(spark, table_path(source_dir, name)) for name in sources}
+    if gated:
+        checked_with = {name for model in models for name in suite.tables_checked_with(model.name)}
+        models = with_upstream({model.name for model in models} | checked_with)
+    tables = {name: read_source(spark, source_dir, name) for name in sources_of(models)}
+    fingerprints: dict[str, Future] = {}
     outcomes: dict[str, Future[Outcome]] = {}
 
-    def publish(model: Model) -> str:
-        table = warehouse.table(model.name)
-        used = {name for each in with_upstream([model.name]) for name in each.inputs}
-        origin = repr((__version__, screened, by_day, [origins[s] for s in sources if s in used]))
-        if resume and not model.is_view and table.is_built_from(origin):
-            tables[model.name] = table.read()
-            return "reused"
-        rows = model.make(*[tables[name] for name in model.inputs])
+    def rows_of(model: Model) -> DataFrame:
+        return model.make(*[tables[name] for name in model.inputs])
+
+    def publish(model: Model) -> tuple[str, DataFrame]:
         if model.is_view:
-            rows = suite.screen(model.name, rows, warehouse)[0] if screened else rows
-            tables[model.name] = publish_view(model.name, rows)
-        else:
-            tables[model.name] = table.replace(rows, model.day if by_day else None, origin)
-        return "built"
+            rows = rows_of(model)
+            kept = suite.screen(model.name, rows, warehouse).valid if screened else rows
+            return "built", publish_view(model.name, kept)
+        table = warehouse.table(model.name)
+        inputs = [fingerprints[name].result() for name in sources_of([model])]
+        origin = repr((__version__, screened, by_day, inputs))
+        if resume and table.is_built_from(origin):
+            return "reused", table.read()
+        return "built", table.replace(rows_of(model), model.day if by_day else None, origin)
 
     def build(model: Model) -> Outcome:
         if any(outcomes[name].result().status != "passed" for name in model.upstream):
             return Outcome("skipped")
-        action = publish(model)
+        action, tables[model.name] = publish(model)
         log.info("%s %s", action, model.name)
         if not gated:
             return Outcome(action)
-        for name in suite.tables_checked_with(model.name):
-            outcomes[name].result()
+        wait([outcomes[name] for name in suite.tables_checked_with(model.name)])
         return Outcome(action, suite.run_checks(tables, [model.name]))
 
-    if gated:
-        checked_with = {name for each in models for name in suite.tables_checked_with(each.name)}
-        models = with_upstream({model.name for model in models} | checked_with)
     with in_parallel(spark) as submit:
+        for name in sources_of(model for model in models if not model.is_view):
+            fingerprints[name] = submit(_fingerprint, spark, table_path(source_dir, name))
         for model in models:
             outcomes[model.name] = submit(build, model)
     return Build(

@@ -19,6 +19,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchledger.functions.aggregates import sums
 from touchledger.functions.dates import utc_day
 from touchledger.operators import cleaning, report
 from touchledger.operators.attribution import attribution_credit
@@ -123,10 +124,10 @@ class LiveWarehouse:
             self.report.replace_days(rows, "date_day", emptied=set(days) - set(calendar))
             return days
 
-    def compact(self) -> None:
-        """Fold the changes of every table into a snapshot. Run it when many have piled up."""
+    def compact(self, only_if_due: bool = False) -> None:
+        """Fold the changes of each table into a snapshot, which any engine can read."""
         for table in vars(self).values():
-            if isinstance(table, KeyedTable):
+            if isinstance(table, KeyedTable) and (not only_if_due or table.is_due_for_compaction()):
                 table.compact()
 
     def _merge(
@@ -200,4 +201,4 @@ def _user_credit(sessions: DataFrame) -> DataFrame:
 
 def _daily_credit(user_credit: DataFrame) -> DataFrame:
     measures = user_credit.drop("user_pseudo_id", *CHANNEL_DAY).columns
-    return user_credit.groupBy(*CHANNEL_DAY).agg(*[F.sum(name).alias(name) for name in measures])
+    return user_credit.groupBy(*CHANNEL_DAY).agg(*sums(measures))

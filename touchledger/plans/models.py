@@ -85,3 +85,9 @@ def with_upstream(names: Iterable[str]) -> list[Model]:
         if model.name in wanted:
             wanted.update(model.upstream)
     return [model for model in MODELS.values() if model.name in wanted]
+
+
+def sources_of(models: Iterable[Model]) -> list[str]:
+    """The raw tables that these models rest on."""
+    read = {name for each in with_upstream(model.name for model in models) for name in each.inputs}
+    return [name for name in SOURCES if name in read]

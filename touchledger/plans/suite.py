@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -29,6 +30,8 @@ from touchledger.sources.scratch import materialize, scratch_scope
 from touchledger.sources.tables import Warehouse, small_table
 from touchledger.vocabulary import CHANNELS, CURRENCY, SHOP_STEPS, SPEND_CHANNELS
 
+log = logging.getLogger(__name__)
+
 CHANNEL_TYPES = ("Paid", "Unpaid")
 
 
@@ -226,19 +229,27 @@ def run_checks(
         jobs = [submit(declared, model) for model in models]
         if reconcile:
             jobs += [submit(reconciled, each) for each in RECONCILIATIONS if each.model in models]
-        return SuiteResult(tuple(result for job in jobs for result in job.result()))
+    outcome = SuiteResult(tuple(result for job in jobs for result in job.result()))
+    if not outcome.passed:
+        where = ", ".join(dict.fromkeys(result.model for result in outcome.failed))
+        log.warning("%d checks failed, in %s", len(outcome.failed), where)
+    return outcome
 
 
-def screen(model: str, rows: DataFrame, warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
-    """Store the rows of a model that keep all its row rules and, with their `reasons`, the rest.
+class Screening(NamedTuple):
+    """The rows that keep every rule, and the others with their `reasons`."""
 
-    Returns the tables `<model>_valid` and `<model>_quarantine`. The rows are computed only once.
-    """
+    valid: DataFrame
+    quarantine: DataFrame
+
+
+def screen(model: str, rows: DataFrame, warehouse: Warehouse) -> Screening:
+    """Divide a model's rows by its row rules into `<model>_valid` and `<model>_quarantine`."""
     rules = [check for check in checks_of(model) if isinstance(check, RowCheck)]
     with scratch_scope(warehouse.spark):
         judged = materialize(with_reasons(rows, rules), "screened")
         valid = judged.where("size(reasons) = 0").drop("reasons")
-        return (
+        return Screening(
             warehouse.store(f"{model}_valid", valid),
             warehouse.store(f"{model}_quarantine", judged.where("size(reasons) > 0")),
         )

@@ -12,6 +12,7 @@ from touchledger.learning import (
     segments,
     spend_response,
 )
+from touchledger.operators.journeys import JOURNEY_COLUMNS
 from touchledger.operators.sessions import session_rollup
 from touchledger.plans.direct import RawTables
 from touchledger.sources.scratch import materialize
@@ -51,6 +52,15 @@ def detect_invalid_traffic(spark: SparkSession, source_dir: str) -> DataFrame:
     return invalid_traffic.detect_invalid_traffic(session_rollup(events))
 
 
+def invalid_traffic_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of each channel's attributed revenue comes from robots and shared devices."""
+    sessions = session_rollup(RawTables(spark, source_dir).events(needed_up_to="channel"))
+    needed = sessions.select(*JOURNEY_COLUMNS, "session_end_ts", "event_count")
+    stored = materialize(needed, "sessions")
+    verdicts = invalid_traffic.detect_invalid_traffic(stored)
+    return invalid_traffic.invalid_traffic_impact(stored, verdicts)
+
+
 def media_mix_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue per advertising dollar, from daily spend and revenue alone."""
     return spend_response.media_mix_model(RawTables(spark, source_dir).sales_report())

@@ -17,7 +17,11 @@ def metrics_query(
     names: Sequence[str] = ("total_spend", "roas_last_touch"),
     group_by: Sequence[str] = ("marketing_performance__channel_name",),
 ) -> DataFrame:
-    """Any metrics by any groupings; by default, spend and last-touch return per channel."""
+    """Any metrics by any groupings; by default, spend and last-touch return per channel.
+
+    A request with an unknown name is refused before the report is built.
+    """
+    metrics.resolve_request(names, group_by)
     return metrics.query_metrics(marketing_performance(spark, source_dir), names, group_by)
 
 

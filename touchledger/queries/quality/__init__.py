@@ -53,7 +53,7 @@ def quarantine_events(
 ) -> DataFrame:
     """Store valid and rule-breaking events apart, and list every rule that each event breaks."""
     events = RawTables(spark, source_dir).events()
-    _, quarantine = suite.screen("clean_events", events, Warehouse(spark, target_dir))
+    quarantine = suite.screen("clean_events", events, Warehouse(spark, target_dir)).quarantine
     key = ("user_pseudo_id", "ga_session_id", "event_name", "event_timestamp")
     reasons = quarantine.select(*key, F.inline("reasons"))
     return reasons.selectExpr(*key, "column_names AS column_name", "check_type", "bad_value")

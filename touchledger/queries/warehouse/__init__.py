@@ -93,6 +93,15 @@ def fact_attribution_credit(
     return Warehouse(spark, target_dir).store("fact_attribution_credit", rows)
 
 
+def fact_channel_credit(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None
+) -> DataFrame:
+    """Store each conversion's credit by channel, a fact that does not grow with journey length."""
+    credit = attribution.channel_credit(RawTables(spark, source_dir).stored_visits())
+    rows = star.fact_channel_credit(credit)
+    return Warehouse(spark, target_dir).store("fact_channel_credit", rows)
+
+
 def fact_purchase_items(
     spark: SparkSession, source_dir: str, target_dir: str | None = None
 ) -> DataFrame:

@@ -17,8 +17,9 @@ from touchledger.operators.relational import first_per_key, join_on
 from touchledger.sources import files
 from touchledger.sources.tables import Table
 
-# What a change holds besides the row: 'inserted', 'updated' or 'deleted', and the row before it.
-CHANGE_COLUMNS = ("change_type", "previous")
+# Compaction is due after this many versions, once they are half the size of the snapshot. The
+# table then has to grow by half between rewrites, which keeps their total cost linear.
+VERSIONS_BEFORE_COMPACTION = 20
 
 
 class KeyedTable:
@@ -80,10 +81,18 @@ class KeyedTable:
             self._snapshots[version] = folder.replace(rows.sortWithinPartitions(self.day))
 
     def write_changes(self, changes: DataFrame, version: int) -> None:
-        """Store `changes`, which are rows with `CHANGE_COLUMNS`, as `version`."""
+        """Store `changes`, as `touchledger.operators.changes` makes them, as `version`."""
         changes = changes.withColumn("version", F.lit(version).cast("bigint"))
         self._folder("changes", version).replace(changes.sortWithinPartitions(self.day))
 
+    def is_due_for_compaction(self) -> bool:
+        """Whether so many changes have piled up that a new snapshot is worth its cost."""
+        base = max(self._versions("snapshot"), default=0)
+        piled = [self._folder("changes", n) for n in self._versions("changes") if n > base]
+        if len(piled) < VERSIONS_BEFORE_COMPACTION:
+            return False
+        return 2 * sum(folder.size() for folder in piled) >= self._folder("snapshot", base).size()
+
     def compact(self) -> None:
         """Fold the changes into a new snapshot, after which reading is a plain scan again."""
         version = self.version

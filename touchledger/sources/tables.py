@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from datetime import date
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -38,13 +38,17 @@ class Table:
         """Whether a write has finished here."""
         return files.exists(self.spark, self._manifest_path)
 
+    def size(self) -> int:
+        """The bytes that the table takes up."""
+        return files.total_bytes(self.spark, self.path)
+
     def is_built_from(self, origin: str) -> bool:
         """Whether the table was written with this `origin` and has lost no file since."""
         if not self.is_complete():
             return False
         manifest = self._manifest()
         expected = manifest["bytes"] + files.total_bytes(self.spark, self._manifest_path)
-        return manifest["origin"] == origin and files.total_bytes(self.spark, self.path) == expected
+        return manifest["origin"] == origin and self.size() == expected
 
     def schema(self) -> StructType:
         """The schema of the stored rows. A missing or half-written table is an error."""
@@ -61,31 +65,43 @@ class Table:
 
         `origin` identifies the inputs, for `is_built_from`. Returns the stored rows.
         """
-        writer = rows.hint("rebalance", day).write.partitionBy(day) if day else rows.write
+        writer = _by_day(rows, day) if day else rows.write
         writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
         manifest = {
             "schema": rows.schema.jsonValue(),
+            "day": day,
             "origin": origin,
-            "bytes": files.total_bytes(self.spark, self.path),
+            "bytes": self.size(),
         }
         files.create_text(self.spark, self._manifest_path, json.dumps(manifest))
         return self._scan(rows.schema)
 
     def append(self, rows: DataFrame, day: str) -> None:
         """Add rows to a table that is stored by day."""
-        rows.hint("rebalance", day).write.partitionBy(day).mode("append").parquet(self.path)
+        self._require_days(day)
+        _by_day(rows, day).mode("append").parquet(self.path)
 
     def replace_days(self, rows: DataFrame, day: str, emptied: Iterable[date] = ()) -> None:
         """Replace the days that occur in `rows`, clear the `emptied` ones and keep the others."""
-        writer = rows.hint("rebalance", day).write.partitionBy(day).mode("overwrite")
+        self._require_days(day)
+        writer = _by_day(rows, day).mode("overwrite")
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
         for value in emptied:
             rows.drop(day).limit(0).write.mode("overwrite").parquet(f"{self.path}/{day}={value}")
 
+    def _require_days(self, day: str) -> None:
+        if self._manifest()["day"] != day:
+            raise ValueError(f"The table at {self.path} is not stored by {day}.")
+
     def _scan(self, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path).selectExpr(*schema.names)
 
 
+def _by_day(rows: DataFrame, day: str) -> DataFrameWriter:
+    """A writer of one folder per day. Rebalancing merges small days' tasks and splits big days."""
+    return rows.hint("rebalance", day).write.partitionBy(day)
+
+
 class Warehouse:
     """A folder of named tables. Without a `root` it is a scratch folder of this application."""
 

@@ -5,6 +5,8 @@ Each job merges events into its warehouse, so give every job a target folder of
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,17 +19,30 @@ from touchledger.sources.tables import Warehouse
 from touchledger.streaming.feeds import for_each_batch
 
 
+def _maintain(
+    stream: DataFrame,
+    refresh: Callable[[LiveWarehouse, DataFrame], None],
+    target_dir: str,
+    interval: str | None,
+) -> StreamingQuery:
+    def handle(batch: DataFrame, _: int) -> None:
+        live = LiveWarehouse(batch.sparkSession, target_dir)
+        refresh(live, batch)
+        live.compact(only_if_due=True)
+
+    return for_each_batch(stream, handle, f"{target_dir}/_progress/live", interval)
+
+
 def maintain_sessions(
     raw_events: DataFrame, target_dir: str, interval: str | None = None
 ) -> StreamingQuery:
     """Upsert the sessions that each batch changes. A session is never closed for good."""
 
-    def refresh(batch: DataFrame, _: int) -> None:
-        live = LiveWarehouse(batch.sparkSession, target_dir)
+    def refresh(live: LiveWarehouse, batch: DataFrame) -> None:
         live.merge_events(batch)
         live.refresh_sessions()
 
-    return for_each_batch(raw_events, refresh, f"{target_dir}/_progress/sessions", interval)
+    return _maintain(raw_events, refresh, target_dir, interval)
 
 
 def read_sessions(spark: SparkSession, target_dir: str) -> DataFrame:
@@ -40,12 +55,11 @@ def maintain_attribution(
 ) -> StreamingQuery:
     """Keep attributed revenue per channel and touch day, withdrawing outdated credit."""
 
-    def refresh(batch: DataFrame, _: int) -> None:
-        live = LiveWarehouse(batch.sparkSession, target_dir)
+    def refresh(live: LiveWarehouse, batch: DataFrame) -> None:
         live.merge_events(batch)
         live.refresh_daily_credit()
 
-    return for_each_batch(raw_events, refresh, f"{target_dir}/_progress/attribution", interval)
+    return _maintain(raw_events, refresh, target_dir, interval)
 
 
 def read_attribution(spark: SparkSession, target_dir: str) -> DataFrame:
@@ -66,10 +80,7 @@ def maintain_spend_vs_revenue(
         raw_spend.select(F.struct("*").alias("cost")),
     )
 
-    def refresh(batch: DataFrame, _: int) -> None:
-        spark = batch.sparkSession
-        live = LiveWarehouse(spark, target_dir)
-
+    def refresh(live: LiveWarehouse, batch: DataFrame) -> None:
         def take_events() -> None:
             live.merge_events(batch.where("event IS NOT NULL").select("event.*"))
             live.refresh_daily_sessions()
@@ -78,11 +89,11 @@ def maintain_spend_vs_revenue(
             live.merge_spend(batch.where("cost IS NOT NULL").select("cost.*"))
             live.refresh_daily_spend()
 
-        run_together(spark, take_events, take_spend)
+        run_together(live.spark, take_events, take_spend)
         both = spend_against_revenue(live.daily_sessions.read(), live.daily_spend.read())
-        Warehouse(spark, target_dir).store("spend_vs_revenue", both)
+        Warehouse(live.spark, target_dir).store("spend_vs_revenue", both)
 
-    return for_each_batch(feeds, refresh, f"{target_dir}/_progress/spend_vs_revenue", interval)
+    return _maintain(feeds, refresh, target_dir, interval)
 
 
 def read_spend_vs_revenue(spark: SparkSession, target_dir: str) -> DataFrame:
