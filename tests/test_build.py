@@ -102,11 +102,11 @@ def test_a_failed_reconciliation_fails_the_build(spark, tmp_path):
 def test_a_build_that_died_is_resumed(spark, small_dir, tmp_path, monkeypatch):
     replace = Table.replace
 
-    def die_in_the_credit_table(table, rows, *args):
+    def die_in_the_credit_table(table, rows, *args, **options):
         if table.path.endswith("/attribution_credit.parquet"):
             rows.limit(3).write.parquet(table.path)
             raise OSError("the machine is gone")
-        return replace(table, rows, *args)
+        return replace(table, rows, *args, **options)
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(Table, "replace", die_in_the_credit_table)

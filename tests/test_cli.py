@@ -18,6 +18,9 @@ def test_build_check_and_ask(spark, small_dir, tmp_path, capsys):
     assert main(["check", small_dir, target, "--select", "fact_ad_spend"]) == 0
     assert main(["metrics", target, *REQUEST.split(), "--out", answer]) == 0
     assert_same_rows(spark.read.parquet(answer), run_sql(plain_sql("metrics_query"), small_dir))
+    buyers = "SELECT array_sort(collect_set(user_pseudo_id)) FROM fact_sessions WHERE has_purchase"
+    assert main(["sql", small_dir, target, buyers]) == 0
+    assert "[a, b, c]" in capsys.readouterr().out
     with pytest.raises(SystemExit):
         main(["metrics", target, "--metrics", "profit"])
     assert "Unknown metric 'profit'" in capsys.readouterr().err

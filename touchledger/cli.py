@@ -63,6 +63,12 @@ def _metrics(spark: SparkSession, args: argparse.Namespace) -> bool:
     return True
 
 
+def _sql(spark: SparkSession, args: argparse.Namespace) -> bool:
+    build.open_warehouse(spark, args.source, args.target)
+    _deliver(spark.sql(args.statement), args)
+    return True
+
+
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> bool:
     warehouse = LiveWarehouse(spark, args.target)
     for path in args.events:
@@ -133,6 +139,8 @@ def _parser() -> argparse.ArgumentParser:
     asked.add_argument("--group-by", type=lambda text: text.split(","), default=())
     asked.add_argument("--where", default="true", help="a SQL condition on the report's rows")
 
+    command("sql", _sql, "run Spark SQL on the built models", "source", "target", "statement")
+
     refresh = command("refresh", _refresh, "merge deliveries", "target", has_result=False)
     refresh.add_argument("--events", nargs="+", default=(), help="Parquet files of raw events")
     refresh.add_argument("--spend", nargs="+", default=(), help="those of spend or its revisions")

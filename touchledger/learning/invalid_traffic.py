@@ -27,7 +27,11 @@ MIN_SPREAD = math.log(2)
 
 
 def user_signals(sessions: DataFrame) -> DataFrame:
-    """Each user's totals and `SIGNALS`. Rates add one to the divisor to calm short histories."""
+    """Each user's totals and `SIGNALS`.
+
+    Rates start from an imagined past, one purchase in ten sessions and one idle minute, so that a
+    short history or a run of bad luck proves nothing.
+    """
     days = sessions.groupBy("user_pseudo_id", "session_date").agg(
         *session_outcomes(),
         F.sum("event_count").alias("events"),
@@ -38,12 +42,12 @@ def user_signals(sessions: DataFrame) -> DataFrame:
         *sums(["sessions", "events", "purchasing_sessions", "purchase_revenue_usd"]),
         F.max("longest").alias("longest_session_events"),
         F.max("sessions").alias("busiest_day_sessions"),
-        F.expr("sum(sessions) / (sum(purchasing_sessions) + 1)").alias("sessions_per_purchase"),
-        F.expr("sum(events - sessions) / (sum(seconds) / 60 + 1)").alias("events_per_minute"),
+        F.expr("(sum(sessions) + 10) / (sum(purchasing_sessions) + 1) AS sessions_per_purchase"),
+        F.expr("sum(events - sessions) / (sum(seconds) / 60 + 1) AS events_per_minute"),
     )
 
 
-def detect_invalid_traffic(sessions: DataFrame, threshold: float = 3.5) -> DataFrame:
+def detect_invalid_traffic(sessions: DataFrame, threshold: float = 3.0) -> DataFrame:
     """Each user with an `anomaly_score`, the `reasons` for it and a `verdict`.
 
     There are no labels, so normal behaviour is learned from the users themselves: for the

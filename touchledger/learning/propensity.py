@@ -42,6 +42,9 @@ NUMBERS = {
     "buying_habit": "ln((earlier_purchases + 1) / (earlier_sessions + 10) * 10)",
 }
 
+# By how much one feature is expected to move the log odds, before any data is seen.
+TYPICAL_EFFECT = 0.25
+
 
 def session_features(sessions: DataFrame) -> DataFrame:
     """The features of each of the stored `sessions`. None looks at or past the session's start.
@@ -69,12 +72,17 @@ def session_features(sessions: DataFrame) -> DataFrame:
     )
 
 
-def fit_propensity(features: DataFrame) -> PipelineModel:
-    """Fit a logistic regression. Hashing needs no vocabulary and copes with unseen values."""
+def fit_propensity(features: DataFrame, rows: int) -> PipelineModel:
+    """Fit a logistic regression to the `rows` rows of `features`.
+
+    Hashing needs no vocabulary and copes with unseen values. The penalty stands for a fixed prior
+    on the coefficients, so it fades as the evidence grows.
+    """
     hasher = FeatureHasher(
         inputCols=[*CATEGORIES, *NUMBERS], outputCol="features", numFeatures=2**13
     )
-    regression = LogisticRegression(regParam=0.001, standardization=False, maxIter=50, tol=1e-4)
+    penalty = 1 / (rows * TYPICAL_EFFECT**2)
+    regression = LogisticRegression(regParam=penalty, standardization=False, maxIter=50, tol=1e-4)
     labelled = features.withColumn("label", F.col("has_purchase").cast("double"))
     return Pipeline(stages=[hasher, regression]).fit(labelled)
 
@@ -90,10 +98,10 @@ def conversion_propensity(sessions: DataFrame, scored_days: int = 14) -> DataFra
     features = materialize(features, "features")
     training, scored = features.where("NOT is_scored"), features.where("is_scored")
 
-    rate = training.agg(F.avg(F.col("has_purchase").cast("double"))).first()[0] or 0.0
-    probability = F.lit(rate)
-    if 0 < rate < 1:
-        scored = fit_propensity(training).transform(scored)
+    rows, purchases = training.agg(F.count("*"), F.count_if("has_purchase")).first()
+    probability = F.lit(purchases / max(rows, 1))
+    if 0 < purchases < rows:
+        scored = fit_propensity(training, rows).transform(scored)
         probability = vector_to_array(F.col("probability"))[1]
     return scored.select(
         "session_key", "session_date", "has_purchase", probability.alias("purchase_probability")

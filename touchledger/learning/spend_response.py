@@ -13,10 +13,12 @@ from touchledger.operators.relational import stack
 from touchledger.sources.tables import small_table
 from touchledger.vocabulary import COSTED_CHANNELS, PAID_CHANNELS
 
-# Returns must diminish for a best split to exist. Where spend has hardly varied, the estimate
-# leans on a typical elasticity, which counts as much as this much variation of log spend.
+# Returns must diminish for a best split to exist.
 ELASTICITY_RANGE = (0.05, 0.95)
-TYPICAL_ELASTICITY, TYPICAL_WEIGHT = 0.6, 0.5
+
+# What is expected before any data is seen: a typical elasticity, by how much channels differ from
+# it, and the least variance of log sessions that spend leaves unexplained.
+TYPICAL_ELASTICITY, ELASTICITY_SPREAD, MIN_NOISE = 0.6, 0.2, 0.01
 
 
 def media_mix_model(
@@ -71,6 +73,7 @@ def response_curves(
     """For each channel with spend, the curve daily revenue = `scale` * spend ^ `elasticity`.
 
     The shape is fitted on sessions, which answer to spend with far less noise than revenue does.
+    Where they are noisy or spend has hardly varied, it leans on the typical elasticity.
     The scale makes the curve add up to the channel's attributed `revenue`.
     """
     is_recent = F.datediff(report.agg(F.max("date_day")).scalar(), "date_day") < recent_days
@@ -79,9 +82,10 @@ def response_curves(
     )
     channel = Window.partitionBy("channel_name")
     logs = (F.log(F.col("sessions") + 0.5), F.log("spend"))
-    slope = (F.regr_sxy(*logs).over(channel) + TYPICAL_WEIGHT * TYPICAL_ELASTICITY) / (
-        F.regr_sxx(*logs).over(channel) + TYPICAL_WEIGHT
-    )
+    sxx, sxy, fit = (f(*logs).over(channel) for f in (F.regr_sxx, F.regr_sxy, F.regr_r2))
+    noise = F.var_pop(logs[0]).over(channel) * (1 - F.coalesce(fit, F.lit(0.0)))
+    doubt = F.greatest(noise, F.lit(MIN_NOISE)) / ELASTICITY_SPREAD**2
+    slope = (sxy + doubt * TYPICAL_ELASTICITY) / (sxx + doubt)
     flattest, steepest = map(F.lit, ELASTICITY_RANGE)
     return (
         days.withColumn("elasticity", F.least(F.greatest(slope, flattest), steepest))

@@ -160,11 +160,12 @@ def _fingerprint(spark: SparkSession, path: str) -> tuple[int, int]:
 
 
 def open_warehouse(spark: SparkSession, source_dir: str, target_dir: str) -> dict[str, DataFrame]:
-    """The models of an earlier build. Views end with their session, so they are made anew."""
-    views = [name for name, model in MODELS.items() if model.is_view]
-    tables = build_warehouse(spark, source_dir, target_dir, select=views).tables
+    """The models of an earlier build, each also available to SQL under its name."""
+    staging = [name for name, model in MODELS.items() if model.is_view]
+    views = build_warehouse(spark, source_dir, target_dir, select=staging).tables
     warehouse = Warehouse(spark, target_dir)
-    return tables | {name: warehouse.table(name).read() for name in MODELS if name not in tables}
+    stored = [name for name in MODELS if name not in views]
+    return views | {name: publish_view(name, warehouse.table(name).read()) for name in stored}
 
 
 def build_from_files(

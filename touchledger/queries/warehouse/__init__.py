@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchledger.operators import attribution, products, sessions, star
+from touchledger.operators import attribution, cleaning, products, sessions, star
 from touchledger.operators.relational import stack
 from touchledger.plans import build
 from touchledger.plans.direct import RawTables
@@ -69,7 +69,10 @@ def dim_channel(spark: SparkSession, source_dir: str, target_dir: str | None = N
 def dim_date(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Store the calendar, without gaps, that spans sessions and spend."""
     raw = RawTables(spark, source_dir)
-    return Warehouse(spark, target_dir).store("dim_date", star.dim_date(raw.visits(), raw.spend()))
+    # The copy with the earliest date always survives, so dates need no deduplication.
+    visits = sessions.session_rollup(cleaning.flatten_events(raw.table("raw_web_events")))
+    rows = star.dim_date(visits, cleaning.repair_spend(raw.table("raw_ad_spend")))
+    return Warehouse(spark, target_dir).store("dim_date", rows)
 
 
 def fact_sessions(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:

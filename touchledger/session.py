@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -37,14 +38,14 @@ def create_session(
 
 @contextmanager
 def in_parallel(spark: SparkSession) -> Iterator[Callable[..., Future]]:
-    """Yield `submit(function, *args)`, so that independent Spark jobs share the cluster.
+    """Yield `submit(job, *args)`, so that independent Spark jobs share the cluster.
 
-    Calls start in the order in which they are submitted and keep the caller's job group.
+    Jobs start in the order of submission, with the caller's job group and scratch scope.
     """
     with ThreadPoolExecutor(MAX_PARALLEL_JOBS) as pool:
 
-        def submit(function: Callable, *args) -> Future:
-            return pool.submit(inheritable_thread_target(spark)(function), *args)
+        def submit(job: Callable, *args) -> Future:
+            return pool.submit(copy_context().run, inheritable_thread_target(spark)(job), *args)
 
         yield submit
 

@@ -61,29 +61,36 @@ class KeyedTable:
         if base == self.version:
             return snapshot
 
-        changes = narrowed(self.changes(since=base))
-        superseded = changes.where("change_type != 'inserted'").select(*self.key)
-        latest = first_per_key(changes.drop("previous"), self.key, [F.desc("version")])
+        changes = narrowed(self.changes(since=base)).drop("previous")
+        latest = first_per_key(changes, self.key, [F.desc("version")])
         current = latest.where("change_type != 'deleted'").select(*snapshot.columns)
+        superseded = self.changes(since=base, inserts=False).select(*self.key)
         return join_on(snapshot, superseded, self.key, "anti").unionByName(current)
 
-    def changes(self, since: int) -> DataFrame:
-        """The changes of all versions after `since`, of which there must be at least one."""
-        folders = [self._folder("changes", n) for n in self._versions("changes") if n > since]
-        return self.spark.read.schema(folders[0].schema()).parquet(*[f.path for f in folders])
+    def changes(self, since: int, inserts: bool = True) -> DataFrame:
+        """The changes of all versions after `since`, of which there must be at least one.
+
+        Updates and deletes are stored apart from the far more frequent `inserts`. Reading without
+        those lets the optimizer see how little is left, and broadcast it.
+        """
+        versions = [self._folder("changes", n) for n in self._versions("changes") if n > since]
+        kinds = ("false", "true") if inserts else ("false",)
+        paths = [f"{folder.path}/is_insert={kind}" for folder in versions for kind in kinds]
+        present = [path for path in paths if files.exists(self.spark, path)]
+        reader = self.spark.read.schema(versions[0].schema())
+        rows = reader.parquet(*present) if present else reader.parquet(versions[0].path).limit(0)
+        return rows.drop("is_insert")
 
     def write_snapshot(self, rows: DataFrame, version: int) -> None:
         """Store `rows` as the whole contents of the table at `version`."""
-        folder = self._folder("snapshot", version)
-        if self.day_folders:
-            self._snapshots[version] = folder.replace(rows, self.day)
-        else:
-            self._snapshots[version] = folder.replace(rows.sortWithinPartitions(self.day))
+        layout = {"partition_by" if self.day_folders else "sort_by": self.day}
+        self._snapshots[version] = self._folder("snapshot", version).replace(rows, **layout)
 
     def write_changes(self, changes: DataFrame, version: int) -> None:
         """Store `changes`, as `touchledger.operators.changes` makes them, as `version`."""
-        changes = changes.withColumn("version", F.lit(version).cast("bigint"))
-        self._folder("changes", version).replace(changes.sortWithinPartitions(self.day))
+        marks = (f"{version}L AS version", "change_type = 'inserted' AS is_insert")
+        folder = self._folder("changes", version)
+        folder.replace(changes.selectExpr("*", *marks), "is_insert", sort_by=self.day)
 
     def is_due_for_compaction(self) -> bool:
         """Whether so many changes have piled up that a new snapshot is worth its cost."""

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchledger.sources import files
 
-_RUN_FOLDER = f"touchledger-{uuid.uuid4().hex}"
+_RUN_NAME = f"touchledger-{uuid.uuid4().hex}"
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -32,19 +32,23 @@ def shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path whose contents last until the application ends."""
-    root = f"{shared_folder(spark).rstrip('/')}/{_RUN_FOLDER}"
-    system, location = files.locate(spark, root)
+def _run_folder(spark: SparkSession) -> str:
+    folder = f"{shared_folder(spark).rstrip('/')}/{_RUN_NAME}"
+    system, location = files.locate(spark, folder)
     if not system.exists(location):
         system.mkdirs(location)
         system.deleteOnExit(location)
-    return f"{root}/{label}-{uuid.uuid4().hex}"
+    return folder
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path whose contents last until the `scratch_scope`, or the application, ends."""
+    return f"{_scope.get() or _run_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove what is materialized inside the block when it ends, so a stream leaves no trail."""
+    """Remove the scratch data made inside the block when it ends; for streams and long sessions."""
     folder = scratch_path(spark, "step")
     token = _scope.set(folder)
     try:
@@ -57,7 +61,6 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once and return them as a scan of the written files."""
-    spark, scope = rows.sparkSession, _scope.get()
-    path = f"{scope}/{label}-{uuid.uuid4().hex}" if scope else scratch_path(spark, label)
+    path = scratch_path(rows.sparkSession, label)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

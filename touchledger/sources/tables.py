@@ -60,16 +60,24 @@ class Table:
         """The stored rows. A missing or half-written table is an error."""
         return self._scan(self.schema())
 
-    def replace(self, rows: DataFrame, day: str | None = None, origin: str = "") -> DataFrame:
-        """Store `rows` in place of all earlier contents, in one folder per `day` if it is given.
-
-        `origin` identifies the inputs, for `is_built_from`. Returns the stored rows.
+    def replace(
+        self,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        *,
+        sort_by: str | None = None,
+        origin: str = "",
+    ) -> DataFrame:
+        """Store `rows` in place of all earlier contents, and return the stored rows.
+
+        `partition_by` gives each value of a column its folder, and `sort_by` orders each file.
+        `origin` identifies the inputs, for `is_built_from`.
         """
-        writer = _by_day(rows, day) if day else rows.write
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
+        writer = _writer(rows, partition_by, sort_by).mode("overwrite")
+        writer.option("partitionOverwriteMode", "static").parquet(self.path)
         manifest = {
             "schema": rows.schema.jsonValue(),
-            "day": day,
+            "partition_by": partition_by,
             "origin": origin,
             "bytes": self.size(),
         }
@@ -78,28 +86,35 @@ class Table:
 
     def append(self, rows: DataFrame, day: str) -> None:
         """Add rows to a table that is stored by day."""
-        self._require_days(day)
-        _by_day(rows, day).mode("append").parquet(self.path)
+        self._require_folders(day)
+        _writer(rows, day).mode("append").parquet(self.path)
 
     def replace_days(self, rows: DataFrame, day: str, emptied: Iterable[date] = ()) -> None:
         """Replace the days that occur in `rows`, clear the `emptied` ones and keep the others."""
-        self._require_days(day)
-        writer = _by_day(rows, day).mode("overwrite")
+        self._require_folders(day)
+        writer = _writer(rows, day).mode("overwrite")
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
         for value in emptied:
             rows.drop(day).limit(0).write.mode("overwrite").parquet(f"{self.path}/{day}={value}")
 
-    def _require_days(self, day: str) -> None:
-        if self._manifest()["day"] != day:
+    def _require_folders(self, day: str) -> None:
+        if self._manifest()["partition_by"] != day:
             raise ValueError(f"The table at {self.path} is not stored by {day}.")
 
     def _scan(self, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path).selectExpr(*schema.names)
 
 
-def _by_day(rows: DataFrame, day: str) -> DataFrameWriter:
-    """A writer of one folder per day. Rebalancing merges small days' tasks and splits big days."""
-    return rows.hint("rebalance", day).write.partitionBy(day)
+def _writer(
+    rows: DataFrame, partition_by: str | None, sort_by: str | None = None
+) -> DataFrameWriter:
+    folders = [partition_by] if partition_by else []
+    if folders:
+        # Rebalancing gives a small folder one file, and spreads a big one over many tasks.
+        rows = rows.hint("rebalance", *folders)
+    if sort_by:
+        rows = rows.sortWithinPartitions(*folders, sort_by)
+    return rows.write.partitionBy(*folders)
 
 
 class Warehouse:

@@ -69,7 +69,9 @@ def append_clean_events(
             return
         arrived = materialize(arrived, "arrived")
         stored = table.read().where(among_days("utc_day", distinct_days(arrived, "utc_day")))
-        table.append(join_on(arrived, stored.select(*EVENT_KEY), EVENT_KEY, "anti"), "utc_day")
+        # In this direction the batch's keys can be broadcast, and stored rows stay where they are.
+        known = join_on(stored.select(*EVENT_KEY), arrived.select(*EVENT_KEY), EVENT_KEY, "semi")
+        table.append(join_on(arrived, known, EVENT_KEY, "anti"), "utc_day")
 
     return for_each_batch(raw_events, append, f"{target_dir}/_progress/clean_events", interval)
 
