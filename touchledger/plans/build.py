@@ -128,7 +128,8 @@ def build_warehouse(
         origin = repr((__version__, screened, by_day, inputs))
         if resume and table.is_built_from(origin):
             return "reused", table.read()
-        return "built", table.replace(rows_of(model), model.day if by_day else None, origin)
+        folders = model.day if by_day else None
+        return "built", table.replace(rows_of(model), folders, origin=origin)
 
     def build(model: Model) -> Outcome:
         if any(outcomes[name].result().status != "passed" for name in model.upstream):
