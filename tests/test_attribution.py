@@ -9,7 +9,6 @@ from tests.comparing import assert_same_rows, by_key, physical_plan, records
 from tests.shop import SESSIONS, frame, moment, visit
 from touchledger.functions.credit import CreditRule, revenue_by_model
 from touchledger.operators import attribution, identity, paths
-from touchledger.operators.journeys import BLOCK_SIZE
 from touchledger.vocabulary import CHANNELS
 
 
@@ -36,7 +35,8 @@ def test_a_simultaneous_session_with_a_later_key_takes_the_last_touch(spark):
 
 
 def test_journeys_longer_than_a_block_stay_whole(splitting_spark):
-    ends = (BLOCK_SIZE, BLOCK_SIZE + 1, 2 * BLOCK_SIZE + 7)
+    # The last position of a block, the first of the next, and one in the middle of another.
+    ends = (4096, 4097, 8199)
     history = long_history(ends[-1] + 5, lambda n: n + 1 in ends)
     sessions = frame(splitting_spark, history, SESSIONS)
 

@@ -12,6 +12,7 @@ Every function reads `sessions` more than once; pass a stored table.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,8 +35,8 @@ JOURNEY_COLUMNS = (
 # Kinds of mark on a timeline, in the order they take at one instant.
 WINDOW_START, TOUCH, CONVERSION = 0, 1, 2
 
-# A long sequence is joined in blocks of this many entries, each of which can go to another task.
-BLOCK_SIZE = 4096
+# How many entries of journeys one task of a join should produce: at least, and at most.
+MIN_ENTRIES_PER_TASK, MAX_ENTRIES_PER_TASK = 10_000, 2_000_000
 
 
 def is_touch() -> Column:
@@ -86,13 +87,23 @@ def journey_timeline(
 
 
 def block_of(position: str) -> Column:
-    """The block that holds a 1-based position."""
-    return F.expr(f"({position} - 1) DIV {BLOCK_SIZE}")
+    """The block of a 1-based position. Blocks grow so that their number and size stay balanced."""
+    return F.expr(f"floor(sqrt({position} - 1) / 2)")
 
 
-def blocks_up_to(position: str) -> Column:
-    """A generator of all blocks up to the one that holds a 1-based position."""
-    return F.explode(F.sequence(F.lit(0), block_of(position)))
+def join_prefixes(prefixes: DataFrame, length: str, blocks: DataFrame) -> DataFrame:
+    """Join each of the stored `prefixes` to its user's `blocks`, as far as its `length` reaches.
+
+    A small input can give a huge result here, which adaptive execution cannot foresee. So the
+    number of tasks follows from the size of the result, and a user's blocks are spread over them.
+    """
+    entries = prefixes.agg(F.sum(length)).first()[0] or 1
+    cores = prefixes.sparkSession.sparkContext.defaultParallelism
+    worth_starting = min(entries / MIN_ENTRIES_PER_TASK, 2 * cores)
+    tasks = ceil(max(entries / MAX_ENTRIES_PER_TASK, worth_starting))
+    key = ["user_pseudo_id", "block"]
+    reach = prefixes.withColumn("block", F.explode(F.sequence(F.lit(0), block_of(length))))
+    return reach.repartition(tasks, *key).join(blocks.repartition(tasks, *key).hint("merge"), key)
 
 
 def journey_touches(sessions: DataFrame) -> DataFrame:
@@ -113,13 +124,12 @@ def journey_touches(sessions: DataFrame) -> DataFrame:
     )
     conversions = marks.where(is_conversion()).select(
         "user_pseudo_id",
-        blocks_up_to("touch_count").alias("block"),
         F.col("session_key").alias("conversion_session_key"),
         "touch_count",
         F.col("purchase_revenue_usd").alias("conversion_revenue_usd"),
     )
     return (
-        conversions.join(touches, ["user_pseudo_id", "block"])
+        join_prefixes(conversions, "touch_count", touches)
         .where("touch_position <= touch_count")
         .select(
             "conversion_session_key",

@@ -10,9 +10,15 @@ from pyspark.sql import functions as F
 
 from touchledger.functions.aggregates import sums
 from touchledger.functions.dates import DAY_MICROS, whole_periods
-from touchledger.operators import journeys
 from touchledger.operators.attribution import base_revenue, bonus_postings
-from touchledger.operators.journeys import is_conversion, is_touch, journey_mix, journey_timeline
+from touchledger.operators.journeys import (
+    block_of,
+    is_conversion,
+    is_touch,
+    join_prefixes,
+    journey_mix,
+    journey_timeline,
+)
 from touchledger.operators.relational import stack
 from touchledger.operators.skew import Timeline, highest, labels, total
 from touchledger.sources.scratch import materialize
@@ -24,8 +30,8 @@ STEP_SEPARATOR = " > "
 def conversion_paths(sessions: DataFrame) -> DataFrame:
     """The channel sequences that end in purchases, with runs of one channel written once.
 
-    Paths are never cut short. The steps of a user are gathered in blocks of bounded size, and a
-    path is put together from the blocks that it covers.
+    Paths are never cut short. A user's steps are gathered block by block, and a path is put
+    together from the blocks that it covers, so no task holds more than the path it returns.
     """
     step = F.coalesce("channel", F.lit(UNKNOWN_CHANNEL))
     ordered_step = F.when(is_touch(), F.struct("touch_count", "step"))
@@ -50,20 +56,21 @@ def conversion_paths(sessions: DataFrame) -> DataFrame:
     measures = ("conversions", "revenue_usd", "touch_count", "days")
     blocks = (
         marks.where(is_touch())
-        .groupBy("user_pseudo_id", journeys.block_of("steps").alias("block"))
-        .agg(F.sort_array(F.collect_list(F.struct("steps", "step")))["step"].alias("block_steps"))
+        .groupBy("user_pseudo_id", block_of("steps").alias("block"))
+        .agg(
+            F.min("steps").alias("first_step"),
+            F.sort_array(F.collect_list(F.struct("steps", "step")))["step"].alias("block_steps"),
+        )
     )
     prefixes = (
         marks.where(is_conversion())
         .withColumn("conversions", F.lit(1))
         .groupBy("user_pseudo_id", "steps")
         .agg(*sums(measures))
-        .withColumn("block", journeys.blocks_up_to("steps"))
-    )
-    covered = F.expr(f"int(least(steps - block * {journeys.BLOCK_SIZE}, size(block_steps)))")
-    pieces = prefixes.join(blocks, ["user_pseudo_id", "block"]).withColumn(
-        "piece", F.array_join(F.slice("block_steps", 1, covered), STEP_SEPARATOR)
     )
+    covered = F.expr("int(least(steps - first_step + 1, size(block_steps)))")
+    piece = F.array_join(F.slice("block_steps", 1, covered), STEP_SEPARATOR)
+    pieces = join_prefixes(prefixes, "steps", blocks).withColumn("piece", piece)
     in_order = F.sort_array(F.collect_list(F.struct("block", "piece")))["piece"]
     paths = pieces.groupBy("user_pseudo_id", "steps").agg(
         F.array_join(in_order, STEP_SEPARATOR).alias("channel_path"),

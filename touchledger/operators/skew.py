@@ -17,7 +17,7 @@ from touchledger.operators.relational import join_on
 from touchledger.sources.scratch import materialize
 
 GIANT_ROWS_SETTING = "spark.touchledger.giantGroupRows"
-DEFAULT_GIANT_ROWS = 100_000
+DEFAULT_GIANT_ROWS = 50_000
 
 # A group that is not among this many largest holds under a ten-thousandth of the rows, so it can
 # take the plain route whatever its size.

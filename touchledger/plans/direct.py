@@ -16,10 +16,13 @@ class RawTables:
 
     def __init__(self, spark: SparkSession, source_dir: str):
         self.spark, self.source_dir = spark, source_dir
+        self._opened: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
-        """The raw table of this name."""
-        return read_source(self.spark, self.source_dir, name)
+        """The raw table of this name. Its files are listed only once."""
+        if name not in self._opened:
+            self._opened[name] = read_source(self.spark, self.source_dir, name)
+        return self._opened[name]
 
     def events(self, needed_up_to: str | None = None) -> DataFrame:
         """Clean events; see `cleaning.clean_events` for `needed_up_to`."""
