@@ -13,6 +13,7 @@ SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     # A zone far from UTC, with a half-hour offset, exposes any result that depends on it.
     "spark.sql.session.timeZone": "Asia/Kolkata",
+    "spark.sql.maxMetadataStringLength": "1000",
     "spark.driver.memory": "4g",
     # Thousands of tiny jobs end before the optimizing compiler pays off.
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.comparing import assert_same_rows, run_sql
+from tests.comparing import assert_same_rows, physical_plan, run_sql
 from tests.shop import event, frame, moment, odd_shop, small_shop, spend, write_shop
 from touchledger.plans.live import LiveWarehouse
 from touchledger.queries import plain_sql
@@ -75,6 +75,16 @@ def test_a_refresh_writes_only_what_changed(spark, tmp_path):
     assert live.refresh_report() == []
 
 
+def test_a_filter_on_the_day_reaches_the_folders_and_files(spark, tmp_path):
+    live = loaded(spark, tmp_path, small_shop())
+    live.merge_events(frame(spark, [event("b", 2, "07-04 11:00", "purchase", "Email", 40.0)]))
+    one_day = live.events.read().where("utc_day = '2026-07-04'")
+    plan = physical_plan(one_day)
+    assert "PartitionFilters: [isnotnull(utc_day" in plan and "EqualTo(utc_day" in plan
+    assert "Exchange hashpartitioning" not in plan
+    assert sorted(one_day.select("channel").collect()) == [("Email",), ("Social",)]
+
+
 def test_channels_and_days_come_and_go_even_if_every_write_fails_once(spark, tmp_path, monkeypatch):
     early = [
         event("a", 1, "07-03 10:00", "purchase", "Email", 5.0),

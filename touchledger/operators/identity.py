@@ -27,17 +27,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Neighbours are aggregated, never listed. Both sides of each join are stored tables, so adaptive
     execution can split the partition of a hub.
     """
-    ends = F.expr("inline(array(struct(a AS node, b AS other), struct(b AS node, a AS other)))")
     edges = materialize(edges, "edges")
     passes = []
     while not passes or not edges.isEmpty():
-        ranked = f"struct(xxhash64({len(passes)}, {{0}}) AS rank, {{0}} AS id)"
-        lowest_near = f"min(least({ranked.format('node')}, {ranked.format('other')})).id"
-        merges = edges.select(ends).groupBy("node").agg(F.expr(lowest_near).alias("label"))
-        passes.append(materialize(merges, "merges"))
-        contracted = _relabel(_relabel(edges, "a", passes[-1]), "b", passes[-1])
+        merges = materialize(_lowest_neighbours(edges, seed=len(passes)), "merges")
+        contracted = _relabel(_relabel(edges, "a", merges), "b", merges)
         remaining = contracted.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
         edges = materialize(remaining.distinct(), "edges")
+        passes.append(merges)
 
     labels = passes.pop()
     for earlier in reversed(passes):
@@ -45,6 +42,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """Each `node` with the `label` of whichever has the lowest hash: a neighbour, or itself."""
+    either_end = F.explode(F.array("a", "b"))
+    near = edges.withColumn("node", either_end).withColumn("other", either_end)
+    rank = F.xxhash64(F.lit(seed), "other")
+    return near.groupBy("node").agg(F.min_by("other", rank).alias("label"))
+
+
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in `column` by their labels, where they have one."""
     joined = rows.join(labels.selectExpr(f"node AS {column}", "label AS _label"), column, "left")

@@ -29,11 +29,17 @@ def first_per_key(
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
-def join_on(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    """A left, inner, semi or anti equi-join in which null key parts match."""
+def join_on(
+    left: DataFrame, right: DataFrame, key: Sequence[str], how: str, only_if: str = "true"
+) -> DataFrame:
+    """A left, inner, semi or anti equi-join in which null key parts match.
+
+    `only_if` is a further SQL condition on columns that only one of the sides has.
+    """
     other = {column: f"_other_{column}" for column in key}
-    same = " AND ".join(f"{column} <=> {renamed}" for column, renamed in other.items())
-    return left.join(right.withColumnsRenamed(other), F.expr(same), how).drop(*other.values())
+    conditions = [f"{column} <=> {renamed}" for column, renamed in other.items()]
+    matches = F.expr(" AND ".join([*conditions, f"({only_if})"]))
+    return left.join(right.withColumnsRenamed(other), matches, how).drop(*other.values())
 
 
 def distinct_days(rows: DataFrame, day: str | Column) -> list[date]:

@@ -83,17 +83,16 @@ class LiveWarehouse:
         """Recompute attributed revenue for changed users, then the totals of their touch days."""
         self.refresh_sessions()
         self._follow(self.sessions, self.user_credit, _changed_users, _user_credit)
-        self._follow(self.user_credit, self.daily_credit, _changed_days("date_day"), _daily_credit)
+        self._follow(self.user_credit, self.daily_credit, _changed_days, _daily_credit)
 
     def refresh_daily_sessions(self) -> None:
         """Recompute the session totals of the days that gained, lost or changed a session."""
         self.refresh_sessions()
-        days = _changed_days("session_date")
-        self._follow(self.sessions, self.daily_sessions, days, report.session_totals)
+        self._follow(self.sessions, self.daily_sessions, _changed_days, report.session_totals)
 
     def refresh_daily_spend(self) -> None:
         """Recompute the spend totals of the days on which a campaign changed."""
-        self._follow(self.spend, self.daily_spend, _changed_days("spend_date"), report.spend_totals)
+        self._follow(self.spend, self.daily_spend, _changed_days, report.spend_totals)
 
     def refresh_report(self) -> list[date]:
         """Bring the report up to date and return the days whose folders had to be written.
@@ -140,7 +139,7 @@ class LiveWarehouse:
         with scratch_scope(self.spark):
             arrived = materialize(arrived, "arrived")
             on_their_days = among_days(table.day, distinct_days(arrived, table.day))
-            stored = table.read(where=on_their_days, matching=arrived.select(*table.key))
+            stored = table.read(matching=arrived.select(*table.key)).where(on_their_days)
             changes = winning_arrivals(stored, arrived, table.key, preference)
             table.write_changes(changes, version + 1)
 
@@ -172,7 +171,7 @@ def _changed_sessions(
     first, last = (utc_day(F.unix_micros(end)) for end in ("session_start_ts", "session_end_ts"))
     spanned = outdated.select(F.explode(F.sequence(first, last)).alias("utc_day"))
     days = distinct_days(stack(spanned, changes.select("utc_day")), "utc_day")
-    return events.read(where=among_days("utc_day", days), matching=touched), outdated
+    return events.read(matching=touched).where(among_days("utc_day", days)), outdated
 
 
 def _changed_users(
@@ -185,14 +184,13 @@ def _changed_users(
     return histories, target.read(matching=users)
 
 
-def _changed_days(day: str) -> Scope:
-    """The days that a changed row is on, or was on before it moved."""
-
-    def scope(source: KeyedTable, target: KeyedTable, changes: DataFrame):
-        days = distinct_days(changes, F.explode(F.array(day, f"previous.{day}")))
-        return source.read().where(among_days(day, days)), target.read(among_days("date_day", days))
-
-    return scope
+def _changed_days(
+    source: KeyedTable, target: KeyedTable, changes: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """All rows of the days that a changed row is on, or was on before it moved."""
+    days = distinct_days(changes, F.explode(F.array(source.day, f"previous.{source.day}")))
+    inputs = source.read().where(among_days(source.day, days))
+    return inputs, target.read().where(among_days(target.day, days))
 
 
 def _user_credit(sessions: DataFrame) -> DataFrame:

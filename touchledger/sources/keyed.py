@@ -2,7 +2,7 @@
 
 Late data is thin but reaches back to the first day, so rewriting the affected partitions would
 rewrite the whole table for every delivery. Here an upsert writes only the rows that it changes,
-and reading is an anti-join and a union. Stored files are never altered: a job that stops midway
+and reading is a union and an anti-join. Stored files are never altered: a job that stops midway
 leaves an incomplete folder, which readers ignore and the next attempt overwrites.
 """
 
@@ -10,10 +10,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from touchledger.operators.relational import first_per_key, join_on
+from touchledger.operators.relational import join_on, stack
 from touchledger.sources import files
 from touchledger.sources.tables import Table
 
@@ -42,30 +41,32 @@ class KeyedTable:
         """The number of the latest complete write; None before the first."""
         return max(self._versions("snapshot", "changes"), default=None)
 
-    def read(self, where: Column | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows that meet `where` and agree with a row of `matching` on its columns.
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows; with `matching`, those that agree with one of its rows.
 
-        Both are applied to the files directly, so they may only use columns that the key fixes.
+        A stored row is current unless a later version updates or deletes its key. Filters on the
+        result reach the files.
         """
-
-        def narrowed(rows: DataFrame) -> DataFrame:
-            rows = rows if where is None else rows.where(where)
-            return rows if matching is None else join_on(rows, matching, matching.columns, "semi")
-
         base = max(self._versions("snapshot"), default=None)
         if base is None:
             raise FileNotFoundError(f"There is no complete table at {self.path}")
         if base not in self._snapshots:
             self._snapshots[base] = self._folder("snapshot", base).read()
-        snapshot = narrowed(self._snapshots[base])
-        if base == self.version:
-            return snapshot
+        snapshot = self._snapshots[base]
 
-        changes = narrowed(self.changes(since=base)).drop("previous")
-        latest = first_per_key(changes, self.key, [F.desc("version")])
-        current = latest.where("change_type != 'deleted'").select(*snapshot.columns)
-        superseded = self.changes(since=base, inserts=False).select(*self.key)
-        return join_on(snapshot, superseded, self.key, "anti").unionByName(current)
+        def narrowed(rows: DataFrame) -> DataFrame:
+            return rows if matching is None else join_on(rows, matching, matching.columns, "semi")
+
+        if base == self.version:
+            return narrowed(snapshot)
+        upserts = self.changes(since=base).where("change_type != 'deleted'")
+        written = stack(
+            snapshot.selectExpr("*", f"{base}L AS version"),
+            upserts.select(*snapshot.columns, "version"),
+        )
+        endings = self.changes(since=base, inserts=False).selectExpr(*self.key, "version AS ended")
+        current = join_on(narrowed(written), endings, self.key, "anti", only_if="version < ended")
+        return current.drop("version")
 
     def changes(self, since: int, inserts: bool = True) -> DataFrame:
         """The changes of all versions after `since`, of which there must be at least one.
@@ -83,14 +84,17 @@ class KeyedTable:
 
     def write_snapshot(self, rows: DataFrame, version: int) -> None:
         """Store `rows` as the whole contents of the table at `version`."""
-        layout = {"partition_by" if self.day_folders else "sort_by": self.day}
-        self._snapshots[version] = self._folder("snapshot", version).replace(rows, **layout)
+        folder = self._folder("snapshot", version)
+        if self.day_folders:
+            self._snapshots[version] = folder.replace(rows, self.day)
+        else:
+            folder.overwrite(rows.sortWithinPartitions(self.day))
 
     def write_changes(self, changes: DataFrame, version: int) -> None:
         """Store `changes`, as `touchledger.operators.changes` makes them, as `version`."""
         marks = (f"{version}L AS version", "change_type = 'inserted' AS is_insert")
-        folder = self._folder("changes", version)
-        folder.replace(changes.selectExpr("*", *marks), "is_insert", sort_by=self.day)
+        ordered = changes.selectExpr("*", *marks).sortWithinPartitions("is_insert", self.day)
+        self._folder("changes", version).overwrite(ordered, partition_by="is_insert")
 
     def is_due_for_compaction(self) -> bool:
         """Whether so many changes have piled up that a new snapshot is worth its cost."""

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from datetime import date
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -60,21 +60,18 @@ class Table:
         """The stored rows. A missing or half-written table is an error."""
         return self._scan(self.schema())
 
-    def replace(
-        self,
-        rows: DataFrame,
-        partition_by: str | None = None,
-        *,
-        sort_by: str | None = None,
-        origin: str = "",
-    ) -> DataFrame:
-        """Store `rows` in place of all earlier contents, and return the stored rows.
-
-        `partition_by` gives each value of a column its folder, and `sort_by` orders each file.
-        `origin` identifies the inputs, for `is_built_from`.
+    def replace(self, rows: DataFrame, day: str | None = None, origin: str = "") -> DataFrame:
+        """Store `rows` in place of all earlier contents, in one folder per `day` if it is given.
+
+        `origin` identifies the inputs, for `is_built_from`. Returns the stored rows.
         """
-        writer = _writer(rows, partition_by, sort_by).mode("overwrite")
-        writer.option("partitionOverwriteMode", "static").parquet(self.path)
+        self.overwrite(_balanced(rows, day) if day else rows, day, origin)
+        return self._scan(rows.schema)
+
+    def overwrite(self, rows: DataFrame, partition_by: str | None = None, origin: str = "") -> None:
+        """Like `replace`, but every task writes the rows it has, in the order it has them."""
+        writer = rows.write.partitionBy(partition_by) if partition_by else rows.write
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
         manifest = {
             "schema": rows.schema.jsonValue(),
             "partition_by": partition_by,
@@ -82,17 +79,16 @@ class Table:
             "bytes": self.size(),
         }
         files.create_text(self.spark, self._manifest_path, json.dumps(manifest))
-        return self._scan(rows.schema)
 
     def append(self, rows: DataFrame, day: str) -> None:
         """Add rows to a table that is stored by day."""
         self._require_folders(day)
-        _writer(rows, day).mode("append").parquet(self.path)
+        _balanced(rows, day).write.partitionBy(day).mode("append").parquet(self.path)
 
     def replace_days(self, rows: DataFrame, day: str, emptied: Iterable[date] = ()) -> None:
         """Replace the days that occur in `rows`, clear the `emptied` ones and keep the others."""
         self._require_folders(day)
-        writer = _writer(rows, day).mode("overwrite")
+        writer = _balanced(rows, day).write.partitionBy(day).mode("overwrite")
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
         for value in emptied:
             rows.drop(day).limit(0).write.mode("overwrite").parquet(f"{self.path}/{day}={value}")
@@ -105,16 +101,9 @@ class Table:
         return self.spark.read.schema(schema).parquet(self.path).selectExpr(*schema.names)
 
 
-def _writer(
-    rows: DataFrame, partition_by: str | None, sort_by: str | None = None
-) -> DataFrameWriter:
-    folders = [partition_by] if partition_by else []
-    if folders:
-        # Rebalancing gives a small folder one file, and spreads a big one over many tasks.
-        rows = rows.hint("rebalance", *folders)
-    if sort_by:
-        rows = rows.sortWithinPartitions(*folders, sort_by)
-    return rows.write.partitionBy(*folders)
+def _balanced(rows: DataFrame, day: str) -> DataFrame:
+    """The rows arranged so that a small day makes one file and a big one gets many tasks."""
+    return rows.hint("rebalance", day)
 
 
 class Warehouse:

@@ -7,6 +7,7 @@ their `file_name` and a `rejected_line`, which is null for the rows that could b
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameReader
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from touchledger.functions.dates import try_compact_date
+from touchledger.operators.relational import stack
 from touchledger.sources import schemas
 from touchledger.sources.scratch import materialize, scratch_scope
 from touchledger.sources.tables import Warehouse
@@ -26,6 +28,20 @@ NUMBER_PATTERNS = {
     "DOUBLE": r"\A *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *\z",
 }
 
+# Enough of a nested event, in flat columns, to see that every level of it was read.
+EVENT_OVERVIEW = (
+    "event_date",
+    "event_timestamp",
+    "event_name",
+    "user_pseudo_id",
+    "device.web_info.browser",
+    "geo.country",
+    "traffic_source.medium",
+    "ecommerce.purchase_revenue",
+    "bigint(array_size(event_params)) AS param_count",
+    "bigint(array_size(items)) AS item_count",
+)
+
 
 class Load(NamedTuple):
     """The rows of an upload that could be read, and the lines that could not."""
@@ -33,6 +49,13 @@ class Load(NamedTuple):
     loaded: DataFrame
     rejected: DataFrame
 
+    def listing(self, columns: Iterable[str]) -> DataFrame:
+        """One row per line with its `status`, and either these SQL `columns` or its text."""
+        return stack(
+            self.loaded.selectExpr("'loaded' AS status", *columns),
+            self.rejected.selectExpr("'rejected' AS status", "rejected_line"),
+        )
+
 
 def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """Each `line` below `folder` that is not blank, with its `file_name`.
