@@ -11,7 +11,7 @@ from tests.shop import event, frame, odd_shop, param, spend
 from touchledger.functions.dates import calendar_parts, try_compact_date
 from touchledger.operators.cleaning import clean_ad_spend, clean_events
 from touchledger.operators.journeys import JOURNEY_COLUMNS
-from touchledger.operators.sessions import session_rollup
+from touchledger.operators.sessions import session_events, session_rollup
 from touchledger.operators.star import fact_sessions
 
 
@@ -53,6 +53,17 @@ def test_copies_are_dropped_before_the_shuffle(spark):
     assert "WindowGroupLimit" in plan.split("Exchange")[1]
 
 
+def test_sessions_take_one_shuffle_unless_one_of_them_is_a_giant(spark, splitting_spark):
+    raw = odd_shop()["raw_web_events"]
+    usual, guarded = (
+        session_rollup(session_events(frame(session, raw)).rows)
+        for session in (spark, splitting_spark)
+    )
+    assert physical_plan(usual).count("Exchange") == 1
+    assert "WindowGroupLimit" in physical_plan(guarded).split("Exchange")[-1]
+    assert_same_rows(usual, guarded)
+
+
 def test_the_narrow_shuffle_gives_the_same_journey_columns(spark):
     raw = frame(spark, odd_shop(2)["raw_web_events"])
     narrow, full = (session_rollup(clean_events(raw, last)) for last in ("channel", None))

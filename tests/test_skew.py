@@ -53,6 +53,13 @@ def test_a_giant_is_cut_evenly_even_if_all_its_sessions_start_at_once(
     assert sum(sizes) == 2000 and max(sizes) < 600
 
 
+def test_the_estimate_finds_a_giant_in_a_crowd_and_ignores_what_it_is_told_to(spark):
+    owner = "CASE id % 3 WHEN 0 THEN 'kiosk' WHEN 1 THEN string(id % 100) END AS owner"
+    rows = spark.range(600_000).selectExpr(owner)
+    is_giant = skew.find_giants(rows, ["owner"], where="owner IS NOT NULL")
+    assert rows.where(is_giant).distinct().collect() == [("kiosk",)]
+
+
 def test_giants_beyond_the_limit_take_the_plain_route(splitting_spark, monkeypatch):
     monkeypatch.setattr(skew, "MAX_GIANTS", 1)
     rows = numbered(splitting_spark, [("first", 1, 1)] * 9 + [("second", 1, 1)] * 7)

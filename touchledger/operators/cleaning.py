@@ -54,21 +54,26 @@ def flatten_events(raw_events: DataFrame, **extra: Column | str) -> DataFrame:
     return raw_events.select(*columns.values()).toDF(*columns)
 
 
+def blank_unread(events: DataFrame, needed_up_to: str | None) -> DataFrame:
+    """Flat events whose columns after `needed_up_to` are null, except on purchases.
+
+    A column never affects which values of the columns before it survive. So a job that reads later
+    columns from purchases only gets the same result, and long page addresses are not shuffled.
+    """
+    if needed_up_to is None:
+        return events
+    unread, bought = events.columns[events.columns.index(needed_up_to) + 1 :], is_purchase()
+    return events.withColumns(
+        {name: F.when(bought, events[name]) for name in unread if name not in EVENT_KEY}
+    )
+
+
 def clean_events(raw_events: DataFrame, needed_up_to: str | None = None) -> DataFrame:
     """One flat row per event. Of double-fired copies the smallest survives; anonymous rows stay.
 
-    A column never affects the choice among the columns before it. So a caller that reads later
-    columns from purchases only can name the last column it needs from other events. The rest,
-    long page addresses among them, are blanked on those events and stay out of the shuffle.
+    See `blank_unread` for `needed_up_to`.
     """
-    events = flatten_events(raw_events)
-    if needed_up_to:
-        unread = events.columns[events.columns.index(needed_up_to) + 1 :]
-        bought = is_purchase()
-        events = events.withColumns(
-            {name: F.when(bought, events[name]) for name in unread if name not in EVENT_KEY}
-        )
-    return first_per_key(events, EVENT_KEY)
+    return first_per_key(blank_unread(flatten_events(raw_events), needed_up_to), EVENT_KEY)
 
 
 def repair_spend(raw_spend: DataFrame, **extra: Column) -> DataFrame:

@@ -1,7 +1,7 @@
 """Windows and lookups that stay parallel when one key holds a large share of the rows.
 
 A window sends each group to one task, which is fine for a shopper and fatal for the id that all
-kiosks share. The tools here count the groups first. Ordinary groups take the plain route, giant
+kiosks share. The tools here size the groups first. Ordinary groups take the plain route, giant
 ones a route that spreads them over many tasks, and both routes give the same exact answer.
 """
 
@@ -24,12 +24,19 @@ DEFAULT_GIANT_ROWS = 50_000
 MAX_GIANTS = 10_000
 
 
-def find_giants(rows: DataFrame, key: Sequence[str]) -> Column | None:
-    """A predicate that is true for the rows of giant groups; None if there is no such group."""
+def find_giants(
+    rows: DataFrame, key: Sequence[str], where: Column | str = "true"
+) -> Column | None:
+    """A predicate for the giant groups among the rows that meet `where`; None if there are none.
+
+    Sizes are estimated from about a hundred rows per giant. That only chooses a group's route:
+    either way all its rows are processed, so no result depends on the estimate.
+    """
     threshold = int(rows.sparkSession.conf.get(GIANT_ROWS_SETTING, str(DEFAULT_GIANT_ROWS)))
-    group = F.xxhash64(*key)
-    sizes = rows.groupBy(group.alias("group")).count().where(F.col("count") > threshold)
-    giants = [row.group for row in sizes.orderBy(F.desc("count")).take(MAX_GIANTS)]
+    share, group = min(1.0, 100 / threshold), F.xxhash64(*key)
+    sizes = rows.sample(share, seed=0).where(where).groupBy(group.alias("group")).count()
+    largest = sizes.where(F.col("count") > threshold * share).orderBy(F.desc("count"))
+    giants = [row.group for row in largest.take(MAX_GIANTS)]
     return group.isin(giants) if giants else None
 
 
@@ -46,10 +53,12 @@ def lookup(rows: DataFrame, details: DataFrame, key: Sequence[str]) -> DataFrame
 
 
 def with_group_totals(
-    rows: DataFrame, key: Sequence[str], totals: Mapping[str, Column]
+    rows: DataFrame, key: Sequence[str], totals: Mapping[str, Column], is_giant: Column | None
 ) -> DataFrame:
-    """Add aggregates of its whole group to every stored row. Each may use those before it."""
-    is_giant = find_giants(rows, key)
+    """Add aggregates of its whole group to every row. Each may use those listed before it.
+
+    `is_giant` is what `find_giants` says about these groups.
+    """
     plain = rows if is_giant is None else rows.where(~is_giant)
     for name, aggregate in totals.items():
         plain = plain.withColumn(name, aggregate.over(Window.partitionBy(*key)))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from touchledger import __version__
 from touchledger.operators.relational import stack
+from touchledger.operators.sessions import session_events, session_rollup
 from touchledger.plans import suite
 from touchledger.plans.models import MODELS, Model, sources_of, with_upstream
 from touchledger.session import in_parallel, run_together
@@ -116,6 +117,9 @@ def build_warehouse(
     outcomes: dict[str, Future[Outcome]] = {}
 
     def rows_of(model: Model) -> DataFrame:
+        if model.make is session_rollup and not screened:
+            # The same rows as the staging view would give, with one shuffle of events less.
+            return session_rollup(session_events(tables["raw_web_events"]).rows)
         return model.make(*[tables[name] for name in model.inputs])
 
     def publish(model: Model) -> tuple[str, DataFrame]:

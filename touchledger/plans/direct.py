@@ -24,21 +24,25 @@ class RawTables:
             self._opened[name] = read_source(self.spark, self.source_dir, name)
         return self._opened[name]
 
-    def events(self, needed_up_to: str | None = None) -> DataFrame:
-        """Clean events; see `cleaning.clean_events` for `needed_up_to`."""
-        return cleaning.clean_events(self.table("raw_web_events"), needed_up_to)
+    def events(self) -> DataFrame:
+        """Clean events."""
+        return cleaning.clean_events(self.table("raw_web_events"))
 
     def spend(self) -> DataFrame:
         """Clean campaign spend."""
         return cleaning.clean_ad_spend(self.table("raw_ad_spend"))
 
-    def sessions(self) -> DataFrame:
-        """Sessions with all their columns."""
-        return sessions.session_rollup(self.events())
+    def session_events(self, needed_up_to: str | None = None) -> sessions.SessionEvents:
+        """The clean events of sessions; see `cleaning.blank_unread` for `needed_up_to`."""
+        return sessions.session_events(self.table("raw_web_events"), needed_up_to)
+
+    def sessions(self, needed_up_to: str | None = None) -> DataFrame:
+        """The sessions of `session_events`."""
+        return sessions.session_rollup(self.session_events(needed_up_to).rows)
 
     def visits(self) -> DataFrame:
         """Sessions with the `JOURNEY_COLUMNS` only, for which a much narrower shuffle is enough."""
-        return sessions.session_rollup(self.events(needed_up_to="channel")).select(*JOURNEY_COLUMNS)
+        return self.sessions(needed_up_to="channel").select(*JOURNEY_COLUMNS)
 
     def stored_visits(self) -> DataFrame:
         """`visits`, computed once for operators that read them several times."""

@@ -22,18 +22,19 @@ def acquisition_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def purchase_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many of a channel's sessions reach each of the eight shop steps."""
-    return audience.purchase_funnel(RawTables(spark, source_dir).events(needed_up_to="channel"))
+    events = RawTables(spark, source_dir).session_events(needed_up_to="channel")
+    return audience.purchase_funnel(events)
 
 
 def device_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Engagement and conversion by device category, operating system and browser."""
-    return audience.device_performance(RawTables(spark, source_dir).events())
+    return audience.device_performance(RawTables(spark, source_dir).session_events().rows)
 
 
 def local_hour_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """At which hour of their own day the visitors of each country arrive and buy."""
     raw = RawTables(spark, source_dir)
-    events = raw.events(needed_up_to="city")
+    events = raw.session_events(needed_up_to="city").rows
     return audience.local_hour_performance(events, raw.table("geo_timezones"))
 
 

@@ -13,7 +13,6 @@ from touchledger.learning import (
     spend_response,
 )
 from touchledger.operators.journeys import JOURNEY_COLUMNS
-from touchledger.operators.sessions import session_rollup
 from touchledger.plans.direct import RawTables
 from touchledger.sources.scratch import materialize
 
@@ -35,26 +34,26 @@ def markov_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def conversion_propensity(spark: SparkSession, source_dir: str) -> DataFrame:
     """The chance of a purchase for each session of the last two weeks, learned from the rest."""
-    sessions = session_rollup(RawTables(spark, source_dir).events(needed_up_to="ga_session_number"))
+    sessions = RawTables(spark, source_dir).sessions(needed_up_to="ga_session_number")
     stored = materialize(sessions.select(*propensity.SESSION_COLUMNS), "sessions")
     return propensity.conversion_propensity(stored)
 
 
 def visitor_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every user in one of five behavioural audiences."""
-    events = RawTables(spark, source_dir).events(needed_up_to="event_date")
-    return segments.visitor_segments(session_rollup(events))
+    sessions = RawTables(spark, source_dir).sessions(needed_up_to="event_date")
+    return segments.visitor_segments(sessions)
 
 
 def detect_invalid_traffic(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every user id, scored and judged as regular, a shared device or a robot."""
-    events = RawTables(spark, source_dir).events(needed_up_to="event_date")
-    return invalid_traffic.detect_invalid_traffic(session_rollup(events))
+    sessions = RawTables(spark, source_dir).sessions(needed_up_to="event_date")
+    return invalid_traffic.detect_invalid_traffic(sessions)
 
 
 def invalid_traffic_impact(spark: SparkSession, source_dir: str) -> DataFrame:
     """How much of each channel's attributed revenue comes from robots and shared devices."""
-    sessions = session_rollup(RawTables(spark, source_dir).events(needed_up_to="channel"))
+    sessions = RawTables(spark, source_dir).sessions(needed_up_to="channel")
     needed = sessions.select(*JOURNEY_COLUMNS, "session_end_ts", "event_count")
     stored = materialize(needed, "sessions")
     verdicts = invalid_traffic.detect_invalid_traffic(stored)

@@ -97,7 +97,7 @@ def check_session_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether the session fact matches its source, and whether late events have outdated it."""
     raw, tables = RawTables(spark, source_dir), _built(spark, source_dir, "fact_sessions")
     delivered = stack(raw.table("raw_web_events"), raw.table("late_web_events"))
-    events = cleaning.clean_events(delivered, needed_up_to="event_date")
+    events = sessions.session_events(delivered, needed_up_to="event_date").rows
     sources = {"current": tables["session_rollup"], "with_late": sessions.session_rollup(events)}
     return _against_each(reconciliation.session_fact_agreement, tables["fact_sessions"], sources)
 

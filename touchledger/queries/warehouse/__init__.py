@@ -46,8 +46,8 @@ def channel_daily_sessions(
     spark: SparkSession, source_dir: str, target_dir: str | None = None
 ) -> DataFrame:
     """Store sessions, users, first visits and purchases per channel and day."""
-    events = RawTables(spark, source_dir).events(needed_up_to="ga_session_number")
-    rows = star.channel_daily_sessions(sessions.session_rollup(events))
+    visits = RawTables(spark, source_dir).sessions(needed_up_to="ga_session_number")
+    rows = star.channel_daily_sessions(visits)
     return Warehouse(spark, target_dir).store("channel_daily_sessions", rows)
 
 
