@@ -20,6 +20,10 @@ SETTINGS = {
 }
 
 
+def pytest_addoption(parser):
+    parser.addoption("--thorough", action="store_true", help="run every query on every data set")
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = create_session("local[*]", SETTINGS)

@@ -13,6 +13,29 @@ QUERIES = all_queries()
 STATED_IN_SQL = sorted(QUERIES.keys() & sql_files().keys())
 UNSCALABLE = re.compile("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|ExistingRDD")
 
+# The queries that return rows, or store something to build on, even when there is no input.
+NOTABLE_WHEN_EMPTY = (
+    "check_report_totals",
+    "check_revenue_conserved",
+    "check_suite",
+    "cross_device_attribution",
+    "metrics_overall",
+    "refresh_report",
+    "revenue_bridge",
+    "source_defect_report",
+)
+
+
+def pytest_generate_tests(metafunc):
+    """Every query meets the odd shop. On the sample, the suite stands in for its single checks."""
+    if "comparisons" not in metafunc.fixturenames:
+        return
+    on_sample = ["check_suite", *[name for name in STATED_IN_SQL if not name.startswith("check_")]]
+    names = {"odd_dir": STATED_IN_SQL, "sample_dir": on_sample, "empty_dir": NOTABLE_WHEN_EMPTY}
+    if metafunc.config.getoption("thorough", default=False):
+        names = dict.fromkeys(names, STATED_IN_SQL)
+    metafunc.parametrize(("data", "name"), [(data, name) for data in names for name in names[data]])
+
 
 def assert_scalable(rows):
     assert not UNSCALABLE.findall(physical_plan(rows))
@@ -54,8 +77,6 @@ def comparisons(request, spark, splitting_spark):
         pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-@pytest.mark.parametrize("data", ["sample_dir", "odd_dir", "empty_dir"])
 def test_query_returns_what_its_sql_says(comparisons, name, data):
     comparisons[name, data].result()
 

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+PATH_CLASS = "org.apache.hadoop.fs.Path"
+
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop `FileSystem` and `Path` objects of a location."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, PATH_CLASS)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 

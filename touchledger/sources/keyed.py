@@ -9,6 +9,8 @@ leaves an incomplete folder, which readers ignore and the next attempt overwrite
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import chain
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +23,13 @@ from touchledger.sources.tables import Table
 VERSIONS_BEFORE_COMPACTION = 20
 
 
+class _History(NamedTuple):
+    """The versions for which there is a complete folder of each kind."""
+
+    snapshot: list[int]
+    changes: list[int]
+
+
 class KeyedTable:
     """A table at `path` with one row per `key`, in which null key parts match.
 
@@ -39,7 +48,7 @@ class KeyedTable:
     @property
     def version(self) -> int | None:
         """The number of the latest complete write; None before the first."""
-        return max(self._versions("snapshot", "changes"), default=None)
+        return max(chain(*self._history()), default=None)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows; with `matching`, those that agree with one of its rows.
@@ -47,7 +56,7 @@ class KeyedTable:
         A stored row is current unless a later version updates or deletes its key. Filters on the
         result reach the files.
         """
-        base = max(self._versions("snapshot"), default=None)
+        base, later = self._current_folders()
         if base is None:
             raise FileNotFoundError(f"There is no complete table at {self.path}")
         if base not in self._snapshots:
@@ -57,30 +66,22 @@ class KeyedTable:
         def narrowed(rows: DataFrame) -> DataFrame:
             return rows if matching is None else join_on(rows, matching, matching.columns, "semi")
 
-        if base == self.version:
+        if not later:
             return narrowed(snapshot)
-        upserts = self.changes(since=base).where("change_type != 'deleted'")
         written = stack(
             snapshot.selectExpr("*", f"{base}L AS version"),
-            upserts.select(*snapshot.columns, "version"),
+            self._scan(later).where("change_type != 'deleted'").drop("change_type", "previous"),
         )
-        endings = self.changes(since=base, inserts=False).selectExpr(*self.key, "version AS ended")
+        endings = self._scan(later, inserts=False).selectExpr(*self.key, "version AS ended")
         current = join_on(narrowed(written), endings, self.key, "anti", only_if="version < ended")
         return current.drop("version")
 
-    def changes(self, since: int, inserts: bool = True) -> DataFrame:
-        """The changes of all versions after `since`, of which there must be at least one.
-
-        Updates and deletes are stored apart from the far more frequent `inserts`. Reading without
-        those lets the optimizer see how little is left, and broadcast it.
-        """
-        versions = [self._folder("changes", n) for n in self._versions("changes") if n > since]
-        kinds = ("false", "true") if inserts else ("false",)
-        paths = [f"{folder.path}/is_insert={kind}" for folder in versions for kind in kinds]
-        present = [path for path in paths if files.exists(self.spark, path)]
-        reader = self.spark.read.schema(versions[0].schema())
-        rows = reader.parquet(*present) if present else reader.parquet(versions[0].path).limit(0)
-        return rows.drop("is_insert")
+    def changes(self, since: int) -> DataFrame:
+        """The changes of all versions after `since`, each with its `version`."""
+        later = [self._folder("changes", n) for n in self._history().changes if n > since]
+        if not later:
+            raise ValueError(f"The table at {self.path} has no version after {since}.")
+        return self._scan(later)
 
     def write_snapshot(self, rows: DataFrame, version: int) -> None:
         """Store `rows` as the whole contents of the table at `version`."""
@@ -98,24 +99,44 @@ class KeyedTable:
 
     def is_due_for_compaction(self) -> bool:
         """Whether so many changes have piled up that a new snapshot is worth its cost."""
-        base = max(self._versions("snapshot"), default=0)
-        piled = [self._folder("changes", n) for n in self._versions("changes") if n > base]
-        if len(piled) < VERSIONS_BEFORE_COMPACTION:
+        base, later = self._current_folders()
+        if len(later) < VERSIONS_BEFORE_COMPACTION:
             return False
-        return 2 * sum(folder.size() for folder in piled) >= self._folder("snapshot", base).size()
+        return 2 * sum(folder.size() for folder in later) >= self._folder("snapshot", base).size()
 
     def compact(self) -> None:
         """Fold the changes into a new snapshot, after which reading is a plain scan again."""
-        version = self.version
-        if version is not None and version not in self._versions("snapshot"):
-            self.write_snapshot(self.read(), version)
+        _, later = self._current_folders()
+        if later:
+            self.write_snapshot(self.read(), self.version)
+
+    def _scan(self, versions: list[Table], inserts: bool = True) -> DataFrame:
+        """The rows of change folders.
+
+        Updates and deletes are stored apart from the far more frequent `inserts`. Reading without
+        those lets the optimizer see how little is left, and broadcast it.
+        """
+        kinds = ("false", "true") if inserts else ("false",)
+        paths = [f"{folder.path}/is_insert={kind}" for folder in versions for kind in kinds]
+        present = [path for path in paths if files.exists(self.spark, path)]
+        reader = self.spark.read.schema(versions[0].schema())
+        rows = reader.parquet(*present) if present else reader.parquet(versions[0].path).limit(0)
+        return rows.drop("is_insert")
 
     def _folder(self, kind: str, version: int) -> Table:
         return Table(self.spark, f"{self.path}/{kind}-{version:08d}")
 
-    def _versions(self, *kinds: str) -> list[int]:
+    def _current_folders(self) -> tuple[int | None, list[Table]]:
+        """The version of the newest snapshot, and the change folders that came after it."""
+        history = self._history()
+        base = max(history.snapshot, default=None)
+        return base, [self._folder("changes", n) for n in history.changes if n > base]
+
+    def _history(self) -> _History:
         for name in set(files.child_names(self.spark, self.path)) - self._complete:
             if Table(self.spark, f"{self.path}/{name}").is_complete():
                 self._complete.add(name)
-        folders = (name.split("-") for name in self._complete)
-        return sorted(int(number) for kind, number in folders if kind in kinds)
+        history = _History([], [])
+        for kind, number in (name.split("-") for name in sorted(self._complete)):
+            getattr(history, kind).append(int(number))
+        return history

@@ -13,6 +13,9 @@ from touchledger.sources.tables import Warehouse
 from touchledger.streaming.feeds import for_each_batch
 from touchledger.vocabulary import CHANNELS
 
+# Hours are counted before the shuffle and a year has under 9,000, so few partitions are enough.
+PARTITIONS_SETTING, STATE_PARTITIONS = "spark.sql.shuffle.partitions", 8
+
 
 def hourly_tracking_health(raw_events: DataFrame) -> DataFrame:
     """Counts of raw rows, repeats included, per UTC hour. Works on a table and on a stream."""
@@ -39,8 +42,14 @@ def maintain_tracking_health(
         Warehouse(hours.sparkSession, target_dir).store("tracking_health", hours)
 
     progress_dir = f"{target_dir}/_progress/tracking_health"
-    hours = hourly_tracking_health(raw_events)
-    return for_each_batch(hours, store, progress_dir, interval, output_mode="complete")
+    hours, settings = hourly_tracking_health(raw_events), raw_events.sparkSession.conf
+    # A query takes a copy of the settings when it starts, and keeps one state store per partition.
+    usual = settings.get(PARTITIONS_SETTING)
+    settings.set(PARTITIONS_SETTING, STATE_PARTITIONS)
+    try:
+        return for_each_batch(hours, store, progress_dir, interval, output_mode="complete")
+    finally:
+        settings.set(PARTITIONS_SETTING, usual)
 
 
 def read_tracking_health(spark: SparkSession, target_dir: str) -> DataFrame:
