@@ -76,6 +76,11 @@ def test_heavy_hitters_stand_out_from_a_long_tail(spark):
     assert (value, count) == ("just heavy", pytest.approx(0.002 * rows, abs=0.0003 * rows))
 
 
+def test_heavy_hitters_cope_with_empty_partitions_and_empty_columns(splitting_spark):
+    events = splitting_spark.range(0, 2, 1, 9).selectExpr("'/' AS page", "string(NULL) AS host")
+    assert sketches.approx_heavy_hitters(events, ["page", "host"]).collect() == [("page", "/", 2)]
+
+
 def test_heavy_hitters_of_the_sample(spark, sample_dir):
     events = records(run_sql(plain_sql("flat_events"), sample_dir))
     fields = ("user_pseudo_id", "traffic_source", "page_location")

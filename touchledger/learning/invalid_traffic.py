@@ -56,7 +56,7 @@ def detect_invalid_traffic(sessions: DataFrame, threshold: float = 3.0) -> DataF
     `threshold`, an id that buys at a human pace is a 'shared_device' and any other a 'robot'.
     """
     users = materialize(user_signals(sessions), "user-signals")
-    quantiles = [F.percentile_approx(F.log1p(name), [0.5, 0.95]) for name in SIGNALS]
+    quantiles = [F.percentile_approx(F.log1p(name), [0.5, 0.95], accuracy=1000) for name in SIGNALS]
     norms = users.agg(*quantiles).first()
 
     def excess(signal: str, norm: list[float] | None) -> Column:

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.functions.aggregates import sum_or_zero, sums
-from touchledger.operators.relational import stack
 from touchledger.operators.skew import Timeline, highest
+from touchledger.relational import stack
 from touchledger.sources.scratch import materialize
 from touchledger.sources.tables import small_table
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchledger.functions.aggregates import sum_or_zero
-from touchledger.operators.relational import stack
+from touchledger.relational import stack
 from touchledger.sources.tables import small_table
 from touchledger.vocabulary import COSTED_CHANNELS, PAID_CHANNELS
 

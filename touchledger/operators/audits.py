@@ -17,9 +17,9 @@ from touchledger.operators.cleaning import (
     flatten_events,
     repair_spend,
 )
-from touchledger.operators.relational import stack
 from touchledger.operators.sessions import SESSION_ID
 from touchledger.operators.skew import lookup
+from touchledger.relational import stack
 from touchledger.sources.scratch import materialize
 from touchledger.vocabulary import CURRENCY, SPEND_CHANNELS
 

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchledger.operators.relational import stack
+from touchledger.relational import stack
 
 # Amounts that differ by no more than this are the same sum, added up in another order.
 FLOAT_NOISE = 1e-9

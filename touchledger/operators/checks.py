@@ -13,7 +13,7 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchledger.operators.relational import join_on, stack
+from touchledger.relational import join_on, stack
 from touchledger.sources.tables import small_table
 
 Tables = Mapping[str, DataFrame]

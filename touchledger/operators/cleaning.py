@@ -13,7 +13,7 @@ from touchledger.functions.values import (
     label_currency,
     negative_to_null,
 )
-from touchledger.operators.relational import first_per_key
+from touchledger.relational import first_per_key
 
 # Deduplication sorts by this key, and the session rollup reuses that order. A number leads, which
 # lets the sort decide most comparisons on their prefix.

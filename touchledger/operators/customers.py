@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.operators.attribution import channel_credit
-from touchledger.operators.relational import stack
+from touchledger.relational import stack
 
 
 def first_conversions(sessions: DataFrame, customers: DataFrame, links: DataFrame) -> DataFrame:

@@ -19,8 +19,8 @@ from touchledger.operators.journeys import (
     journey_mix,
     journey_timeline,
 )
-from touchledger.operators.relational import stack
 from touchledger.operators.skew import Timeline, highest, labels, total
+from touchledger.relational import stack
 from touchledger.sources.scratch import materialize
 
 UNKNOWN_CHANNEL = "(unknown)"

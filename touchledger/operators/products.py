@@ -10,9 +10,9 @@ from touchledger.functions.keys import session_key
 from touchledger.functions.values import is_purchase
 from touchledger.operators.attribution import channel_credit
 from touchledger.operators.cleaning import flatten_events
-from touchledger.operators.relational import first_per_key
 from touchledger.operators.sessions import identified
 from touchledger.operators.skew import lookup
+from touchledger.relational import first_per_key
 
 UNIT_KEY = ("session_key", "event_timestamp", "item_position")
 ITEM_COLUMNS = ("item_id", "item_name", "item_category", "price")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from touchledger.functions.aggregates import precise_sum
 from touchledger.functions.credit import REVENUE_COLUMNS, RULES, revenue_by_model
 from touchledger.functions.values import exceeds_tolerance
-from touchledger.operators.relational import stack
+from touchledger.relational import stack
 
 # How far two figures may differ: shares of a conversion, a fact and its source, and other money.
 CREDIT_TOLERANCE = 0.0001

@@ -17,8 +17,8 @@ from touchledger.functions.dates import calendar_parts
 from touchledger.functions.keys import channel_key
 from touchledger.operators.attribution import revenue_postings
 from touchledger.operators.journeys import journey_timeline
-from touchledger.operators.relational import stack
 from touchledger.operators.star import SPEND_MEASURES, channel_attributes, day_span
+from touchledger.relational import stack
 
 SESSION_MEASURES = ("sessions", "purchasing_sessions", "purchase_revenue_usd")
 

@@ -12,8 +12,8 @@ from touchledger.functions.dates import compact_date
 from touchledger.functions.keys import session_key
 from touchledger.functions.values import is_purchase
 from touchledger.operators.cleaning import EVENT_KEY, blank_unread, flatten_events
-from touchledger.operators.relational import first_per_key
 from touchledger.operators.skew import find_giants
+from touchledger.relational import first_per_key
 
 SESSION_ID = ("ga_session_id", "user_pseudo_id")
 IS_IDENTIFIED = "user_pseudo_id IS NOT NULL AND ga_session_id IS NOT NULL"

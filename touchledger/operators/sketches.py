@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.functions.aggregates import sums
@@ -18,7 +18,13 @@ HLL_LOG_BUCKETS = 14
 # 2^15 hashes: exact up to that many users, and a standard error of 0.6% beyond.
 THETA_LOG_ENTRIES = 15
 # Ranks are off by at most one part in this many.
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 1_000
+# Every input task sends a sketch. They are merged in this many lots first, not all in one task.
+MERGE_LOTS = 512
+
+
+def _merge_lot() -> Column:
+    return (F.spark_partition_id() % MERGE_LOTS).alias("lot")
 
 
 def daily_user_sketches(sessions: DataFrame) -> DataFrame:
@@ -43,10 +49,13 @@ def approx_audience_overlap(sessions: DataFrame) -> DataFrame:
     output row combines two of those.
     """
     sketch = F.theta_sketch_agg("user_pseudo_id", THETA_LOG_ENTRIES).alias("audience")
-    audiences = sessions.where(F.isnotnull("channel")).groupBy("channel").agg(sketch)
-    audiences = materialize(audiences, "audiences")
+    united = F.theta_union_agg("audience", THETA_LOG_ENTRIES)
+    lots = sessions.where(F.isnotnull("channel")).select("channel", "user_pseudo_id", _merge_lot())
+    per_lot = lots.groupBy("channel", "lot").agg(sketch)
+    audiences = materialize(per_lot.groupBy("channel").agg(united.alias("audience")), "audiences")
+
     channels = audiences.agg(F.collect_list("channel")).scalar()
-    either = F.theta_sketch_estimate(F.theta_union_agg("audience", THETA_LOG_ENTRIES))
+    either = F.theta_sketch_estimate(united)
     both = F.theta_sketch_estimate(F.theta_intersection_agg("audience"))
     return (
         audiences.withColumn("other", F.explode(channels))
@@ -93,16 +102,20 @@ def approx_heavy_hitters(
 ) -> DataFrame:
     """The values that make up at least `share` of the rows, and none below half that share.
 
-    A frequent-items sketch of m counters is off by under 3.5 / m of the rows. It is sized to keep
-    that below a tenth of `share`, and values are cut off halfway between the two limits.
+    A frequent-items sketch of m counters is off by under 2.7 / m of the rows. It is sized to keep
+    that below a quarter of `share`, and values are cut off halfway between the two limits.
     """
-    counters, candidates = math.ceil(40 / share), math.ceil(2 / share)
-    summary = events.agg(
+    counters, candidates = math.ceil(12 / share), math.ceil(2 / share)
+    lots = events.select(*fields, _merge_lot()).groupBy("lot")
+    per_lot = lots.agg(
         F.count("*").alias("all_rows"),
-        *[F.expr(f"approx_top_k({name}, {candidates}, {counters}) AS {name}") for name in fields],
+        *[F.expr(f"approx_top_k_accumulate({name}, {counters}) AS {name}") for name in fields],
     )
+    frequent = f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {candidates})"
     return (
-        summary.unpivot("all_rows", None, "field_name", "frequent")
+        per_lot.unpivot("all_rows", list(fields), "field_name", "sketch")
+        .groupBy("field_name")
+        .agg(*sums(["all_rows"]), F.expr(frequent).alias("frequent"))
         .select("all_rows", "field_name", F.inline("frequent").alias("field_value", "approx_rows"))
         .where(F.isnotnull("field_value"))
         .where(F.col("approx_rows") >= 0.75 * share * F.col("all_rows"))

@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from touchledger.operators.relational import join_on
+from touchledger.relational import join_on
 from touchledger.sources.scratch import materialize
 
 GIANT_ROWS_SETTING = "spark.touchledger.giantGroupRows"

@@ -9,7 +9,7 @@ from touchledger.functions.aggregates import sums
 from touchledger.functions.dates import calendar_parts, duration_seconds
 from touchledger.functions.keys import channel_key, dimension_channel_key
 from touchledger.functions.values import channel_type
-from touchledger.operators.relational import stack
+from touchledger.relational import stack
 
 SPEND_MEASURES = ("spend", "impressions", "clicks")
 

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchledger import __version__
-from touchledger.operators.relational import stack
 from touchledger.operators.sessions import session_events, session_rollup
 from touchledger.plans import suite
 from touchledger.plans.models import MODELS, Model, sources_of, with_upstream
+from touchledger.relational import stack
 from touchledger.session import in_parallel, run_together
 from touchledger.sources import uploads
 from touchledger.sources.tables import (

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchledger.operators import cleaning, report, sessions
 from touchledger.operators.journeys import JOURNEY_COLUMNS
-from touchledger.operators.relational import stack
+from touchledger.relational import stack
 from touchledger.sources.scratch import materialize
 from touchledger.sources.tables import read_source
 

@@ -26,8 +26,8 @@ from touchledger.operators.attribution import attribution_credit
 from touchledger.operators.changes import changes_between, winning_arrivals
 from touchledger.operators.cleaning import EVENT_KEY, SPEND_KEY
 from touchledger.operators.journeys import JOURNEY_COLUMNS
-from touchledger.operators.relational import among_days, distinct_days, stack
 from touchledger.operators.sessions import SESSION_ID, identified, session_rollup
+from touchledger.relational import among_days, distinct_days, stack
 from touchledger.session import run_together
 from touchledger.sources import schemas
 from touchledger.sources.keyed import KeyedTable

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchledger.operators import checks, cleaning, reconciliation, sessions, star
-from touchledger.operators.relational import stack
 from touchledger.plans import suite
 from touchledger.plans.build import build_warehouse
 from touchledger.plans.direct import RawTables
 from touchledger.plans.models import MODELS
+from touchledger.relational import stack
 from touchledger.sources.tables import Warehouse
 
 

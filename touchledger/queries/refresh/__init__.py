@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchledger.operators.cleaning import flatten_events
-from touchledger.operators.relational import stack
 from touchledger.operators.sessions import SESSION_ID, identified
 from touchledger.plans.live import LiveWarehouse
+from touchledger.relational import stack
 from touchledger.session import run_together
 from touchledger.sources.tables import read_source
 

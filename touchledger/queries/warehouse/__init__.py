@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchledger.operators import attribution, cleaning, products, sessions, star
-from touchledger.operators.relational import stack
 from touchledger.plans import build
 from touchledger.plans.direct import RawTables
+from touchledger.relational import stack
 from touchledger.sources.scratch import materialize
 from touchledger.sources.tables import Warehouse, publish_view
 

@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchledger.operators.relational import join_on, stack
+from touchledger.relational import join_on, stack
 from touchledger.sources import files
 from touchledger.sources.tables import Table
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from touchledger.functions.dates import try_compact_date
-from touchledger.operators.relational import stack
+from touchledger.relational import stack
 from touchledger.sources import schemas
 from touchledger.sources.scratch import materialize, scratch_scope
 from touchledger.sources.tables import Warehouse

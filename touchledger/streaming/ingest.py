@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from touchledger.functions.dates import utc_day
 from touchledger.operators.cleaning import EVENT_KEY, clean_events
-from touchledger.operators.relational import among_days, distinct_days, join_on, stack
+from touchledger.relational import among_days, distinct_days, join_on, stack
 from touchledger.sources import schemas
 from touchledger.sources.scratch import materialize
 from touchledger.sources.tables import read_source, small_table, table_path

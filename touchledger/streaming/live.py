@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from touchledger.operators.relational import stack
 from touchledger.operators.report import spend_against_revenue
 from touchledger.plans.live import LiveWarehouse
+from touchledger.relational import stack
 from touchledger.session import run_together
 from touchledger.sources.tables import Warehouse
 from touchledger.streaming.feeds import for_each_batch
