@@ -204,13 +204,17 @@ def event_param_profile(raw_events: DataFrame) -> DataFrame:
     return profile.withColumn("event_share", F.col("event_count") / all_events)
 
 
-def spend_coverage_gaps(report: DataFrame, spend_days: DataFrame) -> DataFrame:
+def spend_coverage_gaps(report: DataFrame, raw_spend: DataFrame) -> DataFrame:
     """The runs of days on which a channel that vendors report on has no spend in the report.
 
-    `spend_days` has a row with `channel` and `date_day` for every channel-day that was reported.
-    A channel's window holds one row per day.
+    Days of one gap have the same number of days with spend before them. A channel's window holds
+    one row per day.
     """
-    reported = spend_days.selectExpr("channel AS channel_name", "date_day", "true AS has_row")
+    reported = (
+        repair_spend(raw_spend)
+        .selectExpr("channel AS channel_name", "spend_date AS date_day", "true AS has_row")
+        .distinct()
+    )
     channel = Window.partitionBy("channel_name")
     days = (
         report.join(reported, ["channel_name", "date_day"], "left")

@@ -133,7 +133,8 @@ class Timeline:
         ranges = rows.where(is_giant).repartitionByRange(*key, *order)
         # Slice numbers are written down, because another run would choose other boundaries.
         sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()), "slices")
-        one_task_each = sliced.repartitionById(len(sliced.inputFiles()), "_slice")
+        (last_slice,) = sliced.agg(F.max("_slice")).first()
+        one_task_each = sliced.repartitionById(last_slice + 1, "_slice")
         return cls(tuple(key), tuple(order), rows.where(~is_giant), one_task_each)
 
     def with_columns(self, **columns: Column) -> Timeline:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchledger.operators import audits, report
+from touchledger.operators import audits
 from touchledger.plans.direct import RawTables
 
 
@@ -42,7 +42,7 @@ def suspect_spend_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 def spend_coverage_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """The runs of days on which missing spend makes a channel look better than it is."""
     raw = RawTables(spark, source_dir)
-    return audits.spend_coverage_gaps(raw.sales_report(), report.spend_totals(raw.spend()))
+    return audits.spend_coverage_gaps(raw.sales_report(), raw.table("raw_ad_spend"))
 
 
 def orphan_device_links(spark: SparkSession, source_dir: str) -> DataFrame:

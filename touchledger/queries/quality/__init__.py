@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,26 +88,37 @@ def check_last_touch(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_spend_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether the spend fact matches its source, and whether revisions have outdated it."""
-    raw, tables = RawTables(spark, source_dir), _built(spark, source_dir, "fact_ad_spend")
+    raw = RawTables(spark, source_dir)
+    fact, current = _fact_and_source(spark, source_dir, "fact_ad_spend")
     reports = stack(raw.table("raw_ad_spend"), raw.table("ad_spend_revisions"))
     revised = star.channel_daily_spend(cleaning.latest_spend(reports))
-    sources = {"current": tables["channel_daily_spend"], "revised": revised}
-    return _against_each(reconciliation.spend_fact_agreement, tables["fact_ad_spend"], sources)
+    sources = {"current": current, "revised": revised}
+    return _against_each(reconciliation.spend_fact_agreement, fact, sources)
 
 
 def check_session_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether the session fact matches its source, and whether late events have outdated it."""
-    raw, tables = RawTables(spark, source_dir), _built(spark, source_dir, "fact_sessions")
+    raw = RawTables(spark, source_dir)
+    fact, current = _fact_and_source(spark, source_dir, "fact_sessions")
     delivered = stack(raw.table("raw_web_events"), raw.table("late_web_events"))
     events = sessions.session_events(delivered, needed_up_to="event_date").rows
-    sources = {"current": tables["session_rollup"], "with_late": sessions.session_rollup(events)}
-    return _against_each(reconciliation.session_fact_agreement, tables["fact_sessions"], sources)
+    sources = {"current": current, "with_late": sessions.session_rollup(events)}
+    return _against_each(reconciliation.session_fact_agreement, fact, sources)
 
 
 def _built(spark: SparkSession, source_dir: str, *models: str) -> dict[str, DataFrame]:
     return build_warehouse(spark, source_dir, select=models).tables
 
 
+def _fact_and_source(
+    spark: SparkSession, source_dir: str, name: str
+) -> tuple[DataFrame, DataFrame]:
+    """A stored fact and the model it is made from. The dimensions would need the other feed too."""
+    fact = MODELS[name]
+    source = _built(spark, source_dir, *fact.inputs)[fact.inputs[0]]
+    return Warehouse(spark).store(name, fact.make(source)), source
+
+
 def _check_layer(spark: SparkSession, source_dir: str, layer: str) -> DataFrame:
     models = [name for name, model in MODELS.items() if model.layer == layer]
     result = suite.run_checks(_built(spark, source_dir, *models), models, reconcile=False)
@@ -117,7 +130,9 @@ def _reconcile(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return check.comparison(_built(spark, source_dir, *check.inputs))
 
 
-def _against_each(compare, fact: DataFrame, sources: dict[str, DataFrame]) -> DataFrame:
+def _against_each(
+    compare: Callable[..., DataFrame], fact: DataFrame, sources: dict[str, DataFrame]
+) -> DataFrame:
     comparisons = [
         compare(fact, source).select(F.lit(version).alias("source_version"), "*")
         for version, source in sources.items()
