@@ -66,7 +66,7 @@ def comparisons(request, spark, splitting_spark):
         return session
 
     cases = [t.callspec.params for t in request.session.items if "comparisons" in t.fixturenames]
-    pool, started = ThreadPoolExecutor(4), {}
+    pool, started = ThreadPoolExecutor(6), {}
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(DataFrameWriter, "parquet", checked_write)
         for case in cases:

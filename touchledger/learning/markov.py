@@ -36,11 +36,15 @@ def markov_attribution(
     solve = _solve_in_memory if states.count() <= max_channels_in_memory else _solve_by_squaring
 
     overall = states.agg(F.struct(*sums(["paths", "conversions", "revenue"]))).scalar()
-    chances = states.join(solve(steps, exits), "state").withColumn("all", overall).selectExpr(
+    solved = states.join(solve(steps, exits), "state").withColumn("overall", overall)
+    # Visits over visits per arrival are the paths that ever reach a state. The bound only keeps
+    # floating-point error from losing more conversions than there are.
+    lost_conversions = "least(visits / returns * converts, overall.conversions)"
+    chances = solved.selectExpr(
         "state.channel",
-        "all.conversions / all.paths AS base_probability",
-        "least(visits / returns * converts, all.conversions) / all.paths AS lost",
-        "all.revenue",
+        "overall.conversions / overall.paths AS base_probability",
+        f"{lost_conversions} / overall.paths AS lost",
+        "overall.revenue",
     )
     chances = materialize(chances, "removal-losses")
     share = F.try_divide("lost", chances.agg(F.sum("lost")).scalar())

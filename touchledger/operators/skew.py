@@ -24,9 +24,7 @@ DEFAULT_GIANT_ROWS = 50_000
 MAX_GIANTS = 10_000
 
 
-def find_giants(
-    rows: DataFrame, key: Sequence[str], where: Column | str = "true"
-) -> Column | None:
+def find_giants(rows: DataFrame, key: Sequence[str], where: str = "true") -> Column | None:
     """A predicate for the giant groups among the rows that meet `where`; None if there are none.
 
     Sizes are estimated from about a hundred rows per giant. That only chooses a group's route:

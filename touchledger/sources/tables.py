@@ -7,6 +7,8 @@ last file, marks it as complete. It also holds the schema, so a table without ro
 from __future__ import annotations
 
 import json
+import posixpath
+import threading
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -19,6 +21,9 @@ from pyspark.sql.types import StructType
 from touchledger.sources import files
 from touchledger.sources.scratch import scratch_path
 
+# Jobs that share a session share its view names, and each must get back the view that it made.
+_PUBLISHING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Table:
@@ -116,7 +121,7 @@ class Warehouse:
 
 def table_path(folder: str, name: str) -> str:
     """Where a folder keeps the table `name`."""
-    return f"{folder.rstrip('/')}/{name}.parquet"
+    return posixpath.join(folder, f"{name}.parquet")
 
 
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -126,8 +131,9 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 def publish_view(name: str, rows: DataFrame) -> DataFrame:
     """Make `rows` available to SQL under `name`, without storing them."""
-    rows.createOrReplaceTempView(name)
-    return rows.sparkSession.table(name)
+    with _PUBLISHING:
+        rows.createOrReplaceTempView(name)
+        return rows.sparkSession.table(name)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
