@@ -1,5 +1,6 @@
 """Incremental refreshes end where a full rebuild would, whatever happens on the way."""
 
+import shutil
 from datetime import date
 from pathlib import Path
 
@@ -48,6 +49,25 @@ def test_compaction_waits_for_enough_versions_and_leaves_a_plain_table(spark, mo
     assert plain.select("spend").collect() == [(1.0,)]
 
 
+def test_a_table_that_missed_expired_changes_is_rebuilt(spark, tmp_path):
+    live = LiveWarehouse(spark, str(tmp_path))
+
+    def deliver(day):
+        live.merge_spend(frame(spark, [spend(day, "Social", "k", 1.0)], "raw_ad_spend"))
+
+    deliver("20260701")
+    live.refresh_daily_spend()
+    deliver("20260702")
+    live.compact()
+    deliver("20260703")
+    for superseded in ("snapshot-00000000", "changes-00000001"):
+        shutil.rmtree(tmp_path / "clean_ad_spend" / superseded)
+
+    reopened = LiveWarehouse(spark, str(tmp_path))
+    reopened.refresh_daily_spend()
+    assert sorted(row.date_day.day for row in reopened.daily_spend.read().collect()) == [1, 2, 3]
+
+
 def test_an_older_revision_never_overwrites_a_newer_one(spark, odd_dir):
     tables, live = odd_shop(), LiveWarehouse(spark)
     revisions = sorted(tables["ad_spend_revisions"], key=lambda row: row["revised_at"])

@@ -155,7 +155,7 @@ class LiveWarehouse:
         if current == wanted:
             return
         with scratch_scope(self.spark):
-            if current is None:
+            if current is None or not source.has_changes_since(current):
                 target.write_snapshot(derive(source.read()), wanted)
             else:
                 inputs, outdated = scope(source, target, source.changes(since=current))

@@ -76,6 +76,12 @@ class KeyedTable:
         current = join_on(narrowed(written), endings, self.key, "anti", only_if="version < ended")
         return current.drop("version")
 
+    def has_changes_since(self, version: int) -> bool:
+        """Whether the way from `version` to now is on record: not expired, and not rebuilt."""
+        history = self._history()
+        reaches_back = any(number <= version for number in chain(*history))
+        return reaches_back and all(n in history.changes for n in history.snapshot if n > version)
+
     def changes(self, since: int) -> DataFrame:
         """The changes of all versions after `since`, each with its `version`."""
         later = [self._folder("changes", n) for n in self._history().changes if n > since]
