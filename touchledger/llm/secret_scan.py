@@ -24,13 +24,15 @@ from touchledger.llm.automata import END, Automaton, infer_automaton
 from touchledger.llm.batches import per_text, ship_package, slices, whole_text
 from touchledger.sources.scratch import materialize
 
-# The fixed rules. `value` is the credential itself.
+# The fixed rules. `value` is the credential itself. A match whose value is too short is dropped,
+# and the search goes on after it.
 RULES = {
     "assign": r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?"""
-    r"(?P<value>[A-Za-z0-9+/_.=-]{6,})",
+    r"(?P<value>[A-Za-z0-9+/_.=-]+)",
     "access": r"(?P<value>AKIA[A-Z0-9]{16,})",
     "hex": r"(?P<value>[0-9a-f]{24,})",
 }
+SHORTEST_VALUE = 6
 INFERRED_KIND = "format"
 MAX_EXAMPLES = 2000
 MIN_LOG_ODDS = 10.0
@@ -152,7 +154,9 @@ def _containing(texts: pa.Array, pattern: str) -> Iterator[tuple[int, str]]:
 def _rule_matches(texts: pa.Array) -> Iterator[tuple[int, str, re.Match]]:
     for kind, rule in RULES.items():
         for row, text in _containing(texts, rule):
-            yield from ((row, kind, match) for match in _COMPILED[kind].finditer(text))
+            for match in _COMPILED[kind].finditer(text):
+                if len(match["value"]) >= SHORTEST_VALUE:
+                    yield row, kind, match
 
 
 def _in_order(spans: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
