@@ -69,7 +69,8 @@ def embedding_classes(
         .groupBy("width", "block", "cell", "tile")
         .applyInArrow(lambda tile: _join_tile(tile, spaces), TALLY_SCHEMA)
     )
-    return duplicate_classes(materialize(rows.drop("embedding"), "vectors"), tallies, "vec_id")
+    members = materialize(rows.drop("embedding"), "vectors")
+    return duplicate_classes(members, tallies, "vec_id").drop("class_key")
 
 
 def _content_key(column: str) -> Column:

@@ -54,7 +54,7 @@ def jaccard_classes(
     words: int = SHINGLE_WORDS,
     task_sets: int = TASK_SETS,
 ) -> DataFrame:
-    """Each row's `doc_id`, `text_key`, `n_shingles`, `n_links` and `component_id`.
+    """Each row's `doc_id`, `text_key`, `n_shingles`, `n_links`, `component_id` and `class_key`.
 
     Two rows link if the Jaccard similarity of their shingle sets is `threshold` or more, compared
     in integers. A null text, or one without words, links with nothing. Repeated rows link like any
@@ -76,15 +76,13 @@ def jaccard_classes(
 def drop_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of `docs`, one for each class of near duplicates: that with the lowest `doc_id`.
 
-    Ties go by a hash of the text, then of the whole row. A row without a `doc_id` goes if it can
-    reach a row that has one; otherwise only its exact repeats go.
+    Null ids come last, and ties go by a hash of the text, then by the other columns. Rows without
+    words are in no class; they stay, except for repeats of the same id and text.
     """
     key = ["doc_id", "text_key"]
-    firsts = jaccard_classes(docs, threshold).where("doc_id <=> component_id").select(*key)
-    winners = stack(
-        first_per_key(firsts.where("doc_id IS NOT NULL"), ["doc_id"]),
-        firsts.where("doc_id IS NULL"),
-    )
+    classes = jaccard_classes(docs, threshold).select(*key, "class_key")
+    own_class = F.coalesce("class_key", F.to_json(F.struct(*key)))
+    winners = first_per_key(classes.withColumn("class_key", own_class), ["class_key"])
     rows = docs.select("doc_id", text_key().alias("text_key"), F.struct("*").alias("row"))
     others = F.to_json(F.col("row").dropFields("text"))
     place = F.row_number().over(Window.partitionBy(*key).orderBy(others))

@@ -50,10 +50,12 @@ class LinkTally:
 
 
 def duplicate_classes(members: DataFrame, tallies: DataFrame, row_id: str) -> DataFrame:
-    """The stored `members`, their `node` replaced by `n_links` and `component_id`.
+    """The stored `members`, their `node` replaced by `n_links`, `component_id` and `class_key`.
 
     `n_links` counts the other rows that a row links to directly, its exact copies included.
-    `component_id` is the lowest `row_id` that it can reach. A null node links with nothing.
+    `component_id` is the lowest `row_id` that it can reach, and `class_key` tells classes apart
+    even where ids repeat. A null node links with nothing and has no `class_key`.
+
     Joins that can meet a huge class are between stored tables, so adaptive execution splits them.
     """
     tallies = materialize(tallies, "tallies")
@@ -78,4 +80,5 @@ def duplicate_classes(members: DataFrame, tallies: DataFrame, row_id: str) -> Da
         *members.drop("node").columns,
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         F.coalesce("first", row_id).alias("component_id"),
+        F.coalesce("label", "node").alias("class_key"),
     )
