@@ -133,20 +133,19 @@ def _train(examples: DataFrame) -> QualityModel:
         return QualityModel((0.0,) * len(FEATURES), 0.0, 1.0)
     risk = _Risk(examples, np.array(centre), np.maximum(spread, 0.1))
     # With a prior of one half, the risk is that of telling trusted from unlabelled text.
-    ranking = risk.minimise(0.5, np.zeros(len(FEATURES) + 1))
-    prior = _estimate_prior(examples, risk.model(ranking, 0.5))
-    return risk.model(risk.minimise(prior, ranking), prior)
+    return risk.minimise(_estimate_prior(examples, risk.minimise(0.5)))
 
 
 def _estimate_prior(examples: DataFrame, ranking: QualityModel) -> float:
     """The share of good text: how often the corpus scores high, against trusted text.
 
-    Of all thresholds, the one with the lowest upper confidence bound on that ratio is used.
+    Of all thresholds, the one with the lowest upper confidence bound on that ratio is used. One
+    more trusted document is imagined below them all, so that rare good text is not taken for bad.
     """
     rank = F.floor((1 - ranking.probability(F.col("features"))) * _SCORE_BINS)
     bins = examples.groupBy(rank).agg(F.count("*"), F.count_if("trusted")).collect()
     above = np.cumsum(sorted(bins), axis=0)[:, 1:]
-    corpus, trusted = (above / above[-1])[above[:, 1] > 0].T
+    corpus, trusted = (above / (above[-1] + [0, 1]))[above[:, 1] > 0].T
     margin = sum(math.sqrt(math.log(40) / (2 * rows)) for rows in above[-1])
     best = np.argmin((corpus + margin) / trusted)
     return min(float(corpus[best] / trusted[best]), 1.0)
@@ -160,13 +159,9 @@ class _Risk:
     centre: np.ndarray
     spread: np.ndarray
 
-    def model(self, weights: np.ndarray, prior: float) -> QualityModel:
-        plain = weights[1:] / self.spread
-        return QualityModel(tuple(plain.tolist()), float(weights[0] - plain @ self.centre), prior)
-
-    def minimise(self, prior: float, weights: np.ndarray) -> np.ndarray:
+    def minimise(self, prior: float) -> QualityModel:
         """Gauss-Newton steps. Each pass tries several step sizes and goes on from the best."""
-        tried, lowest = weights[None], math.inf
+        tried, lowest = np.zeros((1, len(self.centre) + 1)), math.inf
         for _ in range(_MAX_STEPS):
             (corpus, trusted), bends = self._acceptance(tried)
             on_bad = corpus - prior * trusted
@@ -187,7 +182,8 @@ class _Risk:
             excess = on_bad[best] - bad_slope @ inverse @ good_slope
             pull = np.clip(excess / (bad_slope @ inverse @ bad_slope + 1e-30), 0, 1)
             tried = weights - _STEP_SIZES[:, None] * (inverse @ (good_slope + pull * bad_slope))
-        return weights
+        plain = weights[1:] / self.spread
+        return QualityModel(tuple(plain.tolist()), float(weights[0] - plain @ self.centre), prior)
 
     def _acceptance(self, tried: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For the corpus and for trusted text, under each of the `tried` weights: the means of the
