@@ -14,7 +14,7 @@ into a probability, are calibrated on all labelled documents.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -52,6 +52,8 @@ class Dictionaries:
 
     def gains(self, words: pa.Array) -> np.ndarray:
         """The share of each window's bytes that the toxic dictionary saves over the other."""
+        if not self.toxic:
+            return np.zeros(len(words))
         framed = pc.binary_join_element_wise(b" ", words.cast(pa.binary()), _PADDING, b"")
         windows = framed.to_numpy(zero_copy_only=False)
         ordinary = _compressed_lengths(windows, self.ordinary)
@@ -242,5 +244,8 @@ def _logistic(
         slope = inputs.T @ (counts * (chance - toxic)) + curve - prior
         bend = (inputs.T * (counts * chance * (1 - chance))) @ inputs + np.eye(3)
         curve -= np.linalg.solve(bend, slope)
+    if curve[2] > 0:
+        # Length can explain hits away, but is no evidence of its own.
+        return _logistic(hits, np.zeros(len(hits)), toxic, counts)
     loss = counts @ np.logaddexp(0, (1 - 2 * toxic) * (inputs @ curve))
     return float(loss), tuple(curve.tolist())
