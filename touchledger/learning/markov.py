@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import numpy as np
+import sys
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,20 +11,14 @@ from touchledger.functions.aggregates import sum_or_zero, sums
 from touchledger.operators.skew import Timeline, highest
 from touchledger.relational import stack
 from touchledger.sources.scratch import materialize
-from touchledger.sources.tables import small_table
-
-# A chain of up to this many channels, an 8 MB matrix, is solved in memory; a larger one by joins.
-MAX_CHANNELS_IN_MEMORY = 1_000
 
 
-def markov_attribution(
-    sessions: DataFrame, max_channels_in_memory: int = MAX_CHANNELS_IN_MEMORY
-) -> DataFrame:
+def markov_attribution(sessions: DataFrame) -> DataFrame:
     """Per channel, how far the chance of converting falls without it, and its share of revenue.
 
     A user's stored `sessions` are cut into paths after every purchase. Removing a channel loses
     the chance of ever reaching it times the chance of converting from there. Both follow from the
-    chain's matrix of expected visits, so one inversion serves all channels.
+    chain's matrix of expected visits, so one solution serves all channels.
     """
     arrivals = materialize(_count_arrivals(sessions), "transitions")
     starts = F.when(F.isnull("source"), F.col("visits"))
@@ -33,10 +28,9 @@ def markov_attribution(
     steps = arrivals.join(states.selectExpr("state AS source", "visits AS leaving"), "source")
     steps = steps.selectExpr("source", "target", "visits / leaving AS weight")
     exits = states.selectExpr("state AS target", "conversions / visits AS converts_next")
-    solve = _solve_in_memory if states.count() <= max_channels_in_memory else _solve_by_squaring
 
     overall = states.agg(F.struct(*sums(["paths", "conversions", "revenue"]))).scalar()
-    solved = states.join(solve(steps, exits), "state").withColumn("overall", overall)
+    solved = states.join(_solve(steps, exits), "state").withColumn("overall", overall)
     # Visits over visits per arrival are the paths that ever reach a state. The bound only keeps
     # floating-point error from losing more conversions than there are.
     lost_conversions = "least(visits / returns * converts, overall.conversions)"
@@ -78,37 +72,32 @@ def _count_arrivals(sessions: DataFrame) -> DataFrame:
     )
 
 
-def _solve_in_memory(steps: DataFrame, exits: DataFrame) -> DataFrame:
-    """Per `state`, the expected visits to it from itself and the chance that it ever converts."""
-    converts_next = dict(exits.collect())
-    index = {state: place for place, state in enumerate(converts_next)}
-    step = np.zeros((len(index), len(index)))
-    for source, target, weight in steps.collect():
-        step[index[source], index[target]] = weight
-    expected = np.linalg.inv(np.eye(len(index)) - step).clip(min=0)
-    rows = zip(map(tuple, index), expected.diagonal(), expected @ list(converts_next.values()))
-    schema = "state STRUCT<channel: STRING>, returns DOUBLE, converts DOUBLE"
-    return small_table(steps.sparkSession, rows, schema)
-
-
-def _solve_by_squaring(steps: DataFrame, exits: DataFrame) -> DataFrame:
-    """The same from sparse matrices in Spark. Each pass doubles the length of the paths covered."""
-
-    def times(left: DataFrame, right: DataFrame) -> DataFrame:
-        joined = left.toDF("source", "via", "a").join(right.toDF("via", "target", "b"), "via")
-        return joined.selectExpr("source", "target", "a * b AS weight")
+def _solve(steps: DataFrame, exits: DataFrame) -> DataFrame:
+    """Per `state`, the expected visits to it from itself and the chance that it ever converts.
 
-    def added(terms: DataFrame) -> DataFrame:
-        return materialize(terms.groupBy("source", "target").agg(*sums(["weight"])), "matrix")
-
-    expected, power = exits.selectExpr("target AS source", "target", "1D AS weight"), added(steps)
-    while power.agg(sum_or_zero("weight")).first()[0] > 1e-13:
-        expected, power = added(stack(expected, times(expected, power))), added(times(power, power))
+    One sparse table holds the visits `expected` within n steps and the chances `after` n steps.
+    Multiplying both by the latter doubles n in one write, until paths that long have too little
+    chance to change a double.
+    """
+    paths = stack(
+        exits.selectExpr("target AS source", "target", "1D AS expected", "0D AS after"),
+        steps.selectExpr("source", "target", "0D AS expected", "weight AS after"),
+    )
+    unfinished = 1.0
+    while unfinished > sys.float_info.epsilon:
+        paths = paths.groupBy("source", "target").agg(*sums(["expected", "after"]))
+        known = materialize(paths, "paths")
+        unfinished = known.agg(sum_or_zero("after")).first()[0] ** 2
+        onward = known.selectExpr("source AS target", "target AS next", "after AS weight")
+        longer = known.join(onward, "target").selectExpr(
+            "source", "next AS target", "expected * weight AS expected", "after * weight AS after"
+        )
+        paths = stack(known.withColumn("after", F.lit(0.0)), longer)
     return (
-        expected.join(exits, "target")
+        paths.join(exits, "target")
         .groupBy(F.col("source").alias("state"))
         .agg(
-            F.expr("sum(IF(source = target, weight, 0))").alias("returns"),
-            F.expr("sum(weight * converts_next)").alias("converts"),
+            F.expr("sum(IF(source = target, expected, 0))").alias("returns"),
+            F.expr("sum(expected * converts_next)").alias("converts"),
         )
     )
