@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
@@ -82,9 +84,12 @@ def fit_propensity(features: DataFrame, rows: int) -> PipelineModel:
         inputCols=[*CATEGORIES, *NUMBERS], outputCol="features", numFeatures=2**13
     )
     penalty = 1 / (rows * TYPICAL_EFFECT**2)
-    regression = LogisticRegression(regParam=penalty, standardization=False, maxIter=50, tol=1e-4)
+    regression = LogisticRegression(regParam=penalty, standardization=False, maxIter=200, tol=1e-4)
     labelled = features.withColumn("label", F.col("has_purchase").cast("double"))
-    return Pipeline(stages=[hasher, regression]).fit(labelled)
+    fitted = Pipeline(stages=[hasher, regression]).fit(labelled)
+    if fitted.stages[-1].summary.totalIterations >= regression.getMaxIter():
+        warnings.warn("The propensity model reached its iteration limit.", stacklevel=2)
+    return fitted
 
 
 def conversion_propensity(sessions: DataFrame, scored_days: int = 14) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -40,5 +42,7 @@ def visitor_segments(sessions: DataFrame, segments: int = 5, seed: int = 1) -> D
     features = array_to_vector(F.col("point"))
     points = materialize(placed.groupBy("point").count(), "points").withColumn("features", features)
     model = KMeans(k=segments, weightCol="count", maxIter=200, tol=1e-4, seed=seed).fit(points)
+    if model.summary.numIter >= model.getMaxIter():
+        warnings.warn("The segments reached their iteration limit.", stacklevel=2)
     assigned = model.transform(placed.withColumn("features", features))
     return assigned.select(*users.columns, F.col("prediction").cast("bigint").alias("segment"))

@@ -74,7 +74,9 @@ def response_curves(
 
     The shape is fitted on sessions, which answer to spend with far less noise than revenue does.
     Where they are noisy or spend has hardly varied, it leans on the typical elasticity.
-    The scale makes the curve add up to the channel's attributed `revenue`.
+    `elasticity_error` is the standard error of that estimate, and `elasticity_clamped` says
+    whether it had to be moved into `ELASTICITY_RANGE`. The scale makes the curve add up to the
+    channel's attributed `revenue`.
     """
     is_recent = F.datediff(report.agg(F.max("date_day")).scalar(), "date_day") < recent_days
     days = report.withColumn("is_recent", is_recent).where(
@@ -84,12 +86,18 @@ def response_curves(
     logs = (F.log(F.col("sessions") + 0.5), F.log("spend"))
     sxx, sxy, fit = (f(*logs).over(channel) for f in (F.regr_sxx, F.regr_sxy, F.regr_r2))
     noise = F.var_pop(logs[0]).over(channel) * (1 - F.coalesce(fit, F.lit(0.0)))
-    doubt = F.greatest(noise, F.lit(MIN_NOISE)) / ELASTICITY_SPREAD**2
+    noise = F.greatest(noise, F.lit(MIN_NOISE))
+    doubt = noise / ELASTICITY_SPREAD**2
     slope = (sxy + doubt * TYPICAL_ELASTICITY) / (sxx + doubt)
     flattest, steepest = map(F.lit, ELASTICITY_RANGE)
+    estimate = {
+        "elasticity": F.least(F.greatest(slope, flattest), steepest),
+        "elasticity_error": F.sqrt(noise / (sxx + doubt)),
+        "elasticity_clamped": ~slope.between(flattest, steepest),
+    }
     return (
-        days.withColumn("elasticity", F.least(F.greatest(slope, flattest), steepest))
-        .groupBy(F.col("channel_name").alias("channel"), "elasticity")
+        days.withColumns(estimate)
+        .groupBy(F.col("channel_name").alias("channel"), *estimate)
         .agg(
             F.count("*").alias("observed_days"),
             (F.sum(revenue) / F.sum(F.pow("spend", "elasticity"))).alias("scale"),
@@ -108,18 +116,22 @@ def recommend_budget_split(
     """The split of the next period's `budget` that earns most on the `response_curves`.
 
     Without a budget, spending goes on at its recent rate. Curves are not trusted far from where
-    they were observed, so no channel's share moves by more than the factor `max_shift`.
+    they were observed, so no channel's share moves by more than the factor `max_shift`. The result
+    has those bounds. Where `at_bound` is true, the bound and not the curve set the channel's spend,
+    and its marginal return differs from that of the others.
     """
     if period_days <= 0 or max_shift < 1 or (budget is not None and budget <= 0):
         raise ValueError("The period and the budget must be positive, and max_shift at least 1.")
     curves = response_curves(report, channels, recent_days=period_days)
-    fits = curves.select("channel", "observed_days", "elasticity", "scale", "daily_spend").collect()
+    described = ("channel", "observed_days", "elasticity_error", "elasticity_clamped")
+    fits = curves.select(*described, "elasticity", "scale", "daily_spend").collect()
     rows = []
     if fits:
-        names, observed, *numbers = zip(*sorted(fits))
+        names, observed, errors, clamped, *numbers = zip(*sorted(fits))
         elasticity, scale, current = map(np.array, numbers)
         at_todays_shares = current * (budget / period_days / current.sum() if budget else 1)
         best = _equalize_returns(scale, elasticity, at_todays_shares, max_shift)
+        least, most = at_todays_shares / max_shift, at_todays_shares * max_shift
         rows = zip(
             names,
             observed,
@@ -130,10 +142,17 @@ def recommend_budget_split(
             scale * current**elasticity * period_days,
             scale * best**elasticity * period_days,
             scale * elasticity * best ** (elasticity - 1),
+            errors,
+            clamped,
+            least * period_days,
+            most * period_days,
+            np.isclose(best, least) | np.isclose(best, most),
         )
     schema = """channel STRING, observed_days BIGINT, elasticity DOUBLE, current_spend_usd DOUBLE,
                 recommended_spend_usd DOUBLE, recommended_share DOUBLE, current_revenue_usd DOUBLE,
-                expected_revenue_usd DOUBLE, marginal_roas DOUBLE"""
+                expected_revenue_usd DOUBLE, marginal_roas DOUBLE, elasticity_error DOUBLE,
+                elasticity_clamped BOOLEAN, min_spend_usd DOUBLE, max_spend_usd DOUBLE,
+                at_bound BOOLEAN"""
     return small_table(report.sparkSession, rows, schema)
 
 
