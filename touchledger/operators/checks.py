@@ -1,7 +1,7 @@
 """Declarative data checks on any DataFrames.
 
 A check can list the rows that break it. A whole list of checks is measured together: all checks
-that look at one row at a time share a single pass over their table.
+that look at one row at a time share a single pass over their table, and so do its foreign keys.
 """
 
 from __future__ import annotations
@@ -36,17 +36,17 @@ class Check:
         """The whole rows that break the rule."""
         raise NotImplementedError
 
-    def finding(self) -> list[Column]:
-        """The columns that say which check found which value."""
+    def finding(self, value: Column | None = None) -> list[Column]:
+        """The columns that say which check found which value; by default, the row's own."""
         return [
             F.lit(self.model).alias("model"),
             F.lit(self.check_type).alias("check_type"),
             F.lit(self.column).alias("column_names"),
-            self._value().alias("bad_value"),
+            (self._value() if value is None else value).cast("string").alias("bad_value"),
         ]
 
     def _value(self) -> Column:
-        return F.col(self.column).cast("string")
+        return F.col(self.column)
 
     def _rows(self, tables: Tables) -> DataFrame:
         return tables[self.model].where(self.where)
@@ -167,17 +167,49 @@ def _broken_rules(checks: Sequence[RowCheck]) -> Column:
 def findings(tables: Tables, checks: Sequence[Check]) -> DataFrame:
     """One row per check and offending value, with the `row_count` of rows that hold it."""
     row_checks: dict[str, list[RowCheck]] = {}
+    references: dict[str, list[Relationship]] = {}
     parts = []
     for check in checks:
         if isinstance(check, RowCheck):
             row_checks.setdefault(check.model, []).append(check)
+        elif isinstance(check, Relationship):
+            references.setdefault(check.model, []).append(check)
         else:
             parts.append(check.bad_keys(tables).select(*check.finding(), "row_count"))
     for model, rules in row_checks.items():
         offenders = tables[model].where(F.greatest(F.lit(False), *[r.is_broken() for r in rules]))
         found = offenders.select(F.inline(_broken_rules(rules)))
         parts.append(found.groupBy(*CHECK_ID, "bad_value").agg(F.count("*").alias("row_count")))
-    return stack(*parts)
+    return stack(*parts, *[_orphans(tables, rules) for rules in references.values()])
+
+
+def _orphans(tables: Tables, checks: Sequence[Relationship]) -> DataFrame:
+    """The findings of the foreign keys of one table, which is read once for all of them.
+
+    Each check has a column of its own, and a row of the counts has a value in just one of those.
+    """
+    keys = [f"key_{place}" for place in range(len(checks))]
+    values = [F.when(F.expr(check.where), F.col(check.column)) for check in checks]
+    used = tables[checks[0].model].select(*values).toDF(*keys)
+    counts = used.groupingSets([[key] for key in keys], *keys).agg(F.count("*").alias("row_count"))
+    parents = [
+        tables[check.parent].selectExpr(f"{check.parent_column} AS {key}", "true AS is_known")
+        for check, key in zip(checks, keys, strict=True)
+    ]
+    finding = F.coalesce(
+        *[
+            F.when(F.isnotnull(key), F.struct(*check.finding(F.col(key))))
+            for check, key in zip(checks, keys, strict=True)
+        ]
+    )
+    return (
+        stack(counts, *parents)
+        .groupBy(*keys)
+        .agg(F.sum("row_count").alias("row_count"), F.max("is_known").alias("is_known"))
+        .where(F.isnull("is_known") & finding.isNotNull())
+        .select(finding.alias("finding"), "row_count")
+        .select("finding.*", "row_count")
+    )
 
 
 def failure_counts(tables: Tables, checks: Sequence[Check]) -> DataFrame:
