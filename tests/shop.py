@@ -15,6 +15,8 @@ from touchledger.vocabulary import CHANNELS, SHOP_STEPS
 SCHEMAS = {
     "raw_web_events": schemas.WEB_EVENTS,
     "late_web_events": f"{schemas.WEB_EVENTS}, batch_number BIGINT",
+    "unfiltered_web_events": schemas.WEB_EVENTS,
+    "traffic_reviews": "review_id BIGINT, reviewed_on DATE, user_pseudo_id STRING, verdict STRING",
     "raw_ad_spend": schemas.AD_SPEND,
     "ad_spend_revisions": f"revision_id BIGINT, revised_at TIMESTAMP, {schemas.AD_SPEND}",
     "crm_customers": "customer_id BIGINT, first_order_date DATE, lifetime_value_usd DOUBLE",

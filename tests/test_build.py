@@ -6,7 +6,9 @@ from pathlib import Path
 import pytest
 
 from tests import shop
-from tests.comparing import assert_same_rows, by_key, records, run_sql
+from tests.comparing import assert_same_rows, by_key, physical_plan, records, run_sql
+from touchledger.operators.checks import Relationship, findings
+from touchledger.plans import suite
 from touchledger.plans.build import build_warehouse, open_warehouse
 from touchledger.plans.models import MODELS, with_upstream
 from touchledger.queries import plain_sql, sql_files
@@ -82,7 +84,8 @@ def test_a_gated_build_of_the_sample_agrees_with_the_checks_in_sql(spark, sample
         failed = Counter(check["model"] for check in checks if not check["passed"])
         for name, model in MODELS.items():
             built = ("failed" if failed[name] else "passed", sizes[name]["row_count"], failed[name])
-            is_ready = all(expected[run, each][0] == "passed" for each in model.upstream)
+            gates = (*model.upstream, *model.gated_by)
+            is_ready = all(expected[run, each][0] == "passed" for each in gates)
             expected[run, name] = built if is_ready else ("skipped", None, None)
     assert {row[:2]: row[2:] for row in gated_build(spark, sample_dir).collect()} == expected
 
@@ -99,6 +102,13 @@ def test_a_failed_reconciliation_fails_the_build(spark, tmp_path):
     assert (failed.check_type, failed.failures) == ("check_last_touch", 2)
 
 
+def test_a_failed_credit_table_keeps_a_gated_report_back(spark, small_dir):
+    credit = build_warehouse(spark, small_dir).tables["attribution_credit"]
+    doubled = {"attribution_credit": credit.union(credit)}
+    build = build_warehouse(spark, small_dir, gated=True, given=doubled)
+    assert having(build, status="skipped") == {"fact_attribution_credit", "marketing_performance"}
+
+
 def test_a_build_that_died_is_resumed(spark, small_dir, tmp_path, monkeypatch):
     replace = Table.replace
 
@@ -117,7 +127,7 @@ def test_a_build_that_died_is_resumed(spark, small_dir, tmp_path, monkeypatch):
     finished = data_files(tmp_path) - partial
 
     resumed = build_warehouse(spark.newSession(), small_dir, str(tmp_path), resume=True)
-    unfinished = {"attribution_credit", "fact_attribution_credit", "marketing_performance"}
+    unfinished = {"attribution_credit", "fact_attribution_credit"}
     assert having(resumed, action="built") == {"clean_events", "clean_ad_spend", *unfinished}
     assert finished <= data_files(tmp_path) and not partial & data_files(tmp_path)
     expected = run_sql(plain_sql("build_warehouse"), small_dir)
@@ -151,3 +161,12 @@ def test_scratch_data_lies_in_the_shared_folder_and_ends_with_its_scope(spark):
     assert scratch.shared_folder(spark).removeprefix("file:") in file
     assert not Path(file.removeprefix("file://")).exists()
     assert kept.count() == 3
+
+
+def test_the_foreign_keys_of_a_table_share_one_scan(spark, small_dir):
+    tables = build_warehouse(spark, small_dir).tables
+    tables["fact_sessions"] = tables["fact_sessions"].where("session_key != 'b-1'")
+    own = suite.checks_of("fact_attribution_credit")
+    found = findings(tables, [check for check in own if isinstance(check, Relationship)])
+    assert physical_plan(found).count("fact_attribution_credit.parquet") == 1
+    assert [row[2:] for row in found.collect()] == [("touch_session_key", "b-1", 3)]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_rows, by_key, physical_plan, records
 from tests.shop import event, frame, odd_shop, param, spend
 from touchledger.functions.dates import calendar_parts, try_compact_date
-from touchledger.operators.cleaning import clean_ad_spend, clean_events
+from touchledger.operators.cleaning import clean_ad_spend, clean_events, flatten_events
 from touchledger.operators.journeys import JOURNEY_COLUMNS
 from touchledger.operators.sessions import session_events, session_rollup
 from touchledger.operators.star import fact_sessions
@@ -53,15 +53,23 @@ def test_copies_are_dropped_before_the_shuffle(spark):
     assert "WindowGroupLimit" in plan.split("Exchange")[1]
 
 
-def test_sessions_take_one_shuffle_unless_one_of_them_is_a_giant(spark, splitting_spark):
-    raw = odd_shop()["raw_web_events"]
-    usual, guarded = (
-        session_rollup(session_events(frame(session, raw)).rows)
-        for session in (spark, splitting_spark)
-    )
-    assert physical_plan(usual).count("Exchange") == 1
-    assert "WindowGroupLimit" in physical_plan(guarded).split("Exchange")[-1]
-    assert_same_rows(usual, guarded)
+def test_a_giant_session_is_spread_by_the_one_plan_that_all_sessions_take(spark, tmp_path):
+    template = frame(spark, [event("robot", 1, "07-03 10:00")]).drop("event_timestamp")
+    moments = F.explode(F.sequence(F.lit(1), F.lit(120_000)).cast("array<bigint>"))
+    template.withColumn("event_timestamp", moments).write.parquet(f"{tmp_path}/events")
+    events = session_events(spark.read.parquet(f"{tmp_path}/events"))
+    assert session_rollup(events).select("event_count").collect() == [(120_000,)]
+
+    plan = physical_plan(session_rollup(events))
+    *_, by_session, by_event = plan.split("Exchange")
+    assert plan.count("FileScan") == 1 and "Sample" not in plan
+    assert "event_timestamp" in by_event.splitlines()[0] and "partial_count" in by_session
+
+
+def test_an_integer_parameter_is_read_without_the_texts(spark, small_dir):
+    raw = spark.read.parquet(f"{small_dir}/raw_web_events.parquet")
+    read = physical_plan(flatten_events(raw).select("ga_session_id")).split("ReadSchema")[1]
+    assert "int_value" in read and "string_value" not in read
 
 
 def test_the_narrow_shuffle_gives_the_same_journey_columns(spark):
@@ -88,7 +96,7 @@ def test_an_impossible_spend_date_fails_the_job(spark, ansi):
 def test_only_real_days_in_eight_digits_are_dates(spark):
     wrong = ["20250229", "2025011", "202501011", "2025-1-1", " 2025011", "00000101", "", None]
     texts = frame(spark, [{"text": text} for text in [*wrong, "20240229"]], "text STRING")
-    parsed = dict(texts.select("text", try_compact_date(F.col("text"))).collect())
+    parsed = dict(texts.selectExpr("text", try_compact_date("text")).collect())
     assert parsed == dict.fromkeys(wrong) | {"20240229": date(2024, 2, 29)}
 
 

@@ -1,5 +1,7 @@
 """The command line, as an operator would use it."""
 
+import re
+
 import pytest
 
 from tests.comparing import assert_same_rows, run_sql
@@ -21,6 +23,9 @@ def test_build_check_and_ask(spark, small_dir, tmp_path, capsys):
     buyers = "SELECT array_sort(collect_set(user_pseudo_id)) FROM fact_sessions WHERE has_purchase"
     assert main(["sql", small_dir, target, buyers]) == 0
     assert "[a, b, c]" in capsys.readouterr().out
+    assert main(["remap", target, "--channel", "Email=Paid"]) == 0
+    assert re.search(r"Email *\|Paid", capsys.readouterr().out)
+    assert main(["erase", small_dir, target]) == 0
     with pytest.raises(SystemExit):
         main(["metrics", target, "--metrics", "profit"])
     assert "Unknown metric 'profit'" in capsys.readouterr().err
@@ -43,8 +48,10 @@ def test_stream_works_off_its_inbox(spark, tmp_path):
     assert read_tracking_health(spark, str(tmp_path / "out")).first().received == 1
 
 
-def test_queries_are_listed_and_run_by_name(spark, small_dir, capsys):
+def test_queries_are_listed_and_run_by_name(spark, small_dir, tmp_path, capsys):
     assert main(["list"]) == 0
     assert "suspect_spend_rows: The vendor rows" in capsys.readouterr().out
     assert main(["query", "suspect_spend_rows", small_dir]) == 0
     assert "k4" in capsys.readouterr().out
+    assert main(["query", "session_rollup", small_dir, "--target", str(tmp_path)]) == 0
+    assert spark.read.parquet(f"{tmp_path}/session_rollup.parquet").count() == 7

@@ -113,16 +113,16 @@ def test_removal_effects_equal_those_of_chains_with_the_channel_taken_out(splitt
         assert figures == pytest.approx(expected, rel=1e-9, abs=1e-9)
 
 
-def test_a_chain_too_large_for_memory_gives_the_same_effects(spark):
+def test_a_chain_with_a_loop_and_one_without_a_sale(spark):
     sessions = [
         visit("a", 1, "07-01 10:00", None),
         visit("a", 2, "07-02 10:00", "Email", 6.0),
         visit("b", 1, "07-01 10:00", "Email"),
         visit("b", 2, "07-02 10:00", None),
     ]
-    rows = frame(spark, sessions, SESSIONS)
-    in_spark = markov.markov_attribution(rows, max_channels_in_memory=1)
-    assert_same_rows(in_spark, markov.markov_attribution(rows))
+    nameless, email = markov.markov_attribution(frame(spark, sessions, SESSIONS)).sort(1).collect()
+    assert nameless[1:] == pytest.approx((0.5, 0.25, 0.5, 2.0), abs=1e-14)
+    assert email[1:] == pytest.approx((0.5, 0.0, 1.0, 4.0), abs=1e-14)
     unsold = markov.markov_attribution(frame(spark, sessions[2:3], SESSIONS))
     assert unsold.collect() == [("Email", 0.0, 0.0, None, None)]
 
@@ -258,6 +258,23 @@ def test_the_budget_split_is_close_to_the_best_one_on_the_true_curves(spark):
     assert achieved > 0.999 * true_revenue(np.linspace(0, 15_000, 1000)).max()
     promised = search.expected_revenue_usd + social.expected_revenue_usd
     assert promised == pytest.approx(achieved, rel=0.02)
+    assert not search.at_bound and not social.at_bound and not search.elasticity_clamped
+    assert abs(search.elasticity - 0.5) < 3 * search.elasticity_error < 0.06
+
+    held_back = spend_response.recommend_budget_split(report, budget=15_000, max_shift=1.05)
+    search, social = held_back.orderBy("channel").collect()
+    assert search.at_bound or social.at_bound
+    assert social.marginal_roas > 1.1 * search.marginal_roas
+    for row in (search, social):
+        bounds = [pytest.approx(bound) for bound in (row.min_spend_usd, row.max_spend_usd)]
+        assert row.at_bound == (row.recommended_spend_usd in bounds)
+
+
+def test_reviews_teach_verdicts_for_users_that_were_held_out(spark, data_root):
+    users = learned.classify_traffic(spark, str(data_root / "sf0.1"))
+    judged = users.where("held_out AND reviewed_as IS NOT NULL").toPandas()
+    flagged, robots = judged.verdict == "robot", judged.reviewed_as == "robot"
+    assert flagged[robots].mean() > 0.6 and robots[flagged].mean() > 0.7
 
 
 @pytest.mark.parametrize(
@@ -269,6 +286,7 @@ def test_the_budget_split_is_close_to_the_best_one_on_the_true_curves(spark):
         (learned.conversion_propensity, []),
         (learned.visitor_segments, []),
         (learned.detect_invalid_traffic, []),
+        (learned.classify_traffic, []),
         (learned.media_mix_model, []),
         (learned.recommend_budget_split, []),
     ],

@@ -1,13 +1,16 @@
 """Incremental refreshes end where a full rebuild would, whatever happens on the way."""
 
-import shutil
+import re
 from datetime import date
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.comparing import assert_same_rows, physical_plan, run_sql
 from tests.shop import event, frame, moment, odd_shop, small_shop, spend, write_shop
+from touchledger.operators.attribution import attribution_credit
 from touchledger.plans.live import LiveWarehouse
 from touchledger.queries import plain_sql
 from touchledger.sources import files, keyed
@@ -51,23 +54,55 @@ def test_compaction_waits_for_enough_versions_and_leaves_a_plain_table(spark, mo
 
 def test_a_table_that_missed_expired_changes_is_rebuilt(spark, tmp_path):
     live = LiveWarehouse(spark, str(tmp_path))
-
-    def deliver(day):
+    for day in ("20260701", "20260702", "20260703"):
         live.merge_spend(frame(spark, [spend(day, "Social", "k", 1.0)], "raw_ad_spend"))
-
-    deliver("20260701")
-    live.refresh_daily_spend()
-    deliver("20260702")
-    live.compact()
-    deliver("20260703")
-    for superseded in ("snapshot-00000000", "changes-00000001"):
-        shutil.rmtree(tmp_path / "clean_ad_spend" / superseded)
+        live.compact()
+        if live.daily_spend.version is None:
+            live.refresh_daily_spend()
+    assert live.spend.has_changes_since(1) and not live.spend.has_changes_since(0)
 
     reopened = LiveWarehouse(spark, str(tmp_path))
     reopened.refresh_daily_spend()
     assert sorted(row.date_day.day for row in reopened.daily_spend.read().collect()) == [1, 2, 3]
 
 
+def test_many_versions_leave_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "KEEP_SUPERSEDED_SECONDS", 0)
+    (tmp_path / "not-ours").mkdir()
+    table = keyed.KeyedTable(spark, str(tmp_path), ["id"], "day")
+    table.write_snapshot(spark.range(0, 10, 1, 1).selectExpr("id", "0 AS day"))
+    for version in range(1, 61):
+        change = f"SELECT {version % 7}L AS id, {version} AS day, 'updated' AS change_type"
+        table.write_changes(spark.sql(change), version)
+        assert len(list(tmp_path.glob("changes-*"))) <= 9
+    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 10
+    assert sorted(day for _, day in table.read().collect()) == [0, 0, 0, *range(54, 61)]
+    assert sorted(row.version for row in table.changes(since=13).collect()) == [*range(14, 61)]
+    assert (tmp_path / "not-ours").is_dir()
+
+
+def test_a_reader_keeps_its_rows_while_the_table_is_rewritten(spark, tmp_path):
+    table = keyed.KeyedTable(spark, str(tmp_path), ["id"], "id")
+    table.write_snapshot(spark.range(3))
+    planned = table.read()
+    table.write_snapshot(spark.range(5))
+    assert (planned.count(), table.read().count()) == (3, 5)
+
+
+def test_only_sessions_that_are_in_a_journey_restate_a_user(spark, tmp_path, monkeypatch):
+    live, restated = loaded(spark, tmp_path, small_shop()), []
+    live.restate_credit()
+
+    def credit_of(sessions):
+        restated.extend(sessions.select("user_pseudo_id").distinct().collect())
+        return attribution_credit(sessions)
+
+    monkeypatch.setattr("touchledger.plans.live.attribution_credit", credit_of)
+    live.merge_events(frame(spark, [event("a", 8, "07-09 10:00"), event("b", 8, "07-04 11:00")]))
+    live.restate_credit()
+    assert restated == [("b",)]
+
+
 def test_an_older_revision_never_overwrites_a_newer_one(spark, odd_dir):
     tables, live = odd_shop(), LiveWarehouse(spark)
     revisions = sorted(tables["ad_spend_revisions"], key=lambda row: row["revised_at"])
@@ -95,16 +130,37 @@ def test_a_refresh_writes_only_what_changed(spark, tmp_path):
     assert live.refresh_report() == []
 
 
-def test_a_filter_on_the_day_reaches_the_folders_and_files(spark, tmp_path):
+def test_a_filter_on_the_day_reaches_the_files(spark, tmp_path):
     live = loaded(spark, tmp_path, small_shop())
     live.merge_events(frame(spark, [event("b", 2, "07-04 11:00", "purchase", "Email", 40.0)]))
     one_day = live.events.read().where("utc_day = '2026-07-04'")
-    plan = physical_plan(one_day)
-    assert "PartitionFilters: [isnotnull(utc_day" in plan and "EqualTo(utc_day" in plan
-    assert "Exchange hashpartitioning" not in plan
+    assert physical_plan(one_day).count("EqualTo(utc_day") == 2
     assert sorted(one_day.select("channel").collect()) == [("Email",), ("Social",)]
 
 
+def test_stored_events_and_sessions_are_never_shuffled_whole(spark, tmp_path, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    tables, write, plans = odd_shop(), DataFrameWriter.parquet, []
+    live = loaded(session, tmp_path, tables)
+    live.refresh_sessions()
+
+    def recorded_write(writer, *arguments):
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded_write)
+    for part in (0, 1):
+        live.merge_events(frame(session, tables["late_web_events"][part::2]))
+        live.refresh_sessions()
+    plans += [physical_plan(table.read()) for table in (live.events, live.sessions)]
+
+    # A plan lists each step before its first input, so a snapshot's first consumer precedes it.
+    steps = re.findall(r"Exchange|ShuffledHashJoin \[_cluster|/snapshot-", "".join(plans))
+    consumers = [before for before, step in pairwise(steps) if step == "/snapshot-"]
+    assert len(consumers) >= 8 and "Exchange" not in consumers
+
+
 def test_channels_and_days_come_and_go_even_if_every_write_fails_once(spark, tmp_path, monkeypatch):
     early = [
         event("a", 1, "07-03 10:00", "purchase", "Email", 5.0),
@@ -133,7 +189,7 @@ def test_channels_and_days_come_and_go_even_if_every_write_fails_once(spark, tmp
     until_it_works(lambda live: live.merge_events(frame(spark, late)))
     until_it_works(LiveWarehouse.refresh_report)
 
-    assert {Path(path).parents[1].name for path in failed} >= {"clean_events", "daily_credit"}
+    assert {Path(path).parent.name for path in failed} >= {"clean_events", "daily_credit"}
     everything = write_shop(tmp_path / "all", raw_web_events=early + late)
     report = until_it_works(lambda live: live.report.read())
     assert_same_rows(report, run_sql(plain_sql("marketing_performance"), everything))

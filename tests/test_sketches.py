@@ -6,7 +6,7 @@ from itertools import combinations
 
 import pytest
 
-from tests.comparing import by_key, records, run_sql
+from tests.comparing import assert_same_rows, by_key, records, run_sql
 from touchledger.operators import sketches
 from touchledger.operators.audience import REACH_GROUP, distinct_users_by_period
 from touchledger.plans.direct import RawTables
@@ -94,3 +94,12 @@ def test_heavy_hitters_of_the_sample(spark, sample_dir):
 @pytest.mark.parametrize("name", [name for name in dir(audience) if name.startswith("approx_")])
 def test_nothing_is_estimated_from_nothing(spark, empty_dir, name):
     assert getattr(audience, name)(spark, empty_dir).isEmpty()
+
+
+def test_stored_sketches_are_read_back_and_count_a_user_once(spark, small_dir, tmp_path):
+    answered = audience.approx_users_rollup(spark, small_dir, str(tmp_path))
+    overall = answered.where("all_channels AND grain = 'month'")
+    assert overall.select("sessions", "approx_users").collect() == [(7, 3)]
+    stored = spark.read.parquet(f"{tmp_path}/daily_user_sketches.parquet")
+    twice = sketches.approx_users_by_period(stored.union(stored))
+    assert_same_rows(twice.drop("sessions"), answered.drop("sessions"))

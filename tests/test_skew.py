@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_rows, by_key, physical_plan, records
 from tests.shop import SESSIONS, frame, moment, visit
 from touchledger.operators import skew
+from touchledger.operators.identity import connected_components
 from touchledger.operators.journeys import journey_timeline
 from touchledger.operators.skew import Timeline, highest, labels, lowest, total
 
@@ -53,23 +54,32 @@ def test_a_giant_is_cut_evenly_even_if_all_its_sessions_start_at_once(
     assert sum(sizes) == 2000 and max(sizes) < 600
 
 
-def test_the_estimate_finds_a_giant_in_a_crowd_and_ignores_what_it_is_told_to(spark):
-    owner = "CASE id % 3 WHEN 0 THEN 'kiosk' WHEN 1 THEN string(id % 100) END AS owner"
-    rows = spark.range(600_000).selectExpr(owner)
-    is_giant = skew.find_giants(rows, ["owner"], where="owner IS NOT NULL")
-    assert rows.where(is_giant).distinct().collect() == [("kiosk",)]
+def test_giants_are_counted_exactly(spark):
+    owner = "CASE WHEN id < 50000 THEN 'busy' WHEN id > 60000 THEN 'kiosk' END AS owner"
+    rows = spark.range(110_002).selectExpr(owner)
+    assert skew.find_giants(rows, ["owner"]).keys.collect() == [("kiosk",)]
 
 
-def test_giants_beyond_the_limit_take_the_plain_route(splitting_spark, monkeypatch):
-    monkeypatch.setattr(skew, "MAX_GIANTS", 1)
-    rows = numbered(splitting_spark, [("first", 1, 1)] * 9 + [("second", 1, 1)] * 7)
-    timeline = Timeline.of(rows, ["owner"], ["place"]).running(so_far=total(F.col("value")))
-    assert {row["owner"] for row in records(timeline.plain)} == {"second"}
-    totals = timeline.rows().groupBy("owner").max("so_far")
-    assert dict(totals.collect()) == {"first": 9, "second": 7}
+@pytest.fixture(params=["broadcast", "salted"])
+def either_join(request, monkeypatch):
+    if request.param == "salted":
+        monkeypatch.setattr(skew, "BROADCAST_KEYS", 0)
 
 
-def test_lookup_broadcasts_only_the_details_of_giants(spark, splitting_spark):
+def test_no_giant_is_left_unsplit_however_many_there_are(splitting_spark, either_join):
+    rows = splitting_spark.range(60_000).selectExpr("id % 12000 AS owner", "id AS place")
+    timeline = Timeline.of(rows, ["owner"], ["place"]).running(so_far=total(F.lit(1)))
+    assert timeline.plain.isEmpty()
+    assert timeline.rows().where("so_far = place DIV 12000 + 1").count() == 60_000
+
+
+def test_a_hub_and_a_chain_are_one_component(splitting_spark):
+    edges = splitting_spark.range(1, 60).selectExpr("IF(id < 40, 0, id - 1) AS a", "id AS b")
+    labels = connected_components(edges.where("b != 50"))
+    assert sorted(size for _, size in labels.groupBy("label").count().collect()) == [10, 50]
+
+
+def test_lookup_copies_only_the_details_of_giants(spark, splitting_spark, either_join):
     rows = [(owner, 1, 1) for owner in [None] * 6 + ["giant"] * 6 + ["lost"] * 6 + ["a", "b"]]
     details = [{"owner": owner, "detail": str(owner)} for owner in (None, "giant", "a")]
 

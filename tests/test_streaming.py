@@ -1,7 +1,9 @@
 """Streams get shuffled rows, are stopped, repeat a batch, and still end at the batch result."""
 
 import json
+import os
 import random
+import time
 
 import pytest
 
@@ -34,6 +36,8 @@ def play(spark, job, tmp_path) -> str:
     run()
     forget_last_commit(target)
     write_file(inbox / "2.parquet", events[2::3])
+    a_year_ago = time.time() - 365 * 86_400
+    os.utime(inbox / "2.parquet", (a_year_ago, a_year_ago))
     run()
     return str(target)
 
@@ -96,7 +100,9 @@ def test_each_uploaded_file_is_ingested_exactly_once(spark, tmp_path):
         ingest.ingest_event_files(lines, str(target)).awaitTermination()
 
     # The broken lines are made up for the test.
-    (inbox / "small.jsonl").write_text("cut off {\n \n")
+    endless = line.replace('"purchase_revenue": null', '"purchase_revenue": 1e999')
+    broken = ["cut off {", line + '],"x":[1', line + '],"closed":true} junk', '],"events":[' + line]
+    (inbox / "small.jsonl").write_text("\n".join([*broken, endless, " "]))
     (inbox / "file_name=large.jsonl" / "part1").write_text(f"{line}\n{line}\n")
     run()
     forget_last_commit(target)
@@ -104,5 +110,5 @@ def test_each_uploaded_file_is_ingested_exactly_once(spark, tmp_path):
     run()
     assert sorted(ingest.ingested_files(spark, str(target)).collect()) == [
         ("large.jsonl", 3, 1, at, at),
-        ("small.jsonl", 0, 1, None, None),
+        ("small.jsonl", 0, 5, None, None),
     ]

@@ -43,6 +43,13 @@ def test_unreadable_event_lines_are_set_aside_with_their_text(spark, tmp_path):
         f"{GOOD_EVENT} and more",
         f"{GOOD_EVENT},{GOOD_EVENT}",
         f"[{GOOD_EVENT}]",
+        GOOD_EVENT + '],"x":[1',
+        GOOD_EVENT + '],"closed":true} junk',
+        GOOD_EVENT + ',"closed":true} junk',
+        *[f'],"{field}":[{GOOD_EVENT}' for field in ("events", "content")],
+        event_with('"ecommerce":{"purchase_revenue":1e999}'),
+        event_with('"items":[null,{"price":-1e999}]'),
+        event_with('"event_params":[{"key":"value","value":{"double_value":1e999}}]'),
         GOOD_EVENT.replace('"', "'"),
         GOOD_EVENT.replace("20260703", "20261131"),
         GOOD_EVENT.replace(":1,", ':"1",'),
@@ -91,3 +98,11 @@ def test_files_lead_to_the_same_report_as_tables_even_if_uploaded_twice(spark, s
     build = build_from_files(spark, *folders, str(tmp_path / "built"))
     expected = run_sql(plain_sql("marketing_performance"), small_dir)
     assert_same_rows(build.tables["marketing_performance"], expected)
+
+    def resumed():
+        again = build_from_files(spark, *folders, str(tmp_path / "built"), resume=True)
+        return [again.outcomes[name].action for name in ("session_rollup", "channel_daily_spend")]
+
+    assert resumed() == ["reused", "reused"]
+    (tmp_path / "spend" / "later").write_text(costs[0])
+    assert resumed() == ["reused", "built"]

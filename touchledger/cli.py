@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from touchledger.operators import metrics
-from touchledger.plans import build, suite
+from touchledger.plans import build, catalog, channels, erasure, suite
 from touchledger.plans.live import LiveWarehouse
 from touchledger.plans.models import MODELS
 from touchledger.queries import all_queries
 from touchledger.session import create_session
 from touchledger.sources.tables import Warehouse
 from touchledger.streaming import feeds, health, ingest, live
+from touchledger.vocabulary import DEFAULT_CHANNEL_TYPES, ChannelTypes
 
 # Streaming job: how to read each of its inboxes, and how to start it.
 STREAMS = {
@@ -40,8 +42,14 @@ def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
         rows.show(args.show, truncate=False)
 
 
+def _channel_types(args: argparse.Namespace) -> ChannelTypes:
+    named = (entry.rpartition("=") for entry in args.channel)
+    return {**DEFAULT_CHANNEL_TYPES, **{channel: kind for channel, _, kind in named}}
+
+
 def _build(spark: SparkSession, args: argparse.Namespace) -> bool:
     options = {name: getattr(args, name) for name in ("select", *BUILD_SWITCHES)}
+    options["channel_types"] = _channel_types(args)
     if args.command == "load":
         done = build.build_from_files(spark, args.events, args.spend, args.target, **options)
     else:
@@ -50,6 +58,27 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> bool:
     return done.succeeded
 
 
+def _publish(spark: SparkSession, args: argparse.Namespace) -> bool:
+    catalog.publish(spark, args.source_database, args.target_database, _channel_types(args))
+    _deliver(catalog.published_columns(spark, args.target_database), args)
+    return True
+
+
+def _remap(spark: SparkSession, args: argparse.Namespace) -> bool:
+    dimension, _ = channels.apply_channel_types(Warehouse(spark, args.target), _channel_types(args))
+    _deliver(dimension, args)
+    return True
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> bool:
+    options = {"screened": args.screened, "by_day": args.by_day}
+    options["channel_types"] = _channel_types(args)
+    erasure.store_copies(spark, args.source, args.target, keep_existing=True)
+    done = erasure.erase_deleted_customers(spark, args.source, args.target, **options)
+    _deliver(done.summary(), args)
+    return True
+
+
 def _check(spark: SparkSession, args: argparse.Namespace) -> bool:
     result = suite.run_checks(build.open_warehouse(spark, args.source, args.target), args.select)
     _deliver(result.to_frame(spark).orderBy("passed", "model"), args)
@@ -70,7 +99,7 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> bool:
-    warehouse = LiveWarehouse(spark, args.target)
+    warehouse = LiveWarehouse(spark, args.target, _channel_types(args))
     for path in args.events:
         warehouse.merge_events(spark.read.parquet(path))
     for path in args.spend:
@@ -93,7 +122,10 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> bool:
-    _deliver(all_queries()[args.name](spark, args.source), args)
+    query = all_queries()[args.name]
+    if args.target and "target_dir" not in inspect.signature(query).parameters:
+        raise ValueError(f"The query {args.name} keeps no tables. Use --out for its result.")
+    _deliver(query(spark, args.source, **{"target_dir": args.target} if args.target else {}), args)
     return True
 
 
@@ -101,7 +133,7 @@ def _catalogue() -> str:
     queries = [f"{name}: {query.__doc__.splitlines()[0]}" for name, query in all_queries().items()]
     sections = {
         "Models": MODELS,
-        "Metrics": metrics.METRICS,
+        "Metrics": [f"{name}: {text}" for name, text in metrics.DESCRIPTIONS.items()],
         "Groupings": metrics.GROUPINGS,
         "Queries": queries,
     }
@@ -147,6 +179,15 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--credit", action="store_true", help="also restate the credit rows")
     refresh.add_argument("--compact", action="store_true", help="fold changes into snapshots")
 
+    databases = ("source_database", "target_database")
+    publish = command("publish", _publish, "build from and into catalog tables", *databases)
+    remap = command("remap", _remap, "classify the channels of built models anew", "target")
+    erase = command("erase", _erase, "remove deleted customers' devices", "source", "target")
+    for switch in ("--screened", "--by-day"):
+        erase.add_argument(switch, action="store_true", help="as the models were built")
+    for each in (*builds, refresh, publish, remap, erase):
+        each.add_argument("--channel", action="append", default=[], metavar="NAME=Paid|Unpaid")
+
     stream = command("stream", _stream, "run a streaming job", has_result=False)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("inbox", nargs="+", help="the folder of events, then that of spend")
@@ -157,6 +198,7 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", _query, "run a ready-made query on the raw tables")
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("source")
+    query.add_argument("--target", help="keep the query's tables here, or use those that are")
     return parser
 
 

@@ -12,17 +12,18 @@ DAY_MICROS = 24 * HOUR_MICROS
 GRAINS = ("day", "week", "month", "quarter", "year")
 
 
-def try_compact_date(value: Column) -> Column:
-    """The date that text or a number writes as YYYYMMDD; null if there is no such day."""
-    text = value.cast("string")
-    dashed = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
-    return F.when(text.rlike(r"\A(?!0000)\d{8}\z"), dashed.try_cast("date"))
+def try_compact_date(value: str) -> str:
+    """SQL for the date that a text or number writes as YYYYMMDD; null if it is no real date."""
+    text = f"string({value})"
+    is_digits = f"length({text}) = 8 AND {text} RLIKE '^(?!0000)[0-9]{{8}}'"
+    dashed = f"concat_ws('-', left({text}, 4), substr({text}, 5, 2), right({text}, 2))"
+    return f"IF({is_digits}, try_cast({dashed} AS DATE), NULL)"
 
 
-def compact_date(value: Column) -> Column:
+def compact_date(value: str) -> str:
     """Like `try_compact_date`, but an impossible date fails the job."""
-    complaint = F.concat(F.lit("Not a YYYYMMDD date: "), value.cast("string"))
-    return F.coalesce(try_compact_date(value), F.when(value.isNotNull(), F.raise_error(complaint)))
+    complaint = f"raise_error(concat('Not a YYYYMMDD date: ', {value}))"
+    return f"coalesce({try_compact_date(value)}, IF({value} IS NULL, NULL, {complaint}))"
 
 
 def whole_periods(micros: Column, length: int) -> Column:

@@ -1,20 +1,23 @@
-"""Reading and repairing single values of the raw feeds."""
+"""Reading and repairing single values of the raw feeds.
+
+The repairs of staging take and return SQL text, because catalog views are defined by them too.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from touchledger.vocabulary import CHANNELS, CURRENCY, PAID_CHANNELS
+from touchledger.vocabulary import CHANNEL_TYPES, CURRENCY, ChannelTypes
 
 
-def event_param(key: str, slot: str) -> Column:
+def event_param(key: str, slot: str) -> str:
     """One value slot of the first `event_params` entry named `key`; null if there is none.
 
-    Searching by position needs no lambda, so the lookup stays inside generated code.
+    Searching by position needs no lambda, so the lookup stays inside generated code. Taking the
+    slot before the entry lets the scan skip the other slots.
     """
-    position = f"int(array_position(event_params.key, {key!r}))"
-    return F.expr(f"get(event_params, {position} - 1).value.{slot}")
+    return f"get(event_params.value.{slot}, int(array_position(event_params.key, {key!r})) - 1)"
 
 
 def is_purchase() -> Column:
@@ -22,29 +25,33 @@ def is_purchase() -> Column:
     return F.expr("event_name = 'purchase'")
 
 
-def blank_to_null(column: str) -> Column:
+def blank_to_null(text: str) -> str:
     """Empty text as null. Nothing is trimmed, so a single space is a value."""
-    return F.nullif(column, F.lit(""))
+    return f"nullif({text}, '')"
 
 
-def negative_to_null(column: str) -> Column:
+def negative_to_null(amount: str) -> str:
     """Negative amounts as null. Zero is a real amount and stays."""
-    return F.when(F.col(column) >= 0, F.col(column))
+    return f"IF({amount} >= 0, {amount}, NULL)"
 
 
-def label_currency(label: Column) -> Column:
+def label_currency(label: str) -> str:
     """The true currency wherever there is a label. Only labels are ever wrong, never amounts."""
-    return F.when(label.isNotNull(), CURRENCY)
+    return f"IF({label} IS NULL, NULL, {CURRENCY!r})"
+
+
+def check_channel_types(mapping: ChannelTypes) -> None:
+    """Refuse a mapping that gives a channel another type than Paid or Unpaid."""
+    for channel, kind in mapping.items():
+        if kind not in CHANNEL_TYPES:
+            raise ValueError(f"{channel!r} must be {' or '.join(CHANNEL_TYPES)}, not {kind!r}.")
 
 
-def channel_type(column: str) -> Column:
-    """Paid, Unpaid or, for a channel that nobody has classified yet, Unmapped."""
-    name = F.col(column)
-    return (
-        F.when(name.isin(*PAID_CHANNELS), "Paid")
-        .when(name.isin(*CHANNELS), "Unpaid")
-        .otherwise("Unmapped")
-    )
+def channel_type(column: str, mapping: ChannelTypes) -> Column:
+    """The type that `mapping` gives to exactly this name; Unmapped for any other, and for null."""
+    check_channel_types(mapping)
+    types = F.create_map(*(F.lit(part) for entry in mapping.items() for part in entry))
+    return F.coalesce(types.cast("map<string, string>")[F.col(column)], F.lit("Unmapped"))
 
 
 def exceeds_tolerance(left: Column, right: Column, tolerance: float) -> Column:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from touchledger.functions.aggregates import earliest_value, session_outcomes, sums
 from touchledger.functions.dates import clock_hour, period_start
-from touchledger.operators.sessions import SESSION_ID, SessionEvents, session_rollup
+from touchledger.operators.sessions import SESSION_ID, session_rollup
 from touchledger.operators.skew import with_group_totals
+from touchledger.sources.scratch import materialize
 from touchledger.vocabulary import SHOP_STEPS
 
 REACH_GROUP = ("grain", "period_start", "all_channels", "channel")
@@ -74,7 +75,7 @@ def acquisition_cohorts(sessions: DataFrame) -> DataFrame:
     )
 
 
-def purchase_funnel(events: SessionEvents) -> DataFrame:
+def purchase_funnel(events: DataFrame) -> DataFrame:
     """Per channel and shop step, the sessions that have the step at all and that reach it in order.
 
     A session reaches a step at that step's earliest event that is not before it reached the step
@@ -82,13 +83,13 @@ def purchase_funnel(events: SessionEvents) -> DataFrame:
     """
     numbers = range(1, len(SHOP_STEPS) + 1)
     step = F.array_position(F.lit(list(SHOP_STEPS)), F.col("event_name")).alias("step")
-    steps = events.rows.select(*SESSION_ID, "event_timestamp", "channel", step)
+    steps = materialize(events.select(*SESSION_ID, "event_timestamp", "channel", step), "steps")
     reached_at = {"reached_1": F.expr("min(IF(step = 1, event_timestamp, NULL))")}
     for number in numbers[1:]:
         in_order = f"step = {number} AND event_timestamp >= reached_{number - 1}"
         reached_at[f"reached_{number}"] = F.expr(f"min(IF({in_order}, event_timestamp, NULL))")
     sessions = (
-        with_group_totals(steps, SESSION_ID, reached_at, events.is_giant)
+        with_group_totals(steps, SESSION_ID, reached_at)
         .groupBy(*SESSION_ID)
         .agg(
             earliest_value(F.col("channel")).alias("channel"),

@@ -72,7 +72,7 @@ def repeated_transactions(events: DataFrame) -> DataFrame:
 
 def orphan_device_links(links: DataFrame, customers: DataFrame, raw_events: DataFrame) -> DataFrame:
     """The pairs of customer and user in CRM sign-ins of which one side does not exist."""
-    user = blank_to_null("user_pseudo_id").alias("user_pseudo_id")
+    user = F.expr(blank_to_null("user_pseudo_id")).alias("user_pseudo_id")
     pairs = links.groupBy("customer_id", user).agg(
         F.count("*").alias("link_rows"), F.max("linked_at").alias("last_linked_at")
     )
@@ -92,12 +92,12 @@ def orphan_device_links(links: DataFrame, customers: DataFrame, raw_events: Data
 
 def source_defect_report(raw_events: DataFrame, raw_spend: DataFrame) -> DataFrame:
     """How many raw rows have each of the known defects of the two feeds."""
-    with_discount = raw_events.where(event_param("discount_code", "string_value").isNotNull())
+    with_discount = raw_events.where(event_param("discount_code", "string_value") + " IS NOT NULL")
     first_discount = with_discount.agg(F.min("event_timestamp")).scalar()
     event_defects = {
-        "blank_user": blank_to_null("user_pseudo_id").isNull(),
+        "blank_user": F.expr(blank_to_null("user_pseudo_id")).isNull(),
         "country_case": F.initcap("geo.country") != F.col("geo.country"),
-        "currency_label": event_param("currency", "string_value") != CURRENCY,
+        "currency_label": F.expr(event_param("currency", "string_value")) != CURRENCY,
         "before_discount_codes": F.col("event_timestamp") < first_discount,
     }
     spend_defects = {
@@ -182,7 +182,7 @@ def event_param_profile(raw_events: DataFrame) -> DataFrame:
                     WHEN entry.value.double_value IS NOT NULL THEN 'double_value'
                     WHEN entry IS NOT NULL THEN 'none' END)"""
     )
-    day = compact_date(F.col("event_date"))
+    day = F.expr(compact_date("event_date"))
     layouts = (
         raw_events.groupBy(F.col("event_params.key").alias("param_key"), slots.alias("value_slot"))
         .agg(F.count("*").alias("events"), F.min(day).alias("since"), F.max(day).alias("until"))

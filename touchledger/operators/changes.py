@@ -41,6 +41,11 @@ def changes_between(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataF
     )
 
 
+def stored_row_first() -> list[Column]:
+    """The preference under which only the arrivals with a new key win."""
+    return [F.asc("is_new")]
+
+
 def winning_arrivals(
     stored: DataFrame, arrived: DataFrame, key: Sequence[str], preference: Sequence[Column] = ()
 ) -> DataFrame:

@@ -15,43 +15,49 @@ from touchledger.functions.values import (
 )
 from touchledger.relational import first_per_key
 
-# Deduplication sorts by this key, and the session rollup reuses that order. A number leads, which
-# lets the sort decide most comparisons on their prefix.
+# Deduplication sorts by this key. A number leads, so most comparisons are decided on their prefix.
 EVENT_KEY = ("ga_session_id", "user_pseudo_id", "event_timestamp", "event_name")
 SPEND_KEY = ("spend_date", "channel", "campaign")
 
+# The flat columns and their SQL. Their order decides which of several differing copies survives.
+EVENT_COLUMNS = {
+    "event_date": "string(event_date)",
+    "event_timestamp": "event_timestamp",
+    "event_name": "event_name",
+    "user_pseudo_id": blank_to_null("user_pseudo_id"),
+    "user_first_touch_timestamp": "user_first_touch_timestamp",
+    "device_category": "device.category",
+    "device_operating_system": "device.operating_system",
+    "browser": "device.web_info.browser",
+    "country": "initcap(geo.country)",
+    "city": "geo.city",
+    "channel": "traffic_source.medium",
+    "traffic_source": "traffic_source.source",
+    "ga_session_id": event_param("ga_session_id", "int_value"),
+    "ga_session_number": event_param("ga_session_number", "int_value"),
+    "page_location": event_param("page_location", "string_value"),
+    "page_title": event_param("page_title", "string_value"),
+    "engagement_time_msec": event_param("engagement_time_msec", "int_value"),
+    "discount_code": event_param("discount_code", "string_value"),
+    "transaction_id": "ecommerce.transaction_id",
+    "purchase_revenue": "ecommerce.purchase_revenue",
+    "event_value_usd": event_param("value", "double_value"),
+    "currency": label_currency(event_param("currency", "string_value")),
+}
+SPEND_COLUMNS = {
+    "spend_date": compact_date("event_date"),
+    "channel": "initcap(channel)",
+    "campaign": "campaign",
+    "impressions": "impressions",
+    "clicks": "clicks",
+    "spend": negative_to_null("spend"),
+}
 
-def flatten_events(raw_events: DataFrame, **extra: Column | str) -> DataFrame:
-    """One flat, repaired row per raw event, copies included, with any `extra` columns last.
 
-    The order of the columns matters: it decides which of several differing copies survives.
-    """
-    columns = {
-        "event_date": F.expr("string(event_date)"),
-        "event_timestamp": "event_timestamp",
-        "event_name": "event_name",
-        "user_pseudo_id": blank_to_null("user_pseudo_id"),
-        "user_first_touch_timestamp": "user_first_touch_timestamp",
-        "device_category": "device.category",
-        "device_operating_system": "device.operating_system",
-        "browser": "device.web_info.browser",
-        "country": F.initcap("geo.country"),
-        "city": "geo.city",
-        "channel": "traffic_source.medium",
-        "traffic_source": "traffic_source.source",
-        "ga_session_id": event_param("ga_session_id", "int_value"),
-        "ga_session_number": event_param("ga_session_number", "int_value"),
-        "page_location": event_param("page_location", "string_value"),
-        "page_title": event_param("page_title", "string_value"),
-        "engagement_time_msec": event_param("engagement_time_msec", "int_value"),
-        "discount_code": event_param("discount_code", "string_value"),
-        "transaction_id": "ecommerce.transaction_id",
-        "purchase_revenue": "ecommerce.purchase_revenue",
-        "event_value_usd": event_param("value", "double_value"),
-        "currency": label_currency(event_param("currency", "string_value")),
-        **extra,
-    }
-    return raw_events.select(*columns.values()).toDF(*columns)
+def flatten_events(raw_events: DataFrame, **extra: Column | str) -> DataFrame:
+    """One flat, repaired row per raw event, copies included, with any `extra` columns last."""
+    flat = raw_events.select(*map(F.expr, EVENT_COLUMNS.values()), *extra.values())
+    return flat.toDF(*EVENT_COLUMNS, *extra)
 
 
 def blank_unread(events: DataFrame, needed_up_to: str | None) -> DataFrame:
@@ -78,15 +84,8 @@ def clean_events(raw_events: DataFrame, needed_up_to: str | None = None) -> Data
 
 def repair_spend(raw_spend: DataFrame, **extra: Column) -> DataFrame:
     """One row per vendor row with a real date, a title-cased channel and no negative cost."""
-    return raw_spend.select(
-        compact_date(F.col("event_date")).alias("spend_date"),
-        F.initcap("channel").alias("channel"),
-        "campaign",
-        "impressions",
-        "clicks",
-        negative_to_null("spend").alias("spend"),
-        *[column.alias(name) for name, column in extra.items()],
-    )
+    repaired = raw_spend.select(*map(F.expr, SPEND_COLUMNS.values()), *extra.values())
+    return repaired.toDF(*SPEND_COLUMNS, *extra)
 
 
 def clean_ad_spend(raw_spend: DataFrame) -> DataFrame:
@@ -94,6 +93,22 @@ def clean_ad_spend(raw_spend: DataFrame) -> DataFrame:
     return first_per_key(repair_spend(raw_spend), SPEND_KEY)
 
 
+def view_definitions(raw_events: str, raw_spend: str) -> dict[str, str]:
+    """The SQL of `clean_events` and `clean_ad_spend` over the tables with these names."""
+
+    def cleaned(table: str, columns: dict[str, str], key: tuple[str, ...]) -> str:
+        repaired = ", ".join(f"{sql} AS {name}" for name, sql in columns.items())
+        rest = ", ".join(f"{name} NULLS LAST" for name in columns if name not in key)
+        place = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {rest})"
+        ranked = f"SELECT *, {place} AS place FROM (SELECT {repaired} FROM {table})"
+        return f"SELECT {', '.join(columns)} FROM ({ranked}) WHERE place = 1"
+
+    return {
+        "clean_events": cleaned(raw_events, EVENT_COLUMNS, EVENT_KEY),
+        "clean_ad_spend": cleaned(raw_spend, SPEND_COLUMNS, SPEND_KEY),
+    }
+
+
 def newest_revision_first() -> list[Column]:
     """The order in which reports of one campaign-day count. The original report comes last."""
     return [F.desc_nulls_last("revised_at"), F.desc_nulls_last("revision_id")]

@@ -14,7 +14,7 @@ from touchledger.operators.journeys import (
     is_touch,
     journey_timeline,
 )
-from touchledger.operators.skew import lookup, total
+from touchledger.operators.skew import KeySet, giant_rows, lookup, total
 from touchledger.sources.scratch import materialize
 
 
@@ -24,35 +24,37 @@ def connected_components(edges: DataFrame) -> DataFrame:
     This is randomised contraction (Boegeholz, Brand and Todor, 2020). Every pass merges each node
     into the neighbour with the lowest hash. That shrinks chains by a constant factor and stars at
     once, so the passes are logarithmic in number and cost about twice the first one in total.
-    Neighbours are aggregated, never listed. Both sides of each join are stored tables, so adaptive
-    execution can split the partition of a hub.
+    Neighbours are aggregated, never listed, and the edges of a hub are never gathered in one task.
     """
     edges = materialize(edges, "edges")
     passes = []
     while not passes or not edges.isEmpty():
         merges = materialize(_lowest_neighbours(edges, seed=len(passes)), "merges")
-        contracted = _relabel(_relabel(edges, "a", merges), "b", merges)
+        hubs = merges.where(F.col("degree") > giant_rows(edges.sparkSession)).select("node")
+        merges, hubs = merges.drop("degree"), KeySet(hubs, hubs.count())
+        contracted = _relabel(_relabel(edges, "a", merges, hubs), "b", merges, hubs)
         remaining = contracted.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
         edges = materialize(remaining.distinct(), "edges")
-        passes.append(merges)
+        passes.append((merges, hubs))
 
-    labels = passes.pop()
-    for earlier in reversed(passes):
-        labels = _relabel(earlier, "label", labels)
+    labels, _ = passes.pop()
+    for earlier, hubs in reversed(passes):
+        labels = _relabel(earlier, "label", materialize(labels, "labels") if hubs else labels, hubs)
     return labels
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """Each `node` with the `label` of whichever has the lowest hash: a neighbour, or itself."""
+    """Each `node` with its `degree` and `label`: itself or the neighbour with the lowest hash."""
     either_end = F.explode(F.array("a", "b"))
     near = edges.withColumn("node", either_end).withColumn("other", either_end)
-    rank = F.xxhash64(F.lit(seed), "other")
-    return near.groupBy("node").agg(F.min_by("other", rank).alias("label"))
+    label = F.min_by("other", F.xxhash64(F.lit(seed), "other")).alias("label")
+    return near.groupBy("node").agg(label, F.expr("count_if(node != other) AS degree"))
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+def _relabel(rows: DataFrame, column: str, labels: DataFrame, hubs: KeySet) -> DataFrame:
     """Replace the nodes in `column` by their labels, where they have one."""
-    joined = rows.join(labels.selectExpr(f"node AS {column}", "label AS _label"), column, "left")
+    labels = labels.selectExpr(f"node AS {column}", "label AS _label")
+    joined = lookup(rows, labels, [column], KeySet(hubs.keys.toDF(column), hubs.size))
     return joined.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 

@@ -6,7 +6,7 @@ null or the denominator is 0.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +37,40 @@ RATIOS = {
 }
 
 METRICS = (*SUMS, *RATIOS)
+
+# Metric: the day on which it counts revenue, that of the purchase or that of each credited touch.
+REVENUE_DAYS = {
+    "total_purchase_revenue": "purchase",
+    **{name: "touch" for rule in RULES for name in (f"{rule.name}_revenue", f"roas_{rule.name}")},
+}
+
+_SHARING = {
+    "first_touch": "when the first session of a journey gets all credit",
+    "last_touch": "when the last session of a journey gets all credit",
+    "linear": "when all sessions of a journey share the credit evenly",
+    "position_based": "when each end of a journey gets 40% of the credit and its middle 20%",
+}
+DESCRIPTIONS = {
+    "total_spend": "Advertising cost in dollars, without missing and negative amounts.",
+    "total_impressions": "How often vendors showed an ad.",
+    "total_clicks": "How often an ad was clicked, as vendors report it.",
+    "total_sessions": "Visits of identified users, on the day they began.",
+    "total_purchasing_sessions": "Visits with at least one purchase, on the day they began.",
+    "total_purchase_revenue": "Revenue of purchases, counted on the day of the purchasing session.",
+    **{
+        f"{model}_revenue": f"Revenue {sharing}, counted on the day of the touch."
+        for model, sharing in _SHARING.items()
+    },
+    **{
+        f"roas_{model}": f"Revenue per dollar spent {sharing}, counted on the day of the touch."
+        for model, sharing in _SHARING.items()
+    },
+    "cost_per_click": "Dollars spent for each click.",
+    "click_through_rate": "The share of ad impressions that were clicked.",
+    "session_conversion_rate": "The share of visits that had a purchase.",
+    "cost_per_purchase": "Dollars spent for each visit that had a purchase.",
+}
+
 DIMENSIONS = ("channel_key", "channel_name", "channel_type", "month_name", "day_of_week_name")
 
 # Grouping: the column of the report, or the grain of its day, that it stands for.
@@ -50,12 +84,12 @@ GROUPINGS = {
 REPORT_PREFIX = "marketing_performance__"
 
 
-def metric(name: str) -> Column:
-    """The aggregate that computes a metric."""
+def metric(name: str, total: Callable[[str], Column] = F.sum) -> Column:
+    """The expression that computes a metric from the `total` of each column that it needs."""
     if name in SUMS:
-        return F.sum(SUMS[name]).alias(name)
+        return total(SUMS[name]).alias(name)
     if name in RATIOS:
-        numerator, denominator = (F.sum(SUMS[part]) for part in RATIOS[name])
+        numerator, denominator = (total(SUMS[part]) for part in RATIOS[name])
         return F.try_divide(numerator, denominator).alias(name)
     raise ValueError(f"Unknown metric {name!r}. Choose from: {', '.join(METRICS)}")
 
@@ -89,6 +123,32 @@ def query_metrics(
     return report.groupBy(*groupings).agg(*aggregates)
 
 
+def describe_metrics(report: DataFrame) -> DataFrame:
+    """Each metric's definition and description, and the rows of the report that have a value."""
+
+    def described(name: str) -> Column:
+        numerator, denominator = RATIOS.get(name, (None, None))
+        texts = {
+            "metric_name": name,
+            "metric_type": "simple" if name in SUMS else "ratio",
+            "source_column": SUMS.get(name),
+            "numerator": numerator,
+            "denominator": denominator,
+            "revenue_day": REVENUE_DAYS.get(name),
+            "description": DESCRIPTIONS[name],
+        }
+        is_defined = metric(name, total=F.col).isNotNull()
+        day = F.when(is_defined, F.col("date_day"))
+        return F.struct(
+            *(F.lit(text).cast("string").alias(field) for field, text in texts.items()),
+            F.count_if(is_defined).alias("defined_rows"),
+            F.min(day).alias("first_date"),
+            F.max(day).alias("last_date"),
+        )
+
+    return report.agg(F.array(*map(described, METRICS)).alias("all")).select(F.inline("all"))
+
+
 def metrics_by_dimension(report: DataFrame) -> DataFrame:
     """All metrics by each dimension in turn, in one pass."""
     pair = ("dimension_name", "dimension_value")

@@ -12,33 +12,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.functions.aggregates import session_outcomes, sum_or_zero, sums
-from touchledger.functions.credit import REVENUE_COLUMNS, revenue_by_model
+from touchledger.functions.credit import REVENUE_COLUMNS
 from touchledger.functions.dates import calendar_parts
 from touchledger.functions.keys import channel_key
 from touchledger.operators.attribution import revenue_postings
 from touchledger.operators.journeys import journey_timeline
 from touchledger.operators.star import SPEND_MEASURES, channel_attributes, day_span
 from touchledger.relational import stack
+from touchledger.vocabulary import DEFAULT_CHANNEL_TYPES, ChannelTypes
 
 SESSION_MEASURES = ("sessions", "purchasing_sessions", "purchase_revenue_usd")
 
 
 def marketing_performance(
-    channels: DataFrame,
-    calendar: DataFrame,
-    session_fact: DataFrame,
-    spend_fact: DataFrame,
-    credit_fact: DataFrame,
+    channels: DataFrame, calendar: DataFrame, session_fact: DataFrame, spend_fact: DataFrame
 ) -> DataFrame:
-    """The report, from the star schema."""
-
-    def by_day(fact: DataFrame, day: str):
-        return fact.groupBy("channel_key", F.col(day).alias("date_day"))
+    """The report, from the stored star schema.
 
+    Attributed revenue comes from running sums over the sessions. So the report does not wait for
+    the credit fact, which is quadratic in a user's sessions, and that fact can check it.
+    """
+    sessions = session_fact.withColumnRenamed("channel_key", "channel")
+    earned = stack(session_totals(sessions), attributed_totals(sessions))
     totals = stack(
         spend_fact.selectExpr("channel_key", "spend_date AS date_day", *SPEND_MEASURES),
-        by_day(session_fact, "session_date").agg(*session_outcomes()),
-        by_day(credit_fact, "touch_date").agg(*revenue_by_model()),
+        earned.withColumnRenamed("channel", "channel_key"),
     )
     return _on_every_day(channels, calendar, totals)
 
@@ -77,12 +75,14 @@ def spend_against_revenue(session_days: DataFrame, spend_days: DataFrame) -> Dat
     )
 
 
-def report_from_totals(totals: DataFrame) -> DataFrame:
+def report_from_totals(
+    totals: DataFrame, channel_types: ChannelTypes = DEFAULT_CHANNEL_TYPES
+) -> DataFrame:
     """The report, from stacked and stored session, attributed and spend totals.
 
     This route never lists the touches of a journey. Measures that `totals` lacks are left out.
     """
-    channels = totals.select("channel").distinct().select(*channel_attributes())
+    channels = totals.select("channel").distinct().select(*channel_attributes(channel_types))
     return _on_every_day(channels, totals, totals.withColumn("channel_key", channel_key("channel")))
 
 

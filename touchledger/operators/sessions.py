@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,38 +9,23 @@ from touchledger.functions.aggregates import earliest_value, sum_or_zero
 from touchledger.functions.dates import compact_date
 from touchledger.functions.keys import session_key
 from touchledger.functions.values import is_purchase
-from touchledger.operators.cleaning import EVENT_KEY, blank_unread, flatten_events
-from touchledger.operators.skew import find_giants
-from touchledger.relational import first_per_key
+from touchledger.operators.cleaning import clean_events
 
 SESSION_ID = ("ga_session_id", "user_pseudo_id")
 IS_IDENTIFIED = "user_pseudo_id IS NOT NULL AND ga_session_id IS NOT NULL"
 
 
-class SessionEvents(NamedTuple):
-    """Clean events that belong to sessions, and the predicate for giant sessions, if any."""
-
-    rows: DataFrame
-    is_giant: Column | None
-
-
 def identified(events: DataFrame) -> DataFrame:
     """The events that belong to a session. The others cannot be placed in any journey."""
     return events.where(IS_IDENTIFIED)
 
 
-def session_events(raw_events: DataFrame, needed_up_to: str | None = None) -> SessionEvents:
-    """The identified rows of `clean_events`, arranged for work that is done per session.
+def session_events(raw_events: DataFrame, needed_up_to: str | None = None) -> DataFrame:
+    """The identified rows of `clean_events`.
 
-    Copies of an event share its session, so one shuffle by session serves both deduplication and
-    what follows. A giant session would overload its task that way. If there is one, events are
-    shuffled by their own key instead, and a second time after partial aggregation.
+    Events are spread by their own key, so a session of any length takes the same plan.
     """
-    flat = flatten_events(raw_events)
-    is_giant = find_giants(flat, SESSION_ID, where=IS_IDENTIFIED)
-    events = blank_unread(identified(flat), needed_up_to)
-    arranged = events.repartition(*SESSION_ID) if is_giant is None else events
-    return SessionEvents(first_per_key(arranged, EVENT_KEY), is_giant)
+    return identified(clean_events(raw_events, needed_up_to))
 
 
 def session_rollup(events: DataFrame, **extra: Column) -> DataFrame:
@@ -56,7 +39,7 @@ def session_rollup(events: DataFrame, **extra: Column) -> DataFrame:
     described_by = ("channel", "traffic_source", "device_category", "country")
     aggregates = {
         "ga_session_number": F.min("ga_session_number"),
-        "session_date": compact_date(F.min("event_date")),
+        "session_date": F.expr(compact_date("min(event_date)")),
         "session_start_ts": F.timestamp_micros(F.min("event_timestamp")),
         "session_end_ts": F.timestamp_micros(F.max("event_timestamp")),
         **{name: earliest_value(events[name]) for name in described_by},

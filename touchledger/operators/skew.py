@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from touchledger.relational import join_on
@@ -19,55 +19,89 @@ from touchledger.sources.scratch import materialize
 GIANT_ROWS_SETTING = "spark.touchledger.giantGroupRows"
 DEFAULT_GIANT_ROWS = 50_000
 
-# A group that is not among this many largest holds under a ten-thousandth of the rows, so it can
-# take the plain route whatever its size.
-MAX_GIANTS = 10_000
+# A table of up to this many keys is broadcast. A larger one is copied to a number of salts.
+BROADCAST_KEYS = 1_000_000
+SALTS = 64
 
 
-def find_giants(rows: DataFrame, key: Sequence[str], where: str = "true") -> Column | None:
-    """A predicate for the giant groups among the rows that meet `where`; None if there are none.
+@dataclass(frozen=True)
+class KeySet:
+    """A stored table of distinct `keys`, joined so that the rows of one key never meet in a task.
 
-    Sizes are estimated from about a hundred rows per giant. That only chooses a group's route:
-    either way all its rows are processed, so no result depends on the estimate.
+    Null key parts match.
     """
-    threshold = int(rows.sparkSession.conf.get(GIANT_ROWS_SETTING, str(DEFAULT_GIANT_ROWS)))
-    share, group = min(1.0, 100 / threshold), F.xxhash64(*key)
-    sizes = rows.sample(share, seed=0).where(where).groupBy(group.alias("group")).count()
-    largest = sizes.where(F.col("count") > threshold * share).orderBy(F.desc("count"))
-    giants = [row.group for row in largest.take(MAX_GIANTS)]
-    return group.isin(giants) if giants else None
+
+    keys: DataFrame
+    size: int
+
+    @classmethod
+    def of(cls, keys: DataFrame) -> KeySet:
+        """Store the distinct `keys`."""
+        stored = materialize(keys, "keys")
+        return cls(stored, stored.count())
+
+    def __bool__(self) -> bool:
+        return self.size > 0
+
+    def inside(self, rows: DataFrame) -> DataFrame:
+        """The rows that have one of the keys."""
+        return self.join(rows, self.keys, "semi")
+
+    def outside(self, rows: DataFrame) -> DataFrame:
+        """The rows that have none of the keys."""
+        return self.join(rows, self.keys, "anti") if self else rows
+
+    def join(self, rows: DataFrame, per_key: DataFrame, how: str) -> DataFrame:
+        """Join `rows` to a table that has at most one row for each of the keys, and no others."""
+        key = self.keys.columns
+        if self.size <= BROADCAST_KEYS:
+            return join_on(rows, F.broadcast(per_key), key, how)
+        salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
+        copies = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        return join_on(salted, copies, [*key, "_salt"], how).drop("_salt")
 
 
-def lookup(rows: DataFrame, details: DataFrame, key: Sequence[str]) -> DataFrame:
+def giant_rows(spark: SparkSession) -> int:
+    """The number of rows above which a group is a giant."""
+    return int(spark.conf.get(GIANT_ROWS_SETTING, str(DEFAULT_GIANT_ROWS)))
+
+
+def find_giants(rows: DataFrame, key: Sequence[str]) -> KeySet:
+    """The keys of all giant groups, however many there are, from an exact count."""
+    sizes = rows.groupBy(*key).count()
+    return KeySet.of(sizes.where(F.col("count") > giant_rows(rows.sparkSession)).select(*key))
+
+
+def lookup(
+    rows: DataFrame, details: DataFrame, key: Sequence[str], giants: KeySet | None = None
+) -> DataFrame:
     """Left join `details`, which has one row per key, to the stored `rows`. Null keys match.
 
-    Rows of giant groups are not shuffled: their details, `MAX_GIANTS` rows at most, are broadcast.
+    Rows of giant groups are not gathered by key. Pass the `giants` if they are already known.
     """
-    is_giant = find_giants(rows, key)
-    if is_giant is None:
-        return join_on(rows, details, key, "left")
-    giants = join_on(rows.where(is_giant), F.broadcast(details.where(is_giant)), key, "left")
-    return join_on(rows.where(~is_giant), details, key, "left").unionByName(giants)
+    giants = find_giants(rows, key) if giants is None else giants
+    plain = join_on(giants.outside(rows), details, key, "left")
+    if not giants:
+        return plain
+    return plain.unionByName(giants.join(giants.inside(rows), giants.inside(details), "left"))
 
 
 def with_group_totals(
-    rows: DataFrame, key: Sequence[str], totals: Mapping[str, Column], is_giant: Column | None
+    rows: DataFrame, key: Sequence[str], totals: Mapping[str, Column]
 ) -> DataFrame:
-    """Add aggregates of its whole group to every row. Each may use those listed before it.
-
-    `is_giant` is what `find_giants` says about these groups.
-    """
-    plain = rows if is_giant is None else rows.where(~is_giant)
+    """Add aggregates of its whole group to every stored row. Each may use those before it."""
+    giants = find_giants(rows, key)
+    plain = giants.outside(rows)
     for name, aggregate in totals.items():
         plain = plain.withColumn(name, aggregate.over(Window.partitionBy(*key)))
-    if is_giant is None:
+    if not giants:
         return plain
 
-    giants = materialize(rows.where(is_giant), "giants")
+    spread = materialize(giants.inside(rows), "giants")
     for name, aggregate in totals.items():
-        one_per_giant = materialize(giants.groupBy(*key).agg(aggregate.alias(name)), name)
-        giants = join_on(giants, F.broadcast(one_per_giant), key, "left")
-    return plain.unionByName(giants)
+        one_per_giant = materialize(spread.groupBy(*key).agg(aggregate.alias(name)), name)
+        spread = giants.join(spread, one_per_giant, "left")
+    return plain.unionByName(spread)
 
 
 @dataclass(frozen=True)
@@ -125,15 +159,15 @@ class Timeline:
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Timeline:
         """Arrange `rows`, which are read more than once and so should come from a stored table."""
-        is_giant = find_giants(rows, key)
-        if is_giant is None:
+        giants = find_giants(rows, key)
+        if not giants:
             return cls(tuple(key), tuple(order), rows)
-        ranges = rows.where(is_giant).repartitionByRange(*key, *order)
+        ranges = giants.inside(rows).repartitionByRange(*key, *order)
         # Slice numbers are written down, because another run would choose other boundaries.
         sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()), "slices")
         (last_slice,) = sliced.agg(F.max("_slice")).first()
         one_task_each = sliced.repartitionById(last_slice + 1, "_slice")
-        return cls(tuple(key), tuple(order), rows.where(~is_giant), one_task_each)
+        return cls(tuple(key), tuple(order), giants.outside(rows), one_task_each)
 
     def with_columns(self, **columns: Column) -> Timeline:
         """Add or replace columns other than those of `key` and `order`."""

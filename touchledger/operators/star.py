@@ -10,6 +10,7 @@ from touchledger.functions.dates import calendar_parts, duration_seconds
 from touchledger.functions.keys import channel_key, dimension_channel_key
 from touchledger.functions.values import channel_type
 from touchledger.relational import stack
+from touchledger.vocabulary import DEFAULT_CHANNEL_TYPES, ChannelTypes
 
 SPEND_MEASURES = ("spend", "impressions", "clicks")
 
@@ -34,16 +35,20 @@ def channel_daily_sessions(sessions: DataFrame) -> DataFrame:
     )
 
 
-def channel_attributes() -> list[Column]:
+def channel_attributes(channel_types: ChannelTypes) -> list[Column]:
     """Key, name and type of the channel in the column `channel`."""
     return [
         dimension_channel_key("channel").alias("channel_key"),
         F.col("channel").alias("channel_name"),
-        channel_type("channel").alias("channel_type"),
+        channel_type("channel", channel_types).alias("channel_type"),
     ]
 
 
-def dim_channel(daily_sessions: DataFrame, daily_spend: DataFrame) -> DataFrame:
+def dim_channel(
+    daily_sessions: DataFrame,
+    daily_spend: DataFrame,
+    channel_types: ChannelTypes = DEFAULT_CHANNEL_TYPES,
+) -> DataFrame:
     """Every channel of either source. The null name gets a row, but counts as seen in neither."""
     sightings = stack(
         daily_sessions.selectExpr("channel", "channel AS visited"),
@@ -53,7 +58,7 @@ def dim_channel(daily_sessions: DataFrame, daily_spend: DataFrame) -> DataFrame:
         (F.count("visited") > 0).alias("has_sessions"),
         (F.count("billed") > 0).alias("has_ad_spend"),
     )
-    return seen.select(*channel_attributes(), "has_sessions", "has_ad_spend")
+    return seen.select(*channel_attributes(channel_types), "has_sessions", "has_ad_spend")
 
 
 def day_span(days: DataFrame) -> DataFrame:

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from concurrent.futures import Future, wait
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchledger import __version__
-from touchledger.operators.sessions import session_events, session_rollup
+from touchledger.functions.values import check_channel_types
 from touchledger.plans import suite
 from touchledger.plans.models import MODELS, Model, sources_of, with_upstream
 from touchledger.relational import stack
@@ -19,11 +20,13 @@ from touchledger.session import in_parallel, run_together
 from touchledger.sources import uploads
 from touchledger.sources.tables import (
     Warehouse,
+    fingerprint,
     publish_view,
     read_source,
     small_table,
     table_path,
 )
+from touchledger.vocabulary import DEFAULT_CHANNEL_TYPES, ChannelTypes
 
 log = logging.getLogger(__name__)
 
@@ -88,7 +91,7 @@ class Build:
 
 def build_warehouse(
     spark: SparkSession,
-    source_dir: str,
+    source_dir: str | None,
     target_dir: str | None = None,
     *,
     select: Iterable[str] = tuple(MODELS),
@@ -96,6 +99,8 @@ def build_warehouse(
     screened: bool = False,
     resume: bool = False,
     by_day: bool = False,
+    channel_types: ChannelTypes = DEFAULT_CHANNEL_TYPES,
+    given: Mapping[str, DataFrame] | None = None,
 ) -> Build:
     """Publish the models in `select`, and all they rest on, from the raw tables in `source_dir`.
 
@@ -106,21 +111,30 @@ def build_warehouse(
     * `screened`: move staging rows that break a rule to a quarantine and go on with the rest.
     * `resume`: keep the tables that an earlier attempt finished from the same input files.
     * `by_day`: store the session and credit tables in one folder per day.
+    * `channel_types`: which channels are Paid and which Unpaid; all others are Unmapped.
+    * `given`: rows to take for some raw tables or models. Such a build cannot be resumed.
     """
-    warehouse = Warehouse(spark, target_dir)
+    check_channel_types(channel_types)
+    warehouse, given = Warehouse(spark, target_dir), given or {}
     models = with_upstream(select)
     if gated:
         checked_with = {name for model in models for name in suite.tables_checked_with(model.name)}
         models = with_upstream({model.name for model in models} | checked_with)
-    tables = {name: read_source(spark, source_dir, name) for name in sources_of(models)}
+    tables = {
+        name: given[name] if name in given else read_source(spark, source_dir, name)
+        for name in sources_of(models)
+    }
     fingerprints: dict[str, Future] = {}
     outcomes: dict[str, Future[Outcome]] = {}
 
     def rows_of(model: Model) -> DataFrame:
-        if model.make is session_rollup and not screened:
-            # The same rows as the staging view would give, with one shuffle of events less.
-            return session_rollup(session_events(tables["raw_web_events"]).rows)
-        return model.make(*[tables[name] for name in model.inputs])
+        if model.name in given:
+            return given[model.name]
+        settings = {"channel_types": channel_types} if model.name == "dim_channel" else {}
+        return model.make(*[tables[name] for name in model.inputs], **settings)
+
+    def source_state(name: str) -> object:
+        return uuid4().hex if given else fingerprint(spark, table_path(source_dir, name))
 
     def publish(model: Model) -> tuple[str, DataFrame]:
         if model.is_view:
@@ -129,14 +143,16 @@ def build_warehouse(
             return "built", publish_view(model.name, kept)
         table = warehouse.table(model.name)
         inputs = [fingerprints[name].result() for name in sources_of([model])]
-        origin = repr((__version__, screened, by_day, inputs))
+        origin = repr((__version__, screened, by_day, sorted(channel_types.items()), inputs))
+        table.recover()
         if resume and table.is_built_from(origin):
             return "reused", table.read()
         folders = model.day if by_day else None
         return "built", table.replace(rows_of(model), folders, origin=origin)
 
     def build(model: Model) -> Outcome:
-        if any(outcomes[name].result().status != "passed" for name in model.upstream):
+        gates = (*model.upstream, *model.gated_by) if gated else model.upstream
+        if any(outcomes[name].result().status != "passed" for name in gates):
             return Outcome("skipped")
         action, tables[model.name] = publish(model)
         log.info("%s %s", action, model.name)
@@ -147,7 +163,7 @@ def build_warehouse(
 
     with in_parallel(spark) as submit:
         for name in sources_of(model for model in models if not model.is_view):
-            fingerprints[name] = submit(_fingerprint, spark, table_path(source_dir, name))
+            fingerprints[name] = submit(source_state, name)
         for model in models:
             outcomes[model.name] = submit(build, model)
     return Build(
@@ -157,11 +173,11 @@ def build_warehouse(
     )
 
 
-def _fingerprint(spark: SparkSession, path: str) -> tuple[int, int]:
-    """A digest of the names, sizes and times of a table's files, none of which is opened."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-    return tuple(listing.agg(F.count("*"), digest).first())
+def is_published(spark: SparkSession, target_dir: str) -> bool:
+    """Whether a build has left all its tables in `target_dir`."""
+    warehouse = Warehouse(spark, target_dir)
+    stored = (name for name, model in MODELS.items() if not model.is_view)
+    return all(warehouse.table(name).is_complete() for name in stored)
 
 
 def open_warehouse(spark: SparkSession, source_dir: str, target_dir: str) -> dict[str, DataFrame]:
@@ -178,12 +194,12 @@ def build_from_files(
 ) -> Build:
     """Load both upload folders into raw tables in `target_dir`, then build the models there.
 
-    `options` are those of `build_warehouse`.
+    `options` are those of `build_warehouse`. `resume` also keeps a finished load of the same files.
     """
-    warehouse = Warehouse(spark, target_dir)
+    warehouse, resume = Warehouse(spark, target_dir), options.get("resume", False)
     run_together(
         spark,
-        lambda: uploads.load_event_files(event_folder, warehouse),
-        lambda: uploads.load_spend_files(spend_folder, warehouse),
+        lambda: uploads.load_event_files(event_folder, warehouse, resume),
+        lambda: uploads.load_spend_files(spend_folder, warehouse, resume),
     )
     return build_warehouse(spark, target_dir, target_dir, **options)

@@ -32,13 +32,13 @@ class RawTables:
         """Clean campaign spend."""
         return cleaning.clean_ad_spend(self.table("raw_ad_spend"))
 
-    def session_events(self, needed_up_to: str | None = None) -> sessions.SessionEvents:
+    def session_events(self, needed_up_to: str | None = None) -> DataFrame:
         """The clean events of sessions; see `cleaning.blank_unread` for `needed_up_to`."""
         return sessions.session_events(self.table("raw_web_events"), needed_up_to)
 
     def sessions(self, needed_up_to: str | None = None) -> DataFrame:
         """The sessions of `session_events`."""
-        return sessions.session_rollup(self.session_events(needed_up_to).rows)
+        return sessions.session_rollup(self.session_events(needed_up_to))
 
     def visits(self) -> DataFrame:
         """Sessions with the `JOURNEY_COLUMNS` only, for which a much narrower shuffle is enough."""

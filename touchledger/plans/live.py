@@ -23,19 +23,26 @@ from touchledger.functions.aggregates import sums
 from touchledger.functions.dates import utc_day
 from touchledger.operators import cleaning, report
 from touchledger.operators.attribution import attribution_credit
-from touchledger.operators.changes import changes_between, winning_arrivals
+from touchledger.operators.changes import changes_between, stored_row_first, winning_arrivals
 from touchledger.operators.cleaning import EVENT_KEY, SPEND_KEY
 from touchledger.operators.journeys import JOURNEY_COLUMNS
 from touchledger.operators.sessions import SESSION_ID, identified, session_rollup
+from touchledger.operators.skew import KeySet
 from touchledger.relational import among_days, distinct_days, stack
 from touchledger.session import run_together
 from touchledger.sources import schemas
 from touchledger.sources.keyed import KeyedTable
 from touchledger.sources.scratch import materialize, scratch_scope
 from touchledger.sources.tables import Warehouse, small_table
+from touchledger.vocabulary import DEFAULT_CHANNEL_TYPES, ChannelTypes
 
 CHANNEL_DAY = ("channel", "date_day")
 
+# Events are bucketed by session and hour: most sessions lie in one bucket, an endless one in all.
+HOUR_MICROS = 3_600_000_000
+_HOUR = f"({{0}} - pmod({{0}}, {HOUR_MICROS})) DIV {HOUR_MICROS}"
+SESSION_HOUR = (*SESSION_ID, _HOUR.format("event_timestamp"))
+
 # Given the changes of a source, the part of it to recompute from and the target's rows at stake.
 Scope = Callable[[KeyedTable, KeyedTable, DataFrame], tuple[DataFrame, DataFrame]]
 
@@ -43,28 +50,38 @@ Scope = Callable[[KeyedTable, KeyedTable, DataFrame], tuple[DataFrame, DataFrame
 class LiveWarehouse:
     """The incrementally kept tables below `root`. One job at a time may write to them."""
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str | None = None,
+        channel_types: ChannelTypes = DEFAULT_CHANNEL_TYPES,
+    ):
         warehouse = Warehouse(spark, root)
-        self.spark, self.root = spark, warehouse.root
+        self.spark, self.root, self.channel_types = spark, warehouse.root, channel_types
 
         def keyed(name: str, key: Sequence[str], day: str = "date_day", **layout) -> KeyedTable:
             return KeyedTable(spark, f"{self.root}/{name}", key, day, **layout)
 
         # Copies of an event may disagree on `event_date`, but never on the timestamp's day.
-        self.events = keyed("clean_events", EVENT_KEY, "utc_day", day_folders=True)
+        self.events = keyed("clean_events", EVENT_KEY, "utc_day", cluster=SESSION_HOUR)
         self.spend = keyed("clean_ad_spend", SPEND_KEY, "spend_date")
-        self.sessions = keyed("session_rollup", SESSION_ID, "session_date")
+        self.sessions = keyed("session_rollup", SESSION_ID, "session_date", cluster=SESSION_ID)
         self.credit = keyed("attribution_credit", ["credit_key"], "touch_date")
         self.user_credit = keyed("user_credit", ["user_pseudo_id", *CHANNEL_DAY])
         self.daily_credit = keyed("daily_credit", CHANNEL_DAY)
         self.daily_sessions = keyed("daily_sessions", CHANNEL_DAY)
         self.daily_spend = keyed("daily_spend", CHANNEL_DAY)
+        self.spend_vs_revenue = keyed("spend_vs_revenue", CHANNEL_DAY)
         self.report = warehouse.table("marketing_performance")
 
-    def merge_events(self, raw_events: DataFrame) -> None:
-        """Clean a delivery of events and merge it. Of differing copies, the smallest survives."""
+    def merge_events(self, raw_events: DataFrame, append_only: bool = False) -> None:
+        """Clean a delivery of events and merge it. Of differing copies, the smallest survives.
+
+        With `append_only`, a copy that is already stored always does.
+        """
         day = utc_day(F.col("event_timestamp"))
-        self._merge(self.events, cleaning.clean_events(raw_events).withColumn("utc_day", day))
+        arrived = cleaning.clean_events(raw_events).withColumn("utc_day", day)
+        self._merge(self.events, arrived, stored_row_first() if append_only else ())
 
     def merge_spend(self, reports: DataFrame) -> None:
         """Clean and merge vendor rows or revisions. The latest revision wins, whenever it comes."""
@@ -112,7 +129,7 @@ class LiveWarehouse:
         daily = (self.daily_credit, self.daily_sessions, self.daily_spend)
         with scratch_scope(self.spark):
             totals = materialize(stack(*[table.read() for table in daily]), "channel-days")
-            wanted = materialize(report.report_from_totals(totals), "report")
+            wanted = materialize(report.report_from_totals(totals, self.channel_types), "report")
             calendar = distinct_days(wanted, "date_day")
             if not self.report.is_complete():
                 self.report.replace(wanted, "date_day")
@@ -139,7 +156,7 @@ class LiveWarehouse:
         with scratch_scope(self.spark):
             arrived = materialize(arrived, "arrived")
             on_their_days = among_days(table.day, distinct_days(arrived, table.day))
-            stored = table.read(matching=arrived.select(*table.key)).where(on_their_days)
+            stored = table.matching(arrived).where(on_their_days)
             changes = winning_arrivals(stored, arrived, table.key, preference)
             table.write_changes(changes, version + 1)
 
@@ -165,23 +182,41 @@ class LiveWarehouse:
 def _changed_sessions(
     events: KeyedTable, sessions: KeyedTable, changes: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
-    """All events of the changed sessions, read only from the days that those sessions span."""
-    touched = identified(changes).select(*SESSION_ID).distinct()
-    outdated = materialize(sessions.read(matching=touched), "outdated-sessions")
-    first, last = (utc_day(F.unix_micros(end)) for end in ("session_start_ts", "session_end_ts"))
-    spanned = outdated.select(F.explode(F.sequence(first, last)).alias("utc_day"))
-    days = distinct_days(stack(spanned, changes.select("utc_day")), "utc_day")
-    return events.read(matching=touched).where(among_days("utc_day", days)), outdated
+    """All events of the changed sessions, read only from the hours that those sessions span."""
+    arrivals = identified(changes).select(*SESSION_ID, "event_timestamp")
+    touched = arrivals.select(*SESSION_ID).distinct()
+    outdated = materialize(sessions.matching(touched), "outdated-sessions")
+    first, last = (_HOUR.format(f"unix_micros(session_{end}_ts)") for end in ("start", "end"))
+    hours = stack(
+        outdated.selectExpr(*SESSION_ID, f"explode(sequence({first}, {last})) AS hour"),
+        arrivals.selectExpr(*SESSION_HOUR).toDF(*SESSION_ID, "hour"),
+    ).withColumn("event_timestamp", F.col("hour") * HOUR_MICROS)
+    days = distinct_days(hours, utc_day(F.col("event_timestamp")))
+    return events.in_clusters_of(hours).where(among_days("utc_day", days)), outdated
 
 
 def _changed_users(
     sessions: KeyedTable, target: KeyedTable, changes: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
-    """The whole history of each user with a session that changed in a way that journeys see."""
+    """The whole history of each user with a journey that a changed session is or was part of.
+
+    Sessions after a user's last purchase are in no journey yet. So an id that is always active,
+    like that of the kiosks, is recomputed when it buys or its past changes, not with every batch.
+    """
     matters = " OR ".join(f"{name} IS DISTINCT FROM previous.{name}" for name in JOURNEY_COLUMNS)
-    users = changes.where(matters).select("user_pseudo_id").distinct()
-    histories = materialize(sessions.read(matching=users).select(*JOURNEY_COLUMNS), "histories")
-    return histories, target.read(matching=users)
+    changed = changes.where(matters).selectExpr(
+        "user_pseudo_id",
+        "least(session_start_ts, previous.session_start_ts) AS changed_at",
+        "IF(previous.has_purchase, previous.session_start_ts, NULL) AS bought_at",
+    )
+    bought = sessions.read().where("has_purchase")
+    moments = stack(changed, bought.selectExpr("user_pseudo_id", "session_start_ts AS bought_at"))
+    reached = moments.groupBy("user_pseudo_id").agg(
+        F.expr("min(changed_at) <= max(bought_at) AS in_a_journey")
+    )
+    users = KeySet.of(reached.where("in_a_journey").select("user_pseudo_id"))
+    histories = materialize(users.inside(sessions.read().select(*JOURNEY_COLUMNS)), "histories")
+    return histories, users.inside(target.read())
 
 
 def _changed_days(

@@ -17,7 +17,8 @@ class Model:
     """A published result: `make` applied to the tables named in `inputs`.
 
     `amount` is the column whose total describes it, and `day` the one by which it can be stored.
-    `keyed_to` names a dimension that it refers to without having to read it.
+    `keyed_to` names a dimension that it refers to without having to read it. `gated_by` names a
+    model that it does not need, but with which it must agree before a gated build publishes it.
     """
 
     make: Callable[..., DataFrame]
@@ -26,6 +27,7 @@ class Model:
     amount: str | None = None
     day: str | None = None
     keyed_to: tuple[str, ...] = ()
+    gated_by: tuple[str, ...] = ()
 
     @property
     def name(self) -> str:
@@ -49,7 +51,8 @@ def _fact(make: Callable[..., DataFrame], source: str, amount: str, day: str | N
 
 _REVENUE, _CREDITED = "purchase_revenue_usd", "attributed_revenue_usd"
 _DAILY = ("channel_daily_sessions", "channel_daily_spend")
-_STAR = ("dim_channel", "dim_date", "fact_sessions", "fact_ad_spend", "fact_attribution_credit")
+_STAR = ("dim_channel", "dim_date", "fact_sessions", "fact_ad_spend")
+_PAIRS = ("fact_attribution_credit",)
 
 MODELS = {
     model.name: model
@@ -71,7 +74,7 @@ MODELS = {
         _fact(star.fact_sessions, "session_rollup", _REVENUE, "session_date"),
         _fact(star.fact_ad_spend, "channel_daily_spend", "spend", None),
         _fact(star.fact_attribution_credit, "attribution_credit", _CREDITED, "touch_date"),
-        Model(report.marketing_performance, "marts", _STAR, _REVENUE),
+        Model(report.marketing_performance, "marts", _STAR, _REVENUE, gated_by=_PAIRS),
     )
 }
 

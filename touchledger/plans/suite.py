@@ -28,12 +28,10 @@ from touchledger.plans.models import MODELS
 from touchledger.session import in_parallel
 from touchledger.sources.scratch import materialize, scratch_scope
 from touchledger.sources.tables import Warehouse, small_table
-from touchledger.vocabulary import CHANNELS, CURRENCY, SHOP_STEPS, SPEND_CHANNELS
+from touchledger.vocabulary import CHANNEL_TYPES, CHANNELS, CURRENCY, SHOP_STEPS, SPEND_CHANNELS
 
 log = logging.getLogger(__name__)
 
-CHANNEL_TYPES = ("Paid", "Unpaid")
-
 
 def _filled(model: str, *columns: str) -> list[Check]:
     return [NotNull(model, column) for column in columns]

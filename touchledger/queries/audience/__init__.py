@@ -28,13 +28,13 @@ def purchase_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def device_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Engagement and conversion by device category, operating system and browser."""
-    return audience.device_performance(RawTables(spark, source_dir).session_events().rows)
+    return audience.device_performance(RawTables(spark, source_dir).session_events())
 
 
 def local_hour_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """At which hour of their own day the visitors of each country arrive and buy."""
     raw = RawTables(spark, source_dir)
-    events = raw.session_events(needed_up_to="city").rows
+    events = raw.session_events(needed_up_to="city")
     return audience.local_hour_performance(events, raw.table("geo_timezones"))
 
 

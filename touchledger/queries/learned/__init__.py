@@ -9,11 +9,14 @@ from touchledger.learning import (
     invalid_traffic,
     markov,
     propensity,
+    reviewed_traffic,
     segments,
     spend_response,
 )
 from touchledger.operators.journeys import JOURNEY_COLUMNS
+from touchledger.operators.sessions import session_events
 from touchledger.plans.direct import RawTables
+from touchledger.relational import stack
 from touchledger.sources.scratch import materialize
 
 
@@ -51,6 +54,13 @@ def detect_invalid_traffic(spark: SparkSession, source_dir: str) -> DataFrame:
     return invalid_traffic.detect_invalid_traffic(sessions)
 
 
+def classify_traffic(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every user id of both exports as a person, shared device or robot, learned from reviews."""
+    raw = RawTables(spark, source_dir)
+    events = session_events(stack(raw.table("raw_web_events"), raw.table("unfiltered_web_events")))
+    return reviewed_traffic.classify_traffic(events, raw.table("traffic_reviews"))
+
+
 def invalid_traffic_impact(spark: SparkSession, source_dir: str) -> DataFrame:
     """How much of each channel's attributed revenue comes from robots and shared devices."""
     sessions = RawTables(spark, source_dir).sessions(needed_up_to="channel")

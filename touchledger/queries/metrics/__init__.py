@@ -1,4 +1,7 @@
-"""Marketing metrics, answered from the stored report."""
+"""Marketing metrics, answered from the stored report.
+
+If `target_dir` holds a report, no raw table is opened. Otherwise the report is stored there first.
+"""
 
 from __future__ import annotations
 
@@ -9,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from touchledger.operators import metrics
 from touchledger.plans.direct import RawTables
 from touchledger.queries.warehouse import marketing_performance
+from touchledger.sources.tables import Warehouse
 
 
 def metrics_query(
@@ -16,30 +20,52 @@ def metrics_query(
     source_dir: str,
     names: Sequence[str] = ("total_spend", "roas_last_touch"),
     group_by: Sequence[str] = ("marketing_performance__channel_name",),
+    target_dir: str | None = None,
 ) -> DataFrame:
     """Any metrics by any groupings; by default, spend and last-touch return per channel.
 
-    A request with an unknown name is refused before the report is built.
+    A request with an unknown name is refused before anything is read.
     """
     metrics.resolve_request(names, group_by)
-    return metrics.query_metrics(marketing_performance(spark, source_dir), names, group_by)
+    return metrics.query_metrics(_report(spark, source_dir, target_dir), names, group_by)
 
 
-def metrics_overall(spark: SparkSession, source_dir: str) -> DataFrame:
+def metrics_overall(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None
+) -> DataFrame:
     """All 18 metrics over the whole report."""
-    return metrics.query_metrics(marketing_performance(spark, source_dir))
+    return metrics.query_metrics(_report(spark, source_dir, target_dir))
 
 
-def metrics_by_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+def metrics_by_dimension(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None
+) -> DataFrame:
     """All 18 metrics by channel, by channel type, by month name and by weekday."""
-    return metrics.metrics_by_dimension(marketing_performance(spark, source_dir))
+    return metrics.metrics_by_dimension(_report(spark, source_dir, target_dir))
 
 
-def metrics_by_time(spark: SparkSession, source_dir: str) -> DataFrame:
+def metrics_by_time(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None
+) -> DataFrame:
     """All 18 metrics per day, week, month, quarter and year, overall and by channel type."""
-    return metrics.metrics_by_time(marketing_performance(spark, source_dir))
+    return metrics.metrics_by_time(_report(spark, source_dir, target_dir))
+
+
+def describe_metrics(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None
+) -> DataFrame:
+    """What each of the 18 metrics means, and on which days of the report it has a value."""
+    return metrics.describe_metrics(_report(spark, source_dir, target_dir))
 
 
 def campaign_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cost per click, click-through rate and share of channel spend for every campaign."""
     return metrics.campaign_metrics(RawTables(spark, source_dir).spend())
+
+
+def _report(spark: SparkSession, source_dir: str, target_dir: str | None) -> DataFrame:
+    warehouse = Warehouse(spark, target_dir)
+    stored = warehouse.table("marketing_performance")
+    if stored.is_complete():
+        return stored.read()
+    return marketing_performance(spark, source_dir, warehouse.root)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from touchledger.operators import checks, cleaning, reconciliation, sessions, star
 from touchledger.plans import suite
-from touchledger.plans.build import build_warehouse
+from touchledger.plans.build import build_warehouse, is_published, open_warehouse
 from touchledger.plans.direct import RawTables
 from touchledger.plans.models import MODELS
 from touchledger.relational import stack
@@ -17,9 +17,11 @@ from touchledger.sources.tables import Warehouse
 
 
 def check_suite(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Publish all models, run all 79 checks on them, and report each check's failures."""
-    tables = build_warehouse(spark, source_dir, target_dir).tables
-    return suite.run_checks(tables).to_frame(spark)
+    """Run all 79 checks on the published models, and report each check's failures.
+
+    Models that `target_dir` holds are tested as they are. If it lacks any, all are built first.
+    """
+    return suite.run_checks(_published(spark, source_dir, target_dir)).to_frame(spark)
 
 
 def check_staging(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -37,9 +39,11 @@ def check_marts(spark: SparkSession, source_dir: str) -> DataFrame:
     return _check_layer(spark, source_dir, "marts")
 
 
-def check_findings(spark: SparkSession, source_dir: str) -> DataFrame:
+def check_findings(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None
+) -> DataFrame:
     """The values behind the failures of all 72 declared checks, each with its number of rows."""
-    return checks.findings(_built(spark, source_dir, *MODELS), suite.CHECKS)
+    return checks.findings(_published(spark, source_dir, target_dir), suite.CHECKS)
 
 
 def check_accepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -101,11 +105,17 @@ def check_session_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = RawTables(spark, source_dir)
     fact, current = _fact_and_source(spark, source_dir, "fact_sessions")
     delivered = stack(raw.table("raw_web_events"), raw.table("late_web_events"))
-    events = sessions.session_events(delivered, needed_up_to="event_date").rows
+    events = sessions.session_events(delivered, needed_up_to="event_date")
     sources = {"current": current, "with_late": sessions.session_rollup(events)}
     return _against_each(reconciliation.session_fact_agreement, fact, sources)
 
 
+def _published(spark: SparkSession, source_dir: str, target_dir: str | None) -> checks.Tables:
+    if target_dir and is_published(spark, target_dir):
+        return open_warehouse(spark, source_dir, target_dir)
+    return build_warehouse(spark, source_dir, target_dir).tables
+
+
 def _built(spark: SparkSession, source_dir: str, *models: str) -> dict[str, DataFrame]:
     return build_warehouse(spark, source_dir, select=models).tables
 

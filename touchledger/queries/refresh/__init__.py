@@ -23,8 +23,10 @@ def merge_late_events(
     live = LiveWarehouse(spark, target_dir)
     live.merge_events(read_source(spark, source_dir, "raw_web_events"))
     late = read_source(spark, source_dir, "late_web_events")
-    for (number,) in sorted(late.select("batch_number").distinct().collect()):
+    waiting = late
+    while (number := waiting.agg(F.min("batch_number")).first()[0]) is not None:
         live.merge_events(late.where(F.col("batch_number") == number))
+        waiting = late.where(F.col("batch_number") > number)
     return live.events.read().drop("utc_day")
 
 

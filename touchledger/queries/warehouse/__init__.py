@@ -9,11 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchledger.operators import attribution, cleaning, products, sessions, star
-from touchledger.plans import build
+from touchledger.plans import build, catalog, channels, erasure
 from touchledger.plans.direct import RawTables
 from touchledger.relational import stack
-from touchledger.sources.scratch import materialize
+from touchledger.sources.scratch import materialize, scratch_path
 from touchledger.sources.tables import Warehouse, publish_view
+from touchledger.vocabulary import DEFAULT_CHANNEL_TYPES, ChannelTypes
+
+# The usual types, and two channels that the shop has started to buy.
+EXTENDED_CHANNEL_TYPES = {**DEFAULT_CHANNEL_TYPES, "Audio Ads": "Paid", "Print Inserts": "Paid"}
 
 
 def clean_events(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -142,3 +146,62 @@ def gated_build(spark: SparkSession, source_dir: str, target_dir: str | None = N
         done = build.build_warehouse(spark, source_dir, target, gated=True, screened=screened)
         summaries.append(done.summary().withColumn("run_name", F.lit(run)))
     return stack(*summaries).select("run_name", "model", "status", "row_count", "failed_checks")
+
+
+def publish_catalog(
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    source_database: str = "touchledger_raw",
+    target_database: str = "touchledger",
+) -> DataFrame:
+    """Name the raw tables in one database, publish the models in another, and list their columns.
+
+    A target database that does not exist yet is created in `target_dir`.
+    """
+    catalog.create_database(spark, source_database, scratch_path(spark, "database"))
+    catalog.create_database(spark, target_database, Warehouse(spark, target_dir).root)
+    catalog.register_sources(spark, source_dir, source_database)
+    catalog.publish(spark, source_database, target_database)
+    return catalog.published_columns(spark, target_database)
+
+
+def remap_channels(
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    mapping: ChannelTypes = EXTENDED_CHANNEL_TYPES,
+) -> DataFrame:
+    """Classify channels anew in the stored dimension and report, and show what that changes.
+
+    The two tables are built first, unless `target_dir` holds them.
+    """
+    warehouse = Warehouse(spark, target_dir)
+    if not all(warehouse.table(name).is_complete() for name in channels.TYPED_MODELS):
+        build.build_warehouse(spark, source_dir, warehouse.root, select=channels.TYPED_MODELS)
+    before = materialize(warehouse.table("dim_channel").read(), "channels")
+    return channels.remapping_effects(before, *channels.apply_channel_types(warehouse, mapping))
+
+
+def erase_deleted_customers(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None
+) -> DataFrame:
+    """Build a warehouse, erase the deleted customers from it, and show what each table lost."""
+    warehouse = Warehouse(spark, target_dir)
+
+    def contents(done: build.Build, when: str) -> DataFrame:
+        copies = [
+            warehouse.table(name).read().selectExpr(f"'{name}' AS model", "count(*) AS row_count")
+            for name in erasure.COPIES
+        ]
+        return stack(done.summary(), *copies).selectExpr(
+            "model AS table_name", f"row_count AS rows_{when}", f"amount_usd AS amount_{when}_usd"
+        )
+
+    copied = erasure.store_copies(spark, source_dir, warehouse.root)
+    initial = build.build_warehouse(spark, source_dir, warehouse.root, given=copied)
+    before = materialize(contents(initial, "before"), "contents")
+    after = contents(erasure.erase_deleted_customers(spark, source_dir, warehouse.root), "after")
+    return before.join(after, "table_name").select(
+        "table_name", "rows_before", "rows_after", "amount_before_usd", "amount_after_usd"
+    )

@@ -13,6 +13,12 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of `path`. A catalog would take a relative one as relative to itself."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
     system, location = locate(spark, path)
@@ -44,8 +50,11 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small text file that is never seen half written."""
+    """Create or replace a small text file, which is never seen half written."""
     system, location = locate(spark, path)
+    if system.getScheme() == "file":
+        # Without a checksum file, which could not be replaced in the same step.
+        system = system.getRawFileSystem()
     draft = location.suffix(".draft")
     stream = system.create(draft, True)
     try:
@@ -53,4 +62,21 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
     finally:
         stream.close()
     if not system.rename(draft, location):
-        raise OSError(f"Could not create {path}")
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(system.getUri(), system.getConf())
+        context.rename(draft, location, options)
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path that is not in use."""
+    system, location = locate(spark, path)
+    if not system.rename(location, locate(spark, new_path)[1]):
+        raise OSError(f"Could not move {path} to {new_path}")
+
+
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller itself has made in this run."""
+    system, location = locate(spark, folder)
+    system.delete(location, True)

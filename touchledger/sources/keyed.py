@@ -1,148 +1,260 @@
-"""Upserts on plain Parquet: a snapshot, plus one folder of changed rows per later version.
+"""Upserts on plain Parquet: a snapshot, plus folders of the rows that later versions changed.
 
 Late data is thin but reaches back to the first day, so rewriting the affected partitions would
 rewrite the whole table for every delivery. Here an upsert writes only the rows that it changes,
-and reading is a union and an anti-join. Stored files are never altered: a job that stops midway
-leaves an incomplete folder, which readers ignore and the next attempt overwrites.
+and reading is a union and an anti-join.
+
+Stored files are never altered. Every write makes a new folder and then switches the manifest that
+lists the live ones, so readers always find a whole table and a failed write changes nothing.
 """
 
 from __future__ import annotations
 
+import json
+import time
 from collections.abc import Sequence
-from itertools import chain
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from touchledger.relational import join_on, stack
 from touchledger.sources import files
-from touchledger.sources.tables import Table
+from touchledger.sources.buckets import read_buckets, write_buckets
+from touchledger.sources.tables import overwrite_folder
 
 # Compaction is due after this many versions, once they are half the size of the snapshot. The
 # table then has to grow by half between rewrites, which keeps their total cost linear.
 VERSIONS_BEFORE_COMPACTION = 20
 
+# This many change folders of like numbers of versions are merged into one. The folders that a read
+# opens then grow with the logarithm of the versions.
+FOLDERS_PER_MERGE = 4
+
+# A superseded folder stays this long for running readers. Only those of this run are removed.
+KEEP_SUPERSEDED_SECONDS = 3600
+_own_folders: dict[str, float] = {}
+
+
+class _Folder(NamedTuple):
+    """The rows of the versions from `first` to `last`, in the subfolders `parts`."""
+
+    name: str
+    first: int
+    last: int
+    size: int
+    schema: dict
+    parts: Sequence[str] = ()
+    buckets: int = 0
+
+
+class _Manifest(NamedTuple):
+    """The live folders. Changes may reach back before the snapshot, for tables that lag behind."""
+
+    snapshot: _Folder
+    changes: list[_Folder]
 
-class _History(NamedTuple):
-    """The versions for which there is a complete folder of each kind."""
+    @property
+    def unfolded(self) -> list[_Folder]:
+        return [folder for folder in self.changes if folder.first > self.snapshot.last]
 
-    snapshot: list[int]
-    changes: list[int]
+    @property
+    def version(self) -> int:
+        return max(folder.last for folder in (self.snapshot, *self.changes))
 
 
 class KeyedTable:
     """A table at `path` with one row per `key`, in which null key parts match.
 
-    Files are sorted by the column `day`, so that a filter on it skips most of each. With
-    `day_folders`, snapshots also have one folder per day. One job at a time may write.
+    Files are sorted by the column `day`, so that a filter on it skips most of each. `cluster` lists
+    SQL expressions over the key by which snapshots are bucketed; such a snapshot is never shuffled
+    to meet a delivery or its own changes. One job at a time may write.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str], day: str, day_folders=False
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        day: str,
+        cluster: Sequence[str] = (),
     ):
         self.spark, self.path, self.key = spark, path, tuple(key)
-        self.day, self.day_folders = day, day_folders
-        self._complete: set[str] = set()
-        self._snapshots: dict[int, DataFrame] = {}
+        self.day, self.cluster = day, tuple(cluster)
+        self._snapshots: dict[str, DataFrame] = {}
 
     @property
     def version(self) -> int | None:
         """The number of the latest complete write; None before the first."""
-        return max(chain(*self._history()), default=None)
+        return self._manifest().version if self._exists() else None
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows; with `matching`, those that agree with one of its rows.
-
-        A stored row is current unless a later version updates or deletes its key. Filters on the
-        result reach the files.
-        """
-        base, later = self._current_folders()
-        if base is None:
-            raise FileNotFoundError(f"There is no complete table at {self.path}")
-        if base not in self._snapshots:
-            self._snapshots[base] = self._folder("snapshot", base).read()
-        snapshot = self._snapshots[base]
+    def read(self) -> DataFrame:
+        """The current rows. Filters on the result reach the files."""
+        return self._current(near=None)
 
-        def narrowed(rows: DataFrame) -> DataFrame:
-            return rows if matching is None else join_on(rows, matching, matching.columns, "semi")
+    def in_clusters_of(self, wanted: DataFrame) -> DataFrame:
+        """The current rows that share their cluster with a `wanted` row."""
+        parts = {f"_part_{place}": F.expr(part) for place, part in enumerate(self.cluster)}
+        clusters = wanted.select(*parts.values()).toDF(*parts).distinct()
+        rows = self._current(near=wanted).withColumns(parts)
+        return join_on(rows, clusters, list(parts), "semi").drop(*parts)
 
-        if not later:
-            return narrowed(snapshot)
-        written = stack(
-            snapshot.selectExpr("*", f"{base}L AS version"),
-            self._scan(later).where("change_type != 'deleted'").drop("change_type", "previous"),
-        )
-        endings = self._scan(later, inserts=False).selectExpr(*self.key, "version AS ended")
-        current = join_on(narrowed(written), endings, self.key, "anti", only_if="version < ended")
-        return current.drop("version")
+    def matching(self, wanted: DataFrame) -> DataFrame:
+        """The current rows that share their key with a `wanted` row."""
+        return join_on(self._current(near=wanted), wanted.select(*self.key), self.key, "semi")
 
     def has_changes_since(self, version: int) -> bool:
         """Whether the way from `version` to now is on record: not expired, and not rebuilt."""
-        history = self._history()
-        reaches_back = any(number <= version for number in chain(*history))
-        return reaches_back and all(n in history.changes for n in history.snapshot if n > version)
+        return any(folder.first <= version + 1 for folder in self._manifest().changes)
 
     def changes(self, since: int) -> DataFrame:
         """The changes of all versions after `since`, each with its `version`."""
-        later = [self._folder("changes", n) for n in self._history().changes if n > since]
+        later = [folder for folder in self._manifest().changes if folder.last > since]
         if not later:
             raise ValueError(f"The table at {self.path} has no version after {since}.")
-        return self._scan(later)
+        return self._scan(later).where(F.col("version") > since)
 
-    def write_snapshot(self, rows: DataFrame, version: int) -> None:
-        """Store `rows` as the whole contents of the table at `version`."""
-        folder = self._folder("snapshot", version)
-        if self.day_folders:
-            self._snapshots[version] = folder.replace(rows, self.day)
-        else:
-            folder.overwrite(rows.sortWithinPartitions(self.day))
+    def write_snapshot(self, rows: DataFrame, version: int | None = None) -> None:
+        """Store `rows` as the whole contents of the table at `version`, by default the next."""
+        if version is None:
+            version = self.version + 1 if self._exists() else 0
+        self._switch(_Manifest(self._store_snapshot(rows, version), []))
 
     def write_changes(self, changes: DataFrame, version: int) -> None:
         """Store `changes`, as `touchledger.operators.changes` makes them, as `version`."""
-        marks = (f"{version}L AS version", "change_type = 'inserted' AS is_insert")
-        ordered = changes.selectExpr("*", *marks).sortWithinPartitions("is_insert", self.day)
-        self._folder("changes", version).overwrite(ordered, partition_by="is_insert")
+        manifest = self._manifest()
+        numbered = changes.withColumn("version", F.lit(version).cast("bigint"))
+        manifest.changes.append(self._store_changes(numbered, manifest.version + 1, version))
+        self._switch(manifest)
+        while newest := _due_for_merge(manifest.unfolded):
+            together = self._scan(newest).hint("rebalance")
+            merged = self._store_changes(together, newest[0].first, version)
+            manifest.changes[-len(newest) :] = [merged]
+            self._switch(manifest)
 
     def is_due_for_compaction(self) -> bool:
         """Whether so many changes have piled up that a new snapshot is worth its cost."""
-        base, later = self._current_folders()
-        if len(later) < VERSIONS_BEFORE_COMPACTION:
+        if not self._exists():
             return False
-        return 2 * sum(folder.size() for folder in later) >= self._folder("snapshot", base).size()
+        manifest = self._manifest()
+        is_old = manifest.version - manifest.snapshot.last >= VERSIONS_BEFORE_COMPACTION
+        return is_old and 2 * sum(each.size for each in manifest.unfolded) >= manifest.snapshot.size
 
     def compact(self) -> None:
-        """Fold the changes into a new snapshot, after which reading is a plain scan again."""
-        _, later = self._current_folders()
-        if later:
-            self.write_snapshot(self.read(), self.version)
+        """Fold the changes into a new snapshot, after which reading is a plain scan again.
+
+        The folded changes stay on record until the next compaction.
+        """
+        if self._exists() and (folded := self._manifest().unfolded):
+            self._switch(_Manifest(self._store_snapshot(self.read(), folded[-1].last), folded))
+
+    def _current(self, near: DataFrame | None) -> DataFrame:
+        """The stored rows that no later version ends; of a snapshot, only the clusters `near`."""
+        manifest = self._manifest()
+        snapshot = self._open_snapshot(manifest.snapshot)
+        if self.cluster and near is not None:
+            clusters = near.select(self._cluster_hash()).distinct()
+            snapshot = snapshot.join(clusters.hint("shuffle_hash"), "_cluster", "semi")
+        if not manifest.unfolded:
+            return snapshot.drop("_cluster")
+        endings = self._scan(manifest.unfolded, inserts=False)
+        endings = endings.selectExpr(*self.key, "version AS ended")
+        written = self._scan(manifest.unfolded).where("change_type != 'deleted'")
+        written = join_on(written, endings, self.key, "anti", only_if="version < ended")
+        kept = self._without(snapshot, endings).drop("_cluster")
+        return stack(kept, written.select(kept.columns))
+
+    def _without(self, snapshot: DataFrame, endings: DataFrame) -> DataFrame:
+        if not self.cluster:
+            return join_on(snapshot, endings, self.key, "anti")
+        ended = endings.select(self._cluster_hash(), *self.key)
+        ended = ended.toDF(*(f"_ended_{column}" for column in ended.columns))
+        # Inside `least` the key is no join key, so the buckets alone decide where rows meet.
+        same_key = ", ".join(f"{column} <=> _ended_{column}" for column in self.key)
+        matches = F.expr(f"_cluster = _ended__cluster AND least(true, {same_key})")
+        return snapshot.join(ended.hint("shuffle_hash"), matches, "anti")
+
+    def _cluster_hash(self) -> Column:
+        return F.expr(f"xxhash64({', '.join(self.cluster)}) AS _cluster")
 
-    def _scan(self, versions: list[Table], inserts: bool = True) -> DataFrame:
+    def _open_snapshot(self, folder: _Folder) -> DataFrame:
+        if folder.name not in self._snapshots:
+            path, schema = self._locate(folder.name), StructType.fromJson(folder.schema)
+            self._snapshots = {
+                folder.name: read_buckets(self.spark, path, schema, "_cluster", folder.buckets)
+                if folder.buckets
+                else self.spark.read.schema(schema).parquet(path)
+            }
+        return self._snapshots[folder.name]
+
+    def _scan(self, folders: Sequence[_Folder], inserts: bool = True) -> DataFrame:
         """The rows of change folders.
 
-        Updates and deletes are stored apart from the far more frequent `inserts`. Reading without
-        those lets the optimizer see how little is left, and broadcast it.
+        Updates and deletes are stored apart from the far more frequent `inserts`, so that they can
+        be read alone.
         """
-        kinds = ("false", "true") if inserts else ("false",)
-        paths = [f"{folder.path}/is_insert={kind}" for folder in versions for kind in kinds]
-        present = [path for path in paths if files.exists(self.spark, path)]
-        reader = self.spark.read.schema(versions[0].schema())
-        rows = reader.parquet(*present) if present else reader.parquet(versions[0].path).limit(0)
-        return rows.drop("is_insert")
-
-    def _folder(self, kind: str, version: int) -> Table:
-        return Table(self.spark, f"{self.path}/{kind}-{version:08d}")
-
-    def _current_folders(self) -> tuple[int | None, list[Table]]:
-        """The version of the newest snapshot, and the change folders that came after it."""
-        history = self._history()
-        base = max(history.snapshot, default=None)
-        return base, [self._folder("changes", n) for n in history.changes if n > base]
-
-    def _history(self) -> _History:
-        for name in set(files.child_names(self.spark, self.path)) - self._complete:
-            if Table(self.spark, f"{self.path}/{name}").is_complete():
-                self._complete.add(name)
-        history = _History([], [])
-        for kind, number in (name.split("-") for name in sorted(self._complete)):
-            getattr(history, kind).append(int(number))
-        return history
+        paths = [
+            f"{self.path}/{folder.name}/{part}"
+            for folder in folders
+            for part in folder.parts
+            if inserts or part == "is_insert=false"
+        ]
+        reader = self.spark.read.schema(StructType.fromJson(folders[-1].schema))
+        if not paths:
+            return reader.parquet(f"{self.path}/{folders[0].name}").drop("is_insert").limit(0)
+        return reader.parquet(*paths)
+
+    def _store_snapshot(self, rows: DataFrame, version: int) -> _Folder:
+        name, buckets = f"snapshot-{version:08d}", 0
+        if self.cluster:
+            rows = rows.select("*", self._cluster_hash())
+            buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            write_buckets(rows, self._locate(name), "_cluster", buckets, self.day)
+        else:
+            overwrite_folder(rows.sortWithinPartitions(self.day), self._locate(name))
+        return self._written(name, version, version, rows.schema)._replace(buckets=buckets)
+
+    def _store_changes(self, changes: DataFrame, first: int, last: int) -> _Folder:
+        name = f"changes-{first:08d}-{last:08d}"
+        marked = changes.withColumn("is_insert", F.col("change_type") == "inserted")
+        ordered = marked.sortWithinPartitions("is_insert", self.day)
+        overwrite_folder(ordered, self._locate(name), "is_insert")
+        parts = [part for part in files.child_names(self.spark, self._locate(name)) if "=" in part]
+        return self._written(name, first, last, changes.schema)._replace(parts=parts)
+
+    def _written(self, name: str, first: int, last: int, schema: StructType) -> _Folder:
+        path = f"{self.path}/{name}"
+        _own_folders[path] = float("inf")
+        return _Folder(name, first, last, files.total_bytes(self.spark, path), schema.jsonValue())
+
+    def _locate(self, name: str) -> str:
+        return files.qualified(self.spark, f"{self.path}/{name}")
+
+    def _exists(self) -> bool:
+        return files.exists(self.spark, f"{self.path}/_VERSIONS.json")
+
+    def _manifest(self) -> _Manifest:
+        if not self._exists():
+            raise FileNotFoundError(f"There is no complete table at {self.path}")
+        snapshot, changes = json.loads(files.read_text(self.spark, f"{self.path}/_VERSIONS.json"))
+        return _Manifest(_Folder(*snapshot), [_Folder(*folder) for folder in changes])
+
+    def _switch(self, manifest: _Manifest) -> None:
+        """Publish `manifest`, and remove the folders of this run that it has long superseded."""
+        files.create_text(self.spark, f"{self.path}/_VERSIONS.json", json.dumps(manifest))
+        live = {f"{self.path}/{folder.name}" for folder in (manifest.snapshot, *manifest.changes)}
+        now = time.monotonic()
+        for path in list(_own_folders):
+            if path.startswith(f"{self.path}/") and path not in live:
+                _own_folders[path] = min(_own_folders[path], now + KEEP_SUPERSEDED_SECONDS)
+                if _own_folders[path] <= now:
+                    files.remove_own(self.spark, path)
+                    del _own_folders[path]
+
+
+def _due_for_merge(folders: list[_Folder]) -> list[_Folder]:
+    """The newest folders, if the oldest of them holds no more versions than the others together."""
+    newest = folders[-FOLDERS_PER_MERGE:]
+    spans = [folder.last - folder.first + 1 for folder in newest]
+    return newest if len(newest) == FOLDERS_PER_MERGE and spans[0] <= sum(spans[1:]) else []

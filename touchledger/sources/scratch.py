@@ -55,8 +55,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _scope.reset(token)
-        system, location = files.locate(spark, folder)
-        system.delete(location, True)
+        files.remove_own(spark, folder)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

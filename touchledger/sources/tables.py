@@ -2,6 +2,9 @@
 
 A table is a folder of Parquet files that any engine can read. A small manifest, created after the
 last file, marks it as complete. It also holds the schema, so a table without rows stays readable.
+
+A replacement is written to a standby folder first, so the old table stays readable while it is
+computed and if it fails. Only the final move of the files shuts readers out.
 """
 
 from __future__ import annotations
@@ -9,12 +12,13 @@ from __future__ import annotations
 import json
 import posixpath
 import threading
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -70,13 +74,37 @@ class Table:
 
         `origin` identifies the inputs, for `is_built_from`. Returns the stored rows.
         """
-        self.overwrite(_balanced(rows, day) if day else rows, day, origin)
+        self.recover()
+        arranged = _balanced(rows, day) if day else rows
+        if self.is_complete():
+            self._standby._write(arranged, day, origin)
+            self._take_over()
+            files.remove_own(self.spark, self._standby.path)
+        else:
+            self._write(arranged, day, origin)
         return self._scan(rows.schema)
 
-    def overwrite(self, rows: DataFrame, partition_by: str | None = None, origin: str = "") -> None:
-        """Like `replace`, but every task writes the rows it has, in the order it has them."""
-        writer = rows.write.partitionBy(partition_by) if partition_by else rows.write
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
+    def update(self, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Replace the stored rows by a `change` of them, in the same layout, and return those."""
+        self.recover()
+        return self.replace(change(self.read()), self.partitioned_by())
+
+    def partitioned_by(self) -> str | None:
+        """The column that has a folder for each of its values, if any."""
+        return self._manifest()["partition_by"]
+
+    def recover(self) -> None:
+        """Finish a replacement that was stopped after all its rows had been written."""
+        if self._standby.is_complete():
+            self._take_over()
+
+    @property
+    def _standby(self) -> Table:
+        folder, name = posixpath.split(self.path)
+        return Table(self.spark, posixpath.join(folder, f"_{name}.next"))
+
+    def _write(self, rows: DataFrame, partition_by: str | None, origin: str) -> None:
+        overwrite_folder(rows, self.path, partition_by)
         manifest = {
             "schema": rows.schema.jsonValue(),
             "partition_by": partition_by,
@@ -85,9 +113,23 @@ class Table:
         }
         files.create_text(self.spark, self._manifest_path, json.dumps(manifest))
 
+    def _take_over(self) -> None:
+        """Move the files of the complete standby table in. Every step can be repeated."""
+        standby = self._standby
+        manifest = standby._manifest()
+        if not manifest.get("moving"):
+            no_rows = self.spark.createDataFrame(to_arrow_schema(standby.schema()).empty_table())
+            overwrite_folder(no_rows, self.path, manifest["partition_by"])
+            manifest |= {"moving": True, "bytes": manifest["bytes"] + self.size()}
+            files.create_text(self.spark, standby._manifest_path, json.dumps(manifest))
+        for name in files.child_names(self.spark, standby.path):
+            if not name.startswith(("_", ".")):
+                files.move(self.spark, f"{standby.path}/{name}", f"{self.path}/{name}")
+        files.move(self.spark, standby._manifest_path, self._manifest_path)
+
     def replace_days(self, rows: DataFrame, day: str, emptied: Iterable[date] = ()) -> None:
         """Replace the days that occur in `rows`, clear the `emptied` ones and keep the others."""
-        if self._manifest()["partition_by"] != day:
+        if self.partitioned_by() != day:
             raise ValueError(f"The table at {self.path} is not stored by {day}.")
         writer = _balanced(rows, day).write.partitionBy(day).mode("overwrite")
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
@@ -98,6 +140,19 @@ class Table:
         return self.spark.read.schema(schema).parquet(self.path).selectExpr(*schema.names)
 
 
+def overwrite_folder(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Write `rows` as the only contents of `path`, whatever the session's overwrite mode."""
+    writer = rows.write.partitionBy(partition_by) if partition_by else rows.write
+    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+
+
+def fingerprint(spark: SparkSession, path: str) -> tuple[int, int]:
+    """A digest of the names, sizes and times of the files at `path`, none of which is opened."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return tuple(listing.agg(F.count("*"), digest).first())
+
+
 def _balanced(rows: DataFrame, day: str) -> DataFrame:
     """The rows arranged so that a small day makes one file and a big one gets many tasks."""
     return rows.hint("rebalance", day)

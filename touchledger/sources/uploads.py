@@ -7,18 +7,19 @@ their `file_name` and a `rejected_line`, which is null for the rows that could b
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from touchledger import __version__
 from touchledger.functions.dates import try_compact_date
 from touchledger.relational import stack
 from touchledger.sources import schemas
 from touchledger.sources.scratch import materialize, scratch_scope
-from touchledger.sources.tables import Warehouse
+from touchledger.sources.tables import Table, Warehouse, fingerprint
 
 SPEND_HEADER = ",".join(schemas.AD_SPEND_TYPES)
 
@@ -28,6 +29,17 @@ NUMBER_PATTERNS = {
     "DOUBLE": r"\A *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *\z",
 }
 
+_STRICT = {
+    "columnNameOfCorruptRecord": "unreadable",
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
+_EVENT_AMOUNTS = (
+    "array(record.ecommerce.purchase_revenue)",
+    "record.event_params.value.double_value",
+    "record.items.price",
+)
+
 # Enough of a nested event, in flat columns, to see that every level of it was read.
 EVENT_OVERVIEW = (
     "event_date",
@@ -71,23 +83,30 @@ def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataF
 
 
 def parse_event_lines(lines: DataFrame) -> DataFrame:
-    """Parse JSON events. One needs the declared types, a name, a timestamp and a real date."""
-    # The parser stops after one value. Inside an envelope, anything that follows it is noticed.
-    envelope = F.from_json(
-        F.concat(F.lit('{"events":['), "line", F.lit('],"closed":true}')),
-        f"events ARRAY<STRUCT<{schemas.WEB_EVENTS}>>, closed BOOLEAN, unreadable STRING",
+    """Parse JSON events. A line must be one object of the declared types with finite amounts, a
+    name, a timestamp and a real date.
+    """
+
+    def enveloped(opening: str, closing: str, content: str) -> Column:
+        text = F.concat(F.lit('{"content":' + opening), "line", F.lit(closing + ',"closed":true}'))
+        return F.from_json(text, f"content {content}, closed BOOLEAN, unreadable STRING", _STRICT)
+
+    # The parser stops after one value, so a line is read as a list entry and as a field. Whatever
+    # follows its first value may continue or close one of the two, but never both.
+    parsed = lines.withColumns(
         {
-            "columnNameOfCorruptRecord": "unreadable",
-            "allowSingleQuotes": "false",
-            "allowNonNumericNumbers": "false",
-        },
-    )
-    parsed = lines.withColumn("envelope", envelope)
-    parsed = parsed.withColumn("record", F.get("envelope.events", 0))
+            "as_entry": enveloped("[", "]", f"ARRAY<STRUCT<{schemas.WEB_EVENTS}>>"),
+            "as_field": enveloped("", "", "STRUCT<event_name: STRING>"),
+        }
+    ).withColumn("record", F.get("as_entry.content", 0))
     is_readable = F.expr(
-        """envelope.unreadable IS NULL AND envelope.closed AND size(envelope.events) = 1
+        """as_entry.unreadable IS NULL AND as_entry.closed AND size(as_entry.content) = 1
+           AND as_field.unreadable IS NULL AND as_field.closed
            AND record.event_name IS NOT NULL AND record.event_timestamp IS NOT NULL"""
     )
+    not_finite = F.lit([float("inf"), float("-inf"), float("nan")])
+    for amounts in _EVENT_AMOUNTS:
+        is_readable &= ~F.arrays_overlap(F.expr(amounts), not_finite).eqNullSafe(True)
     return _accept_or_reject(parsed, is_readable)
 
 
@@ -111,7 +130,7 @@ def parse_spend_lines(lines: DataFrame) -> DataFrame:
 
 
 def _accept_or_reject(parsed: DataFrame, is_readable: Column) -> DataFrame:
-    accepted = is_readable & try_compact_date(F.col("record.event_date")).isNotNull()
+    accepted = is_readable & F.expr(try_compact_date("record.event_date")).isNotNull()
     rejected_line = F.when(accepted, None).otherwise(F.col("line")).alias("rejected_line")
     return parsed.select("record.*", "file_name", rejected_line)
 
@@ -125,19 +144,32 @@ def split_load(parsed: DataFrame) -> Load:
     )
 
 
-def load_event_files(folder: str, warehouse: Warehouse) -> Load:
-    """Replace the tables `raw_web_events` and `rejected_event_lines` by the files in `folder`."""
-    parsed = parse_event_lines(read_lines(warehouse.spark.read, folder))
-    return _store(parsed, warehouse, "raw_web_events", "rejected_event_lines")
-
-
-def load_spend_files(folder: str, warehouse: Warehouse) -> Load:
-    """Replace the tables `raw_ad_spend` and `rejected_spend_lines` by the files in `folder`."""
-    parsed = parse_spend_lines(read_lines(warehouse.spark.read, folder))
-    return _store(parsed, warehouse, "raw_ad_spend", "rejected_spend_lines")
+def load_event_files(folder: str, warehouse: Warehouse, resume: bool = False) -> Load:
+    """Replace the tables `raw_web_events` and `rejected_event_lines` by the files in `folder`.
 
-
-def _store(parsed: DataFrame, warehouse: Warehouse, table: str, quarantine: str) -> Load:
-    with scratch_scope(warehouse.spark):
-        loaded, rejected = split_load(parsed)
-        return Load(warehouse.store(table, loaded), warehouse.store(quarantine, rejected))
+    With `resume`, tables that were loaded to the end from the same files are kept.
+    """
+    tables = map(warehouse.table, ("raw_web_events", "rejected_event_lines"))
+    return _load(folder, parse_event_lines, *tables, resume)
+
+
+def load_spend_files(folder: str, warehouse: Warehouse, resume: bool = False) -> Load:
+    """Like `load_event_files`, for the tables `raw_ad_spend` and `rejected_spend_lines`."""
+    tables = map(warehouse.table, ("raw_ad_spend", "rejected_spend_lines"))
+    return _load(folder, parse_spend_lines, *tables, resume)
+
+
+def _load(
+    folder: str,
+    parse: Callable[[DataFrame], DataFrame],
+    table: Table,
+    quarantine: Table,
+    resume: bool,
+) -> Load:
+    origin = repr((__version__, fingerprint(table.spark, folder)))
+    if resume and table.is_built_from(origin) and quarantine.is_built_from(origin):
+        return Load(table.read(), quarantine.read())
+    with scratch_scope(table.spark):
+        loaded, rejected = split_load(parse(read_lines(table.spark.read, folder)))
+        loaded = table.replace(loaded, origin=origin)
+        return Load(loaded, quarantine.replace(rejected, origin=origin))

@@ -11,11 +11,15 @@ from touchledger.sources import schemas
 from touchledger.sources.scratch import scratch_scope
 from touchledger.sources.uploads import read_lines
 
+# A stream remembers the names of the files that are at most this much older than its newest, and
+# ignores older ones. By default none is too late. Where files carry the time of their upload, a few
+# days are safe and keep that memory flat.
+FILE_MEMORY_SETTING, DEFAULT_FILE_MEMORY = "spark.touchledger.rememberFilesFor", "36500d"
+
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     reader = spark.readStream.option("recursiveFileLookup", "true")
-    # By default a file is ignored once others are a week newer. Here, none is too late.
-    reader = reader.option("maxFileAge", "36500d")
+    reader = reader.option("maxFileAge", spark.conf.get(FILE_MEMORY_SETTING, DEFAULT_FILE_MEMORY))
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 

@@ -6,16 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from touchledger.functions.aggregates import sums
 from touchledger.functions.dates import utc_hour_start
 from touchledger.functions.values import is_purchase
 from touchledger.operators.cleaning import flatten_events
-from touchledger.sources.tables import Warehouse
+from touchledger.relational import stack
+from touchledger.sources.keyed import KeyedTable
 from touchledger.streaming.feeds import for_each_batch
 from touchledger.vocabulary import CHANNELS
 
-# Hours are counted before the shuffle and a year has under 9,000, so few partitions are enough.
-PARTITIONS_SETTING, STATE_PARTITIONS = "spark.sql.shuffle.partitions", 8
-
 
 def hourly_tracking_health(raw_events: DataFrame) -> DataFrame:
     """Counts of raw rows, repeats included, per UTC hour. Works on a table and on a stream."""
@@ -36,22 +35,27 @@ def hourly_tracking_health(raw_events: DataFrame) -> DataFrame:
 def maintain_tracking_health(
     raw_events: DataFrame, target_dir: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep the hourly counts in the table `tracking_health`. The state is one row per hour."""
+    """Keep the hourly counts in the table `tracking_health`.
+
+    The table is the only state: each batch adds its counts to it. Its version is the number of that
+    batch, so a repeated batch is not counted again.
+    """
 
-    def store(hours: DataFrame, _: int) -> None:
-        Warehouse(hours.sparkSession, target_dir).store("tracking_health", hours)
+    def add(batch: DataFrame, number: int) -> None:
+        table, hours = _table(batch.sparkSession, target_dir), hourly_tracking_health(batch)
+        if table.version is None:
+            table.write_snapshot(hours, number)
+        elif table.version < number:
+            totals = stack(table.read(), hours).groupBy("hour_start").agg(*sums(hours.columns[1:]))
+            table.write_snapshot(totals, number)
 
-    progress_dir = f"{target_dir}/_progress/tracking_health"
-    hours, settings = hourly_tracking_health(raw_events), raw_events.sparkSession.conf
-    # A query takes a copy of the settings when it starts, and keeps one state store per partition.
-    usual = settings.get(PARTITIONS_SETTING)
-    settings.set(PARTITIONS_SETTING, STATE_PARTITIONS)
-    try:
-        return for_each_batch(hours, store, progress_dir, interval, output_mode="complete")
-    finally:
-        settings.set(PARTITIONS_SETTING, usual)
+    return for_each_batch(raw_events, add, f"{target_dir}/_progress/tracking_health", interval)
 
 
 def read_tracking_health(spark: SparkSession, target_dir: str) -> DataFrame:
     """The current hourly counts."""
-    return Warehouse(spark, target_dir).table("tracking_health").read()
+    return _table(spark, target_dir).read()
+
+
+def _table(spark: SparkSession, target_dir: str) -> KeyedTable:
+    return KeyedTable(spark, f"{target_dir}/tracking_health", ["hour_start"], "hour_start")

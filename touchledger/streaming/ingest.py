@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from touchledger.functions.dates import utc_day
-from touchledger.operators.cleaning import EVENT_KEY, clean_events
-from touchledger.relational import among_days, distinct_days, join_on, stack
+from touchledger.operators.cleaning import clean_events
+from touchledger.plans.live import LiveWarehouse
+from touchledger.relational import stack
 from touchledger.sources import schemas
-from touchledger.sources.scratch import materialize
 from touchledger.sources.tables import read_source, small_table, table_path
 from touchledger.sources.uploads import Load, parse_event_lines, split_load
 from touchledger.streaming.feeds import for_each_batch
@@ -58,34 +57,20 @@ def append_clean_events(
 ) -> StreamingQuery:
     """Append each event once to `clean_events`. The copy that arrives first survives.
 
-    A batch is compared with the keys that earlier batches stored for its own days. It has a folder
-    of its own within each day, which a repeat of the batch replaces.
+    A repeat of a batch finds all its keys stored, and adds nothing.
     """
-    path = table_path(target_dir, "clean_events")
-
-    def append(batch: DataFrame, number: int) -> None:
-        new = _in_folders(batch, number)
-        if number > 0:
-            new = materialize(new, "arrived")
-            stored = batch.sparkSession.read.schema(new.schema).parquet(path)
-            same_days = among_days("utc_day", distinct_days(new, "utc_day"))
-            earlier = stored.where(same_days & (F.col("batch") < number)).select(*EVENT_KEY)
-            # This way the batch's keys can be broadcast, and stored rows stay where they are.
-            known = join_on(earlier, new.select(*EVENT_KEY), EVENT_KEY, "semi")
-            new = join_on(new, known, EVENT_KEY, "anti")
-        writer = new.hint("rebalance", "utc_day").write.partitionBy("utc_day", "batch")
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+
+    def append(batch: DataFrame, _: int) -> None:
+        live = LiveWarehouse(batch.sparkSession, target_dir)
+        live.merge_events(batch, append_only=True)
+        live.compact(only_if_due=True)
 
     return for_each_batch(raw_events, append, f"{target_dir}/_progress/clean_events", interval)
 
 
 def read_clean_events(spark: SparkSession, target_dir: str) -> DataFrame:
     """What `append_clean_events` has written so far."""
-    schema = _in_folders(small_table(spark, [], schemas.WEB_EVENTS), 0).schema
-    stored = spark.read.schema(schema).parquet(table_path(target_dir, "clean_events"))
-    return stored.drop("utc_day", "batch")
-
-
-def _in_folders(raw_events: DataFrame, batch_number: int) -> DataFrame:
-    folders = {"utc_day": utc_day(F.col("event_timestamp")), "batch": F.lit(batch_number)}
-    return clean_events(raw_events).withColumns(folders)
+    events = LiveWarehouse(spark, target_dir).events
+    if events.version is None:
+        return clean_events(small_table(spark, [], schemas.WEB_EVENTS))
+    return events.read().drop("utc_day")

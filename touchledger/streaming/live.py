@@ -15,7 +15,6 @@ from touchledger.operators.report import spend_against_revenue
 from touchledger.plans.live import LiveWarehouse
 from touchledger.relational import stack
 from touchledger.session import run_together
-from touchledger.sources.tables import Warehouse
 from touchledger.streaming.feeds import for_each_batch
 
 
@@ -91,11 +90,11 @@ def maintain_spend_vs_revenue(
 
         run_together(live.spark, take_events, take_spend)
         both = spend_against_revenue(live.daily_sessions.read(), live.daily_spend.read())
-        Warehouse(live.spark, target_dir).store("spend_vs_revenue", both)
+        live.spend_vs_revenue.write_snapshot(both)
 
     return _maintain(feeds, refresh, target_dir, interval)
 
 
 def read_spend_vs_revenue(spark: SparkSession, target_dir: str) -> DataFrame:
     """The current channel-days of `maintain_spend_vs_revenue`."""
-    return Warehouse(spark, target_dir).table("spend_vs_revenue").read()
+    return LiveWarehouse(spark, target_dir).spend_vs_revenue.read()

@@ -1,5 +1,7 @@
 """The shop's fixed names for events, channels and money."""
 
+from collections.abc import Mapping
+
 # Tracked events, in the order in which a buyer passes them.
 SHOP_STEPS = (
     "session_start",
@@ -22,4 +24,9 @@ SPEND_CHANNELS = tuple(channel for channel in CHANNELS if channel != DIRECT)
 PAID_CHANNELS = ("Paid Search", "Social")
 COSTED_CHANNELS = ("Paid Search", "Social", "Email")
 
+# A mapping gives channels, by their exact name, one of these types.
+CHANNEL_TYPES = ("Paid", "Unpaid")
+ChannelTypes = Mapping[str, str]
+DEFAULT_CHANNEL_TYPES = {name: "Paid" if name in PAID_CHANNELS else "Unpaid" for name in CHANNELS}
+
 CURRENCY = "USD"
