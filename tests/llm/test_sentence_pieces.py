@@ -10,6 +10,7 @@ from sentencepiece import SentencePieceProcessor
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from touchledger.llm.sentence_pieces import best_states, decode_pieces, encode_pieces
 from touchledger.llm.tokens import vocabulary_file
+from touchledger.sources.tables import small_table
 
 MODEL = vocabulary_file("piece_bpe_32k.model")
 HARD_TO_CUT = [
@@ -56,3 +57,12 @@ def test_no_rows_and_null_ids(spark):
     assert encode_pieces(documents(spark, []), MODEL).collect() == []
     nulls = spark.sql("SELECT CAST(NULL AS ARRAY<INT>) AS ids")
     assert nulls.select(decode_pieces("ids", MODEL)).first()[0] is None
+
+
+def test_any_ids_decode_as_the_model_decodes_them(spark):
+    model, chance = SentencePieceProcessor(model_file=str(MODEL)), random.Random(0)
+    telling = [0, 1, 2, *model.encode("  a\U00010348b\n ")]
+    lists = [chance.choices(telling, k=chance.randrange(7)) for _ in range(2000)]
+    table = small_table(spark, [(ids,) for ids in lists], "ids ARRAY<INT>")
+    decoded = table.select("ids", decode_pieces("ids", MODEL)).collect()
+    assert all(text == model.decode(ids) for ids, text in decoded)

@@ -15,8 +15,9 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from contextlib import suppress
 from functools import cached_property, lru_cache
-from itertools import product
+from itertools import chain, product
 from pathlib import Path
 
 import numpy as np
@@ -25,8 +26,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from touchledger.llm.arrays import to_lists
-from touchledger.llm.batches import per_text, ship_package, whole_text
+from touchledger.llm.arrays import from_binaries, offsets_of, to_binaries, to_lists
+from touchledger.llm.batches import per_text, ship_package, slices, whole_text
 from touchledger.sources.scratch import materialize
 
 CHUNK_CHARACTERS = 16_384
@@ -36,7 +37,8 @@ State = tuple[int, int]
 Matrix = dict[tuple[State, State], float]
 
 _SPACE = "▁"
-_WORD_START = re.compile(f"(?<=[^{_SPACE}]){_SPACE}")
+_WORD_START = re.compile(f"(?<=[^{_SPACE}])(?={_SPACE})")
+_WHOLE_WORDS = re.compile(f"{_WORD_START.pattern}.*{_WORD_START.pattern}", re.DOTALL)
 _EDGE: State = (0, 0)
 # Appended to a model, these protocol buffer fields turn off `add_dummy_prefix` and
 # `remove_extra_whitespaces`, which must not apply to a part of a text.
@@ -59,11 +61,7 @@ def encode_pieces(
     model = Path(model_file).read_bytes()
     rows = docs.select(F.struct(*keep).alias("kept"), whole_text().alias("text"))
     is_long = F.length("text") > chunk_characters
-
-    def encode_whole(texts: pa.Array) -> pa.Array:
-        return _id_lists([_load(model).whole.encode(text) for text in texts.to_pylist()])
-
-    ids = per_text(encode_whole, "array<int>", max_bytes=1 << 20)
+    ids = per_text(lambda texts: _load(model).encode(texts), "array<int>")
     short = rows.where(~is_long).select("kept", F.lit(1).alias("n_chunks"), ids.alias("ids"))
     long = _encode_in_chunks(rows.where(is_long), model, chunk_characters)
     return short.unionByName(long).select("kept.*", "n_chunks", "ids")
@@ -73,13 +71,7 @@ def decode_pieces(ids: Column | str, model_file: str | Path) -> Column:
     """The text of each list of ids; null for a null list."""
     ship_package(SparkSession.active())
     model = Path(model_file).read_bytes()
-
-    def decode(lists):
-        arrays = lists.to_numpy(zero_copy_only=False)
-        texts = (None if own is None else _load(model).whole.decode(own.tolist()) for own in arrays)
-        return pa.array(texts, pa.string())
-
-    return F.arrow_udf(decode, "string")(ids)
+    return F.arrow_udf(lambda lists: _load(model).decode(lists), "string")(ids)
 
 
 def best_states(matrices: Sequence[Matrix]) -> list[tuple[State, State]]:
@@ -124,12 +116,12 @@ def _encode_in_chunks(rows: DataFrame, model: bytes, chunk_characters: int) -> D
 
     def backtrace(chunks, overhangs):
         pairs = zip(chunks, overhangs.to_pylist(), strict=True)
-        return _id_lists([_load(model).between(chunk.as_py(), *ends) for chunk, ends in pairs])
+        texts = pa.array([_between(chunk.as_py(), *ends) for chunk, ends in pairs])
+        return pa.concat_arrays([_load(model).segment(texts[part]) for part in slices(texts)])
 
     numbered = rows.withColumn("serial", F.monotonically_increasing_id())
     parts = F.posexplode(per_text(cut, _CHUNKS)).alias("place", "chunk")
     chunks = materialize(numbered.select("serial", "kept", parts), "text-chunks")
-    chunks = chunks.repartition("serial", "place")
     paths = (
         chunks.select("serial", "place", F.arrow_udf(transfer, _MATRIX)("chunk").alias("matrix"))
         .groupBy("serial")
@@ -149,9 +141,10 @@ def _encode_in_chunks(rows: DataFrame, model: bytes, chunk_characters: int) -> D
     )
 
 
-def _id_lists(lists: list[Sequence[int]]) -> pa.Array:
-    arrays = [np.asarray(ids, np.int32) for ids in lists]
-    return to_lists(np.concatenate(arrays), np.array([len(ids) for ids in arrays]))
+def _between(chunk: dict[str, str], entry_overhang: int, exit_overhang: int) -> str:
+    """The text from the piece at the chunk's first cut up to the piece at its second."""
+    text = chunk["before"] + chunk["body"]
+    return text[len(chunk["before"]) - entry_overhang : len(text) - exit_overhang]
 
 
 @lru_cache(maxsize=1)
@@ -192,6 +185,54 @@ class _Model:
     def _parts_words(self) -> bool:
         return not any(_WORD_START.search(piece) for piece in self._pieces)
 
+    @cached_property
+    def _spellings(self) -> pa.Array:
+        """The bytes that each id adds to a text that has begun."""
+
+        def spelling(piece: int) -> bytes:
+            if self.whole.is_byte(piece):
+                return bytes([int(self._pieces[piece][1:-1], 16)])
+            if self.whole.is_control(piece) or self.whole.is_unknown(piece):
+                return self.whole.decode([piece]).encode()
+            return self._pieces[piece].replace(_SPACE, " ").encode()
+
+        return pa.array(map(spelling, range(len(self._pieces))), pa.binary())
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of whole texts."""
+        return self.segment(pa.array(map(self.whole.normalize, texts.to_pylist()), pa.string()))
+
+    def segment(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of normalised texts. Each distinct word is segmented once."""
+        data, sizes = from_binaries(texts)
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[offsets_of(sizes)] = True
+        if self._parts_words:
+            first, second, third = _SPACE.encode()
+            spaces = np.flatnonzero(data == first)
+            spaces = spaces[(data[spaces + 1] == second) & (data[spaces + 2] == third)]
+            is_cut[spaces[np.diff(spaces, prepend=-4) > 3]] = True
+        cuts = np.flatnonzero(is_cut)
+        words = to_binaries(data, np.diff(cuts)).view(pa.string()).dictionary_encode()
+        pieces = self._fragments.encode(words.dictionary.to_pylist(), num_threads=1)
+        lengths = np.fromiter(map(len, pieces), np.int64)
+        by_word = to_lists(np.fromiter(chain(*pieces), np.int32), lengths).take(words.indices)
+        ends = by_word.offsets.to_numpy()[np.searchsorted(cuts, offsets_of(sizes))]
+        return to_lists(by_word.values, np.diff(ends))
+
+    def decode(self, lists: pa.Array) -> pa.Array:
+        """The text of each list of ids."""
+        rows = lists.to_numpy(zero_copy_only=False)
+        return pa.array((None if ids is None else self._text_of(ids) for ids in rows), pa.string())
+
+    def _text_of(self, ids: np.ndarray) -> str:
+        """The model decides how a text begins and what broken bytes become."""
+        opening = self.whole.decode(ids[:1].tolist())
+        if opening.strip("\ufffd"):
+            with suppress(UnicodeDecodeError):
+                return opening + from_binaries(self._spellings.take(ids[1:]))[0].tobytes().decode()
+        return self.whole.decode(ids.tolist())
+
     def chunks(self, text: str, size: int) -> list[dict[str, str]]:
         """The normalised text in chunks, each with the part of its neighbours a piece can cover."""
         text, reach = self.whole.normalize(text), int(self._widths.max())
@@ -206,9 +247,9 @@ class _Model:
 
     def transfer_matrix(self, before: str, body: str, after: str) -> Matrix:
         """The finite entries of a chunk's matrix, up to a constant that is the same in all."""
-        if self._parts_words and (words := [match.start() for match in _WORD_START.finditer(body)]):
+        if self._parts_words:
             # No piece spans the start of a word, so the whole words add the same to every entry.
-            body = body[: words[0]] + body[words[-1] :]
+            body = _WHOLE_WORDS.sub("", body, count=1)
         text, first_cut, second_cut = before + body + after, len(before), len(before + body)
         entries = self._states(text, first_cut) if before else {_EDGE}
         exits = self._states(text, second_cut) if after else {_EDGE}
@@ -222,12 +263,6 @@ class _Model:
                 matrix[entry, leave] = float(self._scores[ids[:-1] if after else ids].sum())
         return matrix
 
-    def between(self, chunk: dict[str, str], entry_overhang: int, exit_overhang: int) -> np.ndarray:
-        """The ids from the piece at the chunk's first cut up to that at its second."""
-        text = chunk["before"] + chunk["body"]
-        own = text[len(chunk["before"]) - entry_overhang : len(text) - exit_overhang]
-        return np.array(self._fragments.encode(own), np.int32)
-
     def _states(self, text: str, cut: int) -> set[State]:
         """The pieces of the vocabulary that could cover the character after the cut."""
         reach, unknown = int(self._widths.max()), self.whole.unk_id()
