@@ -33,6 +33,7 @@ from touchledger.llm.arrays import flat, list_lengths, offsets_of, ranges, runs,
 from touchledger.llm.links import TALLY_SCHEMA, LinkTally, duplicate_classes
 from touchledger.llm.shared_shingles import reduced_sets, text_key
 from touchledger.llm.shingles import SHINGLE_WORDS
+from touchledger.operators.skew import KeySet
 from touchledger.relational import first_per_key, join_on, stack
 from touchledger.sources.scratch import materialize
 
@@ -137,26 +138,29 @@ def _task_sized(regions: DataFrame, threshold: Fraction, task_sets: int) -> Data
             f"load > {2 * task_sets} AND lefts + rights > 2 AS too_large",
         )
         sizes = materialize(sizes, "region-sizes")
-        done.append(regions.join(sizes.where("NOT too_large"), "region", "left_semi"))
         large = sizes.where("too_large")
-        if large.isEmpty():
+        hot = KeySet(large.select("region"), large.count())
+        done.append(hot.outside(regions).join(sizes, "region", "left_semi"))
+        if not hot:
             return stack(*done)
-        regions = _split(regions, large, threshold, depth)
+        plans = _draw_pivots(hot.join(regions, large, "inner"))
+        regions = _split(hot.inside(regions), materialize(plans, "pivots"), threshold, depth)
 
 
-def _split(regions: DataFrame, large: DataFrame, threshold: Fraction, depth: int) -> DataFrame:
-    """The cells of the `large` regions. Sets stream past their pivots in any number of tasks."""
+def _draw_pivots(large: DataFrame) -> DataFrame:
+    """One row per large region with its `pivots`. Each task sends only its own best draws."""
     draw = F.row_number().over(Window.partitionBy("region").orderBy(F.xxhash64("region", "node")))
-    drawn = (
-        regions.join(large, "region")
-        .where("IF(move_left, is_left, is_right)")
+    return (
+        large.where("IF(move_left, is_left, is_right)")
         .withColumn("draw", draw)
         .where(F.col("draw") <= _PIVOTS)
+        .groupBy("region", "load", "move_left", "stalled")
+        .agg(F.collect_list(F.struct("lot", "size", "atoms", "weights")).alias("pivots"))
     )
-    pivot = F.struct("lot", "size", "atoms", "weights")
-    plans = drawn.groupBy("region", "load", "move_left", "stalled").agg(
-        F.collect_list(pivot).alias("pivots")
-    )
+
+
+def _split(regions: DataFrame, plans: DataFrame, threshold: Fraction, depth: int) -> DataFrame:
+    """The cells of the regions. Their sets stream past the pivots in any number of tasks."""
     columns = regions.columns
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,9 +170,7 @@ def _split(regions: DataFrame, large: DataFrame, threshold: Fraction, depth: int
                 rows = batch.select(columns).take(order[start : start + length])
                 yield from _cells_of(rows, batch.slice(order[start], 1), threshold, depth)
 
-    return regions.join(materialize(plans, "pivots"), "region").mapInArrow(
-        split, regions.schema.toNullable()
-    )
+    return regions.join(plans, "region").mapInArrow(split, regions.schema.toNullable())
 
 
 def _cells_of(

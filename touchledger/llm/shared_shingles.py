@@ -79,7 +79,7 @@ def reduced_sets(docs: DataFrame, threshold: Fraction, words: int) -> DataFrame:
         F.col("doc_id").cast("bigint"), text_key().alias("text_key"), whole_text().alias("text")
     )
     text_bytes = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = text_bytes // BUCKET_TEXT_BYTES + docs.sparkSession.sparkContext.defaultParallelism
+    buckets = text_bytes // BUCKET_TEXT_BYTES + 1
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
