@@ -2,12 +2,12 @@
 
 One zstandard dictionary is trained on toxic text and one on ordinary text. Each window of a
 document is compressed with both, and its *gain* is the share of its bytes that the toxic dictionary
-saves. A window is one word: abuse is a few words among hundreds, and in longer windows chance
-differences between the dictionaries hide them. For the same reason the toxic dictionary is trained
-on toxic documents without the words that ordinary documents use too.
+saves. Windows are single words and their stems: abuse is a few words among hundreds, and in longer
+windows chance differences between the dictionaries hide them. For the same reason the toxic
+dictionary is trained on toxic documents without the windows that ordinary documents have too.
 
 A document's evidence is the most windows over a gain threshold that fall into one passage, each
-distinct window counted once. The threshold, and the logistic curve that turns evidence and length
+distinct word counted once. The threshold, and the logistic curve that turns evidence and length
 into a probability, are calibrated on all labelled documents.
 """
 
@@ -33,6 +33,7 @@ CUTOFF = 0.5
 MAX_EXAMPLES = 10_000
 GAINS = (0.2, 0.3, 0.35, 0.4, 0.45, 0.5, 0.55, 0.6, 0.7)
 PASSAGE_WORDS = 512
+STEM_LETTERS = 5
 
 _TOXIC_WORDS = 20_000
 _ORDINARY_WORDS = 200_000
@@ -60,20 +61,20 @@ class Dictionaries:
         return (ordinary - _compressed_lengths(windows, self.toxic)) / np.maximum(ordinary, 1)
 
     def evidence(self, column: str = "text") -> Column:
-        """Each text's number of distinct `windows`, and its `hits` at each of the `GAINS`."""
+        """Each text's number of `windows`, and its `hits` at each of the `GAINS`."""
 
         def measure(texts: pa.Array) -> pa.Array:
-            owners, places, codes, words = _first_mentions(texts)
-            gains = self.gains(words)[codes]
+            owners, places, codes, windows = _windows(texts)
+            gains = self.gains(windows)[codes]
             places = places + owners * PASSAGE_WORDS
             hits = np.zeros((len(texts), len(GAINS)), np.int32)
             for level, least in enumerate(GAINS):
                 over = gains >= least
                 reach = np.searchsorted(places[over], places[over] + PASSAGE_WORDS)
                 np.maximum.at(hits[:, level], owners[over], reach - np.arange(len(reach)))
-            windows = np.bincount(owners, minlength=len(texts))
+            counts = np.bincount(owners, minlength=len(texts))
             levels = to_lists(hits.ravel(), np.full(len(texts), len(GAINS)))
-            return pa.StructArray.from_arrays([windows, levels], ["windows", "hits"])
+            return pa.StructArray.from_arrays([counts, levels], ["windows", "hits"])
 
         return per_text(measure, "struct<windows: bigint, hits: array<int>>", column)
 
@@ -126,11 +127,11 @@ def drop_toxic(docs: DataFrame, labels: DataFrame, cutoff: float = CUTOFF) -> Da
 def train_dictionaries(examples: DataFrame) -> Dictionaries:
     """Train both dictionaries on a bounded table of `text`s that are `toxic` or not."""
 
-    def distinct_words(texts: pa.Array) -> pa.Array:
-        owners, _, codes, words = _first_mentions(texts)
+    def windows_of(texts: pa.Array) -> pa.Array:
+        owners, _, codes, words = _windows(texts)
         return to_lists(words.take(codes), np.bincount(owners, minlength=len(texts)))
 
-    words = F.filter(per_text(distinct_words, "array<string>"), lambda word: F.length(word) <= 64)
+    words = F.filter(per_text(windows_of, "array<string>"), lambda word: F.length(word) <= 64)
     examples = materialize(examples.select("toxic", words.alias("words")).distinct(), "examples")
     counts = (
         examples.select("toxic", F.explode("words").alias("word"))
@@ -164,11 +165,11 @@ def _marked_words(examples: DataFrame, counts: DataFrame) -> list[str]:
     toxic, total = examples.agg(F.count_if("toxic"), F.count("*")).first()
     share = (toxic + 1) / (total + 2)
     surprise = F.expr(
-        f"toxic * ln(toxic / (toxic + ordinary) / {share}D) + "
+        f"(toxic - 1) * ln(toxic / (toxic + ordinary) / {share}D) + "
         f"coalesce(ordinary * ln(ordinary / (toxic + ordinary) / {1 - share}D), 0)"
     )
     likelier = F.col("toxic") / share >= 8 * F.col("ordinary") / (1 - share)
-    marked = counts.where(likelier & (surprise >= math.log(toxic + 1)) & (F.col("toxic") > 1))
+    marked = counts.where(likelier & (surprise >= math.log(toxic + 1)))
     return [row.word for row in marked.orderBy(surprise.desc(), "word").take(_TOXIC_WORDS)]
 
 
@@ -203,16 +204,21 @@ def _compressed_lengths(windows: Sequence[bytes], content: bytes) -> np.ndarray:
     return lengths - len(compress(_PADDING[1:]))
 
 
-def _first_mentions(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
-    """The text, place and code of each text's distinct words, in reading order, and the words.
+def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+    """The text, word number and code of each window, in reading order, and the distinct windows.
 
-    Words are lower-cased and end at any ASCII character that is no letter or digit.
+    A word gives its two windows where a text first has it. Words are lower-cased and end at any
+    ASCII character that is no letter or digit.
     """
     data, sizes = from_binaries(pc.utf8_lower(texts))
     owners, codes, words = split_words(to_binaries(_FOLDED[data], sizes).view(pa.string()))
     by_word = np.sort(codes.astype(np.int64) << 32 | np.arange(len(codes))) & 0xFFFFFFFF
     places = np.sort(by_word[runs(codes[by_word], owners[by_word])[0]])
-    return owners[places], places, codes[places], words
+    stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, STEM_LETTERS), "-", "")
+    stems = stems.dictionary_encode()
+    both = np.column_stack([codes[places], len(words) + stems.indices.to_numpy()[codes[places]]])
+    windows = pa.concat_arrays([words, stems.dictionary])
+    return owners[places].repeat(2), places.repeat(2), both.ravel(), windows
 
 
 def _calibrate(labelled: DataFrame) -> tuple[int, tuple[float, float, float]]:
@@ -229,7 +235,9 @@ def _calibrate(labelled: DataFrame) -> tuple[int, tuple[float, float, float]]:
     )
     cells = np.array(sorted(cells.collect()), float).reshape(-1, 5)
     fits = [_logistic(*cells[cells[:, 0] == level, 1:].T) for level in range(len(GAINS))]
-    level = int(np.argmin([loss for loss, _ in fits]))
+    # Of thresholds that the labels cannot tell apart, the strictest errs least on unseen words.
+    lowest = min(loss for loss, _ in fits)
+    level = max(level for level, (loss, _) in enumerate(fits) if loss <= lowest + 1)
     return level, fits[level][1]
 
 
