@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import io
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextvars import Context
 from pathlib import Path
 
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from touchledger.sources import files
 from touchledger.sources.scratch import scratch_path
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 _PACKAGE = Path(__file__).parents[1]
 _ARCHIVE = f"{_PACKAGE.name}-code"
@@ -39,6 +39,20 @@ def slices(
         stop = min(max(int(np.searchsorted(ends, limit, "right")), start + 1), start + max_rows)
         yield slice(start, stop)
         start = stop
+    release_memory()
+
+
+def resliced(
+    batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that are `slices` of `column`."""
+    return (batch[rows] for batch in batches for rows in slices(batch[column], max_bytes))
+
+
+def release_memory() -> None:
+    """Hand freed memory back. Workers live from job to job, and each allocator keeps its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def per_text(

@@ -36,7 +36,7 @@ def sketch(column: str = "text", fraction: float = FRACTION, words: int = SHINGL
         kept[offsets[:-1][sizes > 0]] = True
         return to_lists(hashes[kept], np.diff(offsets_of(kept)[offsets]))
 
-    return per_text(sketches, "array<bigint>", column, max_bytes=4 << 20)
+    return per_text(sketches, "array<bigint>", column)
 
 
 def fingerprint_documents(docs: DataFrame, fraction: float = FRACTION) -> DataFrame:

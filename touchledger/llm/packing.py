@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.llm.arrays import from_binaries, ranges, to_binaries
-from touchledger.llm.batches import ship_package, slices, whole_text
-from touchledger.llm.tokens import ID_TYPE, load_encoder
+from touchledger.llm.batches import resliced, ship_package, whole_text
+from touchledger.llm.tokens import ENCODED_AT_ONCE, ID_TYPE, load_encoder
 from touchledger.sources.scratch import materialize
 
 CAPACITY = 4096
@@ -39,7 +39,7 @@ def cut_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = load_encoder(definition)
-        for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
+        for rows in resliced(batches, "text", ENCODED_AT_ONCE):
             ids, lengths = from_binaries(encoder.encode(rows["text"], end_id), ID_TYPE)
             counts = -(-lengths // capacity)
             owners = np.repeat(np.arange(len(rows)), counts)

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchledger.llm.automata import END, Automaton, infer_automaton
-from touchledger.llm.batches import per_text, ship_package, slices, whole_text
+from touchledger.llm.batches import per_text, resliced, ship_package, whole_text
 from touchledger.sources.scratch import materialize
 
 # The fixed rules. `value` is the credential itself. A match whose value is too short is dropped,
@@ -180,7 +180,7 @@ def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema({"kind": "string", "value": "string", "step": "int64", "count": "int64"})
     numbers = bytes(_SYMBOLS.find(chr(byte).translate(_SHAPE)) % 256 for byte in range(256))
     counts = np.zeros(len(_SYMBOLS) ** 2, np.int64)
-    for texts in (batch["text"][part] for batch in batches for part in slices(batch["text"])):
+    for texts in (rows["text"] for rows in resliced(batches, "text")):
         labelled, spans = [], [[] for _ in range(len(texts))]
         for row, kind, match in _rule_matches(texts):
             labelled.append({"kind": kind, "value": match["value"]})

@@ -29,10 +29,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.llm.arrays import flat, list_lengths, offsets_of, ranges, runs, scramble, to_lists
-from touchledger.llm.batches import ship_package, slices, whole_text
+from touchledger.llm.batches import resliced, ship_package, whole_text
 from touchledger.llm.shingles import shingle_sets
 
-CHUNK_TEXT_BYTES = 6 << 20
 BUCKET_TEXT_BYTES = 16 << 20
 
 # What a chunk says about a shingle: which `circle` of its sets holds it, how many sets those are,
@@ -83,10 +82,7 @@ def reduced_sets(docs: DataFrame, threshold: Fraction, words: int) -> DataFrame:
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
-        chunks = (
-            batch[part] for batch in batches for part in slices(batch["text"], CHUNK_TEXT_BYTES)
-        )
-        for number, chunk in enumerate(chunks):
+        for number, chunk in enumerate(resliced(batches, "text")):
             name = xxhash.xxh3_64_intdigest(f"{task}/{number}".encode()) >> 2
             yield _report(chunk, name, buckets, words)
 

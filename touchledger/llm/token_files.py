@@ -28,9 +28,9 @@ from touchledger.llm.arrays import (
     to_binaries,
     to_lists,
 )
-from touchledger.llm.batches import per_text, ship_package, slices
+from touchledger.llm.batches import per_text, resliced, ship_package
 from touchledger.llm.huffman import Code, code_lengths
-from touchledger.llm.tokens import ID_TYPE, load_encoder
+from touchledger.llm.tokens import ENCODED_AT_ONCE, ID_TYPE, load_encoder
 from touchledger.sources import files
 from touchledger.sources.scratch import materialize, scratch_scope
 
@@ -67,7 +67,7 @@ def write_token_files(
         return to_binaries(ids.astype(narrow), counts)
 
     with scratch_scope(spark):
-        ids = per_text(tokenize, "binary").alias("ids")
+        ids = per_text(tokenize, "binary", max_bytes=ENCODED_AT_ONCE).alias("ids")
         tokens = docs.select(F.col("doc_id").cast("bigint"), ids)
         n_tokens = F.expr(f"length(ids) DIV {np.dtype(narrow).itemsize}")
         tokens = materialize(tokens.withColumn("n_tokens", n_tokens), "token-ids")
@@ -100,9 +100,8 @@ def read_token_files(
     code, block_ids = Code(np.array(header["code_lengths"], np.uint8)), header["block_ids"]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch["bits"], 2 << 20):
-                yield _decode(batch[part], code, block_ids, start, stop)
+        for rows in resliced(batches, "bits", 2 << 20):
+            yield _decode(rows, code, block_ids, start, stop)
 
     stored = spark.read.schema(_STORED).parquet(f"{folder}/documents")
     wanted = stored.where(f"start < {stop} AND start + n_tokens > {start} AND {start < stop}")
@@ -114,10 +113,8 @@ def _count_ids(tokens: DataFrame, id_type: str, id_count: int) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(id_count, np.int64)
-        for batch in batches:
-            for part in slices(batch["ids"]):
-                ids, _ = from_binaries(batch["ids"][part], id_type)
-                counts += np.bincount(ids, minlength=id_count)
+        for rows in resliced(batches, "ids"):
+            counts += np.bincount(from_binaries(rows["ids"], id_type)[0], minlength=id_count)
         yield pa.record_batch({"id": np.flatnonzero(counts), "count": counts[counts > 0]})
 
     partial = tokens.select("ids").mapInArrow(count, "id bigint, count bigint")
@@ -167,7 +164,7 @@ def _encode(
     """Each document's bits and checkpoints, with the file that it belongs in."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in (batch[part] for batch in batches for part in slices(batch["ids"], 1 << 19)):
+        for rows in resliced(batches, "ids", 1 << 19):
             ids, counts = from_binaries(rows["ids"], id_type)
             data, sizes, checkpoints = code.encode(ids, counts, block_ids)
             file = _file_of(rows, cuts)

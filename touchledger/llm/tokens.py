@@ -10,7 +10,6 @@ import os
 from array import array
 from collections.abc import Callable
 from functools import lru_cache
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -21,6 +20,8 @@ from tokenizers import Tokenizer
 from touchledger.llm.arrays import list_lengths, to_lists
 
 ID_TYPE = "<u4"
+# Texts are best encoded in slices of this size: the larger a slice, the more its words repeat.
+ENCODED_AT_ONCE = 8 << 20
 
 _REMEMBERED_WORDS = 500_000
 _WORDS_AT_ONCE = 10_000
@@ -54,7 +55,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.id_count = max(self._tokenizer.get_vocab().values()) + 1
-        self._known: dict[str, bytes] = {}
+        self._known = pa.record_batch([[], []], pa.schema({"word": "string", "ids": "binary"}))
         probe = pa.array([_PROBE])
         marks_word_ends = bool(json.loads(definition)["model"].get("end_of_word_suffix"))
         self._by_word = marks_word_ends and self._word_by_word(probe) == self._whole(probe)
@@ -65,7 +66,8 @@ class Encoder:
         return pc.binary_join_element_wise(ids, np.array(end_id, ID_TYPE).tobytes(), b"")
 
     def _whole(self, texts: pa.Array) -> pa.BinaryArray:
-        return pa.array(self._tokenize(texts.to_pylist()), pa.binary())
+        encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        return pa.array([array("I", each.ids).tobytes() for each in encodings], pa.binary())
 
     def _word_by_word(self, texts: pa.Array) -> pa.BinaryArray:
         def without_marks(words: pa.Array) -> pa.BinaryArray:
@@ -75,19 +77,16 @@ class Encoder:
         return _through_words(texts, without_marks)
 
     def _remembered(self, words: pa.Array) -> pa.BinaryArray:
-        if len(self._known) > _REMEMBERED_WORDS:
-            # The words that came first are the frequent ones.
-            self._known = dict(islice(self._known.items(), _REMEMBERED_WORDS * 3 // 4))
-        words = words.to_numpy(zero_copy_only=False)
-        new = [word for word in words if word not in self._known]
-        for start in range(0, len(new), _WORDS_AT_ONCE):
-            part = new[start : start + _WORDS_AT_ONCE]
-            self._known.update(zip(part, self._tokenize(part), strict=True))
-        return pa.array(list(map(self._known.__getitem__, words)), pa.binary())
-
-    def _tokenize(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", encoding.ids).tobytes() for encoding in encodings]
+        """The ids of distinct words. Of the words seen before, the most recent are remembered."""
+        places = pc.index_in(self._known["word"], words)
+        new = np.setdiff1d(np.arange(len(words)), places.drop_null(), assume_unique=True)
+        parts = np.array_split(new, len(new) // _WORDS_AT_ONCE + 1)
+        new_ids = pa.concat_arrays([self._whole(words.take(part)) for part in parts])
+        learned = pa.record_batch([words.take(new), new_ids], self._known.schema)
+        used, unused = (self._known.filter(mask) for mask in (places.is_valid(), places.is_null()))
+        recent_first = pa.concat_batches([used, learned, unused])
+        self._known = recent_first[:_REMEMBERED_WORDS]
+        return recent_first["ids"].take(np.argsort(np.concatenate([places.drop_null(), new])))
 
 
 def _through_words(texts: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.BinaryArray:
