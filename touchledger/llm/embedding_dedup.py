@@ -25,7 +25,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchledger.llm.arrays import flat, from_binaries, list_lengths, to_binaries, to_lists
+from touchledger.llm.arrays import (
+    flat,
+    from_binaries,
+    list_lengths,
+    scramble,
+    to_binaries,
+    to_lists,
+)
 from touchledger.llm.batches import ship_package
 from touchledger.llm.links import TALLY_SCHEMA, LinkTally, duplicate_classes
 from touchledger.sources.scratch import materialize
@@ -108,7 +115,10 @@ class _Space:
         return np.clip(np.rint(points * self.scale), -127, 127).astype(np.int8)
 
     def cells(self, codes: np.ndarray, block: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(row, cell, is home) for each code's own cell and the later cells within its reach."""
+        """(row, cell, is home) for each code's own cell and the cells that it has to visit.
+
+        Of two cells only one sends visitors to the other. A hash says which, to even out the load.
+        """
         rows = np.arange(len(codes))
         cells, homes, spent = (np.zeros(len(codes), np.int64) for _ in range(3))
         axes = self.blocks[block]
@@ -122,8 +132,10 @@ class _Space:
             kept, part = np.nonzero(totals <= self.budgets[block])
             rows, cells, spent = rows[kept], cells[kept] * parts + part, totals[kept, part]
             homes = homes * parts + np.searchsorted(cuts, values[:, 0], "right")
-        onward = cells >= homes[rows]
-        return rows[onward], cells[onward], (cells == homes[rows])[onward]
+        homes = homes[rows]
+        upward = (scramble(cells) + scramble(homes)) >> 63 == 1
+        visited = (cells == homes) | ((cells > homes) == upward)
+        return rows[visited], cells[visited], (cells == homes)[visited]
 
     def first_close_block(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """For pairs of codes that are close in some block, the first such block."""
@@ -201,24 +213,25 @@ def _place(vectors: DataFrame, spaces: dict[int, _Space]) -> DataFrame:
 def _tiles(visits: DataFrame, tile_rows: int) -> DataFrame:
     """Cut each cell's work, its home vectors against all its vectors, into tiles of bounded size.
 
-    A crowded cell's vectors are dealt into bands. Tile (i, j) has the home vectors of band i on the
-    left and all vectors of band j on the right. Any other cell has one band, and so one tile.
+    Both sides of a crowded cell are dealt into bands, and each pair of bands is a tile. Any other
+    cell has one band on each side, and so one tile.
     """
     cell = ["width", "block", "cell"]
-    crowded = visits.groupBy(*cell).agg(F.ceil(F.count("*") / tile_rows).alias("bands"))
-    crowded = materialize(crowded.where("bands > 1"), "crowded-cells")
-    banded = (
-        visits.join(crowded, cell, "left")
-        .withColumn("bands", F.coalesce("bands", F.lit(1)))
-        .withColumn("band", F.pmod(F.xxhash64("node"), "bands"))
+    crowded = visits.groupBy(*cell).agg(
+        F.ceil(F.greatest(F.count_if("is_home"), F.lit(1)) / tile_rows).alias("lefts"),
+        F.ceil(F.count("*") / tile_rows).alias("rights"),
     )
-    as_right = "sequence(band, bands * bands - 1, bands)"
-    as_left = "IF(is_home, sequence(band * bands, band * bands + bands - 1), array())"
-    tiled = banded.selectExpr("*", f"explode(array_union({as_right}, {as_left})) AS tile")
-    return tiled.selectExpr(
-        "* EXCEPT (band, bands)",
-        "is_home AND tile DIV bands = band AS is_left",
-        "tile % bands = band AS is_right",
+    crowded = materialize(crowded.where("rights > 1"), "crowded-cells")
+    banded = visits.join(crowded, cell, "left").fillna(1, ["lefts", "rights"])
+    as_left = "IF(is_home, sequence(i * rights, i * rights + rights - 1), array())"
+    as_right = "sequence(j, lefts * rights - 1, rights)"
+    return (
+        banded.withColumn("i", F.pmod(F.xxhash64("node"), "lefts"))
+        .withColumn("j", F.pmod(F.xxhash64("node"), "rights"))
+        .withColumn("tile", F.expr(f"explode(array_union({as_left}, {as_right}))"))
+        .withColumn("is_left", F.expr("is_home AND tile DIV rights = i"))
+        .withColumn("is_right", F.expr("tile % rights = j"))
+        .drop("i", "j", "lefts", "rights")
     )
 
 
