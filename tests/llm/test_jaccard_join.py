@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 from tests.llm.corpus import ODD_ROWS, classes_by_brute_force, documents, edited, prose, shingles
+from touchledger.llm import shared_shingles
 from touchledger.llm.jaccard_join import drop_near_duplicates, jaccard_classes
 
 
@@ -50,8 +51,9 @@ def test_a_pair_exactly_on_the_threshold_links(spark):
     assert found(documents(spark, rows)) == Counter([(1, 30, 0, 1), (2, 41, 0, 2), (3, 7, 0, 3)])
 
 
-def test_the_sample_corpus_equals_all_pairs(spark, sample_dir):
-    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
+def test_the_sample_in_many_chunks_and_buckets_equals_all_pairs(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(shared_shingles, "BUCKET_TEXT_BYTES", 50_000)
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet").repartition(11)
     assert found(docs) == expected(docs.select("doc_id", "text").collect())
 
 

@@ -90,4 +90,4 @@ def ship_package(spark: SparkSession) -> None:
         stream.write(contents.getvalue())
     finally:
         stream.close()
-    context.addPyFile(system.makeQualified(location).toString())
+    context.addPyFile(files.qualified(spark, path))

@@ -100,7 +100,9 @@ def _encode_in_chunks(rows: DataFrame, model: bytes, chunk_characters: int) -> D
         return pa.array([_load(model).chunks(text, chunk_characters) for text in texts.to_pylist()])
 
     def transfer(chunks):
-        matrices = (_load(model).transfer_matrix(**chunk.as_py()).items() for chunk in chunks)
+        # A run of one character has the most states at a cut, but also the same chunk many times.
+        matrix_of = lru_cache(_load(model).transfer_matrix)
+        matrices = (matrix_of(**chunk.as_py()).items() for chunk in chunks)
         return pa.array(
             [[{"entry": a, "exit": b, "score": score} for (a, b), score in own] for own in matrices]
         )

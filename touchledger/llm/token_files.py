@@ -37,6 +37,8 @@ from touchledger.sources.scratch import materialize, scratch_scope
 MAX_CODE_BITS = 20
 BLOCK_IDS = 256
 FILE_TOKENS = 16_000_000
+# Every task gets the first id and position of each file. Beyond this many, files grow instead.
+MAX_FILES = 100_000
 
 _STORED = "doc_id bigint, start bigint, n_tokens bigint, checkpoints array<bigint>, bits binary"
 _LOWEST_ID = -(2**63)
@@ -73,7 +75,7 @@ def write_token_files(
         tokens = materialize(tokens.withColumn("n_tokens", n_tokens), "token-ids")
         counts = _count_ids(tokens, narrow, id_count)
         code = Code(code_lengths(counts, max_code_bits))
-        cuts = _file_cuts(tokens, math.ceil(counts.sum() / file_tokens))
+        cuts = _file_cuts(tokens, min(math.ceil(counts.sum() / file_tokens), MAX_FILES))
         coded = _encode(tokens, narrow, code, block_ids, cuts, _file_starts(tokens, cuts))
 
         earlier = Window.partitionBy("file").orderBy("doc_id", "bits")
