@@ -73,7 +73,7 @@ def _remap(spark: SparkSession, args: argparse.Namespace) -> bool:
 def _erase(spark: SparkSession, args: argparse.Namespace) -> bool:
     options = {"screened": args.screened, "by_day": args.by_day}
     options["channel_types"] = _channel_types(args)
-    erasure.store_copies(spark, args.source, args.target, keep_existing=True)
+    erasure.store_copies(spark, args.source, args.target)
     done = erasure.erase_deleted_customers(spark, args.source, args.target, **options)
     _deliver(done.summary(), args)
     return True

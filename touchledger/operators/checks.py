@@ -167,20 +167,20 @@ def _broken_rules(checks: Sequence[RowCheck]) -> Column:
 def findings(tables: Tables, checks: Sequence[Check]) -> DataFrame:
     """One row per check and offending value, with the `row_count` of rows that hold it."""
     row_checks: dict[str, list[RowCheck]] = {}
-    references: dict[str, list[Relationship]] = {}
+    foreign_keys: dict[str, list[Relationship]] = {}
     parts = []
     for check in checks:
         if isinstance(check, RowCheck):
             row_checks.setdefault(check.model, []).append(check)
         elif isinstance(check, Relationship):
-            references.setdefault(check.model, []).append(check)
+            foreign_keys.setdefault(check.model, []).append(check)
         else:
             parts.append(check.bad_keys(tables).select(*check.finding(), "row_count"))
     for model, rules in row_checks.items():
         offenders = tables[model].where(F.greatest(F.lit(False), *[r.is_broken() for r in rules]))
         found = offenders.select(F.inline(_broken_rules(rules)))
         parts.append(found.groupBy(*CHECK_ID, "bad_value").agg(F.count("*").alias("row_count")))
-    return stack(*parts, *[_orphans(tables, rules) for rules in references.values()])
+    return stack(*parts, *[_orphans(tables, rules) for rules in foreign_keys.values()])
 
 
 def _orphans(tables: Tables, checks: Sequence[Relationship]) -> DataFrame:

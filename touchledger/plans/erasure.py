@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from touchledger.operators.skew import KeySet
 from touchledger.plans.build import Build, build_warehouse
+from touchledger.sources import files
 from touchledger.sources.scratch import scratch_scope
 from touchledger.sources.tables import Warehouse, read_source
 
@@ -17,16 +18,12 @@ COPIES = ("raw_web_events", "crm_device_links")
 _PER_USER = ("session_rollup", "attribution_credit")
 
 
-def store_copies(
-    spark: SparkSession, source_dir: str, target_dir: str, keep_existing: bool = False
-) -> dict[str, DataFrame]:
+def store_copies(spark: SparkSession, source_dir: str, target_dir: str) -> dict[str, DataFrame]:
     """Store the `COPIES` in the warehouse and return them."""
-    tables = {name: Warehouse(spark, target_dir).table(name) for name in COPIES}
-    for name, table in tables.items():
-        table.recover()
-        if not (keep_existing and table.is_complete()):
-            table.replace(read_source(spark, source_dir, name))
-    return {name: table.read() for name, table in tables.items()}
+    if files.qualified(spark, source_dir) == files.qualified(spark, target_dir):
+        raise ValueError("The warehouse needs a folder of its own, apart from the raw tables.")
+    warehouse = Warehouse(spark, target_dir)
+    return {name: warehouse.store(name, read_source(spark, source_dir, name)) for name in COPIES}
 
 
 def erase_deleted_customers(
