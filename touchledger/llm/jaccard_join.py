@@ -34,7 +34,7 @@ from touchledger.llm.links import TALLY_SCHEMA, LinkTally, duplicate_classes
 from touchledger.llm.shared_shingles import reduced_sets, text_key
 from touchledger.llm.shingles import SHINGLE_WORDS
 from touchledger.operators.skew import KeySet
-from touchledger.relational import first_per_key, join_on, stack
+from touchledger.relational import first_per_key, stack
 from touchledger.sources.scratch import materialize
 
 THRESHOLD = 0.75
@@ -81,14 +81,19 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataF
     words are in no class; they stay, except for repeats of the same id and text.
     """
     key = ["doc_id", "text_key"]
-    classes = jaccard_classes(docs, threshold).select(*key, "class_key")
-    own_class = F.coalesce("class_key", F.to_json(F.struct(*key)))
-    winners = first_per_key(classes.withColumn("class_key", own_class), ["class_key"])
+    own_class = F.coalesce("class_key", F.to_json(F.struct(*key))).alias("class_key")
+    keys = materialize(jaccard_classes(docs, threshold).groupBy(*key, own_class).count(), "classes")
+    winners = first_per_key(keys, ["class_key"])
+    repeated = KeySet.of(winners.where("count > 1").select(*key))
+    doubtful = KeySet.of(keys.subtract(winners.where("count = 1")).select(*key))
+
     rows = docs.select("doc_id", text_key().alias("text_key"), F.struct("*").alias("row"))
-    others = F.to_json(F.col("row").dropFields("text"))
-    place = F.row_number().over(Window.partitionBy(*key).orderBy(others))
-    distinct = rows.withColumn("place", place).where("place = 1")
-    return join_on(distinct, winners, key, "left_semi").select("row.*")
+    kept = doubtful.outside(rows)
+    if repeated:
+        others = F.to_json(F.col("row").dropFields("text"))
+        place = F.row_number().over(Window.partitionBy(*key).orderBy(others))
+        kept = stack(kept, repeated.inside(rows).withColumn("place", place).where("place = 1"))
+    return kept.select("row.*")
 
 
 def _neighbourhoods(rows: DataFrame) -> DataFrame:
