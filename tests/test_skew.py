@@ -92,3 +92,10 @@ def test_lookup_copies_only_the_details_of_giants(spark, splitting_spark, either
     assert_same_rows(split, looked_up(spark))
     found = {row["owner"]: row["detail"] for row in records(split)}
     assert found == {None: "None", "giant": "giant", "lost": None, "a": "a", "b": None}
+
+
+def test_a_list_of_keys_parts_rows_however_long_it_is(splitting_spark, either_join):
+    rows = numbered(splitting_spark, [(owner, 1, 1) for owner in [None, "giant"] * 6 + ["a", "b"]])
+    listed = skew.KeySet.of(frame(splitting_spark, [{"owner": "a"}, {}], "owner STRING"))
+    assert dict(listed.inside(rows).groupBy("owner").count().collect()) == {None: 6, "a": 1}
+    assert dict(listed.outside(rows).groupBy("owner").count().collect()) == {"giant": 6, "b": 1}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +33,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not passes or not edges.isEmpty():
         merges = materialize(_lowest_neighbours(edges, seed=len(passes)), "merges")
         hubs = merges.where(F.col("degree") > giant_rows(edges.sparkSession)).select("node")
-        merges, hubs = merges.drop("degree"), KeySet(hubs, hubs.count())
+        merges, hubs = merges.drop("degree"), KeySet(hubs, hubs.count(), all_giants=True)
         contracted = _relabel(_relabel(edges, "a", merges, hubs), "b", merges, hubs)
         remaining = contracted.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
         edges = materialize(remaining.distinct(), "edges")
@@ -54,7 +56,7 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 def _relabel(rows: DataFrame, column: str, labels: DataFrame, hubs: KeySet) -> DataFrame:
     """Replace the nodes in `column` by their labels, where they have one."""
     labels = labels.selectExpr(f"node AS {column}", "label AS _label")
-    joined = lookup(rows, labels, [column], KeySet(hubs.keys.toDF(column), hubs.size))
+    joined = lookup(rows, labels, [column], replace(hubs, keys=hubs.keys.toDF(column)))
     return joined.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 

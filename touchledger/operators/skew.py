@@ -19,20 +19,21 @@ from touchledger.sources.scratch import materialize
 GIANT_ROWS_SETTING = "spark.touchledger.giantGroupRows"
 DEFAULT_GIANT_ROWS = 50_000
 
-# A table of up to this many keys is broadcast. A larger one is copied to a number of salts.
+# Up to this many keys are broadcast. More keys of giants than that are copied to so many salts.
 BROADCAST_KEYS = 1_000_000
 SALTS = 64
 
 
 @dataclass(frozen=True)
 class KeySet:
-    """A stored table of distinct `keys`, joined so that the rows of one key never meet in a task.
+    """A stored table of distinct `keys`, joined so that no task gets a whole giant group.
 
-    Null key parts match.
+    Null key parts match. `all_giants` says that every key is known to have many rows.
     """
 
     keys: DataFrame
     size: int
+    all_giants: bool = False
 
     @classmethod
     def of(cls, keys: DataFrame) -> KeySet:
@@ -56,7 +57,9 @@ class KeySet:
         key = self.keys.columns
         if self.size <= BROADCAST_KEYS:
             return join_on(rows, F.broadcast(per_key), key, how)
-        salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
+        if not self.all_giants:
+            return lookup(rows, per_key, key, how=how)
+        salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
         copies = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
         return join_on(salted, copies, [*key, "_salt"], how).drop("_salt")
 
@@ -69,21 +72,26 @@ def giant_rows(spark: SparkSession) -> int:
 def find_giants(rows: DataFrame, key: Sequence[str]) -> KeySet:
     """The keys of all giant groups, however many there are, from an exact count."""
     sizes = rows.groupBy(*key).count()
-    return KeySet.of(sizes.where(F.col("count") > giant_rows(rows.sparkSession)).select(*key))
+    giants = sizes.where(F.col("count") > giant_rows(rows.sparkSession)).select(*key)
+    return replace(KeySet.of(giants), all_giants=True)
 
 
 def lookup(
-    rows: DataFrame, details: DataFrame, key: Sequence[str], giants: KeySet | None = None
+    rows: DataFrame,
+    details: DataFrame,
+    key: Sequence[str],
+    giants: KeySet | None = None,
+    how: str = "left",
 ) -> DataFrame:
-    """Left join `details`, which has one row per key, to the stored `rows`. Null keys match.
+    """Join `details`, which has one row per key, to the stored `rows`. Null keys match.
 
     Rows of giant groups are not gathered by key. Pass the `giants` if they are already known.
     """
     giants = find_giants(rows, key) if giants is None else giants
-    plain = join_on(giants.outside(rows), details, key, "left")
+    plain = join_on(giants.outside(rows), details, key, how)
     if not giants:
         return plain
-    return plain.unionByName(giants.join(giants.inside(rows), giants.inside(details), "left"))
+    return plain.unionByName(giants.join(giants.inside(rows), giants.inside(details), how))
 
 
 def with_group_totals(
