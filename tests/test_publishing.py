@@ -118,6 +118,10 @@ def test_models_are_built_from_and_found_by_name(spark, small_dir, odd_dir, tmp_
             assert (row["stored_as"] == "view") == name.startswith("clean_")
     assert other_job.table("shop_models.unrelated").count() == 2
 
+    spark.range(2).write.saveAsTable("shop_models.raw_web_events")
+    with pytest.raises(ValueError, match="managed table"):
+        catalog.register_sources(spark, small_dir, "shop_models")
+
 
 def test_an_erasure_that_stopped_ends_as_a_build_from_what_remains(spark, tmp_path, monkeypatch):
     tables, target = shop.small_shop(), str(tmp_path / "built")

@@ -76,6 +76,8 @@ def published_columns(spark: SparkSession, database: str) -> DataFrame:
 
 def _register(spark: SparkSession, table: str, path: str) -> None:
     """Let the name `table` stand for the Parquet files at `path`."""
+    if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType == "MANAGED":
+        raise ValueError(f"{table} is a managed table. Taking its name would delete its files.")
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     spark.catalog.createTable(table, files.qualified(spark, path), "parquet")
 
