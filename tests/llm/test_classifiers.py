@@ -50,16 +50,17 @@ def test_toxicity_with_next_to_no_labels(spark, known):
     assert kept.dtypes == docs.dtypes and kept.count() == len(ODD_ROWS)
 
 
-@pytest.mark.parametrize("one_in", [2, 7])
-def test_quality_and_its_prior_are_learned_without_bad_examples(spark, one_in):
-    rows = [(n, prose(n, 10 + n % 200) if n % one_in else junk(n)) for n in range(900)]
-    trusted = [(n, 1) for n in range(400) if n % one_in] + [(1, 1), (None, 1)]
+@pytest.mark.parametrize("good_in_ten", [2, 5, 9])
+def test_quality_and_its_prior_are_learned_without_bad_examples(spark, good_in_ten):
+    bad = {n for n in range(900) if n % 10 >= good_in_ten}
+    rows = [(n, junk(n) if n in bad else prose(n, 10 + n % 200)) for n in range(900)]
+    trusted = [(n, 1) for n in range(400) if n not in bad] + [(1, 1), (None, 1)]
     model, scores = quality.fit_quality(documents(spark, rows + ODD_ROWS), labels(spark, trusted))
-    assert model.prior == pytest.approx(1 - 1 / one_in, abs=0.03)
+    assert model.prior == pytest.approx(good_in_ten / 10, abs=0.03)
     scores = scores.collect()
     assert len(scores) == 900 + len(ODD_ROWS) and all(0 <= row.score <= 1 for row in scores)
     rejected = {row.doc_id for row in scores if row.score < quality.CUTOFF}
-    assert rejected & set(range(900)) == set(range(0, 900, one_in))
+    assert rejected & set(range(900)) == bad
     assert rejected >= set(BLANK_IDS) and 9007 not in rejected
 
 

@@ -35,10 +35,13 @@ GAINS = (0.2, 0.3, 0.35, 0.4, 0.45, 0.5, 0.55, 0.6, 0.7)
 PASSAGE_WORDS = 512
 STEM_LETTERS = 5
 
+# The most that is taken from the examples to train the dictionaries.
 _TOXIC_WORDS = 20_000
 _ORDINARY_WORDS = 200_000
+_MAX_PASSAGES = 20_000
 _ORDINARY_PASSAGES = 1500
 _ORDINARY_BYTES = 32 << 10
+
 _FOLDED = np.array([byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)], "u1")
 # Zstandard stores a tiny input as it is, unless part of it is sure to compress.
 _PADDING = b" " + bytes(24)
@@ -179,7 +182,8 @@ def _passages(examples: DataFrame, only: Sequence[str] | None = None) -> list[by
     if only is not None:
         words = F.array_intersect(words, F.split(F.lit(" ".join(only)), " "))
     samples = examples.select(F.array_join(F.slice(words, 1, PASSAGE_WORDS), " ").alias("sample"))
-    return sorted(f" {row.sample} ".encode() for row in samples.where("sample != ''").collect())
+    drawn = samples.where("sample != ''").orderBy(F.xxhash64("sample")).take(_MAX_PASSAGES)
+    return sorted(f" {row.sample} ".encode() for row in drawn)
 
 
 def _train(samples: list[bytes], size: int) -> bytes:
@@ -247,13 +251,17 @@ def _logistic(
     """The log loss and coefficients of a logistic fit, drawn weakly to "toxic from three hits"."""
     inputs = np.column_stack([np.ones(len(hits)), hits, windows])
     prior, curve = np.array([-5.0, 4.0, 0.0]), np.zeros(3)
+
+    def loss(coefficients: np.ndarray) -> float:
+        return float(counts @ np.logaddexp(0, (1 - 2 * toxic) * (inputs @ coefficients)))
+
     for _ in range(50):
         chance = (1 + np.tanh(inputs @ curve / 2)) / 2
         slope = inputs.T @ (counts * (chance - toxic)) + curve - prior
         bend = (inputs.T * (counts * chance * (1 - chance))) @ inputs + np.eye(3)
-        curve -= np.linalg.solve(bend, slope)
+        tried = curve - np.outer(0.5 ** np.arange(12), np.linalg.solve(bend, slope))
+        curve = min(tried, key=lambda each: loss(each) + np.sum((each - prior) ** 2) / 2)
     if curve[2] > 0:
         # Length can explain hits away, but is no evidence of its own.
         return _logistic(hits, np.zeros(len(hits)), toxic, counts)
-    loss = counts @ np.logaddexp(0, (1 - 2 * toxic) * (inputs @ curve))
-    return float(loss), tuple(curve.tolist())
+    return loss(curve), tuple(curve.tolist())
