@@ -1,8 +1,8 @@
 """Structured Streaming jobs that keep tables current while files arrive.
 
 No job uses a watermark, because no event is ever too late to count. What has to be remembered
-about single events is therefore kept in the output tables, where it can be pruned by day, and not
-in a state store that would grow for ever.
+about single events is therefore kept in the output tables, where it can be looked up by bucket,
+and not in a state store that would grow for ever.
 
 Each job saves its progress below its target folder and can be stopped at any time. Every batch
 is written so that repeating it after a failure changes nothing. A job runs every `interval`, such
