@@ -11,6 +11,7 @@ from collections import Counter
 
 import pytest
 
+from tests.comparing import physical_plan
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from touchledger.llm import pii, secret_scan
 from touchledger.llm.automata import infer_automaton
@@ -103,6 +104,15 @@ def test_learned_formats_find_keys_that_nothing_announces(spark):
     assert [found[n] for n in (500, 501, 502)] == [[("format", 2, 37)], [("format", 0, 27)], []]
 
 
+def test_examples_are_drawn_before_a_kind_is_shuffled(spark):
+    kinds = "IF(id < 30, 'rare', 'common') AS kind"
+    shapes = spark.range(20_000).selectExpr(kinds, "'f9' AS shape", "xxhash64(id) AS lot")
+    drawn = secret_scan.draw_examples(shapes.union(shapes), secret_scan.MAX_EXAMPLES)
+    assert re.search("WindowGroupLimit .* Partial", physical_plan(drawn))
+    wanted = {"rare": 30, "common": secret_scan.MAX_EXAMPLES}
+    assert dict(drawn.groupBy("kind").count().collect()) == wanted
+
+
 def test_redaction_changes_only_the_secrets(spark):
     docs = documents(spark, [(1, f'é token = "{"3f" * 20}" and AKIA{"Q7" * 8}.'), *ODD_ROWS])
     redacted = secret_scan.redact_secrets(docs)
@@ -140,6 +150,18 @@ def test_patterns_discover_identifiers_turn_by_turn(spark):
     assert discovered(3) == [twice, [("context_phone", "0800 123 456")], []]
 
 
+def test_giant_patterns_and_identifiers_give_the_same_spans(spark, splitting_spark):
+    seeds = [f"Please ring +1 555 010 {n:04d} soon." for n in range(40)]
+    everywhere = [f"{prose(n, 5)} 555-0200 {prose(-n, 5)}" for n in range(20)]
+    rows = list(enumerate([*seeds, "Please ring 555-0200 soon.", *everywhere]))
+    plain, split = (
+        dict(pii.find_personal_data(documents(session, rows)).collect())
+        for session in (spark, splitting_spark)
+    )
+    assert split == plain
+    assert [span.kind for n in range(40, 61) for span in split[n]] == ["context_phone"] * 21
+
+
 def test_copies_and_failed_checks_teach_no_pattern(spark):
     copies = ["Please ring +1 555 010 0000 soon."] * 50
     mixed = [f"It runs version {n * 60}.0.0.1 now." for n in range(12)]

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchledger.llm.batches import whole_text
+from touchledger.operators.skew import find_giants, lookup
 from touchledger.relational import stack
 from touchledger.sources.scratch import materialize
 
@@ -61,9 +62,10 @@ def find_personal_data(
     rows = materialize(_scan(docs), "pii-matches")
     mentions = materialize(_mentions(rows), "pii-mentions")
     discovered = _bootstrap(mentions, turns, min_confidence, min_support)
+    unknown = mentions.where("kind IS NULL").drop("kind")
     found = stack(
         mentions.where("valid").withColumn("confidence", F.lit(1.0)),
-        mentions.where("kind IS NULL").drop("kind").join(discovered, "identifier"),
+        lookup(unknown, discovered, ["identifier"], how="inner"),
     )
     rank = F.array_position(F.lit(list(RULES)), F.col("kind"))
     kind = F.when(F.col("valid"), F.col("kind")).otherwise(F.concat(F.lit(DISCOVERED), "kind"))
@@ -173,11 +175,12 @@ def _bootstrap(
 ) -> DataFrame:
     """Each discovered `identifier` with its `kind` and `confidence`.
 
-    An identifier counts once per pattern however often it is copied. Both sides of every join are
-    stored, so adaptive execution splits a pattern as common as "the _".
+    An identifier counts once per pattern however often it is copied. The edges of a hub, such as
+    the pattern "the _" or an address on every page, are never gathered by their key.
     """
     edges = mentions.select("identifier", F.explode("patterns").alias("pattern"))
     edges = materialize(edges.distinct(), "pii-edges")
+    hubs = {side: find_giants(edges, [side]) for side in edges.columns}
     seeds = (
         mentions.where("kind IS NOT NULL")
         .groupBy("identifier")
@@ -186,13 +189,12 @@ def _bootstrap(
     )
     known = materialize(seeds, "pii-identifiers")
     for _ in range(turns):
-        graph = materialize(edges.join(known, "identifier", "left"), "pii-graph")
+        graph = materialize(lookup(edges, known, ["identifier"], hubs["identifier"]), "pii-graph")
         patterns = materialize(_confident_patterns(graph, min_confidence, min_support), "patterns")
         best = F.max(F.struct("confidence", "kind")).alias("best")
+        unknown = graph.where("discovered IS NULL").select(*edges.columns)
         news = (
-            graph.where("discovered IS NULL")
-            .select("identifier", "pattern")
-            .join(patterns, "pattern")
+            lookup(unknown, patterns, ["pattern"], hubs["pattern"], "inner")
             .groupBy("identifier")
             .agg(best)
             .selectExpr("identifier", "best.kind", "best.confidence", "true AS discovered")

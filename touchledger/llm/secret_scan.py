@@ -9,6 +9,7 @@ holds shapes only, so it cannot leak a secret.
 
 from __future__ import annotations
 
+import math
 import re
 import string
 from collections.abc import Iterator
@@ -55,6 +56,7 @@ _SYMBOLS = END + "".join(_CLASSES)
 _LONG_TOKEN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
 _COMPILED = {kind: re.compile(rule, re.ASCII) for kind, rule in RULES.items()}
 _LONGEST_EXAMPLE = 256
+_STRATUM_EXAMPLES = 100
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 
 
@@ -124,13 +126,24 @@ def fit_scanner(
     findings = materialize(findings.drop("value"), "credential-shapes")
 
     usable = findings.where(f"kind IS NOT NULL AND length(shape) <= {_LONGEST_EXAMPLE}")
-    draw = F.row_number().over(Window.partitionBy("kind").orderBy("lot"))
-    drawn = usable.select("kind", "shape", "lot").distinct().withColumn("draw", draw)
-    examples = drawn.where(f"draw <= {max_examples}").groupBy("kind").agg(F.collect_list("shape"))
+    examples = draw_examples(usable, max_examples).groupBy("kind").agg(F.collect_list("shape"))
     formats = {kind: infer_automaton(sorted(shapes)) for kind, shapes in examples.collect()}
     return SecretScanner(formats, _ordinary_automaton(findings))
 
 
+def draw_examples(shapes: DataFrame, max_examples: int) -> DataFrame:
+    """At most `max_examples` distinct (`kind`, `shape`, `lot`) of each kind, drawn by their `lot`.
+
+    The draw is made in small strata, because Spark drops a task's losers before the shuffle only
+    under a low limit. One draw per kind would sort all its credentials in one task.
+    """
+    strata = math.ceil(max_examples / _STRATUM_EXAMPLES)
+    stratum = Window.partitionBy("kind", F.pmod("lot", F.lit(strata))).orderBy("lot")
+    distinct = shapes.select("kind", "shape", "lot").distinct()
+    numbered = distinct.withColumn("draw", F.row_number().over(stratum))
+    return numbered.where(F.col("draw") <= max_examples // strata).drop("draw")
+
+
 def find_secrets(docs: DataFrame, credentials: DataFrame | None = None) -> DataFrame:
     """The `doc_id` and `spans` of every row, repeated or not; none in a null or empty text.
 
