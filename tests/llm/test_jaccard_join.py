@@ -43,6 +43,12 @@ def test_links_and_classes_equal_all_pairs(spark, percent, task_sets):
     assert result == expected(rows, percent)
 
 
+def test_giant_groups_of_copies_and_near_copies_equal_all_pairs(splitting_spark):
+    family = [edited(prose("family", 120), seed, 1) for seed in range(20)]
+    rows = [*enumerate([*family, *[prose("copy")] * 20, prose(1), prose(1)]), *ODD_ROWS]
+    assert found(documents(splitting_spark, rows)) == expected(rows)
+
+
 def test_a_pair_exactly_on_the_threshold_links(spark):
     text = [f"w{number}" for number in range(45)]
     rows = [(1, " ".join(text[:34])), (2, " ".join(text[:44])), (3, " ".join(text[:33:-1]))]

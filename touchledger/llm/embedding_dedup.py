@@ -35,6 +35,7 @@ from touchledger.llm.arrays import (
 )
 from touchledger.llm.batches import ship_package
 from touchledger.llm.links import TALLY_SCHEMA, LinkTally, duplicate_classes
+from touchledger.operators.skew import KeySet
 from touchledger.sources.scratch import materialize
 
 THRESHOLD = 0.9
@@ -222,7 +223,8 @@ def _tiles(visits: DataFrame, tile_rows: int) -> DataFrame:
         F.ceil(F.count("*") / tile_rows).alias("rights"),
     )
     crowded = materialize(crowded.where("rights > 1"), "crowded-cells")
-    banded = visits.join(crowded, cell, "left").fillna(1, ["lefts", "rights"])
+    hot = KeySet(crowded.select(*cell), crowded.count(), all_giants=True)
+    banded = hot.join(visits, crowded, "left").fillna(1, ["lefts", "rights"])
     as_left = "IF(is_home, sequence(i * rights, i * rights + rights - 1), array())"
     as_right = "sequence(j, lefts * rights - 1, rights)"
     return (

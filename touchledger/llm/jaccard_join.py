@@ -28,6 +28,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from touchledger.llm.arrays import flat, list_lengths, offsets_of, ranges, runs, scramble
 from touchledger.llm.links import TALLY_SCHEMA, LinkTally, duplicate_classes
@@ -144,12 +145,21 @@ def _task_sized(regions: DataFrame, threshold: Fraction, task_sets: int) -> Data
         )
         sizes = materialize(sizes, "region-sizes")
         large = sizes.where("too_large")
-        hot = KeySet(large.select("region"), large.count())
+        hot = KeySet(large.select("region"), large.count(), all_giants=True)
         done.append(hot.outside(regions).join(sizes, "region", "left_semi"))
         if not hot:
             return stack(*done)
-        plans = _draw_pivots(hot.join(regions, large, "inner"))
-        regions = _split(hot.inside(regions), materialize(plans, "pivots"), threshold, depth)
+        planned = _with_pivots(hot.join(regions, large, "inner"), task_sets)
+        regions = _split(planned, regions.schema, threshold, depth)
+
+
+def _with_pivots(large: DataFrame, task_sets: int) -> DataFrame:
+    """Add its region's `pivots` to every row. Each task-sized part of a region gets a copy."""
+    parts = F.ceil(F.col("load") / task_sets)
+    pivots = materialize(_draw_pivots(large), "pivots")
+    copies = pivots.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("load")
+    dealt = large.withColumn("part", F.pmod("lot", parts))
+    return dealt.join(copies.hint("shuffle_hash"), ["region", "part"])
 
 
 def _draw_pivots(large: DataFrame) -> DataFrame:
@@ -159,14 +169,14 @@ def _draw_pivots(large: DataFrame) -> DataFrame:
         large.where("IF(move_left, is_left, is_right)")
         .withColumn("draw", draw)
         .where(F.col("draw") <= _PIVOTS)
-        .groupBy("region", "load", "move_left", "stalled")
+        .groupBy("region", "load")
         .agg(F.collect_list(F.struct("lot", "size", "atoms", "weights")).alias("pivots"))
     )
 
 
-def _split(regions: DataFrame, plans: DataFrame, threshold: Fraction, depth: int) -> DataFrame:
+def _split(planned: DataFrame, schema: StructType, threshold: Fraction, depth: int) -> DataFrame:
     """The cells of the regions. Their sets stream past the pivots in any number of tasks."""
-    columns = regions.columns
+    columns = schema.names
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -175,7 +185,7 @@ def _split(regions: DataFrame, plans: DataFrame, threshold: Fraction, depth: int
                 rows = batch.select(columns).take(order[start : start + length])
                 yield from _cells_of(rows, batch.slice(order[start], 1), threshold, depth)
 
-    return regions.join(plans, "region").mapInArrow(split, regions.schema.toNullable())
+    return planned.mapInArrow(split, schema.toNullable())
 
 
 def _cells_of(

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.operators.identity import connected_components
+from touchledger.operators.skew import lookup
 from touchledger.sources.scratch import materialize
 
 TALLY_SCHEMA = "node string, anchor string, links bigint"
@@ -56,7 +57,7 @@ def duplicate_classes(members: DataFrame, tallies: DataFrame, row_id: str) -> Da
     `component_id` is the lowest `row_id` that it can reach, and `class_key` tells classes apart
     even where ids repeat. A null node links with nothing and has no `class_key`.
 
-    Joins that can meet a huge class are between stored tables, so adaptive execution splits them.
+    Neither the copies of a giant node nor the nodes of a giant class are gathered by their key.
     """
     tallies = materialize(tallies, "tallies")
     edges = tallies.where("node != anchor").selectExpr("node AS a", "anchor AS b").distinct()
@@ -75,7 +76,7 @@ def duplicate_classes(members: DataFrame, tallies: DataFrame, row_id: str) -> Da
     )
     nodes = materialize(nodes.where("n_links > 0"), "linked-nodes")
     classes = materialize(nodes.groupBy("label").agg(F.min("lowest").alias("first")), "classes")
-    classed = comparable.join(nodes.join(classes, "label"), "node", "left")
+    classed = lookup(comparable, lookup(nodes, classes, ["label"]), ["node"])
     return classed.unionByName(members.where("node IS NULL"), allowMissingColumns=True).select(
         *members.drop("node").columns,
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
