@@ -34,11 +34,13 @@ def test_daily_summaries_add_up_to_distinct_users(sessions):
         assert estimated[group]["approx_users"] == pytest.approx(row["users"], rel=0.05)
 
 
-def test_audience_overlap_is_close_to_that_of_sets(sessions):
+@pytest.mark.parametrize("band_channels", [1, sketches.BAND_CHANNELS])
+def test_audience_overlap_is_close_to_that_of_sets(sessions, band_channels):
     audiences = defaultdict(set)
     for row in records(sessions.select("channel", "user_pseudo_id").dropna()):
         audiences[row["channel"]].add(row["user_pseudo_id"])
-    estimated = by_key(sketches.approx_audience_overlap(sessions), "channel_a", "channel_b")
+    overlap = sketches.approx_audience_overlap(sessions, band_channels)
+    estimated = by_key(overlap, "channel_a", "channel_b")
     assert set(estimated) == set(combinations(sorted(audiences), 2))
     for (a, b), row in estimated.items():
         either, both = len(audiences[a] | audiences[b]), len(audiences[a] & audiences[b])

@@ -21,6 +21,8 @@ THETA_LOG_ENTRIES = 15
 QUANTILE_ACCURACY = 1_000
 # Every input task sends a sketch. They are merged in this many lots first, not all in one task.
 MERGE_LOTS = 512
+# Channels are paired with bands of about this many names, so no list grows with their number.
+BAND_CHANNELS = 256
 
 
 def _merge_lot() -> Column:
@@ -42,7 +44,7 @@ def approx_users_by_period(sketches: DataFrame) -> DataFrame:
     return covered.groupBy(*REACH_GROUP).agg(*sums(["sessions"]), users)
 
 
-def approx_audience_overlap(sessions: DataFrame) -> DataFrame:
+def approx_audience_overlap(sessions: DataFrame, band_channels: int = BAND_CHANNELS) -> DataFrame:
     """For every two channels, the estimated users in either audience and in both.
 
     Users are never shuffled or paired. One pass leaves a Theta sketch per channel, and each
@@ -54,11 +56,15 @@ def approx_audience_overlap(sessions: DataFrame) -> DataFrame:
     per_lot = lots.groupBy("channel", "lot").agg(sketch)
     audiences = materialize(per_lot.groupBy("channel").agg(united.alias("audience")), "audiences")
 
-    channels = audiences.agg(F.collect_list("channel")).scalar()
+    last_band = F.lit(audiences.count() // band_channels)
+    band = F.pmod(F.hash("channel"), last_band + 1).alias("band")
+    bands = audiences.groupBy(band).agg(F.collect_list("channel").alias("others"))
     either = F.theta_sketch_estimate(united)
     both = F.theta_sketch_estimate(F.theta_intersection_agg("audience"))
     return (
-        audiences.withColumn("other", F.explode(channels))
+        audiences.withColumn("band", F.explode(F.sequence(F.lit(0), last_band)))
+        .join(bands.hint("shuffle_hash"), "band")
+        .withColumn("other", F.explode("others"))
         .where("other != channel")
         .groupBy(
             F.least("channel", "other").alias("channel_a"),
