@@ -111,20 +111,18 @@ def fit_toxicity(
     ids teach nothing, and a document labelled both ways is toxic. A null or empty text scores 0.
     Without toxic examples, nothing scores as toxic.
     """
-    known = labels.where("doc_id IS NOT NULL AND label IS NOT NULL")
-    labels = known.groupBy("doc_id").agg(F.bool_or(F.col("label").cast("int") == 1).alias("toxic"))
-    labels = materialize(labels, "toxic-labels")
-    dictionaries = train_dictionaries(_examples(docs, labels, max_examples))
-    evidence = docs.select("doc_id", dictionaries.evidence().alias("evidence"))
-    evidence = materialize(evidence, "toxic-evidence")
-    model = ToxicityModel(dictionaries, *_calibrate(evidence.join(labels, "doc_id")))
-    return model, evidence.select("doc_id", model.probability(F.col("evidence")).alias("score"))
+    model, scored = _fit_and_score(docs, labels, max_examples)
+    return model, scored.select("doc_id", "score")
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
-    """The rows of `docs` that score under `cutoff`. Texts are scored again rather than shuffled."""
-    model, _ = fit_toxicity(docs, labels)
-    return docs.where(model.score() < cutoff)
+    """The rows of `docs` that score under `cutoff`, with all their columns.
+
+    Rows wait in scratch space beside their evidence until the curve is known. That costs far less
+    than compressing every window again, and no text is shuffled.
+    """
+    _, scored = _fit_and_score(docs, labels, MAX_EXAMPLES, [F.struct("*").alias("row")])
+    return scored.where(F.col("score") < cutoff).select("row.*")
 
 
 def train_dictionaries(examples: DataFrame) -> Dictionaries:
@@ -155,6 +153,20 @@ def train_dictionaries(examples: DataFrame) -> Dictionaries:
     return Dictionaries(toxic, f" {' '.join(lookalikes.to_pylist())} ".encode() + ordinary)
 
 
+def _fit_and_score(
+    docs: DataFrame, labels: DataFrame, max_examples: int, carried: Sequence[Column] = ()
+) -> tuple[ToxicityModel, DataFrame]:
+    """The model, and each row's `doc_id`, `score` and `carried` columns."""
+    known = labels.where("doc_id IS NOT NULL AND label IS NOT NULL")
+    labels = known.groupBy("doc_id").agg(F.bool_or(F.col("label").cast("int") == 1).alias("toxic"))
+    labels = materialize(labels, "toxic-labels")
+    dictionaries = train_dictionaries(_examples(docs, labels, max_examples))
+    measured = docs.select("doc_id", dictionaries.evidence().alias("evidence"), *carried)
+    measured = materialize(measured, "toxic-evidence")
+    model = ToxicityModel(dictionaries, *_calibrate(measured.join(labels, "doc_id")))
+    return model, measured.withColumn("score", model.probability(F.col("evidence")))
+
+
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """At most `max_examples` labelled texts of each class, drawn by a hash of their id."""
     present = labels.join(docs.select("doc_id"), "doc_id", "left_semi")
