@@ -72,3 +72,20 @@ def by_key(rows, *key: str) -> dict:
 def physical_plan(rows: DataFrame) -> str:
     """The text that `explain` prints."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_columns(rows: DataFrame) -> set[str]:
+    """The names of the columns that pass through a shuffle in the plan of `rows`."""
+
+    def members(sequence) -> list:
+        return [sequence.apply(place) for place in range(sequence.size())]
+
+    names, steps = set(), [rows._jdf.queryExecution().executedPlan()]
+    while steps:
+        step = steps.pop()
+        if step.nodeName() == "AdaptiveSparkPlan":
+            step = step.executedPlan()
+        if step.nodeName() == "Exchange":
+            names |= {column.name() for column in members(step.output())}
+        steps += members(step.children())
+    return names

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.comparing import assert_same_rows, physical_plan, run_sql
+from tests.comparing import assert_same_rows, physical_plan, run_sql, shuffled_columns
 from tests.shop import event, frame, moment, odd_shop, small_shop, spend, write_shop
 from touchledger.operators.attribution import attribution_credit
 from touchledger.plans.live import LiveWarehouse
@@ -23,6 +23,12 @@ def loaded(spark, root, tables) -> LiveWarehouse:
     return live
 
 
+def without_broadcasts(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 def test_deliveries_may_come_in_any_order_twice_and_between_compactions(spark, odd_dir, tmp_path):
     tables, live = odd_shop(), LiveWarehouse(spark, str(tmp_path))
     events = tables["late_web_events"] + tables["raw_web_events"]
@@ -161,6 +167,45 @@ def test_stored_events_and_sessions_are_never_shuffled_whole(spark, tmp_path, mo
     assert len(consumers) >= 8 and "Exchange" not in consumers
 
 
+def test_large_changes_are_not_shuffled_to_meet_later_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "FOLDERS_PER_MERGE", 2)
+    session = without_broadcasts(spark)
+
+    def rows(start, end, note, change_type="inserted"):
+        values = ("0 AS day", f"concat('{note}', id) AS note", f"'{change_type}' AS change_type")
+        return session.range(start, end).selectExpr("id", *values)
+
+    table = keyed.KeyedTable(session, str(tmp_path), ["id"], "day", cluster=["id DIV 10"])
+    table.write_snapshot(rows(0, 2, "first").drop("change_type"))
+    table.write_changes(rows(2, 100_002, "second"), 1)
+    table.write_changes(rows(1, 4, "third", "updated"), 2)
+    table.write_changes(rows(3, 100_001, "gone", "deleted"), 3)
+    table.write_changes(rows(5, 6, "back"), 4)
+    assert "note" not in shuffled_columns(table.read())
+
+    table.write_changes(rows(2, 3, "fifth", "updated"), 5, expected_rows=100_000)
+    assert "note" not in shuffled_columns(table.read())
+    notes = sorted(row.note for row in table.read().collect())
+    assert notes == ["back5", "fifth2", "first0", "second100001", "third1"]
+
+
+def test_bucketed_and_plain_deliveries_end_as_a_rebuild(spark, odd_dir, tmp_path, monkeypatch):
+    session, tables = without_broadcasts(spark), odd_shop()
+    live = LiveWarehouse(session, str(tmp_path))
+    events = tables["late_web_events"] + tables["raw_web_events"]
+    for part, buckets, least in ((0, 2, 1), (1, 3, 1), (2, 2, 10**9), (3, 2, 1), (1, 2, 1)):
+        session.conf.set("spark.sql.shuffle.partitions", buckets)
+        monkeypatch.setattr(keyed, "ROWS_WORTH_BUCKETS", least)
+        live.merge_events(frame(session, events[part::4]))
+        live.refresh_sessions()
+    live.restate_credit()
+
+    assert live.events.changes(since=3).isEmpty()
+    stored = live.events.read().drop("utc_day")
+    assert_same_rows(stored, run_sql(plain_sql("merge_late_events"), odd_dir))
+    assert_same_rows(live.credit.read(), run_sql(plain_sql("rebuilt_attribution_credit"), odd_dir))
+
+
 def test_channels_and_days_come_and_go_even_if_every_write_fails_once(spark, tmp_path, monkeypatch):
     early = [
         event("a", 1, "07-03 10:00", "purchase", "Email", 5.0),

@@ -158,7 +158,7 @@ class LiveWarehouse:
             on_their_days = among_days(table.day, distinct_days(arrived, table.day))
             stored = table.matching(arrived).where(on_their_days)
             changes = winning_arrivals(stored, arrived, table.key, preference)
-            table.write_changes(changes, version + 1)
+            table.write_changes(changes, version + 1, arrived.count() if table.cluster else 0)
 
     def _follow(
         self,
@@ -175,8 +175,10 @@ class LiveWarehouse:
             if current is None or not source.has_changes_since(current):
                 target.write_snapshot(derive(source.read()), wanted)
             else:
-                inputs, outdated = scope(source, target, source.changes(since=current))
-                target.write_changes(changes_between(outdated, derive(inputs), target.key), wanted)
+                causes = source.changes(since=current)
+                inputs, outdated = scope(source, target, causes)
+                changes = changes_between(outdated, derive(inputs), target.key)
+                target.write_changes(changes, wanted, causes.count() if target.cluster else 0)
 
 
 def _changed_sessions(

@@ -14,20 +14,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-def write_buckets(rows: DataFrame, path: str, column: str, buckets: int, order: str) -> None:
-    """Write `rows` as the only contents of `path`: one file per bucket, sorted by `order`."""
+def write_buckets(
+    rows: DataFrame,
+    path: str,
+    column: str,
+    buckets: int,
+    order: str,
+    partition_by: str | None = None,
+) -> None:
+    """Write `rows` as the only contents of `path`: one file per bucket, sorted by `order`.
+
+    With `partition_by`, each value of that column has such files in a subfolder.
+    """
     writer = rows.repartition(buckets, column).write.bucketBy(buckets, column).sortBy(order)
     with _passing_name(rows.sparkSession) as name:
-        writer.saveAsTable(name, "parquet", "overwrite", path=path)
+        writer.saveAsTable(name, "parquet", "overwrite", partition_by, path=path)
 
 
 def read_buckets(
     spark: SparkSession, path: str, schema: StructType, column: str, buckets: int
 ) -> DataFrame:
-    """The rows that `write_buckets` stored at `path`."""
+    """The rows that `write_buckets` stored at `path`, without a `partition_by` column."""
     with _passing_name(spark) as name:
         spark.sql(
             f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet "
+            "OPTIONS (recursiveFileLookup true) "
             f"CLUSTERED BY ({column}) INTO {buckets} BUCKETS LOCATION {path!r}"
         )
         return spark.table(name)

@@ -32,10 +32,17 @@ VERSIONS_BEFORE_COMPACTION = 20
 # opens then grow with the logarithm of the versions.
 FOLDERS_PER_MERGE = 4
 
+# Changes of this many rows are bucketed like a snapshot. Fewer are cheaper to shuffle when they are
+# read than to keep in one file per bucket.
+ROWS_WORTH_BUCKETS = 100_000
+
 # A superseded folder stays this long for running readers. Only those of this run are removed.
 KEEP_SUPERSEDED_SECONDS = 3600
 _own_folders: dict[str, float] = {}
 
+# The part of a change folder that holds its updates and deletes.
+ENDINGS = "is_insert=false"
+
 
 class _Folder(NamedTuple):
     """The rows of the versions from `first` to `last`, in the subfolders `parts`."""
@@ -68,8 +75,8 @@ class KeyedTable:
     """A table at `path` with one row per `key`, in which null key parts match.
 
     Files are sorted by the column `day`, so that a filter on it skips most of each. `cluster` lists
-    SQL expressions over the key by which snapshots are bucketed; such a snapshot is never shuffled
-    to meet a delivery or its own changes. One job at a time may write.
+    SQL expressions over the key by which snapshots and large changes are bucketed; these are never
+    shuffled to meet a delivery or later changes. One job at a time may write.
     """
 
     def __init__(
@@ -82,7 +89,7 @@ class KeyedTable:
     ):
         self.spark, self.path, self.key = spark, path, tuple(key)
         self.day, self.cluster = day, tuple(cluster)
-        self._snapshots: dict[str, DataFrame] = {}
+        self._opened: dict[str, DataFrame] = {}
 
     @property
     def version(self) -> int | None:
@@ -121,15 +128,21 @@ class KeyedTable:
             version = self.version + 1 if self._exists() else 0
         self._switch(_Manifest(self._store_snapshot(rows, version), []))
 
-    def write_changes(self, changes: DataFrame, version: int) -> None:
-        """Store `changes`, as `touchledger.operators.changes` makes them, as `version`."""
+    def write_changes(self, changes: DataFrame, version: int, expected_rows: int = 0) -> None:
+        """Store `changes`, as `touchledger.operators.changes` makes them, as `version`.
+
+        `expected_rows` is a rough guess at their number, and only decides how they are laid out.
+        """
         manifest = self._manifest()
         numbered = changes.withColumn("version", F.lit(version).cast("bigint"))
-        manifest.changes.append(self._store_changes(numbered, manifest.version + 1, version))
+        stored = self._store_changes(numbered, manifest.version + 1, version, expected_rows)
+        manifest.changes.append(stored)
         self._switch(manifest)
         while newest := _due_for_merge(manifest.unfolded):
-            together = self._scan(newest).hint("rebalance")
-            merged = self._store_changes(together, newest[0].first, version)
+            together = self._scan(newest)
+            rows = together.count() if self.cluster else 0
+            arranged = together if self._is_worth_buckets(rows) else together.hint("rebalance")
+            merged = self._store_changes(arranged, newest[0].first, version, rows)
             manifest.changes[-len(newest) :] = [merged]
             self._switch(manifest)
 
@@ -150,43 +163,60 @@ class KeyedTable:
             self._switch(_Manifest(self._store_snapshot(self.read(), folded[-1].last), folded))
 
     def _current(self, near: DataFrame | None) -> DataFrame:
-        """The stored rows that no later version ends; of a snapshot, only the clusters `near`."""
+        """The stored rows that no later version ends; if they are clustered, only those `near`."""
         manifest = self._manifest()
-        snapshot = self._open_snapshot(manifest.snapshot)
+        layers = self._layers(manifest)
         if self.cluster and near is not None:
-            clusters = near.select(self._cluster_hash()).distinct()
-            snapshot = snapshot.join(clusters.hint("shuffle_hash"), "_cluster", "semi")
-        if not manifest.unfolded:
-            return snapshot.drop("_cluster")
-        endings = self._scan(manifest.unfolded, inserts=False)
-        endings = endings.selectExpr(*self.key, "version AS ended")
-        written = self._scan(manifest.unfolded).where("change_type != 'deleted'")
-        written = join_on(written, endings, self.key, "anti", only_if="version < ended")
-        kept = self._without(snapshot, endings).drop("_cluster")
-        return stack(kept, written.select(kept.columns))
-
-    def _without(self, snapshot: DataFrame, endings: DataFrame) -> DataFrame:
+            clusters = near.select(self._cluster_hash()).distinct().hint("shuffle_hash")
+            layers = [layer.join(clusters, "_cluster", "semi") for layer in layers]
+        if any(ENDINGS in folder.parts for folder in manifest.unfolded):
+            endings = self._scan(manifest.unfolded, inserts=False)
+            endings = endings.selectExpr(*self.key, "version AS ended")
+            layers = [self._without(layer, endings) for layer in layers]
+        columns = layers[0].drop("_cluster", "_written").columns
+        return stack(*[layer.select(columns) for layer in layers])
+
+    def _layers(self, manifest: _Manifest) -> list[DataFrame]:
+        """The snapshot, each bucketed change folder, and all others; rows with their version.
+
+        They are joined one by one, because their union would not be bucketed.
+        """
+        written = [self._open(folder) for folder in manifest.unfolded if folder.buckets]
+        if plain := [folder for folder in manifest.unfolded if not folder.buckets]:
+            rows = self._scan(plain)
+            written.append(rows.select("*", self._cluster_hash()) if self.cluster else rows)
+        present = [rows.where("change_type != 'deleted'") for rows in written]
+        snapshot = self._open(manifest.snapshot)
+        return [
+            snapshot.withColumn("_written", F.lit(manifest.snapshot.last)),
+            *[rows.withColumn("_written", F.col("version")) for rows in present],
+        ]
+
+    def _without(self, layer: DataFrame, endings: DataFrame) -> DataFrame:
+        is_later = "_written < ended"
         if not self.cluster:
-            return join_on(snapshot, endings, self.key, "anti")
-        ended = endings.select(self._cluster_hash(), *self.key)
-        ended = ended.toDF(*(f"_ended_{column}" for column in ended.columns))
+            return join_on(layer, endings, self.key, "anti", only_if=is_later)
+        names = [f"_ended_{column}" for column in ("_cluster", *self.key)]
+        ended = endings.select(self._cluster_hash(), *self.key, "ended").toDF(*names, "ended")
         # Inside `least` the key is no join key, so the buckets alone decide where rows meet.
         same_key = ", ".join(f"{column} <=> _ended_{column}" for column in self.key)
-        matches = F.expr(f"_cluster = _ended__cluster AND least(true, {same_key})")
-        return snapshot.join(ended.hint("shuffle_hash"), matches, "anti")
+        matches = F.expr(f"_cluster = _ended__cluster AND least({is_later}, {same_key})")
+        return layer.join(ended.hint("shuffle_hash"), matches, "anti")
 
     def _cluster_hash(self) -> Column:
         return F.expr(f"xxhash64({', '.join(self.cluster)}) AS _cluster")
 
-    def _open_snapshot(self, folder: _Folder) -> DataFrame:
-        if folder.name not in self._snapshots:
+    def _open(self, folder: _Folder) -> DataFrame:
+        if folder.name not in self._opened:
             path, schema = self._locate(folder.name), StructType.fromJson(folder.schema)
-            self._snapshots = {
-                folder.name: read_buckets(self.spark, path, schema, "_cluster", folder.buckets)
+            if folder.buckets and "_cluster" not in schema.names:
+                schema.add("_cluster", "long")
+            self._opened[folder.name] = (
+                read_buckets(self.spark, path, schema, "_cluster", folder.buckets)
                 if folder.buckets
                 else self.spark.read.schema(schema).parquet(path)
-            }
-        return self._snapshots[folder.name]
+            )
+        return self._opened[folder.name]
 
     def _scan(self, folders: Sequence[_Folder], inserts: bool = True) -> DataFrame:
         """The rows of change folders.
@@ -198,7 +228,7 @@ class KeyedTable:
             f"{self.path}/{folder.name}/{part}"
             for folder in folders
             for part in folder.parts
-            if inserts or part == "is_insert=false"
+            if inserts or part == ENDINGS
         ]
         reader = self.spark.read.schema(StructType.fromJson(folders[-1].schema))
         if not paths:
@@ -209,19 +239,31 @@ class KeyedTable:
         name, buckets = f"snapshot-{version:08d}", 0
         if self.cluster:
             rows = rows.select("*", self._cluster_hash())
-            buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            write_buckets(rows, self._locate(name), "_cluster", buckets, self.day)
+            buckets = self._write_buckets(rows, name)
         else:
             overwrite_folder(rows.sortWithinPartitions(self.day), self._locate(name))
         return self._written(name, version, version, rows.schema)._replace(buckets=buckets)
 
-    def _store_changes(self, changes: DataFrame, first: int, last: int) -> _Folder:
-        name = f"changes-{first:08d}-{last:08d}"
+    def _store_changes(self, changes: DataFrame, first: int, last: int, rows: int) -> _Folder:
+        name, buckets = f"changes-{first:08d}-{last:08d}", 0
         marked = changes.withColumn("is_insert", F.col("change_type") == "inserted")
-        ordered = marked.sortWithinPartitions("is_insert", self.day)
-        overwrite_folder(ordered, self._locate(name), "is_insert")
+        if self._is_worth_buckets(rows):
+            marked = marked.select("*", self._cluster_hash())
+            buckets = self._write_buckets(marked, name, "is_insert")
+        else:
+            ordered = marked.sortWithinPartitions("is_insert", self.day)
+            overwrite_folder(ordered, self._locate(name), "is_insert")
         parts = [part for part in files.child_names(self.spark, self._locate(name)) if "=" in part]
-        return self._written(name, first, last, changes.schema)._replace(parts=parts)
+        folder = self._written(name, first, last, changes.schema)
+        return folder._replace(parts=parts, buckets=buckets)
+
+    def _is_worth_buckets(self, rows: int) -> bool:
+        return bool(self.cluster) and rows >= ROWS_WORTH_BUCKETS
+
+    def _write_buckets(self, rows: DataFrame, name: str, partition_by: str | None = None) -> int:
+        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        write_buckets(rows, self._locate(name), "_cluster", buckets, self.day, partition_by)
+        return buckets
 
     def _written(self, name: str, first: int, last: int, schema: StructType) -> _Folder:
         path = f"{self.path}/{name}"
@@ -244,6 +286,9 @@ class KeyedTable:
         """Publish `manifest`, and remove the folders of this run that it has long superseded."""
         files.create_text(self.spark, f"{self.path}/_VERSIONS.json", json.dumps(manifest))
         live = {f"{self.path}/{folder.name}" for folder in (manifest.snapshot, *manifest.changes)}
+        self._opened = {
+            name: rows for name, rows in self._opened.items() if f"{self.path}/{name}" in live
+        }
         now = time.monotonic()
         for path in list(_own_folders):
             if path.startswith(f"{self.path}/") and path not in live:
