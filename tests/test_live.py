@@ -206,6 +206,17 @@ def test_bucketed_and_plain_deliveries_end_as_a_rebuild(spark, odd_dir, tmp_path
     assert_same_rows(live.credit.read(), run_sql(plain_sql("rebuilt_attribution_credit"), odd_dir))
 
 
+def test_the_events_of_a_session_hour_are_found_where_they_lie(spark, tmp_path):
+    early = [event("a", 1, "07-03 10:00"), event("a", 1, "07-03 10:05", "purchase")]
+    others = [event("a", 1, "07-03 12:00"), event("b", 1, "07-03 10:00")]
+    live = loaded(without_broadcasts(spark), tmp_path, {"raw_web_events": early + others})
+    found = live.events.in_clusters_of(live.events.read().where("event_name = 'purchase'"))
+
+    assert "page_location" not in shuffled_columns(found)
+    times = sorted(row.event_timestamp for row in found.collect())
+    assert times == [row["event_timestamp"] for row in early]
+
+
 def test_channels_and_days_come_and_go_even_if_every_write_fails_once(spark, tmp_path, monkeypatch):
     early = [
         event("a", 1, "07-03 10:00", "purchase", "Email", 5.0),

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import json
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -98,18 +98,24 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows. Filters on the result reach the files."""
-        return self._current(near=None)
+        return self._current(lambda layer: layer)
 
     def in_clusters_of(self, wanted: DataFrame) -> DataFrame:
         """The current rows that share their cluster with a `wanted` row."""
-        parts = {f"_part_{place}": F.expr(part) for place, part in enumerate(self.cluster)}
-        clusters = wanted.select(*parts.values()).toDF(*parts).distinct()
-        rows = self._current(near=wanted).withColumns(parts)
-        return join_on(rows, clusters, list(parts), "semi").drop(*parts)
+        names = [f"_wanted_{place}" for place in range(len(self.cluster))]
+        clusters = wanted.select(self._cluster_hash(), *map(F.expr, self.cluster))
+        clusters = clusters.toDF("_wanted", *names).distinct().hint("shuffle_hash")
+        same = [f"({part}) <=> {name}" for part, name in zip(self.cluster, names, strict=True)]
+        return self._current(lambda layer: layer.join(clusters, _meets("_wanted", *same), "semi"))
 
     def matching(self, wanted: DataFrame) -> DataFrame:
         """The current rows that share their key with a `wanted` row."""
-        return join_on(self._current(near=wanted), wanted.select(*self.key), self.key, "semi")
+        if self.cluster:
+            clusters = wanted.select(self._cluster_hash()).distinct().hint("shuffle_hash")
+            rows = self._current(lambda layer: layer.join(clusters, "_cluster", "semi"))
+        else:
+            rows = self.read()
+        return join_on(rows, wanted.select(*self.key), self.key, "semi")
 
     def has_changes_since(self, version: int) -> bool:
         """Whether the way from `version` to now is on record: not expired, and not rebuilt."""
@@ -162,13 +168,10 @@ class KeyedTable:
         if self._exists() and (folded := self._manifest().unfolded):
             self._switch(_Manifest(self._store_snapshot(self.read(), folded[-1].last), folded))
 
-    def _current(self, near: DataFrame | None) -> DataFrame:
-        """The stored rows that no later version ends; if they are clustered, only those `near`."""
+    def _current(self, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The rows that `choose` takes from each layer and that no later version ends."""
         manifest = self._manifest()
-        layers = self._layers(manifest)
-        if self.cluster and near is not None:
-            clusters = near.select(self._cluster_hash()).distinct().hint("shuffle_hash")
-            layers = [layer.join(clusters, "_cluster", "semi") for layer in layers]
+        layers = [choose(layer) for layer in self._layers(manifest)]
         if any(ENDINGS in folder.parts for folder in manifest.unfolded):
             endings = self._scan(manifest.unfolded, inserts=False)
             endings = endings.selectExpr(*self.key, "version AS ended")
@@ -198,9 +201,8 @@ class KeyedTable:
             return join_on(layer, endings, self.key, "anti", only_if=is_later)
         names = [f"_ended_{column}" for column in ("_cluster", *self.key)]
         ended = endings.select(self._cluster_hash(), *self.key, "ended").toDF(*names, "ended")
-        # Inside `least` the key is no join key, so the buckets alone decide where rows meet.
-        same_key = ", ".join(f"{column} <=> _ended_{column}" for column in self.key)
-        matches = F.expr(f"_cluster = _ended__cluster AND least({is_later}, {same_key})")
+        same_key = [f"{column} <=> _ended_{column}" for column in self.key]
+        matches = _meets("_ended__cluster", is_later, *same_key)
         return layer.join(ended.hint("shuffle_hash"), matches, "anti")
 
     def _cluster_hash(self) -> Column:
@@ -298,6 +300,12 @@ class KeyedTable:
                     del _own_folders[path]
 
 
+def _meets(other_hash: str, *conditions: str) -> Column:
+    """Whether a stored row has the cluster hash in `other_hash`, and all `conditions` hold."""
+    # Inside `least` a condition is no join key, so the buckets alone decide where rows meet.
+    return F.expr(f"_cluster = {other_hash} AND least(true, {', '.join(conditions)})")
+
+
 def _due_for_merge(folders: list[_Folder]) -> list[_Folder]:
     """The newest folders, if the oldest of them holds no more versions than the others together."""
     newest = folders[-FOLDERS_PER_MERGE:]
