@@ -1,6 +1,7 @@
 """Incremental refreshes end where a full rebuild would, whatever happens on the way."""
 
 import re
+from collections import Counter
 from datetime import date
 from itertools import pairwise
 from pathlib import Path
@@ -11,9 +12,11 @@ from pyspark.sql import DataFrameWriter
 from tests.comparing import assert_same_rows, physical_plan, run_sql, shuffled_columns
 from tests.shop import event, frame, moment, odd_shop, small_shop, spend, write_shop
 from touchledger.operators.attribution import attribution_credit
+from touchledger.operators.changes import winning_arrivals
 from touchledger.plans.live import LiveWarehouse
 from touchledger.queries import plain_sql
 from touchledger.sources import files, keyed
+from touchledger.sources.tables import small_table
 
 
 def loaded(spark, root, tables) -> LiveWarehouse:
@@ -217,6 +220,23 @@ def test_the_events_of_a_session_hour_are_found_where_they_lie(spark, tmp_path):
     assert times == [row["event_timestamp"] for row in early]
 
 
+def test_only_arrivals_with_a_stored_rival_are_shuffled(spark, monkeypatch):
+    columns = "id BIGINT, amount BIGINT"
+    stored = small_table(spark, [(None, 5), (1, 5), (2, 5), (3, 5)], columns)
+    arrived = small_table(spark, [(None, 4), (1, 4), (2, 5), (3, None), (4, 9)], columns)
+    expected = [(4, 9, "inserted", None), *[(key, 4, "updated", (key, 5)) for key in (None, 1)]]
+
+    changes = winning_arrivals(stored, arrived, ["id"])
+    steps = re.findall(r"Exchange hashpartitioning|LeftSemi|LeftAnti", physical_plan(changes))
+    assert steps == ["Exchange hashpartitioning", "LeftSemi", "LeftAnti"]
+    assert Counter(changes.collect()) == Counter(expected)
+
+    monkeypatch.setattr("touchledger.operators.changes.BROADCAST_KEYS", 3)
+    changes = winning_arrivals(stored, arrived, ["id"])
+    assert "Broadcast" not in physical_plan(changes)
+    assert Counter(changes.collect()) == Counter(expected)
+
+
 def test_channels_and_days_come_and_go_even_if_every_write_fails_once(spark, tmp_path, monkeypatch):
     early = [
         event("a", 1, "07-03 10:00", "purchase", "Email", 5.0),

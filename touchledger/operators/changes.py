@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchledger.operators.skew import BROADCAST_KEYS
 from touchledger.relational import stack
 
 # Amounts that differ by no more than this are the same sum, added up in another order.
@@ -52,7 +53,21 @@ def winning_arrivals(
     """The changes made by the `arrived` rows that are new or beat the stored row of their key.
 
     Each side has one row per key. Rows compete as in `first_per_key`; a stored row wins a draw.
+    While the hashes of the stored keys can be broadcast, arrivals with other hashes are neither
+    shuffled nor sorted. Both sides are read more than once, so they should come from files.
     """
+    if stored.count() > BROADCAST_KEYS:
+        return _contest(stored, arrived, key, preference)
+    taken = F.broadcast(stored.select(F.xxhash64(*key).alias("_taken")))
+    is_taken = F.xxhash64(*key) == F.col("_taken")
+    unopposed = arrived.join(taken, is_taken, "anti").withColumn("change_type", F.lit("inserted"))
+    contested = arrived.join(taken, is_taken, "semi")
+    return stack(_contest(stored, contested, key, preference), unopposed)
+
+
+def _contest(
+    stored: DataFrame, arrived: DataFrame, key: Sequence[str], preference: Sequence[Column]
+) -> DataFrame:
     rest = [F.asc_nulls_last(column) for column in arrived.columns if column not in key]
     contest = Window.partitionBy(*key).orderBy(*preference, *rest, "is_new")
     old, new = stored.withColumn("is_new", F.lit(False)), arrived.withColumn("is_new", F.lit(True))

@@ -156,7 +156,7 @@ class LiveWarehouse:
         with scratch_scope(self.spark):
             arrived = materialize(arrived, "arrived")
             on_their_days = among_days(table.day, distinct_days(arrived, table.day))
-            stored = table.matching(arrived).where(on_their_days)
+            stored = materialize(table.matching(arrived).where(on_their_days), "rivals")
             changes = winning_arrivals(stored, arrived, table.key, preference)
             table.write_changes(changes, version + 1, arrived.count() if table.cluster else 0)
 
