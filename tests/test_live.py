@@ -237,6 +237,48 @@ def test_only_arrivals_with_a_stored_rival_are_shuffled(spark, monkeypatch):
     assert Counter(changes.collect()) == Counter(expected)
 
 
+def test_a_large_delivery_is_shuffled_once_into_buckets_that_fit(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "ROWS_WORTH_BUCKETS", 10)
+    monkeypatch.setattr(keyed, "ROWS_PER_BUCKET", 2)
+    write, plans = keyed.write_buckets, []
+
+    def recorded_write(rows, *arguments):
+        plans.append(physical_plan(rows))
+        write(rows, *arguments)
+
+    monkeypatch.setattr(keyed, "write_buckets", recorded_write)
+    events = [event(f"u{number}", number, "07-03 10:00") for number in range(30)]
+    live = loaded(spark, tmp_path, {"raw_web_events": events[:20] + events[:3]})
+    live.merge_events(frame(spark, events[10:]))
+
+    # The last branch of a merge holds the arrivals without a stored rival.
+    first_load, unopposed = plans[0], plans[1].rpartition("inserted AS change_type")[2]
+    for plan in (first_load, unopposed):
+        shuffles = re.findall(r"Exchange hashpartitioning\((\w+).*, (\d+)\)", plan)
+        assert shuffles == [("_cluster", "16")]
+    assert sorted(row.ga_session_id for row in live.events.read().collect()) == [*range(30)]
+
+
+def test_a_flood_of_copies_is_thinned_before_it_reaches_a_bucket(
+    splitting_spark, odd_dir, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(keyed, "ROWS_WORTH_BUCKETS", 1)
+    arrange, dealt = keyed.KeyedTable.arrange, []
+
+    def recorded_arrange(table, rows, expected_rows):
+        dealt.append(rows.count())
+        return arrange(table, rows, expected_rows)
+
+    monkeypatch.setattr(keyed.KeyedTable, "arrange", recorded_arrange)
+    events, late = (odd_shop()[name] for name in ("raw_web_events", "late_web_events"))
+    live = loaded(splitting_spark, tmp_path, {"raw_web_events": events + events[:1] * 5000})
+    live.merge_events(frame(splitting_spark, late))
+
+    assert dealt[0] <= len(events)
+    stored = live.events.read().drop("utc_day")
+    assert_same_rows(stored, run_sql(plain_sql("merge_late_events"), odd_dir))
+
+
 def test_channels_and_days_come_and_go_even_if_every_write_fails_once(spark, tmp_path, monkeypatch):
     early = [
         event("a", 1, "07-03 10:00", "purchase", "Email", 5.0),

@@ -5,7 +5,7 @@ A change is the new row (for a delete, the old one), its `change_type`, and the
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,21 +48,26 @@ def stored_row_first() -> list[Column]:
 
 
 def winning_arrivals(
-    stored: DataFrame, arrived: DataFrame, key: Sequence[str], preference: Sequence[Column] = ()
+    stored: DataFrame,
+    arrived: DataFrame,
+    key: Sequence[str],
+    preference: Sequence[Column] = (),
+    arrange: Callable[[DataFrame], DataFrame] = lambda changes: changes,
 ) -> DataFrame:
     """The changes made by the `arrived` rows that are new or beat the stored row of their key.
 
     Each side has one row per key. Rows compete as in `first_per_key`; a stored row wins a draw.
     While the hashes of the stored keys can be broadcast, arrivals with other hashes are neither
     shuffled nor sorted. Both sides are read more than once, so they should come from files.
+    `arrange` puts the changes that were shuffled back into the layout of `arrived`.
     """
     if stored.count() > BROADCAST_KEYS:
-        return _contest(stored, arrived, key, preference)
+        return arrange(_contest(stored, arrived.select(stored.columns), key, preference))
     taken = F.broadcast(stored.select(F.xxhash64(*key).alias("_taken")))
     is_taken = F.xxhash64(*key) == F.col("_taken")
     unopposed = arrived.join(taken, is_taken, "anti").withColumn("change_type", F.lit("inserted"))
-    contested = arrived.join(taken, is_taken, "semi")
-    return stack(_contest(stored, contested, key, preference), unopposed)
+    contested = arrived.join(taken, is_taken, "semi").select(stored.columns)
+    return stack(arrange(_contest(stored, contested, key, preference)), unopposed)
 
 
 def _contest(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -74,12 +76,19 @@ def blank_unread(events: DataFrame, needed_up_to: str | None) -> DataFrame:
     )
 
 
-def clean_events(raw_events: DataFrame, needed_up_to: str | None = None) -> DataFrame:
+def clean_events(
+    raw_events: DataFrame,
+    needed_up_to: str | None = None,
+    arrange: Callable[[DataFrame], DataFrame] = lambda flat: flat,
+) -> DataFrame:
     """One flat row per event. Of double-fired copies the smallest survives; anonymous rows stay.
 
-    See `blank_unread` for `needed_up_to`.
+    See `blank_unread` for `needed_up_to`. `arrange` may add columns that follow from the key to the
+    flat rows, and partition by them. The rows then stay in those partitions.
     """
-    return first_per_key(blank_unread(flatten_events(raw_events), needed_up_to), EVENT_KEY)
+    flat = arrange(blank_unread(flatten_events(raw_events), needed_up_to))
+    added = [name for name in flat.columns if name not in EVENT_COLUMNS]
+    return first_per_key(flat, [*added, *EVENT_KEY])
 
 
 def repair_spend(raw_spend: DataFrame, **extra: Column) -> DataFrame:

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,8 +28,8 @@ from touchledger.operators.changes import changes_between, stored_row_first, win
 from touchledger.operators.cleaning import EVENT_KEY, SPEND_KEY
 from touchledger.operators.journeys import JOURNEY_COLUMNS
 from touchledger.operators.sessions import SESSION_ID, identified, session_rollup
-from touchledger.operators.skew import KeySet
-from touchledger.relational import among_days, distinct_days, stack
+from touchledger.operators.skew import KeySet, find_giants
+from touchledger.relational import among_days, distinct_days, first_per_key, stack
 from touchledger.session import run_together
 from touchledger.sources import schemas
 from touchledger.sources.keyed import KeyedTable
@@ -77,11 +78,15 @@ class LiveWarehouse:
     def merge_events(self, raw_events: DataFrame, append_only: bool = False) -> None:
         """Clean a delivery of events and merge it. Of differing copies, the smallest survives.
 
-        With `append_only`, a copy that is already stored always does.
+        With `append_only`, a copy that is already stored always does. The delivery is read more
+        than once, first for its keys, so it must not change meanwhile.
         """
-        day = utc_day(F.col("event_timestamp"))
-        arrived = cleaning.clean_events(raw_events).withColumn("utc_day", day)
-        self._merge(self.events, arrived, stored_row_first() if append_only else ())
+        day = utc_day(F.col("event_timestamp")).alias("utc_day")
+        with scratch_scope(self.spark):
+            keys = materialize(cleaning.flatten_events(raw_events).select(*EVENT_KEY, day), "keys")
+            cleaned = cleaning.clean_events(raw_events, arrange=partial(self._by_bucket, keys))
+            preference = stored_row_first() if append_only else ()
+            self._merge(self.events, cleaned.select("*", day), preference, keys)
 
     def merge_spend(self, reports: DataFrame) -> None:
         """Clean and merge vendor rows or revisions. The latest revision wins, whenever it comes."""
@@ -146,19 +151,36 @@ class LiveWarehouse:
             if isinstance(table, KeyedTable) and (not only_if_due or table.is_due_for_compaction()):
                 table.compact()
 
+    def _by_bucket(self, keys: DataFrame, flat: DataFrame) -> DataFrame:
+        """A large delivery in its buckets, so that one shuffle serves to clean and to store it.
+
+        Giant sessions lose their copies beforehand, lest a flood of them reach a single task.
+        """
+        rows = keys.count()
+        if self.events.is_worth_buckets(rows) and (giants := find_giants(keys, SESSION_ID)):
+            flat = stack(giants.outside(flat), first_per_key(giants.inside(flat), EVENT_KEY))
+        return self.events.arrange(flat, rows)
+
     def _merge(
-        self, table: KeyedTable, arrived: DataFrame, preference: Sequence[Column] = ()
+        self,
+        table: KeyedTable,
+        arrived: DataFrame,
+        preference: Sequence[Column] = (),
+        keys: DataFrame | None = None,
     ) -> None:
-        version = table.version
+        """Merge `arrived`. Given their stored `keys` and days, they are not written to scratch."""
+        version, rows = table.version, 0 if keys is None else keys.count()
         if version is None:
-            table.write_snapshot(arrived, 0)
+            table.write_snapshot(arrived, 0, rows)
             return
         with scratch_scope(self.spark):
-            arrived = materialize(arrived, "arrived")
-            on_their_days = among_days(table.day, distinct_days(arrived, table.day))
-            stored = materialize(table.matching(arrived).where(on_their_days), "rivals")
-            changes = winning_arrivals(stored, arrived, table.key, preference)
-            table.write_changes(changes, version + 1, arrived.count() if table.cluster else 0)
+            if keys is None:
+                keys = arrived = materialize(arrived, "arrived")
+            on_their_days = among_days(table.day, distinct_days(keys, table.day))
+            stored = materialize(table.matching(keys).where(on_their_days), "rivals")
+            arrange = partial(table.arrange, expected_rows=rows)
+            changes = winning_arrivals(stored, arrived, table.key, preference, arrange)
+            table.write_changes(changes, version + 1, rows)
 
     def _follow(
         self,

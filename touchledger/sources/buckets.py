@@ -24,9 +24,10 @@ def write_buckets(
 ) -> None:
     """Write `rows` as the only contents of `path`: one file per bucket, sorted by `order`.
 
+    The rows should come from `repartition(buckets, column)`, or every task writes to every bucket.
     With `partition_by`, each value of that column has such files in a subfolder.
     """
-    writer = rows.repartition(buckets, column).write.bucketBy(buckets, column).sortBy(order)
+    writer = rows.write.bucketBy(buckets, column).sortBy(order)
     with _passing_name(rows.sparkSession) as name:
         writer.saveAsTable(name, "parquet", "overwrite", partition_by, path=path)
 

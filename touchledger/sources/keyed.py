@@ -36,6 +36,9 @@ FOLDERS_PER_MERGE = 4
 # read than to keep in one file per bucket.
 ROWS_WORTH_BUCKETS = 100_000
 
+# Buckets are doubled until each gets at most this many rows, which a task can sort in memory.
+ROWS_PER_BUCKET = 250_000
+
 # A superseded folder stays this long for running readers. Only those of this run are removed.
 KEEP_SUPERSEDED_SECONDS = 3600
 _own_folders: dict[str, float] = {}
@@ -128,11 +131,25 @@ class KeyedTable:
             raise ValueError(f"The table at {self.path} has no version after {since}.")
         return self._scan(later).where(F.col("version") > since)
 
-    def write_snapshot(self, rows: DataFrame, version: int | None = None) -> None:
+    def is_worth_buckets(self, expected_rows: int) -> bool:
+        """Whether changes of so many rows are stored in buckets."""
+        return bool(self.cluster) and expected_rows >= ROWS_WORTH_BUCKETS
+
+    def arrange(self, rows: DataFrame, expected_rows: int) -> DataFrame:
+        """Deal `rows` out to their buckets ahead of a write, if there are enough for buckets.
+
+        They gain the column `_cluster`. A write with the same `expected_rows` takes it as the sign
+        that they need no other shuffle.
+        """
+        return self._deal(rows, expected_rows) if self.is_worth_buckets(expected_rows) else rows
+
+    def write_snapshot(
+        self, rows: DataFrame, version: int | None = None, expected_rows: int = 0
+    ) -> None:
         """Store `rows` as the whole contents of the table at `version`, by default the next."""
         if version is None:
             version = self.version + 1 if self._exists() else 0
-        self._switch(_Manifest(self._store_snapshot(rows, version), []))
+        self._switch(_Manifest(self._store_snapshot(rows, version, expected_rows), []))
 
     def write_changes(self, changes: DataFrame, version: int, expected_rows: int = 0) -> None:
         """Store `changes`, as `touchledger.operators.changes` makes them, as `version`.
@@ -147,7 +164,7 @@ class KeyedTable:
         while newest := _due_for_merge(manifest.unfolded):
             together = self._scan(newest)
             rows = together.count() if self.cluster else 0
-            arranged = together if self._is_worth_buckets(rows) else together.hint("rebalance")
+            arranged = together if self.is_worth_buckets(rows) else together.hint("rebalance")
             merged = self._store_changes(arranged, newest[0].first, version, rows)
             manifest.changes[-len(newest) :] = [merged]
             self._switch(manifest)
@@ -237,11 +254,11 @@ class KeyedTable:
             return reader.parquet(f"{self.path}/{folders[0].name}").drop("is_insert").limit(0)
         return reader.parquet(*paths)
 
-    def _store_snapshot(self, rows: DataFrame, version: int) -> _Folder:
+    def _store_snapshot(self, rows: DataFrame, version: int, expected_rows: int = 0) -> _Folder:
         name, buckets = f"snapshot-{version:08d}", 0
         if self.cluster:
-            rows = rows.select("*", self._cluster_hash())
-            buckets = self._write_buckets(rows, name)
+            rows, buckets = self._deal(rows, expected_rows), self._buckets_for(expected_rows)
+            write_buckets(rows, self._locate(name), "_cluster", buckets, self.day)
         else:
             overwrite_folder(rows.sortWithinPartitions(self.day), self._locate(name))
         return self._written(name, version, version, rows.schema)._replace(buckets=buckets)
@@ -249,22 +266,26 @@ class KeyedTable:
     def _store_changes(self, changes: DataFrame, first: int, last: int, rows: int) -> _Folder:
         name, buckets = f"changes-{first:08d}-{last:08d}", 0
         marked = changes.withColumn("is_insert", F.col("change_type") == "inserted")
-        if self._is_worth_buckets(rows):
-            marked = marked.select("*", self._cluster_hash())
-            buckets = self._write_buckets(marked, name, "is_insert")
+        if self.is_worth_buckets(rows):
+            dealt, buckets = self._deal(marked, rows), self._buckets_for(rows)
+            write_buckets(dealt, self._locate(name), "_cluster", buckets, self.day, "is_insert")
         else:
             ordered = marked.sortWithinPartitions("is_insert", self.day)
             overwrite_folder(ordered, self._locate(name), "is_insert")
         parts = [part for part in files.child_names(self.spark, self._locate(name)) if "=" in part]
-        folder = self._written(name, first, last, changes.schema)
+        folder = self._written(name, first, last, changes.drop("_cluster").schema)
         return folder._replace(parts=parts, buckets=buckets)
 
-    def _is_worth_buckets(self, rows: int) -> bool:
-        return bool(self.cluster) and rows >= ROWS_WORTH_BUCKETS
+    def _deal(self, rows: DataFrame, expected_rows: int) -> DataFrame:
+        if "_cluster" in rows.columns:
+            return rows
+        hashed = rows.select("*", self._cluster_hash())
+        return hashed.repartition(self._buckets_for(expected_rows), "_cluster")
 
-    def _write_buckets(self, rows: DataFrame, name: str, partition_by: str | None = None) -> int:
+    def _buckets_for(self, rows: int) -> int:
         buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        write_buckets(rows, self._locate(name), "_cluster", buckets, self.day, partition_by)
+        while buckets * ROWS_PER_BUCKET < rows:
+            buckets *= 2
         return buckets
 
     def _written(self, name: str, first: int, last: int, schema: StructType) -> _Folder:
