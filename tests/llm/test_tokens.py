@@ -1,6 +1,7 @@
 """Token ids, packing and token files against the tokenizer itself."""
 
 import heapq
+import json
 import math
 import random
 from collections import Counter, defaultdict
@@ -51,6 +52,59 @@ def test_the_encoder_gives_the_tokenizers_ids(name):
     agrees()
 
 
+def assert_tokenizers_ids(encoder, definition, texts):
+    encodings = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
+    found = encoder.encode(pa.array(texts, pa.string()), 5).to_pylist()
+    assert [unpacked(ids) for ids in found] == [(*each.ids, 5) for each in encodings]
+
+
+def test_words_of_letters_are_not_normalized_and_split_one_by_one(monkeypatch):
+    definition = WORDS.read_text("utf-8")
+    encoder, singly = Encoder(definition), set()
+    whole = encoder._whole
+
+    def recorded(words):
+        singly.update(words.to_pylist())
+        return whole(words)
+
+    monkeypatch.setattr(encoder, "_whole", recorded)
+    texts = [prose(seed, 2000).replace(".", ";") for seed in range(50)]
+    assert_tokenizers_ids(encoder, definition, [*texts, "Größe!! ÉTÉ été),\tΟΔΟΣ Слово it's 42"])
+    assert singly == {";", "!!", "),", "it's", "42"}
+
+
+def test_every_letter_gives_the_tokenizers_ids_among_other_letters():
+    definition, chance = WORDS.read_text("utf-8"), random.Random(0)
+    letters = [letter for letter in map(chr, range(0x2200)) if letter.isalpha()]
+    texts = [
+        f"{letter} a{letter}, {letter}Z {''.join(chance.choices(letters[at : at + 120], k=4))}"
+        for at, letter in enumerate(letters)
+    ]
+    assert_tokenizers_ids(Encoder(definition), definition, texts)
+
+
+@pytest.mark.parametrize("rule", ["replacement", "split", "added token"])
+def test_rules_that_span_several_letters_still_apply(rule):
+    settings, pattern = json.loads(WORDS.read_text("utf-8")), {"String": "kilo"}
+    if rule == "replacement":
+        step = {"type": "Replace", "pattern": pattern, "content": "k"}
+        settings["normalizer"]["normalizers"].append(step)
+    elif rule == "split":
+        step = {"type": "Split", "pattern": pattern, "behavior": "Isolated", "invert": False}
+        settings["pre_tokenizer"]["pretokenizers"].insert(0, step)
+    else:
+        added = settings["added_tokens"]
+        added.append({**added[-1], "id": added[-1]["id"] + 1, "content": "kilomu"})
+    definition = json.dumps(settings)
+    assert_tokenizers_ids(Encoder(definition), definition, ["bakilomu kilo", prose(1, 2000)])
+
+
+@pytest.mark.parametrize("texts", [[], ["", ""], [" "], ["ab", ".", "", "cd!", "?e ", " ", "\nf."]])
+def test_words_end_where_their_text_ends(texts):
+    definition = WORDS.read_text("utf-8")
+    assert_tokenizers_ids(Encoder(definition), definition, texts)
+
+
 @given(st.lists(st.integers(1, 16)))
 def test_the_segment_tree_finds_the_tightest_bin(lengths):
     rooms = {}

@@ -8,16 +8,17 @@ from __future__ import annotations
 import json
 import os
 from array import array
-from collections.abc import Callable
 from functools import lru_cache
 from pathlib import Path
+from string import ascii_letters, punctuation, whitespace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from touchledger.llm.arrays import list_lengths, to_lists
+from touchledger.llm.arrays import from_binaries, offsets_of, to_binaries
+from touchledger.llm.batches import slices
 
 ID_TYPE = "<u4"
 # Texts are best encoded in slices of this size: the larger a slice, the more its words repeat.
@@ -25,8 +26,23 @@ ENCODED_AT_ONCE = 8 << 20
 
 _REMEMBERED_WORDS = 500_000
 _WORDS_AT_ONCE = 10_000
-_CLOSING_MARKS = r"([A-Za-zß-öø-ÿ])([!-&(-/:;?]+)$"
+_CUT_AT_ONCE = 1 << 18
+_TO_SPACES = bytes.maketrans(whitespace.encode(), b" " * len(whitespace))
+_IS_CLOSING_MARK = bytes(byte in b'!"#$%&()*+,-./:;?' for byte in range(256))
+_ASCII_LETTERS = np.frombuffer(ascii_letters.encode(), np.uint8)
+_ACCENTED_LETTERS = np.frombuffer("ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ".encode(), ">u2")
 _PROBE = "Two  words,\nthen (é)!?\tIt's 12.5% end."
+_CLIP_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+# Normalizers and pre-tokenizers that rewrite a run of letters one by one and keep it together.
+_LETTERWISE_STEPS = [
+    {"type": "NFC"},
+    {"type": "Lowercase"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Split", "pattern": {"Regex": _CLIP_WORDS}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+# From Latin to Arabic. Some later letters, such as those of Hangul, compose with their neighbours.
+_ALPHABET = "".join(map(chr, range(0x800)))
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> Path:
@@ -44,8 +60,9 @@ class Encoder:
     """Encodes whole texts exactly as the tokenizer does, without adding special tokens.
 
     A tokenizer that marks word ends and drops white space encodes every word on its own. Each
-    distinct word then goes to the tokenizer once, which is several times faster. Other tokenizers
-    get the texts as they are.
+    distinct word then goes to the tokenizer once, which is several times faster, and a word of
+    letters with known `_spellings` goes straight to its model. Other tokenizers get the texts as
+    they are.
     """
 
     def __init__(self, definition: str):
@@ -56,8 +73,11 @@ class Encoder:
         self._tokenizer.no_padding()
         self.id_count = max(self._tokenizer.get_vocab().values()) + 1
         self._known = pa.record_batch([[], []], pa.schema({"word": "string", "ids": "binary"}))
-        probe = pa.array([_PROBE])
-        marks_word_ends = bool(json.loads(definition)["model"].get("end_of_word_suffix"))
+        settings, probe = json.loads(definition), pa.array([_PROBE])
+        marks_word_ends = bool(settings.pop("model").get("end_of_word_suffix"))
+        spellings = _spellings(self._tokenizer, settings)
+        self._letters = "".join(spellings)
+        self._spelled = [spellings.get(character, character) for character in _ALPHABET]
         self._by_word = marks_word_ends and self._word_by_word(probe) == self._whole(probe)
 
     def encode(self, texts: pa.Array, end_id: int) -> pa.BinaryArray:
@@ -70,28 +90,94 @@ class Encoder:
         return pa.array([array("I", each.ids).tobytes() for each in encodings], pa.binary())
 
     def _word_by_word(self, texts: pa.Array) -> pa.BinaryArray:
-        def without_marks(words: pa.Array) -> pa.BinaryArray:
-            parted = pc.replace_substring_regex(words, _CLOSING_MARKS, r"\1 \2")
-            return _through_words(parted, self._remembered)
-
-        return _through_words(texts, without_marks)
+        """Encode each distinct word once and string the results together."""
+        words, counts = _words_of(texts.fill_null(""))
+        _, offsets, ids = self._remembered(words.dictionary).take(words.indices).buffers()
+        offsets = pa.py_buffer(np.frombuffer(offsets, np.int32)[offsets_of(counts)])
+        return pa.Array.from_buffers(pa.binary(), len(texts), [None, offsets, ids])
 
     def _remembered(self, words: pa.Array) -> pa.BinaryArray:
         """The ids of distinct words. Of the words seen before, the most recent are remembered."""
         places = pc.index_in(self._known["word"], words)
         new = np.setdiff1d(np.arange(len(words)), places.drop_null(), assume_unique=True)
         parts = np.array_split(new, len(new) // _WORDS_AT_ONCE + 1)
-        new_ids = pa.concat_arrays([self._whole(words.take(part)) for part in parts])
+        new_ids = pa.concat_arrays([self._each(words.take(part)) for part in parts])
         learned = pa.record_batch([words.take(new), new_ids], self._known.schema)
         used, unused = (self._known.filter(mask) for mask in (places.is_valid(), places.is_null()))
         recent_first = pa.concat_batches([used, learned, unused])
         self._known = recent_first[:_REMEMBERED_WORDS]
         return recent_first["ids"].take(np.argsort(np.concatenate([places.drop_null(), new])))
 
-
-def _through_words(texts: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.BinaryArray:
-    """Encode each distinct word once and string the results together."""
-    words = pc.ascii_split_whitespace(texts)
-    distinct = words.flatten().dictionary_encode()
-    ids = encode(distinct.dictionary).take(distinct.indices)
-    return pc.binary_join(to_lists(ids, list_lengths(words)), b"")
+    def _each(self, words: pa.Array) -> pa.BinaryArray:
+        """The ids of each word. Only those with more than known letters take every step."""
+        words = pc.ascii_trim_whitespace(words)
+        only_letters = pc.equal(pc.utf8_ltrim(words, self._letters), "")
+        is_plain = np.asarray(pc.and_(only_letters, pc.not_equal(words, "")))
+        plain, other = np.flatnonzero(is_plain), np.flatnonzero(~is_plain)
+        ids = pa.concat_arrays([self._by_model(words.take(plain)), self._whole(words.take(other))])
+        return ids.take(np.argsort(np.concatenate([plain, other])))
+
+    def _by_model(self, words: pa.Array) -> pa.BinaryArray:
+        spelled = " ".join(np.asarray(words)).translate(self._spelled).split()
+        tokenize, ids, ends = self._tokenizer.model.tokenize, [], [0]
+        for word in spelled:
+            for token in tokenize(word):
+                ids.append(token.id)
+            ends.append(len(ids))
+        return to_binaries(np.array(ids, ID_TYPE), np.diff(ends))
+
+
+def _spellings(tokenizer: Tokenizer, settings: dict) -> dict[str, str]:
+    """What the tokenizer's model gets for each letter; nothing if that may depend on the word.
+
+    Normalizing and splitting a word costs more than the model does, so it is done once per letter.
+    """
+    normalizers = (settings.get("normalizer") or {}).get("normalizers")
+    splitters = (settings.get("pre_tokenizer") or {}).get("pretokenizers")
+    added = tokenizer.get_added_tokens_decoder().values()
+    if (
+        not (normalizers and splitters)
+        or any(step not in _LETTERWISE_STEPS for step in normalizers + splitters)
+        or any(set(token.content).isdisjoint(punctuation) for token in added)
+    ):
+        return {}
+    normalize, split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
+    after_a = {letter: split(normalize(f"a{letter}")) for letter in filter(str.isalpha, _ALPHABET)}
+    return {letter: parts[0][0][1:] for letter, parts in after_a.items() if len(parts) == 1}
+
+
+def _words_of(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of all texts and their number in each, cut a little at a time to save memory."""
+    parts = [texts[rows] for rows in slices(texts, _CUT_AT_ONCE)] or [texts]
+    words, counts = zip(*map(_cut_words, parts), strict=True)
+    return pa.chunked_array(words).dictionary_encode().combine_chunks(), np.concatenate(counts)
+
+
+def _cut_words(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
+    """The words of the texts, each with the spaces before it, and their number in each text.
+
+    Closing marks after a word's last letter are a word of their own, so that fewer words differ.
+    """
+    data, sizes = from_binaries(texts)
+    spaced, bounds = data.tobytes().translate(_TO_SPACES), offsets_of(sizes)
+    data = np.frombuffer(spaced, np.uint8)
+    is_cut = np.append(data == ord(" "), False)
+    is_cut[1:] &= data != ord(" ")
+    is_cut[bounds] = True
+
+    marks, ends = _stretches(spaced.translate(_IS_CLOSING_MARK))
+    marks = marks[is_cut[ends] & (marks >= 2)]
+    before = data[marks - 1]
+    two_before = data[marks - 2].astype(np.uint16) << 8 | before
+    is_cut[marks[np.isin(before, _ASCII_LETTERS) | np.isin(two_before, _ACCENTED_LETTERS)]] = True
+
+    cuts = np.flatnonzero(is_cut)
+    buffers = [None, pa.array(cuts, pa.int32()).buffers()[1], pa.py_buffer(spaced)]
+    words = pa.Array.from_buffers(pa.string(), len(cuts) - 1, buffers)
+    return words, np.diff(np.searchsorted(cuts, bounds))
+
+
+def _stretches(flags: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where the stretches of ones start and end."""
+    edges = np.flatnonzero(np.diff(np.frombuffer(flags, bool), prepend=False, append=False))
+    return edges[::2], edges[1::2]
